@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Stricter than a cast, which would also accept "NaN", "Infinity", "3d" and hexadecimal.
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
+# Nearly every number is of this kind, which needn't be parsed to know that it is finite.
+_PLAIN_NUMBER = r"\A-?+[0-9]{1,18}+(?:\.[0-9]++)?+\z"
+
 
 def is_blank(text: Column) -> Column:
     """Null, empty or nothing but spaces."""
@@ -16,7 +19,8 @@ def is_blank(text: Column) -> Column:
 
 def is_numeric(text: Column) -> Column:
     """A finite decimal number, with an optional sign, exponent and outer spaces."""
-    return text.isNotNull() & text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < math.inf)
+    finite = F.abs(text.try_cast("double")) < math.inf
+    return text.isNotNull() & (text.rlike(_PLAIN_NUMBER) | (text.rlike(_NUMBER) & finite))
 
 
 def is_unreadable(text: Column) -> Column:

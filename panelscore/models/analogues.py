@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscore.models.profiles import Axes, gather
-from panelscore.operators.joins import as_lookup
+from panelscore.operators.joins import as_lookup, broadcast_if_small
 from panelscore.operators.ranking import first_per_group
 from panelscore.operators.scoring import ScoredPanel
-from panelscore.sources.inputs import COUNTRY_YEAR
+from panelscore.sources.schemas import COUNTRY_YEAR
 from panelscore.sources.scratch import checkpointed
 
 _PROFILE = "country_code string, year int"

@@ -51,14 +51,12 @@ def _settled(points: DataFrame, centres: Centres, clusters: int) -> Centres:
 
     A k-means run guarantees neither. Each step here lowers the cost, so the loop ends.
     """
+    mean = F.array(*[F.avg(F.col(name).cast("double")) for name in PILLAR_SCORES])
     while True:
         members = (
             _with_nearest(points, centres)
             .groupBy("cluster_id")
-            .agg(
-                F.array(*[F.avg(F.col(name).cast("double")) for name in PILLAR_SCORES]).alias("mean"),
-                F.max(F.array("cost", *PILLAR_SCORES)).alias("farthest"),
-            )
+            .agg(mean.alias("mean"), F.max(F.array("cost", *PILLAR_SCORES)).alias("farthest"))
             .take(clusters)
         )
         cost, *farthest = max(row.farthest for row in members)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from panelscore.config import PILLARS
 from panelscore.models.profiles import Axes, gather, pair_moments, square
 from panelscore.operators.scoring import ScoredPanel
-from panelscore.sources.inputs import COUNTRY_YEAR
-from panelscore.sources.scratch import checkpointed
+from panelscore.sources.schemas import COUNTRY_YEAR
 
 MIN_PAIRS = 30
 
@@ -29,25 +28,12 @@ def correlated_pairs(scored: ScoredPanel, min_pairs: int = MIN_PAIRS) -> DataFra
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label each node ``a`` with the least node it can reach, its ``component``.
-
-    ``links`` holds each link as ``(a, b)`` in both directions, and each node linked to itself.
-    Every step takes the least label next door and then that label's own label, so that long
-    chains collapse quickly.
-    """
-    labels = links.groupBy("a").agg(F.min("b").alias("component"))
-    while True:
-        own = F.max(F.when(F.col("a") == F.col("b"), F.col("component")))
-        neighbours = labels.selectExpr("a as b", "component")
-        labels = checkpointed(
-            links.join(neighbours, "b")
-            .groupBy("a")
-            .agg(F.min("component").alias("b"), own.alias("previous"))
-            .join(neighbours, "b")
-        )
-        if labels.where("component < previous").isEmpty():
-            return labels.select("a", "component")
+def reachable(links: np.ndarray) -> np.ndarray:
+    """Which nodes are joined by a chain of links, given a matrix of which are linked directly."""
+    reach = links | np.eye(len(links), dtype=bool)
+    for _ in range(len(links).bit_length()):
+        reach = reach.astype(np.float32) @ reach > 0
+    return reach
 
 
 def redundant_groups(
@@ -55,19 +41,26 @@ def redundant_groups(
 ) -> DataFrame:
     """Every scored indicator with the group that chains of very high correlation put it in."""
     axes = Axes.of(scored)
-    strong = (F.abs("correlation") >= min_correlation) & (F.col("pair_count") >= min_pairs)
-    links = checkpointed(
-        pair_moments(gather(scored.cells(), COUNTRY_YEAR), axes)
-        .where(strong | (F.col("a") == F.col("b")))
-        .selectExpr("inline(array_distinct(array(struct(a, b), struct(b as a, a as b))))")
-    )
-    members = connected_components(links)
-    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    degrees = links.groupBy("a").agg((F.count("*") - 1).alias("link_count"))
+
+    def solve(moments: pa.Table) -> pa.Table:
+        pairs = square(moments, len(axes), "pair_count")
+        strength = np.abs(square(moments, len(axes), "correlation"))
+        links = (pairs >= min_pairs) & (strength >= min_correlation)
+        np.fill_diagonal(links, False)
+        reach, codes = reachable(links), pa.array(axes.codes)
+        groups = {
+            "indicator_code": codes,
+            "group_code": codes.take(reach.argmax(axis=1)),
+            "group_size": reach.sum(axis=1),
+            "link_count": links.sum(axis=1),
+        }
+        return pa.table(groups).filter(pairs.diagonal() > 0)
+
+    schema = "indicator_code string, group_code string, group_size bigint, link_count bigint"
     return (
-        members.join(sizes, "component")
-        .join(degrees, "a")
-        .withColumns({"indicator_code": axes.code_at("a"), "group_code": axes.code_at("component")})
+        pair_moments(gather(scored.cells(), COUNTRY_YEAR), axes)
+        .groupBy("group")
+        .applyInArrow(solve, schema)
         .join(scored.scale, "indicator_code")
         .select("indicator_code", "esg_category", "group_code", "group_size", "link_count")
     )
@@ -101,12 +94,14 @@ def component_weights(scored: ScoredPanel) -> DataFrame:
 
     def solve(moments: pa.Table) -> pa.Table:
         used, loadings, share = _first_component(moments, len(axes))
-        figures = {"loading": loadings, "weight": loadings**2, "explained_share": [share] * len(used)}
+        unknown = np.isnan(loadings)
         return pa.table(
             {
                 "esg_category": [PILLARS[moments["group"][0].as_py() - 1]] * len(used),
                 "indicator_code": [axes.codes[index] for index in used],
-                **{name: pa.array(v, pa.float64(), from_pandas=True) for name, v in figures.items()},
+                "loading": pa.array(loadings, mask=unknown),
+                "weight": pa.array(loadings**2, mask=unknown),
+                "explained_share": pa.array(np.full(len(used), share), mask=unknown),
             }
         )
 

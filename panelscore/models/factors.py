@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelscore.functions.rounding import as_points
 from panelscore.models.profiles import Axes, gather, pair_moments, square
 from panelscore.operators.scoring import ScoredPanel
-from panelscore.sources.inputs import COUNTRY_YEAR, SERIES
+from panelscore.sources.schemas import COUNTRY_YEAR, SERIES
 from panelscore.sources.scratch import checkpointed
 
 _FITTING_STEPS = 30
@@ -51,7 +51,8 @@ class FactorModel:
     def standardize(self, scores: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Deviations from the mean, and which are informative: present and not constant."""
         informative = present * (self.spread > 0)
-        return informative * (scores - self.mean) / np.where(self.spread > 0, self.spread, 1), informative
+        deviations = (scores - self.mean) / np.where(self.spread > 0, self.spread, 1)
+        return informative * deviations, informative
 
     def expect(self, deviations: np.ndarray, informative: np.ndarray) -> np.ndarray:
         """The deviation that each profile's most likely factors imply for every indicator."""
@@ -84,6 +85,46 @@ def fit_models(
     }
 
 
+def _recent_series(scored: ScoredPanel) -> DataFrame:
+    """Per series: its mean ``score`` since the baseline began, and the ``current`` one if any."""
+    report_year = scored.config.report_year
+    return (
+        scored.in_years(min(scored.config.baseline_years[0], report_year), report_year)
+        .cells()
+        .groupBy(*SERIES)
+        .agg(
+            F.round(F.avg("score")).cast("int").alias("score"),
+            F.max(F.when(F.col("year") == report_year, F.col("score"))).alias("current"),
+        )
+    )
+
+
+def _listed(condition: Column, score: str) -> Column:
+    cell = F.struct("indicator_code", F.col(score).alias("score"))
+    return F.collect_list(F.when(condition & F.col(score).isNotNull(), cell))
+
+
+def _fill_gaps(
+    batch: pa.RecordBatch, axes: Axes, model: FactorModel, baseline: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each country of the batch and each indicator that it didn't report."""
+    deviations, known = model.standardize(*axes.unpack(batch))
+    trusted = np.clip(deviations, -_MAX_TRUSTED_DEVIATIONS, _MAX_TRUSTED_DEVIATIONS)
+    predicted = baseline + model.spread * np.where(known, deviations, model.expect(trusted, known))
+    _, reported = axes.unpack(batch, "reported")
+    actual, withheld = axes.unpack(batch, "withheld")
+    countries, indicators = gaps = np.nonzero((reported == 0) & ~np.isnan(baseline))
+    return pa.record_batch(
+        {
+            "country_code": batch["country_code"].take(countries),
+            "indicator_code": pa.array(axes.codes).take(indicators),
+            "predicted_score": predicted[gaps] / 100,
+            "actual_score": pa.array(actual[gaps].astype(np.int32), mask=withheld[gaps] == 0),
+            "baseline_score": baseline[indicators] / 100,
+        }
+    )
+
+
 def impute_report_year(scored: ScoredPanel, hidden: Column, factors: int = 4) -> DataFrame:
     """Estimate the report-year score of each reporting country on each indicator it lacks.
 
@@ -92,61 +133,29 @@ def impute_report_year(scored: ScoredPanel, hidden: Column, factors: int = 4) ->
     that mean is used instead. Series that are ``hidden`` are kept out of all this, and their
     report-year score is returned as ``actual_score``. ``baseline_score`` is the indicator's mean.
     """
-    axes, config = Axes.of(scored), scored.config
-    score, current, visible = F.col("score"), F.col("current"), ~F.col("hidden")
-    series = checkpointed(
-        scored.in_years(min(config.baseline_years[0], config.report_year), config.report_year)
-        .cells()
-        .groupBy(*SERIES)
-        .agg(
-            F.round(F.avg(score)).cast("int").alias("score"),
-            F.max(F.when(F.col("year") == config.report_year, score)).alias("current"),
-        )
-        .withColumn("hidden", hidden)
-    )
-
-    def listed(condition: Column, number: Column) -> Column:
-        cell = F.struct("indicator_code", number.alias("score"))
-        return F.collect_list(F.when(condition & number.isNotNull(), cell))
-
+    axes, series = Axes.of(scored), checkpointed(_recent_series(scored))
     profiles = checkpointed(
         series.groupBy("country_code").agg(
-            listed(visible, score).alias("cells"),
-            listed(visible, current).alias("reported"),
-            listed(~visible, current).alias("withheld"),
+            _listed(~hidden, "score").alias("cells"),
+            _listed(~hidden, "current").alias("reported"),
+            _listed(hidden, "current").alias("withheld"),
         )
     )
     model = fit_models(profiles, axes, factors).get(0)
-    # One row per axis.
-    means = dict(series.where(visible).groupBy("indicator_code").agg(F.avg(current)).collect())
+    visible_means = series.where(~hidden).groupBy("indicator_code").agg(F.avg("current"))
+    means = dict(visible_means.take(len(axes)))
     baseline = np.array([means.get(code) for code in axes.codes], dtype=float)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            deviations, known = model.standardize(*axes.unpack(batch))
-            trusted = np.clip(deviations, -_MAX_TRUSTED_DEVIATIONS, _MAX_TRUSTED_DEVIATIONS)
-            predicted = baseline + model.spread * np.where(known, deviations, model.expect(trusted, known))
-            actual, withheld = axes.unpack(batch, "withheld")
-            gaps = np.nonzero((axes.unpack(batch, "reported")[1] == 0) & ~np.isnan(baseline))
-            yield pa.record_batch(
-                {
-                    "country_code": batch["country_code"].take(gaps[0]),
-                    "indicator_code": pa.array(axes.codes).take(gaps[1]),
-                    "predicted_score": predicted[gaps] / 100,
-                    "actual_score": pa.array(actual[gaps].astype(np.int32), mask=withheld[gaps] == 0),
-                    "baseline_score": baseline[gaps[1]] / 100,
-                }
-            )
-
-    schema = (
+    estimates = profiles.where(F.size("reported") > 0).mapInArrow(
+        lambda batches: (_fill_gaps(batch, axes, model, baseline) for batch in batches),
         "country_code string, indicator_code string, predicted_score double, actual_score int,"
-        " baseline_score double"
+        " baseline_score double",
     )
-    estimates = profiles.where(F.size("reported") > 0).mapInArrow(predict, schema)
     return estimates.withColumn("actual_score", as_points(F.col("actual_score")))
 
 
-def _surprise_under(model: FactorModel, scores: np.ndarray, present: np.ndarray) -> dict[str, np.ndarray]:
+def _surprise_under(
+    model: FactorModel, scores: np.ndarray, present: np.ndarray
+) -> dict[str, np.ndarray]:
     """Each profile's surprise under a model, and its least expected score."""
     deviations, informative = model.standardize(scores, present)
     expected = model.expect(deviations, informative)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelscore.functions.rounding import as_points
 from panelscore.operators.scoring import ScoredPanel
-from panelscore.sources.inputs import SERIES
+from panelscore.sources.schemas import SERIES
 from panelscore.sources.scratch import checkpointed
 
 _AVERAGED_YEARS = (2, 3, 6, 10)

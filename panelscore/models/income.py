@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from panelscore.config import INCOME_GROUPS, PILLARS
 from panelscore.functions.scores import income_level
-from panelscore.operators.joins import as_lookup, broadcast_if_small
+from panelscore.operators.joins import broadcast_if_small, join_lookup
 from panelscore.operators.scoring import ScoredPanel
-from panelscore.sources.inputs import SERIES
+from panelscore.sources.schemas import SERIES
 from panelscore.sources.scratch import checkpointed
 
 _MIN_EXAMPLES = 5
@@ -49,15 +49,8 @@ def _level_estimate(pillar: str) -> Column:
     return F.coalesce(pull / (F.sum(weight * F.col("slope")) + 1), F.lit(0.0))
 
 
-def predict_income(scored: ScoredPanel, countries: DataFrame, held_out: Column) -> DataFrame:
-    """The ``predicted_group`` of every listed area but aggregates that has baseline-year rows.
-
-    Labels of the areas that are ``held_out`` are used nowhere. ``baseline_group`` is the
-    commonest label among the others.
-    """
-    areas = countries.where(~F.col("area_kind").eqNullSafe("aggregate")).select(
-        "country_code", held_out.alias("held_out"), income_level(F.col("income_group")).alias("level")
-    )
+def _features(scored: ScoredPanel, areas: DataFrame) -> DataFrame:
+    """The areas that have rows in the baseline years, with their level estimates."""
     series = checkpointed(
         scored.in_years(*scored.config.baseline_years)
         .rows()
@@ -65,24 +58,35 @@ def predict_income(scored: ScoredPanel, countries: DataFrame, held_out: Column)
         .agg((F.avg("score") / 100).alias("score"))
         .join(broadcast_if_small(areas), "country_code")
     )
-    groups = F.lit(list(INCOME_GROUPS))
-    features = checkpointed(
-        series.join(as_lookup(_indicator_lines(series.where(_is_example()))), "indicator_code", "left")
+    lines = checkpointed(_indicator_lines(series.where(_is_example())))
+    return (
+        join_lookup(series, lines, ["indicator_code"], "left")
         .groupBy(*areas.columns)
         .agg(array_to_vector(F.array(*map(_level_estimate, PILLARS))).alias("features"))
-        .withColumn("label", F.col("level") - 1)
-        .withColumn("actual_group", F.get(groups, "label"))
     )
-    examples = features.where(_is_example())
+
+
+def predict_income(scored: ScoredPanel, countries: DataFrame, held_out: Column) -> DataFrame:
+    """The ``predicted_group`` of every listed area but aggregates that has baseline-year rows.
+
+    Labels of the areas that are ``held_out`` are used nowhere. ``baseline_group`` is the
+    commonest label among the others.
+    """
+    level = income_level(F.col("income_group"))
+    areas = countries.where(~F.col("area_kind").eqNullSafe("aggregate")).select(
+        "country_code",
+        held_out.alias("held_out"),
+        F.when(level.isNotNull(), F.col("income_group")).alias("actual_group"),
+        level.alias("level"),
+    )
+    features = checkpointed(_features(scored, areas))
+    examples = features.where(_is_example()).withColumn("label", F.col("level") - 1)
     labels = examples.groupBy("actual_group").count().orderBy(F.desc("count"), "actual_group")
     commonest = [row.actual_group for row in labels.take(2)]
     predicted = baseline = F.lit(commonest[0] if commonest else None).cast("string")
     if len(commonest) > 1:
         learner = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-4)
         features = learner.fit(examples).transform(features)
-        predicted = groups[F.col("prediction").cast("int")]
-    return features.select(
-        *["country_code", "held_out", "actual_group"],
-        predicted.alias("predicted_group"),
-        baseline.alias("baseline_group"),
-    )
+        predicted = F.get(F.lit(list(INCOME_GROUPS)), F.col("prediction").cast("int"))
+    guesses = [predicted.alias("predicted_group"), baseline.alias("baseline_group")]
+    return features.select("country_code", "held_out", "actual_group", *guesses)

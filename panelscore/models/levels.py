@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelscore.models.profiles import Axes, gather, square, sum_matrices
 from panelscore.operators.scoring import ScoredPanel
-from panelscore.sources.inputs import COUNTRY_YEAR
+from panelscore.sources.schemas import COUNTRY_YEAR
 from panelscore.sources.scratch import checkpointed
 
 _TERMS = ("overlap", "cells", "total", "explained")
@@ -31,7 +31,8 @@ def _solve_year(terms: pa.Table, size: int) -> pa.Table:
     overlap = square(terms, size, "overlap")
     cells, total, explained = (square(terms, size, name).diagonal() for name in _TERMS[1:])
     mean = total.sum() / cells.sum()
-    ease = np.linalg.solve(np.diag(cells + 1) - overlap, total - explained - mean * overlap.diagonal())
+    unexplained = total - explained - mean * overlap.diagonal()
+    ease = np.linalg.solve(np.diag(cells + 1) - overlap, unexplained)
     return pa.table({"year": terms["group"][:1], "mean": [mean], "ease": [ease]})
 
 
@@ -66,5 +67,5 @@ def adjusted_levels(scored: ScoredPanel) -> DataFrame:
                 }
             )
 
-    schema = "country_code string, year int, cell_count bigint, plain_mean double, adjusted_score double"
-    return profiles.mapInArrow(adjust, schema)
+    figures = "cell_count bigint, plain_mean double, adjusted_score double"
+    return profiles.mapInArrow(adjust, f"country_code string, year int, {figures}")

@@ -60,10 +60,11 @@ class Axes:
         return scores, present
 
 
-def gather(cells: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
+def gather(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One profile per key: the list of its ``cells``, of which each indicator has at most one."""
     listed = F.collect_list(F.struct("indicator_code", "score")).alias("cells")
-    return cells.groupBy(*keys).agg(listed, *extras)
+    # Lists don't shrink when combined early, so the cells are shuffled as they are.
+    return cells.repartition(*keys).groupBy(*keys).agg(listed)
 
 
 def sum_matrices(

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.functions.scores import in_scored_years
 from panelscore.operators.catalog import classify_topics
-from panelscore.operators.joins import as_lookup, broadcast_if_small
+from panelscore.operators.joins import join_lookup
 from panelscore.operators.keys import all_filled, key_problems
 from panelscore.operators.ranking import exact_percentiles
 from panelscore.operators.scoring import SHOWN_NUMBERS, shown
-from panelscore.sources.inputs import CELL, COUNTRY_YEAR, SERIES
+from panelscore.sources.schemas import CELL, COUNTRY_YEAR, SERIES
 from panelscore.sources.scratch import checkpointed
 
 
@@ -44,15 +44,18 @@ def unmatched_codes(checks: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFr
 
     ``near_match`` is the least listed code that differs only in ASCII case or outer spaces.
     """
-    mentions = _stacked(
-        codes.toDF("code").select(F.lit(name).alias("check_name"), "code", F.lit(used).alias("used"))
-        for name, pair in checks.items()
-        for codes, used in zip(pair, (True, False))
-    )
+
+    def mentions(check: str, codes: DataFrame, listed: bool) -> DataFrame:
+        counts = codes.toDF("code").where(F.col("code").isNotNull()).groupBy("code").count()
+        return counts.withColumns({"check_name": F.lit(check), "listed": F.lit(listed)})
+
     codes = checkpointed(
-        mentions.where(F.col("code").isNotNull())
+        _stacked(
+            mentions(check, used, False).union(mentions(check, listed, True))
+            for check, (used, listed) in checks.items()
+        )
         .groupBy("check_name", "code")
-        .agg(F.count_if("used").alias("row_count"), F.bool_or(~F.col("used")).alias("listed"))
+        .agg(F.sum("count").alias("row_count"), F.bool_or("listed").alias("listed"))
         .withColumn("folded", F.translate(F.trim("code"), ascii_uppercase, ascii_lowercase))
     )
     spellings = (
@@ -125,11 +128,11 @@ def _spread_of_short_series(values: DataFrame, min_rows: int) -> DataFrame:
 
 def _spread_of_long_series(values: DataFrame) -> DataFrame:
     medians = exact_percentiles(values, SERIES, "value", series_median=50)
-    centred = values.join(as_lookup(medians), SERIES).withColumn(
+    centred = join_lookup(values, checkpointed(medians), SERIES).withColumn(
         "deviation", F.abs(F.col("value") - F.col("series_median"))
     )
     spreads = exact_percentiles(centred, SERIES, "deviation", series_mad=50)
-    return centred.join(as_lookup(spreads), SERIES).drop("deviation")
+    return join_lookup(centred, checkpointed(spreads), SERIES).drop("deviation")
 
 
 def series_outliers(
@@ -138,7 +141,7 @@ def series_outliers(
     """Values more than so many median absolute deviations from the median of their series.
 
     A series normally has a few dozen rows and is handled as one array. One that repeats have
-    swollen beyond ``long_series_rows`` gets the same exact medians from a distributed sort.
+    swollen beyond ``long_series_rows`` gets the same exact medians without being gathered.
     """
     values = panel.where(all_filled([*SERIES, "value"])).select(*CELL, "value")
     sizes = values.groupBy(*SERIES).count()
@@ -146,9 +149,8 @@ def series_outliers(
     if long_series.isEmpty():
         measured = _spread_of_short_series(values, min_rows)
     else:
-        long_series = broadcast_if_small(long_series)
-        short = _spread_of_short_series(values.join(long_series, SERIES, "left_anti"), min_rows)
-        long = _spread_of_long_series(values.join(long_series, SERIES, "left_semi"))
-        measured = short.unionByName(long)
+        short = join_lookup(values, long_series, SERIES, "left_anti")
+        long = join_lookup(values, long_series, SERIES, "left_semi")
+        measured = _spread_of_short_series(short, min_rows).union(_spread_of_long_series(long))
     distance, spread = F.abs(F.col("value") - F.col("series_median")), F.col("series_mad")
     return measured.where(distance > F.when(spread > 0, spread * deviations))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from panelscore.config import DEFAULT, HIGHER_BETTER, PILLARS, ScoringConfig
 from panelscore.functions.rounding import as_points
 from panelscore.functions.scores import income_level
-from panelscore.operators.joins import broadcast_if_small
+from panelscore.operators.joins import join_lookup
 from panelscore.operators.ranking import with_score_rank
 from panelscore.operators.scale import baseline_values
-from panelscore.sources.inputs import CELL, COUNTRY_YEAR
+from panelscore.sources.schemas import CELL, COUNTRY_YEAR
 from panelscore.sources.scratch import spooled
 
 
@@ -49,7 +49,8 @@ def best_and_worst(cells: DataFrame, per_side: int = 3) -> DataFrame:
     from_top, size = F.col("from_top"), F.col("size")
     position = F.least(from_top, size + 1 - from_top).cast("int")
     return (
-        cells.withColumns({"from_top": F.row_number().over(ordered), "size": F.count("*").over(whole)})
+        cells.withColumn("from_top", F.row_number().over(ordered))
+        .withColumn("size", F.count("*").over(whole))
         .where((size >= 2 * per_side) & (position <= per_side))
         .select(
             *COUNTRY_YEAR,
@@ -82,7 +83,7 @@ def directions_against_income(
     )
     return (
         baseline_values(panel, config)
-        .join(broadcast_if_small(levels.where(level.isNotNull())), "country_code")
+        .transform(join_lookup, levels.where(level.isNotNull()), ["country_code"])
         .groupBy("indicator_code")
         .agg(F.count("*").alias("pair_count"), F.when(both_vary, pearson).alias("correlation"))
         .where(F.col("pair_count") >= min_pairs)

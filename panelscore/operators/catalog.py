@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.functions.rules import first_match
-from panelscore.operators.joins import as_lookup
-from panelscore.sources.inputs import SCHEMAS
+from panelscore.operators.joins import join_lookup
+from panelscore.sources.schemas import SCHEMAS
+from panelscore.sources.scratch import checkpointed
 
 Overrides = DataFrame | Iterable[tuple[str, str, str]]
 
@@ -49,7 +50,7 @@ def indicator_categories(metadata: DataFrame, config: ScoringConfig = DEFAULT) -
 def with_category(panel: DataFrame, categories: DataFrame) -> DataFrame:
     """Set each row's ``esg_category``; null for an indicator that has none."""
     panel = panel.drop("esg_category")
-    joined = panel.join(as_lookup(categories), "indicator_code", "left")
+    joined = join_lookup(panel, checkpointed(categories), ["indicator_code"], "left")
     return joined.select(*panel.columns, "esg_category")
 
 
@@ -139,5 +140,5 @@ def with_footnotes(panel: DataFrame, notes: DataFrame) -> DataFrame:
         .agg(F.size(texts).alias("note_count"), F.array_join(texts, " | ").alias("notes"))
     )
     note_count = F.coalesce("note_count", F.lit(0)).cast("bigint").alias("note_count")
-    joined = panel.join(as_lookup(footnotes), ["indicator_code", "year"], "left")
+    joined = join_lookup(panel, checkpointed(footnotes), ["indicator_code", "year"], "left")
     return joined.select(*panel.columns, note_count, "notes")

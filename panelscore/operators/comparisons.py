@@ -9,10 +9,10 @@ from panelscore.config import DEFAULT, LOWER_BETTER, ScoringConfig
 from panelscore.functions.rounding import as_hundredths, as_points, div, rounded_ratio
 from panelscore.functions.scores import TIERS, in_scored_years
 from panelscore.operators.composite import PILLAR_SCORES
-from panelscore.operators.joins import as_lookup, broadcast_if_small
+from panelscore.operators.joins import broadcast_if_small, join_lookup
 from panelscore.operators.keys import all_filled
 from panelscore.operators.ranking import score_standings, with_rank, with_score_rank
-from panelscore.sources.inputs import CELL, COUNTRY_YEAR
+from panelscore.sources.schemas import CELL, COUNTRY_YEAR
 from panelscore.sources.scratch import checkpointed
 
 HIGH, MEDIUM, LOW = TIERS
@@ -26,7 +26,7 @@ def sovereign(countries: DataFrame) -> DataFrame:
 
 def by_region_and_income(scores: DataFrame, countries: DataFrame) -> DataFrame:
     """Sovereign scores per year by region and income group, with subtotals and a grand total."""
-    traits = sovereign(countries).select("country_code", "region_name", "income_group", "population")
+    traits = sovereign(countries).select("country_code", *PEER_TRAITS, "population")
     population = F.when(F.col("population") > 0, F.col("population").cast("decimal(20,0)"))
     score = F.col("esg_score")
     levels = {
@@ -63,7 +63,7 @@ def against_peers(scores: DataFrame, countries: DataFrame) -> DataFrame:
     in_middle = (rank <= div(size, 2) + 1) & (rank + F.col("ties") > div(size + 1, 2))
     median = F.avg(F.when(in_middle, score)).over(Window.partitionBy(*group)).cast("decimal(6,3)")
     standings = score_standings(members, group, "esg_score").withColumn("peer_median", median)
-    return members.join(as_lookup(standings), [*group, "esg_score"]).select(
+    return join_lookup(members, checkpointed(standings), [*group, "esg_score"]).select(
         *COUNTRY_YEAR,
         score,
         size.alias("peer_count"),
@@ -76,13 +76,11 @@ def against_peers(scores: DataFrame, countries: DataFrame) -> DataFrame:
 def reweighted(scores: DataFrame, scenarios: Mapping[str, Sequence[int]]) -> DataFrame:
     """Scores and ranks under whole-number pillar weights. Gains compare with the first scenario."""
     pillars = [F.coalesce(as_hundredths(name), F.lit(0)) for name in PILLAR_SCORES]
-    outcomes = [
-        F.struct(
-            F.lit(name).alias("scenario"),
-            rounded_ratio(sum(p * w for p, w in zip(pillars, weights)), sum(weights)).alias("score"),
-        )
-        for name, weights in scenarios.items()
-    ]
+    outcomes = []
+    for name, weights in scenarios.items():
+        total = sum(pillar * weight for pillar, weight in zip(pillars, weights, strict=True))
+        score = rounded_ratio(total, sum(weights))
+        outcomes.append(F.struct(F.lit(name).alias("scenario"), score.alias("score")))
     rescored = checkpointed(scores.select(*COUNTRY_YEAR, *PILLAR_SCORES)).select(
         *COUNTRY_YEAR, F.inline(F.array(*outcomes))
     )
@@ -103,9 +101,10 @@ def standardized(
     group = ["indicator_code", "year"]
     value, merit = F.col("value"), F.col("merit")
     oriented = F.when(F.col("directionality") == LOWER_BETTER, -value).otherwise(value)
+    directions = checkpointed(directions.select("indicator_code", "directionality"))
     values = (
         panel.where(in_scored_years(config) & value.isNotNull())
-        .join(as_lookup(directions.select("indicator_code", "directionality")), "indicator_code")
+        .transform(join_lookup, directions, ["indicator_code"])
         .select(*CELL, value, oriented.alias("merit"))
     )
     moments = values.groupBy(*group).agg(
@@ -117,7 +116,7 @@ def standardized(
     percentile = F.try_divide((F.col("rank") - 1) * 100, F.col("group_size") - 1)
     return (
         with_rank(values, group, "merit")
-        .join(as_lookup(moments), group)
+        .transform(join_lookup, checkpointed(moments), group)
         .select(
             *CELL,
             value,
@@ -136,6 +135,6 @@ def tiers_by_cutoff(
     cuts = F.percentile_approx(score, [share, 1 - share], round(1 / rank_error))
     yearly = scores.groupBy("year").agg(cuts[0].alias("low_cut"), cuts[1].alias("high_cut"))
     tier = F.when(score > F.col("high_cut"), HIGH).when(score <= F.col("low_cut"), LOW)
-    return scores.join(as_lookup(yearly), "year").select(
+    return join_lookup(scores, checkpointed(yearly), ["year"]).select(
         *scores.columns, "low_cut", "high_cut", tier.otherwise(MEDIUM).alias("approx_tier")
     )

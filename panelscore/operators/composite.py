@@ -11,7 +11,7 @@ from panelscore.config import DEFAULT, PILLARS, ScoringConfig
 from panelscore.functions.rounding import as_points, div, rounded_ratio, scaled_ratio
 from panelscore.functions.scores import ntile_bucket, tier_label
 from panelscore.operators.ranking import with_position
-from panelscore.sources.inputs import COUNTRY_YEAR
+from panelscore.sources.schemas import COUNTRY_YEAR
 
 TOTALS = [f"{pillar.lower()}_total" for pillar in PILLARS]
 COUNTS = [f"{pillar.lower()}_indicator_count" for pillar in PILLARS]

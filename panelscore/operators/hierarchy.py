@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from panelscore.functions.rounding import as_hundredths
 from panelscore.functions.scores import TIERS
 from panelscore.operators.composite import added_up
-from panelscore.operators.joins import as_lookup, broadcast_if_small
-from panelscore.sources.scratch import checkpointed
+from panelscore.operators.joins import as_lookup, broadcast_if_small, join_lookup
+from panelscore.sources.scratch import spooled
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_PLAN = 6
 
 
 def _jump_tables(countries: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -24,15 +24,15 @@ def _jump_tables(countries: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     fewer, and every path has met the least code of its loop, which then names that loop.
     """
     links = countries.selectExpr("country_code as area", "parent_code as above")
-    listed = links.join(broadcast_if_small(links.selectExpr("area as above")), "above", "left_semi")
-    jumps = checkpointed(listed.withColumn("least", F.col("area")))
+    listed = join_lookup(links, links.selectExpr("area as above"), ["above"], "left_semi")
+    jumps = spooled(listed.withColumn("least", F.col("area")))
     tables, targets = [], None
     while True:
         tables.append(jumps.select("area", "above"))
         onward = jumps.selectExpr("area as above", "above as further", "least as loop")
-        jumps = checkpointed(
+        jumps = spooled(
             jumps.select("area", "above", "least")
-            .join(broadcast_if_small(onward), "above")
+            .transform(join_lookup, onward, ["above"])
             .select(
                 "area",
                 F.col("further").alias("above"),
@@ -104,8 +104,8 @@ def descendant_scores(scores: DataFrame, countries: DataFrame) -> DataFrame:
             .groupBy("area", "span", "year")
             .agg(F.max(depth).alias("depth"), *added_up(amounts))
         )
-        if power and power % _STEPS_PER_CHECKPOINT == 0:
-            sums = checkpointed(sums)
+        if power and power % _STEPS_PER_PLAN == 0:
+            sums = spooled(sums)
     return sums.select(
         F.col("area").alias("ancestor_code"),
         "year",

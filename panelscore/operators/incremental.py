@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from panelscore.config import ScoringConfig
 from panelscore.functions.scores import in_baseline_years, in_scored_years
 from panelscore.operators.composite import COUNTS, TOTALS, added_up, pillar_sums
-from panelscore.operators.joins import broadcast_if_small
+from panelscore.operators.joins import join_lookup
 from panelscore.operators.revisions import is_upsert
 from panelscore.operators.scale import BOUNDS, indicator_bounds
 from panelscore.operators.scoring import ScoredPanel
-from panelscore.sources.inputs import CELL, COUNTRY_YEAR
+from panelscore.sources.schemas import CELL, COUNTRY_YEAR
 from panelscore.sources.scratch import checkpointed
 
 RUNNING_TOTALS = ["row_count", *TOTALS, *COUNTS]
@@ -30,8 +30,8 @@ def signed_rows(panel: DataFrame, changes: DataFrame) -> DataFrame:
     The first revision of a cell displaces the cell's rows in the original ``panel``. A later one
     displaces the revision before it.
     """
-    first_revised = broadcast_if_small(changes.where(F.col("displaced").isNull()).select(*CELL))
-    originals = panel.join(first_revised, CELL, "left_semi")
+    first_revised = changes.where(F.col("displaced").isNull()).select(*CELL)
+    originals = join_lookup(panel, first_revised, CELL, "left_semi")
     superseded = changes.select(*CELL, "displaced.*").where(is_upsert())
     arrivals = _signed(changes.where(is_upsert()), 1)
     return arrivals.union(_signed(originals, -1)).union(_signed(superseded, -1))
@@ -70,7 +70,7 @@ def updated_tallies(
     )
     stale = moved.where("stale").drop(*BOUNDS)
     if not stale.isEmpty():
-        rows = revised.join(broadcast_if_small(stale), "indicator_code", "left_semi")
+        rows = join_lookup(revised.where(baseline), stale, ["indicator_code"], "left_semi")
         remeasured = stale.join(indicator_bounds(rows, config), "indicator_code", "left")
         moved = moved.where(~F.col("stale")).unionByName(remeasured)
     return moved.drop("stale")
@@ -79,8 +79,9 @@ def updated_tallies(
 def with_rescore_flag(measures: DataFrame, published: DataFrame) -> DataFrame:
     """Add ``rescore_due``: whether eligibility or bounds differ from the ``published`` measures."""
     basis = F.struct("meets_threshold", *BOUNDS)
+    published = published.select("indicator_code", basis.alias("was"))
     return (
-        measures.join(published.select("indicator_code", basis.alias("was")), "indicator_code", "left")
+        measures.join(published, "indicator_code", "left")
         .withColumn("rescore_due", ~basis.eqNullSafe(F.col("was")))
         .drop("was")
     )

@@ -1,4 +1,6 @@
-"""Join sides that are broadcast only after their size has been measured."""
+"""Joins that broadcast a side only after measuring it, and spread hot keys otherwise."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,26 +10,34 @@ from panelscore.sources.scratch import checkpointed
 BROADCAST_LIMIT_SETTING = "spark.panelscore.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
+# A key with this share of the rows is salted. Adaptive execution splits any lesser skew.
+_HOT_SHARE = 0.005
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
-def _bytes(rows: DataFrame) -> int:
-    """About how much memory the rows take in a hash table."""
-    sizes = [f"{16 + 8 * len(rows.columns)}L"]
-    for name, kind in rows.dtypes:
+def _fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the memory that the rows would take in a hash table is within the limit."""
+    sizes = [f"{16 + 8 * len(stored.columns)}L"]
+    for name, kind in stored.dtypes:
         if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({name}), 0)")
         elif kind.startswith(("array", "map", "struct")):
             sizes.append(f"coalesce(octet_length(to_json({name})), 0)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    size = stored.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    settings = stored.sparkSession.conf
+    return size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark rows that are cheap to read for a broadcast join, if they are within the limit.
+    """Mark rows that are cheap to read for a broadcast join if small, else a sort-merge join.
 
-    Larger rows are marked for a sort-merge join, whose oversized partitions adaptive
-    execution splits.
+    For joins in which no key can have many rows. Otherwise use :func:`join_lookup`.
     """
-    limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return stored.hint("broadcast" if _bytes(stored) <= int(limit) else "merge")
+    return stored.hint("broadcast" if _fits_broadcast(stored) else "merge")
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -37,3 +47,25 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     shuffled the large side.
     """
     return broadcast_if_small(checkpointed(rows))
+
+
+def join_lookup(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may have any share, with a lookup that is cheap to read.
+
+    A small lookup is broadcast. With a large one, a pass over the keys finds the hot ones. Their
+    rows are dealt out over all tasks, each of which gets a copy of the lookup's rows for them.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if _fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    if rows.isStreaming:
+        return rows.join(stored.hint("merge"), list(keys), how)
+    key, salts = F.xxhash64(*keys), shuffle_tasks(rows)
+    hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
+    # The partition that a row comes from stays the same when a lost task runs again.
+    salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
+    copies = stored.withColumn("_salt", F.explode(every_salt))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelscore.functions.rounding import as_hundredths
 from panelscore.operators.composite import PILLAR_SCORES
-from panelscore.operators.joins import as_lookup, broadcast_if_small
+from panelscore.operators.joins import join_lookup
 from panelscore.operators.keys import all_filled
 from panelscore.operators.ranking import ROW, SLICE, first_per_group, sorted_slices
 from panelscore.sources.scratch import checkpointed
@@ -73,7 +73,7 @@ def _nearest_to_points(points: DataFrame, wanted: int) -> DataFrame:
         F.explode(F.lit(levels).cast("array<int>")).alias("level"),
     ).selectExpr("*", *[f"shiftright(peer.{axis}, level) as cell_{axis}" for axis in AXES])
     close = (
-        gridded.join(broadcast_if_small(_cells_in_reach(radii)), CELL_KEY)
+        join_lookup(gridded, _cells_in_reach(radii), CELL_KEY)
         .withColumn("squared", _squared_distance(F.col("peer")))
         .where(F.col("squared") <= F.col("bound"))
         .select(*AXES, "squared", "peer_code")
@@ -95,7 +95,7 @@ def nearest_by_pillars(scores: DataFrame, count: int = 5) -> DataFrame:
     )
     others = F.filter("nearest", lambda match: match["peer_code"] != F.col("country_code"))
     return (
-        points.join(as_lookup(_nearest_to_points(points, count + 1)), AXES)
+        join_lookup(points, checkpointed(_nearest_to_points(points, count + 1)), AXES)
         .select("country_code", F.posexplode(F.slice(others, 1, count)).alias("index", "match"))
         .select(
             "country_code",

@@ -9,7 +9,7 @@ from panelscore.functions.cells import is_blank, is_numeric, is_unreadable
 from panelscore.operators.keys import all_filled
 from panelscore.operators.ranking import first_rows
 from panelscore.operators.reshape import null_blank_cells, unpivot_cells, year_column
-from panelscore.sources.inputs import SERIES
+from panelscore.sources.schemas import SERIES
 
 # 2**13 registers give distinct counts with a standard error of about 1.1%.
 _SKETCH_BITS = 13

@@ -13,28 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscore.functions.rounding import div
-from panelscore.operators.joins import as_lookup
+from panelscore.operators.joins import as_lookup, join_lookup
+from panelscore.operators.layout import Order, range_sorted
 from panelscore.sources.scratch import checkpointed
 
 SLICE, ROW = "_slice", "_row"
-Order = Sequence[Column | str]
 
 # The ids that monotonically_increasing_id sets aside for each partition.
 _ROWS_PER_SLICE = 2**33
 
-
-def range_sorted(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort rows across partitions, spreading even a long run of equal rows.
-
-    Ties are split by the partition they come from. Unlike a random salt, that is the same
-    when a lost task runs again.
-    """
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-    )
+# A quantile sketch's rank error is at most 1 / accuracy. The margin allows three times that.
+_SKETCH_ACCURACY = 5_000
+_SKETCH_MARGIN = 3 / _SKETCH_ACCURACY
 
 
 def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -137,18 +127,52 @@ def with_next(rows: DataFrame, group: Sequence[str], order: str, name: str) -> D
     )
 
 
+def _brackets(rows: DataFrame, group: Sequence[str], value: str, percents: list[int]) -> DataFrame:
+    """Per group and percent: the wanted position, and two values that enclose the one there."""
+    edges = [
+        min(max(percent / 100 + margin, 0.0), 1.0)
+        for percent in percents
+        for margin in (-_SKETCH_MARGIN, _SKETCH_MARGIN)
+    ]
+    sketched = F.percentile_approx(value, edges, _SKETCH_ACCURACY)
+    brackets = [
+        F.struct(
+            F.lit(percent).alias("_percent"),
+            div(F.count("*") * percent + 99, 100).alias("_wanted"),
+            sketched[2 * index].alias("_low"),
+            sketched[2 * index + 1].alias("_high"),
+        )
+        for index, percent in enumerate(percents)
+    ]
+    by_group = rows.groupBy(*group).agg(F.array(*brackets).alias("_brackets"))
+    return by_group.select(*group, F.inline("_brackets"))
+
+
 def exact_percentiles(
     rows: DataFrame, group: Sequence[str], value: str, **percents: int
 ) -> DataFrame:
-    """Per group and named percent: the value at position ``percent * n / 100``, rounded up."""
-    placed = with_position(rows.select(*group, value), group, [value])
-    hits = {
-        name: F.col("position") == div(F.col("group_size") * percent + 99, 100)
-        for name, percent in percents.items()
-    }
-    return placed.groupBy(*group).agg(
-        *[F.max(F.when(hit, F.col(value))).alias(name) for name, hit in hits.items()]
+    """Per group and named percent: the value at position ``percent * n / 100``, rounded up.
+
+    A sketch narrows each down to a bracket. Values below it are merely counted, so only the
+    distinct values inside it, about one in a thousand, are sorted.
+    """
+    brackets = checkpointed(_brackets(rows, group, value, sorted(set(percents.values()))))
+    bracket = [*group, "_percent", "_wanted"]
+    counts = (
+        join_lookup(rows.select(*group, value), brackets, group)
+        .where(F.col(value) <= F.col("_high"))
+        .groupBy(*bracket, F.when(F.col(value) >= F.col("_low"), F.col(value)).alias(value))
+        .count()
     )
+    reached, wanted = F.col("_reached"), F.col("_wanted")
+    found = F.when((reached >= wanted) & (reached - F.col("count") < wanted), F.col(value))
+    missed = F.raise_error("a percentile lies outside the bracket that its sketch guarantees")
+    answers = [
+        F.coalesce(F.max(F.when(F.col("_percent") == percent, found)), missed).alias(name)
+        for name, percent in percents.items()
+    ]
+    running = with_running_total(counts, bracket, [value], F.col("count"), "_reached")
+    return running.groupBy(*group).agg(*answers)
 
 
 def score_standings(rows: DataFrame, group: Sequence[str], score: str) -> DataFrame:
@@ -172,8 +196,9 @@ def score_standings(rows: DataFrame, group: Sequence[str], score: str) -> DataFr
 
 def with_score_rank(stored: DataFrame, group: Sequence[str], score: str) -> DataFrame:
     """Add ``rank`` from the top and ``group_size``, reading the rows twice but sorting none."""
-    standings = as_lookup(score_standings(stored, group, score).drop("ties"))
-    return stored.join(standings, [*group, score]).select(*stored.columns, "rank", "group_size")
+    standings = checkpointed(score_standings(stored, group, score).drop("ties"))
+    ranked = join_lookup(stored, standings, [*group, score])
+    return ranked.select(*stored.columns, "rank", "group_size")
 
 
 def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:

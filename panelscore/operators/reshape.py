@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.functions.cells import is_blank, is_numeric, is_unreadable
-from panelscore.sources.inputs import HEADER_MARKER, IDENTIFIERS, LINE_KEY, RELEASE_YEARS
+from panelscore.sources.schemas import HEADER_MARKER, IDENTIFIERS, LINE_KEY, RELEASE_YEARS
 
 _YEAR_LABEL = re.compile(r"y?([0-9]{4})|\[([0-9]{4})\]")
 

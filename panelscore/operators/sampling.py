@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelscore.operators.joins import as_lookup
+from panelscore.operators.joins import join_lookup
 from panelscore.operators.ranking import first_per_group
+from panelscore.sources.scratch import checkpointed
 
 
 def _draw(items: DataFrame, urn: Sequence[str], item: str, size: int, seed: int) -> DataFrame:
@@ -53,7 +54,7 @@ def stratified_sample(
         .agg(F.sort_array(F.collect_list("position")).alias("_draws"))
     )
     candidates = (
-        hashed.join(as_lookup(chosen_lots), lot)
+        join_lookup(hashed, checkpointed(chosen_lots), lot)
         .groupBy(*hashed.columns, "stratum_rows", "_draws")
         .count()
     )

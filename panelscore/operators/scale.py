@@ -8,7 +8,7 @@ from panelscore.functions.rounding import percentage
 from panelscore.functions.scores import in_baseline_years, in_scored_years
 from panelscore.operators.keys import all_filled
 from panelscore.operators.ranking import exact_percentiles
-from panelscore.sources.inputs import SERIES
+from panelscore.sources.schemas import SERIES
 from panelscore.sources.scratch import checkpointed
 
 BOUNDS = ["min_value", "max_value"]

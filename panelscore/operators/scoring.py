@@ -18,10 +18,11 @@ from panelscore.operators.composite import (
     with_composite,
     with_tier,
 )
-from panelscore.operators.joins import broadcast_if_small
+from panelscore.operators.joins import join_lookup
 from panelscore.operators.keys import all_filled
 from panelscore.operators.scale import BOUNDS, build_scale, measure_indicators
-from panelscore.sources.inputs import CELL, SERIES, Inputs
+from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import CELL, SERIES
 from panelscore.sources.scratch import checkpointed
 
 SHOWN_NUMBERS = ["value", *BOUNDS]
@@ -66,7 +67,8 @@ class ScoredPanel:
     ) -> ScoredPanel:
         """Fit the stored observations, or another panel, with the stored metadata and overrides."""
         panel = inputs.read("observations") if panel is None else panel
-        return cls.fit(panel, inputs.read("series_meta"), inputs.read("direction_overrides"), config)
+        metadata, overrides = inputs.read("series_meta"), inputs.read("direction_overrides")
+        return cls.fit(panel, metadata, overrides, config)
 
     def in_years(self, first: int, last: int) -> ScoredPanel:
         """Only these years, on the same scale."""
@@ -79,17 +81,9 @@ class ScoredPanel:
     def rows(self) -> DataFrame:
         """The rows of scored years and indicators, with their scale and ``score`` in hundredths."""
         operands = map(F.col, ["value", *BOUNDS, "directionality"])
-        return (
-            self.panel.drop("esg_category")
-            .where(in_scored_years(self.config))
-            .join(broadcast_if_small(self.scale), "indicator_code")
-            .withColumn("score", minmax_score(*operands, self.config))
-        )
-
-    def normalized(self) -> DataFrame:
-        """The rows as the normalized table shows them, with all numbers as decimals."""
-        numbers = {name: shown(name) for name in SHOWN_NUMBERS}
-        return self.rows().withColumns({**numbers, "normalized_score": as_points(F.col("score"))})
+        panel = self.panel.drop("esg_category").where(in_scored_years(self.config))
+        on_scale = join_lookup(panel, self.scale, ["indicator_code"])
+        return on_scale.withColumn("score", minmax_score(*operands, self.config))
 
     def counted_rows(self) -> DataFrame:
         """The rows that count toward some country's pillar."""
@@ -123,6 +117,12 @@ class ScoredPanel:
         return tiered.select("country_name", *SCORE_COLUMNS)
 
 
+def as_normalized(rows: DataFrame) -> DataFrame:
+    """Scored rows as the normalized table shows them, with all numbers as decimals."""
+    numbers = {name: shown(name) for name in SHOWN_NUMBERS}
+    return rows.withColumns({**numbers, "normalized_score": as_points(F.col("score"))})
+
+
 def stored_totals(normalized: DataFrame) -> DataFrame:
     """Named pillar totals from a stored normalized table."""
     scored = normalized.withColumn("score", as_hundredths("normalized_score"))

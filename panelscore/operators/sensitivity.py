@@ -25,7 +25,7 @@ from panelscore.operators.composite import (
 )
 from panelscore.operators.ranking import with_running_total
 from panelscore.operators.scoring import ScoredPanel
-from panelscore.sources.inputs import CELL, COUNTRY_YEAR
+from panelscore.sources.schemas import CELL, COUNTRY_YEAR
 
 HIGH, _, LOW = TIERS
 

@@ -11,7 +11,7 @@ from panelscore.config import PILLARS
 from panelscore.operators.composite import PILLAR_SCORES
 from panelscore.operators.keys import all_filled
 from panelscore.operators.ranking import with_score_rank
-from panelscore.sources.inputs import CELL, COUNTRY_YEAR, SERIES
+from panelscore.sources.schemas import CELL, COUNTRY_YEAR, SERIES
 from panelscore.sources.scratch import checkpointed
 
 

@@ -1,45 +1,49 @@
-"""The two views that a dashboard reads. They only present stored scores and rescore nothing."""
+"""The two views that a dashboard reads. They only present stored scores and rescore nothing.
+
+Their columns are Spark SQL text, which serves both a DataFrame and a view in a catalog.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT, PILLARS, ScoringConfig
 from panelscore.operators.composite import COUNTS, PILLAR_SCORES
-from panelscore.operators.joins import broadcast_if_small
+from panelscore.operators.joins import join_lookup
 
+EXPLANATION = ["indicator_code", "unit", "rationale"]
 
-def dashboard(scores: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
-    """The final scores with each pillar's share of its expected indicators and a quality label."""
+
+def dashboard_columns(config: ScoringConfig) -> list[str]:
+    """The columns of the main view, over the final table."""
     coverage = [
-        F.round(F.col(count) / expected * 100, 1).alias(f"{pillar.lower()}_coverage_pct")
+        f"round({count} / {expected} * 100, 1) as {pillar.lower()}_coverage_pct"
         for pillar, count, expected in zip(PILLARS, COUNTS, config.expected_indicators)
     ]
-    reported = sum(map(F.col, COUNTS))
+    reported = " + ".join(COUNTS)
     quality = (
-        F.when(reported >= config.complete_count, "Complete")
-        .when(reported >= config.good_count, "Good")
-        .otherwise("Partial")
-    )
-    return scores.select(
-        *["country_name", "country_code", "year", "esg_score", "esg_tier"],
-        *PILLAR_SCORES,
-        *COUNTS,
-        *coverage,
-        quality.alias("data_quality"),
+        f"case when {reported} >= {config.complete_count} then 'Complete'"
+        f" when {reported} >= {config.good_count} then 'Good' else 'Partial' end as data_quality"
     )
+    headline = ["country_name", "country_code", "year", "esg_score", "esg_tier"]
+    return [*headline, *PILLAR_SCORES, *COUNTS, *coverage, quality]
+
+
+def drilldown_columns(config: ScoringConfig) -> list[str]:
+    """The columns of the drill-down view, over the normalized table and ``EXPLANATION``."""
+    first, last = config.baseline_years
+    cell = ["country_name", "country_code", "year", "indicator_code", "esg_category"]
+    bounds = [f"{end}_value as indicator_{end}_{first}_{last}" for end in ("min", "max")]
+    outcome = ["directionality", "normalized_score", "unit"]
+    return [*cell, "value as raw_value", *bounds, *outcome, "rationale as directionality_rationale"]
+
+
+def dashboard(scores: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """The final scores with each pillar's share of its expected indicators and a quality label."""
+    return scores.selectExpr(*dashboard_columns(config))
 
 
 def drilldown(
     normalized: DataFrame, directions: DataFrame, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Every indicator score with its raw value, its bounds, and the unit and reason behind it."""
-    baseline = "_".join(map(str, config.baseline_years))
-    reasons = broadcast_if_small(directions.select("indicator_code", "unit", "rationale"))
-    return normalized.join(reasons, "indicator_code", "left").select(
-        *["country_name", "country_code", "year", "indicator_code", "esg_category"],
-        F.col("value").alias("raw_value"),
-        F.col("min_value").alias(f"indicator_min_{baseline}"),
-        F.col("max_value").alias(f"indicator_max_{baseline}"),
-        *["directionality", "normalized_score", "unit"],
-        F.col("rationale").alias("directionality_rationale"),
-    )
+    explained = join_lookup(normalized, directions.select(*EXPLANATION), ["indicator_code"], "left")
+    return explained.selectExpr(*drilldown_columns(config))

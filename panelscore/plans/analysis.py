@@ -6,7 +6,7 @@ from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.operators import breakdown, comparisons, timeseries
 from panelscore.operators.hierarchy import descendant_scores
 from panelscore.operators.neighbours import nearest_by_pillars
-from panelscore.plans.scoring import score_observations
+from panelscore.plans.common import score_observations
 from panelscore.sources.inputs import Inputs
 
 __all__ = [

@@ -32,12 +32,14 @@ TIER_TRANSITIONS_SQL = f"""
 
 TIER_STREAKS_SQL = f"""
     WITH marked AS (
-        SELECT *, (lag(year) OVER w, lag(esg_tier) OVER w) IS DISTINCT FROM (year - 1, esg_tier) AS opens
+        SELECT *, (lag(year) OVER w, lag(esg_tier) OVER w) IS DISTINCT FROM (year - 1, esg_tier)
+                      AS opens
         FROM ({FINAL_SCORES_SQL}) WINDOW w AS (PARTITION BY country_code ORDER BY year)
     )
     SELECT country_code, min(year) AS first_year, max(year) AS last_year, esg_tier,
            count(*) AS year_count, max(esg_score) AS best_score
-    FROM (SELECT *, count_if(opens) OVER (PARTITION BY country_code ORDER BY year) AS run FROM marked)
+    FROM (SELECT *, count_if(opens) OVER (PARTITION BY country_code ORDER BY year) AS run
+          FROM marked)
     GROUP BY country_code, run, esg_tier"""
 
 REGIONAL_SQL = f"""
@@ -61,7 +63,8 @@ DESCENDANTS_SQL = f"""
         JOIN countries parent ON parent.country_code = child.parent_code
         WHERE NOT list_contains(seen, parent.country_code)
     )
-    SELECT ancestor_code, year, count(*) AS scored_descendants, max(len(seen) - 1)::INT AS max_depth,
+    SELECT ancestor_code, year, count(*) AS scored_descendants,
+           max(len(seen) - 1)::INT AS max_depth,
            count(*) FILTER (esg_tier = 'High') AS high_count, avg(esg_score) AS mean_score
     FROM paths JOIN ({FINAL_SCORES_SQL}) USING (country_code) WHERE len(seen) > 1 GROUP BY ALL"""
 
@@ -79,11 +82,13 @@ NEAREST_PEERS_SQL = f"""
         FROM ({FINAL_SCORES_SQL}) WHERE year = 2025 AND e_score + s_score + g_score IS NOT NULL
     ), pairs AS (
         SELECT a.country_code, b.country_code AS peer_code, a.e_score - b.e_score AS e,
-               a.s_score - b.s_score AS s, a.g_score - b.g_score AS g, e * e + s * s + g * g AS squared
+               a.s_score - b.s_score AS s, a.g_score - b.g_score AS g,
+               e * e + s * s + g * g AS squared
         FROM points a JOIN points b ON a.country_code <> b.country_code
     )
     SELECT country_code,
-           row_number() OVER (PARTITION BY country_code ORDER BY squared, peer_code)::INT AS position,
+           row_number() OVER (PARTITION BY country_code ORDER BY squared, peer_code)::INT
+               AS position,
            peer_code, sqrt(squared) AS distance
     FROM pairs QUALIFY position <= 5"""
 
@@ -107,5 +112,6 @@ STRENGTHS_WEAKNESSES_SQL = f"""
         FROM ({CELL_SCORES_SQL}) WINDOW w AS (PARTITION BY country_code, year)
         QUALIFY count(*) OVER w >= 6
     )
-    SELECT country_code, year, side, place::INT AS position, indicator_code, esg_category, cell_score
+    SELECT country_code, year, side, place::INT AS position,
+           indicator_code, esg_category, cell_score
     FROM placed UNPIVOT (place FOR side IN (strength, weakness)) WHERE place <= 3"""

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.functions.rounding import as_points
-from panelscore.operators import audits, breakdown, catalog, profiling, reshape
+from panelscore.operators import audits, breakdown, catalog, profiling
 from panelscore.operators.sampling import stratified_sample
 from panelscore.operators.scoring import shown
-from panelscore.plans.scoring import input_directions, score_observations
-from panelscore.sources.inputs import CELL, Inputs
+from panelscore.plans.common import input_directions, input_release, score_observations
+from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import CELL
 
 __all__ = [
     "key_violations",
@@ -50,7 +51,7 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every cell of the wide release as numeric, blank or unreadable."""
-    return profiling.cell_kinds(reshape.release_rows(Inputs(spark, data_dir).read("wide_import")))
+    return profiling.cell_kinds(input_release(Inputs(spark, data_dir)))
 
 
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,8 @@ SCORE_OUTCOMES_SQL = f"""
                 WHEN min_value = max_value THEN 'flat'
                 WHEN directionality IS NULL THEN 'no_direction'
                 WHEN normalized_score IS NULL THEN 'overflow'
-                WHEN normalized_score < 0 THEN 'below_0' WHEN normalized_score > 100 THEN 'above_100'
+                WHEN normalized_score < 0 THEN 'below_0'
+                WHEN normalized_score > 100 THEN 'above_100'
                 ELSE 'in_range' END AS outcome,
            count(*) AS row_count, min(year) AS first_year, max(year) AS last_year
     FROM ({SCORED_ROWS_SQL}) GROUP BY ALL"""

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.operators import comparisons
-from panelscore.operators.joins import broadcast_if_small
+from panelscore.operators.joins import join_lookup
 from panelscore.operators.scale import cell_coverage
 from panelscore.operators.scoring import ScoredPanel, latest_value_tiers
 from panelscore.operators.sensitivity import leave_one_out
-from panelscore.plans.scoring import input_directions, score_observations
+from panelscore.plans.common import input_directions, score_observations
 from panelscore.sources.inputs import Inputs
 
 __all__ = [
@@ -61,7 +61,7 @@ def sovereign_scores(
     """Score and tier countries only, so that other areas affect neither bounds nor tiers."""
     inputs = Inputs(spark, data_dir)
     codes = comparisons.sovereign(inputs.read("countries")).select("country_code")
-    panel = inputs.read("observations").join(broadcast_if_small(codes), "country_code", "left_semi")
+    panel = join_lookup(inputs.read("observations"), codes, ["country_code"], "left_semi")
     return ScoredPanel.from_inputs(inputs, config, panel).final()
 
 

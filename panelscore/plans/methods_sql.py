@@ -18,7 +18,8 @@ GRID_COVERAGE_SQL = f"""
         WHERE year BETWEEN 2000 AND 2025 AND country_code IS NOT NULL AND indicator_code IS NOT NULL
         GROUP BY ALL
     ), counts AS (
-        SELECT indicator_code, (SELECT 26 * count(DISTINCT country_code) FROM grid) AS expected_cells,
+        SELECT indicator_code,
+               (SELECT 26 * count(DISTINCT country_code) FROM grid) AS expected_cells,
                count(*) FILTER (filled) AS filled_cells
         FROM grid GROUP BY indicator_code
     )
@@ -31,11 +32,10 @@ DOCUMENTED_SCORES_SQL = final_scores_sql(
     divisor="sign(e_n) + sign(s_n) + sign(g_n)",
 )
 
-SOVEREIGN_SCORES_SQL = final_scores_sql(
-    normalized_sql(
-        f"{OBSERVATIONS} SEMI JOIN (FROM countries WHERE area_kind = 'country') USING (country_code)"
-    )
-)
+_SOVEREIGN_ROWS = f"""
+    {OBSERVATIONS} SEMI JOIN (FROM countries WHERE area_kind = 'country') USING (country_code)"""
+
+SOVEREIGN_SCORES_SQL = final_scores_sql(normalized_sql(_SOVEREIGN_ROWS))
 
 LATEST_VALUE_SCORES_SQL = f"""
     WITH kept AS (
@@ -43,7 +43,8 @@ LATEST_VALUE_SCORES_SQL = f"""
         QUALIFY year = max(year) OVER (PARTITION BY country_code, indicator_code)
     )
     SELECT * FROM ({final_scores_sql("SELECT * REPLACE (2025 AS year) FROM kept")})
-    JOIN (SELECT country_code, count(*) FILTER (year < 2025) AS carried_count, min(year) AS oldest_year
+    JOIN (SELECT country_code, count(*) FILTER (year < 2025) AS carried_count,
+                 min(year) AS oldest_year
           FROM kept GROUP BY ALL) USING (country_code)"""
 
 _PERCENTILE_BOUNDS = f"""
@@ -66,7 +67,8 @@ WEIGHT_SCENARIOS_SQL = f"""
         FROM ({FINAL_SCORES_SQL}), weights
     ), ranked AS (
         SELECT scenario, country_code, year, {points_sql("total", "e + s + g")} AS scenario_score,
-               rank() OVER (PARTITION BY scenario, year ORDER BY scenario_score DESC) AS scenario_rank
+               rank() OVER (PARTITION BY scenario, year ORDER BY scenario_score DESC)
+                   AS scenario_rank
         FROM weighted
     )
     SELECT r.*, base.scenario_rank - r.scenario_rank AS rank_gain
@@ -85,8 +87,7 @@ STANDARDIZED_SQL = f"""
     WINDOW peers AS (PARTITION BY indicator_code, year)"""
 
 _WITHOUT_EACH_INDICATOR = """
-    SELECT scored.* REPLACE (if(indicator_code = omitted, NULL, normalized_score) AS normalized_score),
-           omitted
+    SELECT * REPLACE (if(indicator_code = omitted, NULL, normalized_score) AS normalized_score)
     FROM scored, (SELECT DISTINCT omitted FROM reporters)"""
 
 SENSITIVITY_SQL = f"""

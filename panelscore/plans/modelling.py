@@ -15,8 +15,9 @@ from panelscore.models import analogues, clusters, correlation, evaluation, fact
 from panelscore.models.forecast import forecast_report_year
 from panelscore.models.income import predict_income
 from panelscore.models.levels import adjusted_levels
-from panelscore.plans.scoring import score_observations
-from panelscore.sources.inputs import SERIES, Inputs
+from panelscore.plans.common import score_observations
+from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import SERIES
 from panelscore.sources.scratch import checkpointed
 from panelscore.sources.tables import accuracy_report
 from panelscore.sources.warehouse import Warehouse

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.operators import catalog, profiling, reshape, timeseries
+from panelscore.plans.common import input_release
 from panelscore.sources import csv_files, tables
-from panelscore.sources.inputs import CELL, Inputs
+from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import CELL
 from panelscore.sources.warehouse import Warehouse
 from panelscore.stages import building
 
@@ -47,7 +49,7 @@ def wide_csv_load(spark: SparkSession, data_dir: str, location: str | None = Non
 
 def wide_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide import with named columns, without header rows, and with blank cells as nulls."""
-    return reshape.null_blank_cells(reshape.release_rows(Inputs(spark, data_dir).read("wide_import")))
+    return reshape.null_blank_cells(input_release(Inputs(spark, data_dir)))
 
 
 def long_panel_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

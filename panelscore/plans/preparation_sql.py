@@ -4,6 +4,7 @@ from panelscore.config import RATIONALE_RULES
 
 IDENTIFIERS = "country_name, country_code, indicator_name, indicator_code"
 _FIELDS = [*IDENTIFIERS.split(", "), *[f"y{year}" for year in range(1960, 2026)]]
+_NUMBER = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
 _CSV_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 
 TOPIC_CATEGORY = """
@@ -18,7 +19,7 @@ def cells_sql(wide: str) -> str:
     return f"""
     SELECT * EXCLUDE (label), label[2:]::INT AS year,
            CASE WHEN regexp_full_match(coalesce(text, ''), ' *') THEN 'blank'
-                WHEN regexp_full_match(text, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+                WHEN regexp_full_match(text, '{_NUMBER}')
                      AND isfinite(try_cast(text AS DOUBLE)) THEN 'numeric'
                 ELSE 'unreadable' END AS kind
     FROM ({wide}) UNPIVOT INCLUDE NULLS (text FOR label IN (COLUMNS('^y[0-9]+$')))"""
@@ -36,7 +37,8 @@ _NAMED_COLUMNS = ", ".join(f"column{k} AS {name}" for k, name in enumerate(_FIEL
 
 PARSED_LINES_SQL = f"""
     WITH records AS (
-        SELECT *, regexp_replace(line_text, '^' || chr(65279) || '|' || chr(13) || '$', '', 'g') AS record
+        SELECT *, regexp_replace(line_text, '^' || chr(65279) || '|' || chr(13) || '$', '', 'g')
+                      AS record
         FROM release_lines
     ), split AS (
         SELECT file_name, line_no,
@@ -62,7 +64,8 @@ WIDE_EXPORT_SQL = f"""
 
 CATEGORIES_SQL = f"""
     SELECT indicator_code, min(category) AS esg_category
-    FROM (SELECT DISTINCT series_code AS indicator_code, {TOPIC_CATEGORY} AS category FROM series_meta)
+    FROM (SELECT DISTINCT series_code AS indicator_code, {TOPIC_CATEGORY} AS category
+          FROM series_meta)
     WHERE indicator_code IS NOT NULL GROUP BY ALL HAVING count(*) = 1"""
 
 CATEGORIZED_SQL = f"""
@@ -130,6 +133,8 @@ FILLED_SERIES_SQL = """
                 ELSE 'interpolated' END AS fill_kind
     FROM wanted w
     ASOF JOIN known a
-        ON a.country_code = w.country_code AND a.indicator_code = w.indicator_code AND w.year >= a.year
+        ON a.country_code = w.country_code AND a.indicator_code = w.indicator_code
+        AND w.year >= a.year
     ASOF LEFT JOIN known b
-        ON b.country_code = w.country_code AND b.indicator_code = w.indicator_code AND w.year <= b.year"""
+        ON b.country_code = w.country_code AND b.indicator_code = w.indicator_code
+        AND w.year <= b.year"""

@@ -8,7 +8,9 @@ from panelscore.operators import profiling, reshape
 from panelscore.operators.catalog import classify_topics
 from panelscore.operators.ranking import first_rows
 from panelscore.operators.scale import baseline_values
-from panelscore.sources.inputs import RELEASE_YEARS, Inputs
+from panelscore.plans.common import input_release
+from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import RELEASE_YEARS
 
 __all__ = [
     "wide_cardinality",
@@ -23,40 +25,37 @@ __all__ = [
 ]
 
 
-def _release(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reshape.release_rows(Inputs(spark, data_dir).read("wide_import"))
-
-
 def wide_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, country names and indicator names of the wide release."""
-    return profiling.cardinality(_release(spark, data_dir))
+    return profiling.cardinality(input_release(Inputs(spark, data_dir)))
 
 
 def wide_nulls_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how sparse the wide release is at the start of each decade and in its last year."""
     years = sorted({*RELEASE_YEARS[::10], RELEASE_YEARS[-1]})
-    return profiling.blanks_by_year(_release(spark, data_dir), years)
+    return profiling.blanks_by_year(input_release(Inputs(spark, data_dir)), years)
 
 
 def wide_value_range(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Check the range of one year's numbers in the wide release."""
-    return profiling.value_range(_release(spark, data_dir), year)
+    return profiling.value_range(input_release(Inputs(spark, data_dir)), year)
 
 
 def wide_recent_complete(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The last seven years of the first series, by name, that report both latest years."""
-    return profiling.recently_reported(_release(spark, data_dir), RELEASE_YEARS[-7:], count)
+    release = input_release(Inputs(spark, data_dir))
+    return profiling.recently_reported(release, RELEASE_YEARS[-7:], count)
 
 
 def long_panel_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the unpivot by its size, span of years, distinct names and value statistics."""
-    return profiling.panel_statistics(reshape.to_long(_release(spark, data_dir)))
+    return profiling.panel_statistics(reshape.to_long(input_release(Inputs(spark, data_dir))))
 
 
 def long_sorted_preview(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The first rows of the unpivoted release, by country, indicator and year."""
     order = ["country_name", "indicator_code", "year", "country_code", "indicator_name", "value"]
-    return first_rows(reshape.to_long(_release(spark, data_dir)), order, count)
+    return first_rows(reshape.to_long(input_release(Inputs(spark, data_dir))), order, count)
 
 
 def topic_list(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT) -> DataFrame:

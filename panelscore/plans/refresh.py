@@ -15,13 +15,14 @@ from panelscore.functions.cells import is_blank
 from panelscore.functions.scores import in_scored_years
 from panelscore.operators import reshape
 from panelscore.operators.composite import COUNTS
-from panelscore.operators.joins import broadcast_if_small
+from panelscore.operators.joins import join_lookup
 from panelscore.session import concurrently
 from panelscore.sources import tables
-from panelscore.sources.inputs import HEADER_MARKER, IDENTIFIERS, Inputs
+from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import HEADER_MARKER, IDENTIFIERS
 from panelscore.sources.scratch import checkpointed
 from panelscore.sources.warehouse import Draft, Warehouse
-from panelscore.stages import building
+from panelscore.stages import building, publishing
 
 __all__ = ["full_refresh", "refresh_reconciliation"]
 
@@ -78,22 +79,32 @@ def run_refresh(inputs: Inputs, warehouse: Warehouse, config: ScoringConfig = DE
             progress = {**progress, "finished": reused + ran, "tables": draft.tables}
             warehouse.commit(tables={}, marks={PROGRESS_MARK: progress})
         draft.marks[PROGRESS_MARK] = None
-    building.publish_dashboard(warehouse, config)
-    building.publish_drilldown(warehouse, config)
+    publishing.publish_dashboard(warehouse, config)
+    publishing.publish_drilldown(warehouse, config)
     return ran
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    config: ScoringConfig = DEFAULT,
+    database: str | None = None,
 ) -> DataFrame:
-    """Rebuild every table, report and view from the wide import, and return the dashboard."""
-    run_refresh(Inputs(spark, data_dir), Warehouse(spark, location), config)
-    return spark.table(building.DASHBOARD_VIEW)
+    """Rebuild every table, report and view from the wide import, and return the dashboard.
+
+    The views belong to this session. With ``database`` they are published there as well.
+    """
+    warehouse = Warehouse(spark, location)
+    run_refresh(Inputs(spark, data_dir), warehouse, config)
+    if database:
+        publishing.publish_to_catalog(warehouse, database, config)
+    return spark.table(publishing.DASHBOARD_VIEW)
 
 
-def _measures(rows: DataFrame, **figures: Column) -> DataFrame:
-    counted = rows.agg(*[F.coalesce(count, F.lit(0)).alias(name) for name, count in figures.items()])
-    return counted.unpivot([], list(figures), "measure", "row_count")
+def _measures(rows: DataFrame, **counts: Column) -> DataFrame:
+    counted = rows.agg(*[F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()])
+    return counted.unpivot([], list(counts), "measure", "row_count")
 
 
 def _count_stages(wide: DataFrame, warehouse: Warehouse, config: ScoringConfig) -> DataFrame:
@@ -101,17 +112,17 @@ def _count_stages(wide: DataFrame, warehouse: Warehouse, config: ScoringConfig)
     rows, read = F.count("*"), warehouse.read
     kept = reshape.drop_header_rows(wide)
     covered = read(tables.COVERAGE).select("indicator_code", "meets_threshold")
+    header, blank = F.col("country_name") == HEADER_MARKER, is_blank(F.col("cell_text"))
     scored_year, has_country = in_scored_years(config), F.col("country_code").isNotNull()
     in_pillar = F.col("normalized_score").isNotNull() & F.col("esg_category").isin(*PILLARS)
+    pillar_counts = sum(map(F.col, COUNTS))
     parts = [
-        _measures(
-            wide, import_rows=rows, header_rows=F.count_if(F.col("country_name") == HEADER_MARKER)
-        ),
+        _measures(wide, import_rows=rows, header_rows=F.count_if(header)),
         _measures(kept, wide_rows=rows),
-        _measures(reshape.unpivot_cells(kept), blank_cells=F.count_if(is_blank(F.col("cell_text")))),
+        _measures(reshape.unpivot_cells(kept), blank_cells=F.count_if(blank)),
         _measures(read(tables.BAD_CELLS), unreadable_cells=rows),
         _measures(
-            read(tables.LONG_PANEL).join(broadcast_if_small(covered), "indicator_code", "left"),
+            join_lookup(read(tables.LONG_PANEL), covered, ["indicator_code"], "left"),
             long_rows=rows,
             before_2000=F.count_if(~scored_year),
             not_covered=F.count_if(scored_year & ~F.col("meets_threshold").eqNullSafe(True)),
@@ -122,9 +133,7 @@ def _count_stages(wide: DataFrame, warehouse: Warehouse, config: ScoringConfig)
             no_country=F.count_if(~has_country),
             no_pillar_score=F.count_if(has_country & ~in_pillar.eqNullSafe(True)),
         ),
-        _measures(
-            read(tables.FINAL_SCORES), counted_scores=F.sum(sum(map(F.col, COUNTS))), final_rows=rows
-        ),
+        _measures(read(tables.FINAL_SCORES), counted_scores=F.sum(pillar_counts), final_rows=rows),
     ]
     return reduce(DataFrame.union, parts)
 

@@ -29,4 +29,5 @@ RECONCILIATION_SQL = f"""
     WITH cells AS ({cells_sql(CLEAN_RELEASE_SQL)}),
          scored AS ({REFRESHED_ROWS_SQL}),
          scores AS ({final_scores_sql("FROM scored")})
-    SELECT measure, coalesce(n, 0)::BIGINT AS row_count FROM (VALUES {_MEASURES}) counts(measure, n)"""
+    SELECT measure, coalesce(n, 0)::BIGINT AS row_count
+    FROM (VALUES {_MEASURES}) counts(measure, n)"""

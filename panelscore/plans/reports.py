@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.operators import catalog, summaries
 from panelscore.operators.scale import measure_indicators
-from panelscore.plans.scoring import input_directions, score_observations
+from panelscore.plans.common import input_directions, score_observations
 from panelscore.sources.inputs import Inputs
 
 __all__ = [

@@ -54,7 +54,8 @@ def normalized_sql(
            try_cast(sign(x) * floor(abs(x) * 100 + 0.5) AS INT)::BIGINT AS hundredths,
            {points_sql("hundredths")} AS normalized_score
     FROM ({panel}) p
-    SEMI JOIN (FROM ({coverage or coverage_sql(panel)}) WHERE meets_threshold) USING (indicator_code)
+    SEMI JOIN (FROM ({coverage or coverage_sql(panel)}) WHERE meets_threshold)
+        USING (indicator_code)
     LEFT JOIN ({bounds or bounds_sql(panel)}) USING (indicator_code)
     LEFT JOIN ({CATEGORIES_SQL}) USING (indicator_code)
     LEFT JOIN ({DIRECTIONS_SQL}) USING (indicator_code)
@@ -124,7 +125,8 @@ DRILLDOWN_SQL = f"""
            min_value AS indicator_min_2020_2025, max_value AS indicator_max_2020_2025,
            directionality, normalized_score, unit, rationale AS directionality_rationale
     FROM ({NORMALIZED_SQL})
-    LEFT JOIN (SELECT indicator_code, unit, rationale FROM ({DIRECTIONS_SQL})) USING (indicator_code)"""
+    LEFT JOIN (SELECT indicator_code, unit, rationale FROM ({DIRECTIONS_SQL}))
+        USING (indicator_code)"""
 
 COUNTED_ROWS_SQL = f"""
     SELECT * FROM ({SCORED_ROWS_SQL})

@@ -19,7 +19,8 @@ def winners_sql(known: str = "true") -> str:
     """The winning revision of each cell, among those for which a condition holds."""
     return f"""
     SELECT * FROM revisions WHERE {IS_VALID} AND {known}
-    QUALIFY row_number() OVER (PARTITION BY {CELL} ORDER BY published_at DESC, revision_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY {CELL} ORDER BY published_at DESC, revision_id DESC) = 1"""
 
 
 def revised_sql(known: str = "true") -> str:

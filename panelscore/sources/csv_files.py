@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.sources.inputs import RELEASE_FIELDS, SCHEMAS
+from panelscore.sources.schemas import LINE_KEY, RELEASE_FIELDS, SCHEMAS
 
 _DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -32,7 +32,7 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _with_record(lines: DataFrame) -> DataFrame:
     """Add the ``record``, free of byte-order mark and carriage return, and whether it's whole."""
-    record = F.regexp_replace("line_text", r"\A﻿|\r\z", "")
+    record = F.regexp_replace("line_text", r"\A\x{FEFF}|\r\z", "")
     whole = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RELEASE_FIELDS) - 1}}}\z"
     return lines.withColumn("record", record).withColumn("whole", F.col("record").rlike(whole))
 
@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """The well-formed lines of a wide release: ``file_name``, ``line_no`` and their fields."""
     fields = F.from_csv("record", SCHEMAS["wide_import"], _DIALECT)
     # A generator keeps later filters from parsing the line again for each field they test.
-    return _with_record(lines).where("whole").select("file_name", "line_no", F.inline(F.array(fields)))
+    return _with_record(lines).where("whole").select(*LINE_KEY, F.inline(F.array(fields)))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

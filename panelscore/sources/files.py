@@ -17,17 +17,21 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop_path(f"{self.location}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._path(name))
+
     def names(self, name: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it doesn't exist."""
-        if not self._files.exists(self._path(name)):
+        if not self.has(name):
             return []
         return sorted(item.getPath().getName() for item in self._files.listStatus(self._path(name)))
 
-    def stamp(self) -> tuple[int, int, int]:
-        """File count, bytes and modification time, which change when the content is replaced."""
-        content = self._files.getContentSummary(self._path(""))
-        modified = self._files.getFileStatus(self._path("")).getModificationTime()
-        return content.getFileCount(), content.getLength(), modified
+    def stamp(self, name: str) -> str:
+        """The path, file count, bytes and modification time of a file or subfolder, as text."""
+        content = self._files.getContentSummary(self._path(name))
+        modified = self._files.getFileStatus(self._path(name)).getModificationTime()
+        return f"{self.location}/{name} {content.getFileCount()} {content.getLength()} {modified}"
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -45,5 +49,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(partial, target):
+        if self.has(name) or not self._files.rename(partial, target):
             raise FileExistsError(f"{self.location}/{name} was created by another writer")

@@ -1,67 +1,50 @@
-"""The input tables and their declared schemas."""
+"""The folder of input tables."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelscore.sources.csv_files import read_headed_csv, read_wide_csv
 from panelscore.sources.files import Folder
-
-IDENTIFIERS = ("country_name", "country_code", "indicator_name", "indicator_code")
-SERIES = ["country_code", "indicator_code"]
-CELL = ["country_code", "indicator_code", "year"]
-COUNTRY_YEAR = ["country_code", "year"]
-LINE_KEY = ["file_name", "line_no"]
-
-# A wide release has the four identifiers and then one field for each of these years.
-RELEASE_YEARS = range(1960, 2026)
-RELEASE_FIELDS = [f"column{k + 1}" for k in range(len(IDENTIFIERS) + len(RELEASE_YEARS))]
-HEADER_MARKER = "Country Name"
-
-IDENTIFIER_SCHEMA = ", ".join(f"{name} string" for name in IDENTIFIERS)
-SCHEMAS = {
-    "observations": f"{IDENTIFIER_SCHEMA}, year int, value double",
-    "wide_import": ", ".join(f"{name} string" for name in RELEASE_FIELDS),
-    "release_lines": "file_name string, line_no bigint, line_text string",
-    "revisions": (
-        "revision_id bigint, country_code string, indicator_code string, year int, value double,"
-        " change_type string, published_at timestamp_ltz, received_at timestamp_ltz, remark string"
-    ),
-    "countries": (
-        "country_code string, country_name string, area_kind string, parent_code string,"
-        " region_name string, income_group string, population bigint, special_notes string"
-    ),
-    "series_meta": (
-        "series_code string, topic string, indicator_name string, unit_of_measure string,"
-        " long_definition string"
-    ),
-    "direction_overrides": "indicator_code string, new_directionality string, new_rationale string",
-    "series_notes": "series_code string, year_label string, description string",
-}
+from panelscore.sources.schemas import RELEASE_FIELDS, SCHEMAS
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder with each table as ``<name>.parquet`` or ``<name>.csv``: a file, or many in one."""
 
     spark: SparkSession
-    folder: str
+    location: str
 
-    def path(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.location)
+
+    def _entry(self, name: str) -> str:
+        for entry in (f"{name}.parquet", f"{name}.csv"):
+            if self._folder.has(entry):
+                return entry
+        raise FileNotFoundError(f"{self.location} has neither {name}.parquet nor {name}.csv")
 
     def stamp(self, name: str) -> str:
         """A text that changes whenever a table is delivered anew."""
-        return f"{self.path(name)} {Folder(self.spark, self.path(name)).stamp()}"
+        return self._folder.stamp(self._entry(name))
 
     def read(self, name: str) -> DataFrame:
-        """A table, read with its declared schema.
-
-        A wide release whose columns are named by year rather than by position keeps those
-        names, which reshaping then validates.
-        """
+        """A table, read with its declared schema."""
+        path = f"{self._folder.location}/{self._entry(name)}"
         if name == "wide_import":
-            release = self.spark.read.parquet(self.path(name))
-            if release.dtypes != [(field, "string") for field in RELEASE_FIELDS]:
-                return release
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            return self._read_release(path)
+        if path.endswith(".csv"):
+            return read_headed_csv(self.spark, path, SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def _read_release(self, path: str) -> DataFrame:
+        """A release whose columns are named by year keeps those names, for reshaping to check."""
+        if path.endswith(".csv"):
+            return read_wide_csv(self.spark, path)
+        release = self.spark.read.parquet(path)
+        if release.dtypes != [(field, "string") for field in RELEASE_FIELDS]:
+            return release
+        return self.spark.read.schema(SCHEMAS["wide_import"]).parquet(path)

@@ -37,7 +37,8 @@ def spooled(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, into Parquet.
 
     For results that are about as large as the panel: the files are much smaller than a
-    checkpoint, and each later pass reads only the columns that it needs.
+    checkpoint, and each later pass reads only the columns that it needs. Also for loops of
+    joins, where a checkpoint would hand on a size estimate that is squared at every step.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "spool")

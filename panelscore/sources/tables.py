@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from panelscore.sources.inputs import IDENTIFIER_SCHEMA, RELEASE_YEARS, SCHEMAS
+from panelscore.sources.schemas import IDENTIFIER_SCHEMA, RELEASE_YEARS, SCHEMAS
 from panelscore.sources.warehouse import Table
 
 _CELL = "country_code string, indicator_code string, year int"
@@ -27,7 +27,7 @@ WIDE_RELEASE = Table(
 LONG_PANEL = Table("long_panel", SCHEMAS["observations"], partition_by="year")
 CATEGORIZED_PANEL = replace(LONG_PANEL, schema=f"{LONG_PANEL.schema}, esg_category string")
 CLUSTERED_PANEL = replace(CATEGORIZED_PANEL, cluster_by=("esg_category", "country_code"))
-MERGED_PANEL = Table("merged_panel", f"{_CELL}, value double, origin string", partition_by="year")
+MERGED_PANEL = Table("merged_panel", f"{_CELL}, value double, origin string")
 REVISED_PANEL = Table(
     "revised_panel", f"{_CELL}, value double, revision_id bigint", partition_by="year"
 )
@@ -37,7 +37,9 @@ INGESTED_PANEL = Table("ingested_panel", f"{_LINE}, {LONG_PANEL.schema}")
 METADATA = Table("series_meta", SCHEMAS["series_meta"])
 CATEGORIES = Table("category_lookup", "indicator_code string, esg_category string", _BY_INDICATOR)
 INFERRED_DIRECTIONS = Table(
-    "inferred_directions", "indicator_code string, unit string, directionality string", _BY_INDICATOR
+    "inferred_directions",
+    "indicator_code string, unit string, directionality string",
+    _BY_INDICATOR,
 )
 DIRECTIONS = Table("directions", f"{INFERRED_DIRECTIONS.schema}, rationale string", _BY_INDICATOR)
 COVERAGE = Table("coverage", _COVERAGE, _BY_INDICATOR)
@@ -90,7 +92,9 @@ DAILY_ACTIVITY = Table(
 
 # Quarantine: input that could not be used, kept for inspection.
 BAD_LINES = Table("quarantine_lines", f"{SCHEMAS['release_lines']}, reason string", sparse=True)
-BAD_CELLS = Table("quarantine_cells", f"{IDENTIFIER_SCHEMA}, year int, cell_text string", sparse=True)
+BAD_CELLS = Table(
+    "quarantine_cells", f"{IDENTIFIER_SCHEMA}, year int, cell_text string", sparse=True
+)
 BAD_LINE_CELLS = Table("quarantine_line_cells", f"{_LINE}, {BAD_CELLS.schema}", sparse=True)
 BAD_TOPICS = Table("quarantine_topics", f"{METADATA.schema}, reason string")
 BAD_UNITS = replace(BAD_TOPICS, name="quarantine_units")
@@ -132,4 +136,5 @@ TIER_REPORT = Table(
 
 def accuracy_report(model: str) -> Table:
     """How a model and its naive baseline did on rows that it never saw."""
-    return Table(f"report_{model}", "metric string, row_count bigint, model double, baseline double")
+    schema = "metric string, row_count bigint, model double, baseline double"
+    return Table(f"report_{model}", schema)

@@ -16,15 +16,14 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelscore.operators.keys import require_key
-from panelscore.operators.ranking import range_sorted
+from panelscore.operators.layout import gathered_by, partition_sizes, range_sorted
 from panelscore.session import concurrently
 from panelscore.sources.files import Folder
 from panelscore.sources.scratch import scratch_path
@@ -51,21 +50,26 @@ class Table:
     cluster_by: tuple[str, ...] = ()
     sparse: bool = False
 
+    @cached_property
+    def types(self) -> dict[str, str]:
+        """Each column's type, by name."""
+        return {f.name: f.dataType.simpleString() for f in StructType.fromDDL(self.schema)}
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of the rows, in the declared order and types."""
-        fields = StructType.fromDDL(self.schema).fields
-        return rows.selectExpr(
-            *[f"cast({field.name} as {field.dataType.simpleString()})" for field in fields]
-        ).toDF(*[field.name for field in fields])
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute the rows so that files come out evenly sized, however large a partition."""
-        partition = [self.partition_by] if self.partition_by else []
+        return rows.selectExpr(*[f"cast({c} as {kind}) as {c}" for c, kind in self.types.items()])
+
+    def arrange(self, rows: DataFrame, sizes: Mapping[int, int] | None = None) -> DataFrame:
+        """Distribute the rows so that files come out evenly sized, however large a partition.
+
+        ``sizes`` are the rows expected per partition, if known; otherwise they are counted.
+        """
         if self.cluster_by:
-            return range_sorted(rows, [*partition, *self.cluster_by])
-        if partition or self.sparse:
-            return rows.hint("rebalance", *partition)
-        return rows
+            return range_sorted(rows, [c for c in (self.partition_by, *self.cluster_by) if c])
+        if self.partition_by:
+            sizes = partition_sizes(rows, self.partition_by) if sizes is None else sizes
+            return gathered_by(rows, self.partition_by, sizes)
+        return rows.hint("rebalance") if self.sparse else rows
 
 
 class Warehouse:
@@ -112,14 +116,18 @@ class Warehouse:
         """A table as published, after storing these rows if there is no such table yet."""
         return self.read(table) if self.has(table) else self.replace(table, rows)
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Writes that the published table doesn't use, for a retention job to expire.
+    def writes(self, table: Table) -> set[str]:
+        """The paths of the writes that the published table draws on."""
+        root = f"{self.location}/{table.name}"
+        return {f"{root}/{folder.split('/')[0]}" for folder in self.folders(table)}
+
+    def unused_writes(self, table: Table) -> set[str]:
+        """The paths of a table's other writes, for a retention job to expire.
 
-        They include unpublished drafts, so ask only while no job is under way.
+        They include unpublished drafts, so ask only while no job is under way or unfinished.
         """
-        used = {folder.split("/")[0] for folder in self.folders(table)}
-        writes = self._folder.names(table.name)
-        return [f"{self.location}/{table.name}/{name}" for name in writes if name not in used]
+        root = f"{self.location}/{table.name}"
+        return {f"{root}/{name}" for name in self._folder.names(table.name)} - self.writes(table)
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in some of a table's subfolders."""
@@ -129,7 +137,7 @@ class Warehouse:
             return reader.parquet()
         paths = [f"{root}/{folder}" for folder in folders]
         rows = reader.option("basePath", root).parquet(*paths)
-        return rows.select(*StructType.fromDDL(table.schema).names)
+        return rows.selectExpr(*table.types)
 
     def write_folders(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the new subfolders."""
@@ -189,12 +197,15 @@ class Draft:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, *[partial(self.replace, *item) for item in contents.items()])
 
-    def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[int]) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, values: Iterable[int], arranged: bool = False
+    ) -> None:
         """Replace the partitions with these values, and leave the others' files untouched."""
-        values = list(values)
         replaced = tuple(f"/{table.partition_by}={value}" for value in values)
+        written = self._write(table, rows, arranged)
+        if strays := [folder for folder in written if not folder.endswith(replaced)]:
+            raise ValueError(f"rows for {table.name} fall outside the partitions named: {strays}")
         kept = [folder for folder in self._folders(table) if not folder.endswith(replaced)]
-        written = self._write(table, rows.where(F.col(table.partition_by).isin(values)))
         self.tables[table.name] = kept + written
 
     def append(self, table: Table, rows: DataFrame) -> None:

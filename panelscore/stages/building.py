@@ -1,26 +1,20 @@
 """The stages of a refresh. Each reads earlier tables from a draft and writes its own to it."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.config import ScoringConfig
 from panelscore.functions.scores import in_scored_years
-from panelscore.operators import catalog, reshape, summaries, views
+from panelscore.operators import catalog, reshape, summaries
 from panelscore.operators.audits import oversized_numbers
 from panelscore.operators.composite import with_composite, with_tier
+from panelscore.operators.layout import partition_sizes
 from panelscore.operators.scale import build_scale, measure_indicators
-from panelscore.operators.scoring import ScoredPanel, stored_totals
+from panelscore.operators.scoring import ScoredPanel, as_normalized, stored_totals
 from panelscore.session import concurrently
 from panelscore.sources import tables
 from panelscore.sources.scratch import checkpointed
-from panelscore.sources.warehouse import Draft, Table, Warehouse
-
-DASHBOARD_VIEW = "scores_dashboard"
-DRILLDOWN_VIEW = "drilldown_detail"
-
-log = logging.getLogger(__name__)
+from panelscore.sources.warehouse import Draft, Table
 
 
 class ImbalanceError(RuntimeError):
@@ -37,14 +31,16 @@ def store_long_panel(draft: Draft, raw: DataFrame, categories: DataFrame | None
     table, panel = tables.LONG_PANEL, numbers
     if categories is not None:
         table, panel = tables.CATEGORIZED_PANEL, catalog.with_category(numbers, categories)
-    _, numeric_cells = concurrently(
-        draft.spark,
-        lambda: draft.replace_all({table: panel, tables.BAD_CELLS: reshape.unreadable_cells(wide)}),
-        numbers.count,
-    )
-    stored_rows = draft.read(table).count()
-    if stored_rows != numeric_cells:
-        raise ImbalanceError(f"stored {stored_rows} rows for {numeric_cells} numeric cells")
+
+    def store_numbers() -> None:
+        numeric_cells = partition_sizes(numbers, "year")
+        draft.replace(table, table.arrange(panel, numeric_cells), arranged=True)
+        stored_rows = partition_sizes(draft.read(table), "year")
+        if stored_rows != numeric_cells:
+            raise ImbalanceError(f"stored {stored_rows} rows for {numeric_cells} numeric cells")
+
+    unreadable = reshape.unreadable_cells(wide)
+    concurrently(draft.spark, store_numbers, lambda: draft.replace(tables.BAD_CELLS, unreadable))
 
 
 def store_categories(draft: Draft, metadata: DataFrame, config: ScoringConfig) -> None:
@@ -98,11 +94,13 @@ def store_normalized(draft: Draft, panel: DataFrame, config: ScoringConfig) -> N
     """Score the panel on the stored indicator tables, and report numbers too large to store."""
     measures = draft.read(tables.COVERAGE).join(draft.read(tables.BASELINE), "indicator_code")
     scale = build_scale(measures, draft.read(tables.CATEGORIES), draft.read(tables.DIRECTIONS))
-    scored = ScoredPanel(panel, checkpointed(scale), config)
+    rows = ScoredPanel(panel, checkpointed(scale), config).rows()
+    # Decimals are costly, so they are made after the sort, which reads its input twice.
+    normalized = as_normalized(tables.NORMALIZED.arrange(rows))
     concurrently(
         draft.spark,
-        lambda: draft.replace(tables.NORMALIZED, scored.normalized()),
-        lambda: draft.replace(tables.OVERFLOW_REPORT, oversized_numbers(scored.rows())),
+        lambda: draft.replace(tables.NORMALIZED, normalized, arranged=True),
+        lambda: draft.replace(tables.OVERFLOW_REPORT, oversized_numbers(rows)),
     )
     if config.on_overflow == "error" and (examples := draft.read(tables.OVERFLOW_REPORT).take(3)):
         raise OverflowError(f"numbers too large to store: {[row.asDict() for row in examples]}")
@@ -136,21 +134,3 @@ def store_reports(draft: Draft, config: ScoringConfig) -> None:
             tables.TIER_REPORT: summaries.scores_by_tier(scores, config.report_year),
         }
     )
-
-
-def _publish_view(rows: DataFrame, name: str) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    log.info("published view %s", name)
-    return rows.sparkSession.table(name)
-
-
-def publish_dashboard(warehouse: Warehouse, config: ScoringConfig) -> DataFrame:
-    """Point the dashboard view at the published final table, and return the view."""
-    rows = views.dashboard(warehouse.read(tables.FINAL_SCORES), config)
-    return _publish_view(rows, DASHBOARD_VIEW)
-
-
-def publish_drilldown(warehouse: Warehouse, config: ScoringConfig) -> DataFrame:
-    """Point the drill-down view at the published normalized table, and return the view."""
-    normalized, directions = warehouse.read(tables.NORMALIZED), warehouse.read(tables.DIRECTIONS)
-    return _publish_view(views.drilldown(normalized, directions, config), DRILLDOWN_VIEW)

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from panelscore.config import ScoringConfig
 from panelscore.operators import catalog, incremental
 from panelscore.operators.composite import SCORE_COLUMNS, with_composite, with_tier
+from panelscore.operators.layout import partition_sizes
 from panelscore.operators.revisions import overlay
 from panelscore.operators.scale import build_scale, indicator_tallies, with_row_coverage
 from panelscore.operators.scoring import ScoredPanel
-from panelscore.session import concurrently
 from panelscore.sources import tables
-from panelscore.sources.inputs import CELL
+from panelscore.sources.schemas import CELL
 from panelscore.sources.scratch import checkpointed
 from panelscore.sources.warehouse import Draft, Warehouse
-from panelscore.stages.merging import partition_values, record_revisions
+from panelscore.stages.merging import record_revisions
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class _Batch:
     changes: DataFrame
 
     def signed_rows(self) -> DataFrame:
-        years = partition_values(self.changes, "year")
+        years = list(partition_sizes(self.changes, "year"))
         touched = self.panel.where(F.col("year").isin(years))
         return checkpointed(incremental.signed_rows(touched, self.changes))
 
@@ -46,17 +46,19 @@ def _require_tallied_method(config: ScoringConfig) -> None:
 
 
 def _store_scores(draft: Draft, totals: DataFrame, config: ScoringConfig) -> None:
-    draft.replace(tables.LIVE_SCORES, with_tier(with_composite(totals, config), config))
+    scores = with_tier(with_composite(totals, config), config)
+    draft.replace(tables.LIVE_SCORES, scores, arranged=True)
 
 
 def _shift_scores(draft: Draft, scored: DataFrame, config: ScoringConfig) -> None:
     """Add signed, scored rows to the stored totals and cut the tiers of their years again."""
     changes = checkpointed(incremental.total_changes(scored))
-    years = partition_values(changes, "year")
+    years = list(partition_sizes(changes, "year"))
     if years:
         held = draft.read(tables.LIVE_SCORES).where(F.col("year").isin(years))
-        composites = with_composite(incremental.updated_totals(held, changes), config)
-        draft.replace_partitions(tables.LIVE_SCORES, with_tier(composites, config), years)
+        totals = incremental.updated_totals(held, changes)
+        scores = with_tier(with_composite(totals, config), config)
+        draft.replace_partitions(tables.LIVE_SCORES, scores, years, arranged=True)
 
 
 def _shift_tallies(draft: Draft, batch: _Batch, signed: DataFrame, config: ScoringConfig) -> None:

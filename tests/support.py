@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelscore.sources.inputs import SCHEMAS
+from panelscore.sources.schemas import SCHEMAS
+
+PILLAR_POINTS = (
+    "country_code string, e_score decimal(5,2), s_score decimal(5,2), g_score decimal(5,2)"
+)
 
 
 def sample_folder(scale: str) -> str:
