@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT, ScoringConfig
@@ -12,7 +12,7 @@ from panelscore.functions.scores import in_scored_years
 from panelscore.operators.catalog import classify_topics
 from panelscore.operators.joins import join_lookup
 from panelscore.operators.keys import all_filled, key_problems
-from panelscore.operators.ranking import exact_percentiles
+from panelscore.operators.ranking import exact_percentiles, first_per_group
 from panelscore.operators.scoring import SHOWN_NUMBERS, shown
 from panelscore.sources.schemas import CELL, COUNTRY_YEAR, SERIES
 from panelscore.sources.scratch import checkpointed
@@ -109,6 +109,33 @@ def oversized_numbers(scored: DataFrame) -> DataFrame:
     )
 
 
+def extreme_areas(values: DataFrame) -> DataFrame:
+    """Per indicator and ``bound``: the area whose value sets it, and the next area's value.
+
+    ``range_share`` is the part of the range that lies between the two, and so rests on that one
+    area. Ties go to the least code, and rows without a code count as one area.
+    """
+    ends = [
+        F.struct(F.lit(bound).alias("bound"), extreme("value").alias("value"))
+        for bound, extreme in (("min", F.min), ("max", F.max))
+    ]
+    value, position = F.col("value"), F.col("position")
+    outermost = [F.when(F.col("bound") == "min", value).otherwise(-value), "country_code"]
+    indicator = Window.partitionBy("indicator_code")
+    runner_up = F.lead(value).over(Window.partitionBy("indicator_code", "bound").orderBy(position))
+    extent = F.max(value).over(indicator) - F.min(value).over(indicator)
+    return (
+        values.groupBy(*SERIES)
+        .agg(F.array(*ends).alias("ends"))
+        .select(*SERIES, F.inline("ends"))
+        .transform(first_per_group, ["indicator_code", "bound"], outermost, 2)
+        .withColumn("next_value", runner_up)
+        .withColumn("range_share", F.try_divide(F.abs(value - F.col("next_value")), extent))
+        .where(position == 1)
+        .select("indicator_code", "bound", "country_code", value, "next_value", "range_share")
+    )
+
+
 def _lower_median(values: Column) -> Column:
     return F.sort_array(values)[F.shiftright(F.size("points") - 1, 1)]
 

@@ -1,6 +1,6 @@
 """A composite score taken apart by indicator.
 
-The windows here run over the cells of one country and year, at most one per indicator.
+The windows here run over the cells of one country, at most one per indicator and year.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +12,8 @@ from panelscore.functions.scores import income_level
 from panelscore.operators.joins import join_lookup
 from panelscore.operators.ranking import with_score_rank
 from panelscore.operators.scale import baseline_values
-from panelscore.sources.schemas import CELL, COUNTRY_YEAR
+from panelscore.operators.timeseries import year_before
+from panelscore.sources.schemas import CELL, COUNTRY_YEAR, SERIES
 from panelscore.sources.scratch import spooled
 
 
@@ -27,18 +28,52 @@ def league_tables(cells: DataFrame) -> DataFrame:
     )
 
 
-def contributions(cell_totals: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
-    """The ``points`` that each cell adds to its composite, and the ``headroom`` up to 100."""
+def _with_points(cell_totals: DataFrame, config: ScoringConfig) -> DataFrame:
+    """Add each cell's ``mean`` score, its ``share`` in the composite and the ``points`` it adds."""
     pillars = F.lit(len(PILLARS))
     if config.missing_pillar == "skip":
         pillars = F.size(F.collect_set("esg_category").over(Window.partitionBy(*COUNTRY_YEAR)))
     in_pillar = F.sum("count").over(Window.partitionBy(*COUNTRY_YEAR, "esg_category"))
-    divisor = in_pillar * pillars * 100
-    return cell_totals.select(
-        *CELL,
-        "esg_category",
-        (F.col("total") / divisor).alias("points"),
-        ((F.col("count") * 100_00 - F.col("total")) / divisor).alias("headroom"),
+    mean, share = F.col("total") / F.col("count") / 100, F.col("count") / (in_pillar * pillars)
+    weighted = cell_totals.withColumns({"mean": mean, "share": share})
+    return weighted.withColumn("points", F.col("mean") * F.col("share"))
+
+
+def contributions(cell_totals: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """The ``points`` that each cell adds to its composite, and the ``headroom`` up to 100."""
+    headroom = ((100 - F.col("mean")) * F.col("share")).alias("headroom")
+    return _with_points(cell_totals, config).select(*CELL, "esg_category", "points", headroom)
+
+
+def change_sources(cell_totals: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Split the change of each unrounded composite since the calendar year before.
+
+    ``like_for_like`` is what the indicators scored in both years moved it, at their earlier
+    shares. ``coverage_effect`` is the rest, which comes from indicators appearing and vanishing.
+    """
+    by_series = Window.partitionBy(*SERIES).orderBy("year")
+    by_country = Window.partitionBy("country_code").orderBy("year")
+    moved = (F.col("mean") - year_before("mean", by_series)) * year_before("share", by_series)
+    change = F.col("composite") - year_before("composite", by_country)
+    return (
+        _with_points(cell_totals.repartition("country_code"), config)
+        .withColumn("moved", moved)
+        .groupBy(*COUNTRY_YEAR)
+        .agg(
+            F.sum("points").alias("composite"),
+            F.coalesce(F.sum("moved"), F.lit(0.0)).alias("like_for_like"),
+            F.count("*").alias("cells"),
+            F.count("moved").alias("kept"),
+        )
+        .select(
+            *COUNTRY_YEAR,
+            change.alias("score_change"),
+            "like_for_like",
+            (change - F.col("like_for_like")).alias("coverage_effect"),
+            (F.col("cells") - F.col("kept")).alias("indicators_added"),
+            (year_before("cells", by_country) - F.col("kept")).alias("indicators_dropped"),
+        )
+        .where(F.col("score_change").isNotNull())
     )
 
 

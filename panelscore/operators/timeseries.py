@@ -19,10 +19,10 @@ def _by_country() -> WindowSpec:
     return Window.partitionBy("country_code").orderBy("year")
 
 
-def _year_before(name: str) -> Column:
-    """A column's value in the country's row of the previous calendar year, if there is one."""
-    adjacent = F.lag("year").over(_by_country()) == F.col("year") - 1
-    return F.when(adjacent, F.lag(name).over(_by_country()))
+def year_before(name: str, by_year: WindowSpec) -> Column:
+    """A column's value in the window's row of the previous calendar year, if there is one."""
+    adjacent = F.lag("year").over(by_year) == F.col("year") - 1
+    return F.when(adjacent, F.lag(name).over(by_year))
 
 
 def fill_gaps(panel: DataFrame, first_year: int, last_year: int, carry_years: int = 5) -> DataFrame:
@@ -60,8 +60,8 @@ def yearly_movement(scores: DataFrame) -> DataFrame:
     return with_score_rank(scores, ["year"], "esg_score").select(
         *scores.columns,
         F.col("rank").alias("year_rank"),
-        (F.col("esg_score") - _year_before("esg_score")).alias("score_change"),
-        (_year_before("rank") - F.col("rank")).alias("rank_gain"),
+        (F.col("esg_score") - year_before("esg_score", _by_country())).alias("score_change"),
+        (year_before("rank", _by_country()) - F.col("rank")).alias("rank_gain"),
         (F.sum("esg_score").over(recent).cast("double") / years_in_mean).alias("mean_5y"),
         years_in_mean.alias("years_in_mean"),
     )
@@ -91,7 +91,7 @@ def tier_changes(scores: DataFrame) -> DataFrame:
     """Per year, how many countries went from each tier to each tier, and what share of it."""
     from_tier_total = F.sum("country_count").over(Window.partitionBy("year", "from_tier"))
     return (
-        scores.withColumn("from_tier", _year_before("esg_tier"))
+        scores.withColumn("from_tier", year_before("esg_tier", _by_country()))
         .where(F.col("from_tier").isNotNull())
         .groupBy("year", "from_tier", F.col("esg_tier").alias("to_tier"))
         .agg(F.count("*").alias("country_count"))

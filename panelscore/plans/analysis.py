@@ -20,6 +20,7 @@ __all__ = [
     "nearest_peers",
     "indicator_ranks",
     "indicator_contributions",
+    "score_change_breakdown",
     "strengths_weaknesses",
 ]
 
@@ -96,6 +97,14 @@ def indicator_contributions(
     return breakdown.contributions(cells, config)
 
 
+def score_change_breakdown(
+    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+) -> DataFrame:
+    """Tell how much of each yearly change is performance, and how much is changed reporting."""
+    cells = score_observations(spark, data_dir, config).cell_totals()
+    return breakdown.change_sources(cells, config)
+
+
 def strengths_weaknesses(
     spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
 ) -> DataFrame:

@@ -105,6 +105,20 @@ CONTRIBUTIONS_SQL = f"""
           FROM ({COUNTED_ROWS_SQL}))
     GROUP BY ALL"""
 
+CHANGE_BREAKDOWN_SQL = f"""
+    WITH cells AS (
+        SELECT *, (points + headroom) / 100 AS share, points / share AS mean
+        FROM ({CONTRIBUTIONS_SQL})
+    )
+    SELECT country_code, year, sum(b.points) - sum(a.points) AS score_change,
+           coalesce(sum(a.share * (b.mean - a.mean)), 0) AS like_for_like,
+           score_change - like_for_like AS coverage_effect,
+           count(*) - count(a.mean) AS indicators_added,
+           count(*) - count(b.mean) AS indicators_dropped
+    FROM (SELECT * REPLACE (year + 1 AS year) FROM cells) a
+    FULL JOIN cells b USING (country_code, indicator_code, year)
+    GROUP BY country_code, year HAVING score_change IS NOT NULL"""
+
 STRENGTHS_WEAKNESSES_SQL = f"""
     WITH placed AS (
         SELECT *, row_number() OVER (w ORDER BY cell_score DESC, indicator_code) AS strength,

@@ -7,6 +7,7 @@ from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.functions.rounding import as_points
 from panelscore.operators import audits, breakdown, catalog, profiling
 from panelscore.operators.sampling import stratified_sample
+from panelscore.operators.scale import baseline_values
 from panelscore.operators.scoring import shown
 from panelscore.plans.common import input_directions, input_release, score_observations
 from panelscore.sources.inputs import Inputs
@@ -17,6 +18,7 @@ __all__ = [
     "orphan_codes",
     "cell_quality_audit",
     "value_outliers",
+    "bound_setters",
     "override_audit",
     "direction_evidence",
     "score_range_audit",
@@ -59,6 +61,12 @@ def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.series_outliers(Inputs(spark, data_dir).read("observations"))
 
 
+def bound_setters(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Name the area behind each end of each scale, and how much of the range rests on it."""
+    values = baseline_values(Inputs(spark, data_dir).read("observations"), config)
+    return audits.extreme_areas(values)
+
+
 def override_audit(
     spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
 ) -> DataFrame:

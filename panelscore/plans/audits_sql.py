@@ -77,6 +77,19 @@ VALUE_OUTLIERS_SQL = """
                   OVER (PARTITION BY country_code, indicator_code) AS series_mad
     FROM centred QUALIFY series_mad > 0 AND abs(value - series_median) > 10 * series_mad"""
 
+BOUND_SETTERS_SQL = f"""
+    WITH sided AS (
+        FROM ({baseline_sql(OBSERVATIONS)}), (VALUES ('min', 1), ('max', -1)) sides(bound, way)
+    ), setters AS (
+        FROM sided QUALIFY row_number() OVER (
+            PARTITION BY indicator_code, bound ORDER BY way * value, country_code NULLS FIRST) = 1
+    )
+    SELECT indicator_code, bound, s.country_code, s.value,
+           arg_min(o.value, o.way * o.value)
+               FILTER (o.country_code IS DISTINCT FROM s.country_code) AS next_value,
+           abs(s.value - next_value) / nullif(max(o.value) - min(o.value), 0) AS range_share
+    FROM setters s JOIN sided o USING (indicator_code, bound) GROUP BY 1, 2, 3, 4"""
+
 OVERRIDE_EFFECTS_SQL = f"""
     SELECT indicator_code, directionality AS rule_directionality, new_directionality,
            CASE WHEN directionality IS NULL THEN 'unmatched'

@@ -38,6 +38,6 @@ def as_if_large(spark):
 
 
 @pytest.fixture(scope="session")
-def awkward_folder(tmp_path_factory):
+def awkward_folder(spark, tmp_path_factory):
     """A folder of small input tables that are full of ties, repeats and faults."""
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
