@@ -9,7 +9,7 @@ from panelscore.functions.rounding import div
 TIERS = ("High", "Medium", "Low")
 
 # The first number of hundredths that a decimal(5,2) cannot hold.
-_SCORE_LIMIT = 100_000
+SCORE_LIMIT = 100_000
 
 
 def in_scored_years(config: ScoringConfig) -> Column:
@@ -40,7 +40,7 @@ def minmax_score(
         points = F.when(points < 0, 0.0).when(points > 100, 100.0).otherwise(points)
     size = F.abs(points) * 100 + 0.5
     return F.when(value.isNotNull() & (low == high), round(config.flat_score * 100)).when(
-        size < _SCORE_LIMIT, (F.signum(points) * size).try_cast("bigint")
+        size < SCORE_LIMIT, (F.signum(points) * size).try_cast("bigint")
     )
 
 

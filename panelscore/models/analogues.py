@@ -223,5 +223,5 @@ def similar_profiles(scored: ScoredPanel, count: int = 5, min_cells: int = 60) -
             filled = _as_lists(np.where(present, scores, _NEUTRAL_SCORE))
             yield batch.select(COUNTRY_YEAR).append_column("vector", filled)
 
-    profiles = gather(scored.cells(), COUNTRY_YEAR).where(F.size("cells") >= min_cells)
+    profiles = gather(scored, axes).where(F.size("cells") >= min_cells)
     return nearest_vectors(profiles.mapInArrow(densify, f"{_PROFILE}, vector array<int>"), count)

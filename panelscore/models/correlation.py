@@ -17,7 +17,7 @@ def correlated_pairs(scored: ScoredPanel, min_pairs: int = MIN_PAIRS) -> DataFra
     """The correlation of every two indicators over the country-years that have both."""
     axes = Axes.of(scored)
     return (
-        pair_moments(gather(scored.cells(), COUNTRY_YEAR), axes)
+        pair_moments(gather(scored, axes), axes)
         .where((F.col("a") < F.col("b")) & (F.col("pair_count") >= min_pairs))
         .select(
             axes.code_at("a").alias("indicator_a"),
@@ -58,7 +58,7 @@ def redundant_groups(
 
     schema = "indicator_code string, group_code string, group_size bigint, link_count bigint"
     return (
-        pair_moments(gather(scored.cells(), COUNTRY_YEAR), axes)
+        pair_moments(gather(scored, axes), axes)
         .groupBy("group")
         .applyInArrow(solve, schema)
         .join(scored.scale, "indicator_code")
@@ -105,11 +105,11 @@ def component_weights(scored: ScoredPanel) -> DataFrame:
             }
         )
 
-    cells = scored.in_years(*scored.config.baseline_years).cells()
+    baseline = scored.in_years(*scored.config.baseline_years)
     pillar = F.array_position(F.lit(list(PILLARS)), F.col("esg_category"))
     schema = (
         "esg_category string, indicator_code string, loading double, weight double,"
         " explained_share double"
     )
-    moments = pair_moments(gather(cells, [*COUNTRY_YEAR, "esg_category"]), axes, pillar)
+    moments = pair_moments(gather(baseline, axes, [*COUNTRY_YEAR, "esg_category"]), axes, pillar)
     return moments.groupBy("group").applyInArrow(solve, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.functions.rounding import as_points
-from panelscore.models.profiles import Axes, gather, pair_moments, square
+from panelscore.models.profiles import Axes, gather, packed, pair_moments, square
 from panelscore.operators.scoring import ScoredPanel
 from panelscore.sources.schemas import COUNTRY_YEAR, SERIES
 from panelscore.sources.scratch import checkpointed
@@ -100,8 +100,7 @@ def _recent_series(scored: ScoredPanel) -> DataFrame:
 
 
 def _listed(condition: Column, score: str) -> Column:
-    cell = F.struct("indicator_code", F.col(score).alias("score"))
-    return F.collect_list(F.when(condition & F.col(score).isNotNull(), cell))
+    return F.collect_list(F.when(condition, packed(F.col("axis"), F.col(score))))
 
 
 def _fill_gaps(
@@ -133,7 +132,8 @@ def impute_report_year(scored: ScoredPanel, hidden: Column, factors: int = 4) ->
     that mean is used instead. Series that are ``hidden`` are kept out of all this, and their
     report-year score is returned as ``actual_score``. ``baseline_score`` is the indicator's mean.
     """
-    axes, series = Axes.of(scored), checkpointed(_recent_series(scored))
+    axes = Axes.of(scored)
+    series = checkpointed(_recent_series(scored).withColumn("axis", axes.axis_of("indicator_code")))
     profiles = checkpointed(
         series.groupBy("country_code").agg(
             _listed(~hidden, "score").alias("cells"),
@@ -183,7 +183,7 @@ def profile_surprise(scored: ScoredPanel, factors: int = 4, threshold: float = 4
     high or all low are no surprise; scores that usually go together and here don't are.
     """
     axes = Axes.of(scored)
-    profiles = checkpointed(gather(scored.cells(), COUNTRY_YEAR))
+    profiles = checkpointed(gather(scored, axes))
     models = fit_models(profiles, axes, factors, F.col("year"))
 
     def assess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

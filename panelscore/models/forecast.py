@@ -5,12 +5,11 @@ predicts next year's change from how far the last score lies from its own recent
 captures the common drift, a series' trend and the noise that will wash out.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelscore.functions.rounding import as_points
+from panelscore.functions.rounding import as_points, rounded_ratio
 from panelscore.operators.scoring import ScoredPanel
 from panelscore.sources.schemas import SERIES
 from panelscore.sources.scratch import checkpointed
@@ -21,21 +20,51 @@ _AVERAGED_YEARS = (2, 3, 6, 10)
 _LARGEST_MOVE = 10.0
 
 
+def _histories(scored: ScoredPanel, years: range) -> DataFrame:
+    """One row per series, with the ``totals`` and ``counts`` of its scores in each year."""
+
+    def by_year(amount: str) -> Column:
+        return F.array(*[F.expr(f"sum(if(year = {year}, {amount}, 0))") for year in years])
+
+    return (
+        scored.in_years(years[0], years[-1])
+        .counted_rows()
+        .groupBy(*SERIES)
+        .agg(by_year("score").alias("totals"), by_year("1").alias("counts"))
+    )
+
+
+def _score(years_ahead: int) -> Column:
+    """A history's score some years after the one at index ``now``; null without one."""
+    index = F.col("now") + years_ahead
+    return rounded_ratio(F.col("totals")[index], F.col("counts")[index])
+
+
 def _trimmed(hundredths: Column) -> Column:
     return F.greatest(F.least(hundredths / 100, F.lit(_LARGEST_MOVE)), F.lit(-_LARGEST_MOVE))
 
 
-def _expected_change(training: DataFrame) -> Column:
-    """The fitted change as an expression in ``gaps``; none if there is nothing to learn from."""
-    if training.isEmpty():
-        return F.lit(0.0)
-    examples = training.select(
-        array_to_vector(F.col("gaps")).alias("features"),
-        _trimmed(F.col("next_score") - F.col("score")).alias("label"),
-    )
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    terms = [F.col("gaps")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
-    return sum(terms, F.lit(model.intercept))
+def _features() -> dict[str, Column]:
+    """A constant, and how far each average that ends ``now`` lies above the score then."""
+
+    def average(years: int) -> Column:
+        total, count = (
+            F.expr(" + ".join(f"{name}[now - {back}]" for back in range(years)))
+            for name in ("totals", "counts")
+        )
+        return F.try_divide(total, count)
+
+    gaps = {f"gap_{years}": _trimmed(average(years) - average(1)) for years in _AVERAGED_YEARS}
+    return {"drift": F.lit(1.0), **gaps}
+
+
+def _fit(steps: DataFrame) -> np.ndarray:
+    """Ridge weights of the features, from sums of products that one pass adds up."""
+    features, move = _features(), _score(1) - _score(0)
+    products = [f"coalesce(sum({a} * {b}), 0)" for a in features for b in [*features, "move"]]
+    examples = steps.where(move.isNotNull()).withColumns({**features, "move": _trimmed(move)})
+    sums = np.reshape(examples.selectExpr(*products).first(), (len(features), -1))
+    return np.linalg.solve(sums[:, :-1] + np.eye(len(features)), sums[:, -1])
 
 
 def forecast_report_year(scored: ScoredPanel, training_years: int = 4) -> DataFrame:
@@ -44,26 +73,18 @@ def forecast_report_year(scored: ScoredPanel, training_years: int = 4) -> DataFr
     The report year's own score appears only as ``actual_score``. Nothing is learned from it.
     """
     target = scored.config.report_year
-    origin = target - 1
-    year, score = F.col("year"), F.col("score")
-    by_series = Window.partitionBy(*SERIES).orderBy("year")
-    gaps = [F.avg(score).over(by_series.rangeBetween(1 - n, 0)) - score for n in _AVERAGED_YEARS]
-    steps = checkpointed(
-        scored.in_years(origin - training_years - max(_AVERAGED_YEARS) + 1, target)
-        .cells()
+    years = range(target - training_years - max(_AVERAGED_YEARS), target + 1)
+    histories, last = checkpointed(_histories(scored, years)), years.index(target - 1)
+    earlier = F.explode(F.sequence(F.lit(last - training_years), F.lit(last - 1)))
+    weights = _fit(histories.withColumn("now", earlier)).tolist()
+    change = sum(feature * weight for feature, weight in zip(_features().values(), weights))
+    return (
+        histories.withColumn("now", F.lit(last))
+        .where(_score(0).isNotNull())
         .select(
             *SERIES,
-            year,
-            score,
-            F.array(*map(_trimmed, gaps)).alias("gaps"),
-            F.max(score).over(by_series.rangeBetween(1, 1)).alias("next_score"),
+            as_points(_score(0)).alias("last_score"),
+            (_score(0) / 100 + change).alias("predicted_score"),
+            as_points(_score(1)).alias("actual_score"),
         )
-        .where(year.between(origin - training_years, origin))
-    )
-    change = _expected_change(steps.where((year < origin) & F.col("next_score").isNotNull()))
-    return steps.where(year == origin).select(
-        *SERIES,
-        as_points(score).alias("last_score"),
-        (score / 100 + change).alias("predicted_score"),
-        as_points(F.col("next_score")).alias("actual_score"),
     )

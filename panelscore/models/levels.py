@@ -39,7 +39,7 @@ def _solve_year(terms: pa.Table, size: int) -> pa.Table:
 def adjusted_levels(scored: ScoredPanel) -> DataFrame:
     """Per country and year, the plain mean of its cells and its level net of indicator ease."""
     axes = Axes.of(scored)
-    profiles = checkpointed(gather(scored.cells(), COUNTRY_YEAR))
+    profiles = checkpointed(gather(scored, axes))
     solutions = (
         sum_matrices(profiles, axes, F.col("year"), _TERMS, _system_terms)
         .groupBy("group")

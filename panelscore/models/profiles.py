@@ -7,20 +7,23 @@ are solved on the sums. No row is ever joined with the other indicators of its a
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.config import PILLARS
+from panelscore.functions.rounding import rounded_ratio
+from panelscore.functions.scores import SCORE_LIMIT
 from panelscore.operators.scoring import ScoredPanel
+from panelscore.sources.schemas import COUNTRY_YEAR
 
-# A matrix over this many indicators takes 32 MB.
-MAX_INDICATORS = 2000
+# A matrix over this many indicators takes 8 MB, and a task holds a few per year.
+MAX_INDICATORS = 1000
 MOMENTS = ("pair_count", "sum_a", "sum_b", "square_a", "square_b", "product")
 
 Matrices = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
@@ -44,27 +47,44 @@ class Axes:
     def __len__(self) -> int:
         return len(self.codes)
 
-    def code_at(self, index: str) -> Column:
-        """The indicator code on the axis that a column numbers."""
-        return F.lit(list(self.codes)).cast("array<string>")[F.col(index)]
+    def _literal(self) -> Column:
+        return F.from_json(F.lit(json.dumps(self.codes)), "array<string>")
+
+    def axis_of(self, code: str) -> Column:
+        """The number, from 0, of the axis for a column of indicator codes."""
+        return (F.array_position(self._literal(), F.col(code)) - 1).cast("int")
+
+    def code_at(self, axis: str) -> Column:
+        """The indicator code for a column of axis numbers."""
+        return F.get(self._literal(), axis)
 
     def unpack(self, batch: pa.RecordBatch, name: str = "cells") -> tuple[np.ndarray, np.ndarray]:
-        """Lists of cells as a matrix of scores, 0 where absent, and one of 1s where present."""
-        cells = batch[name]
-        rows = np.repeat(np.arange(len(cells)), pc.list_value_length(cells).to_numpy())
-        flat = cells.flatten()
-        columns = pc.index_in(flat.field("indicator_code"), pa.array(self.codes, pa.string()))
-        scores, present = np.zeros((2, len(cells), len(self)))
-        scores[rows, columns.to_numpy()] = flat.field("score").to_numpy()
-        present[rows, columns.to_numpy()] = 1
+        """Lists of packed cells as a matrix of scores and one of 1s. Both are 0 where absent."""
+        rows = np.repeat(np.arange(batch.num_rows), batch[name].value_lengths().to_numpy())
+        columns, shifted = np.divmod(batch[name].flatten().to_numpy(), 2 * SCORE_LIMIT)
+        scores, present = np.zeros((2, batch.num_rows, len(self)))
+        scores[rows, columns], present[rows, columns] = shifted - SCORE_LIMIT, 1
         return scores, present
 
 
-def gather(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One profile per key: the list of its ``cells``, of which each indicator has at most one."""
-    listed = F.collect_list(F.struct("indicator_code", "score")).alias("cells")
-    # Lists don't shrink when combined early, so the cells are shuffled as they are.
-    return cells.repartition(*keys).groupBy(*keys).agg(listed)
+def packed(axis: Column, score: Column) -> Column:
+    """An axis and a score in hundredths as one integer, which is cheap to shuffle and to list."""
+    return (axis * (2 * SCORE_LIMIT) + score + SCORE_LIMIT).cast("int")
+
+
+def gather(scored: ScoredPanel, axes: Axes, keys: Sequence[str] = COUNTRY_YEAR) -> DataFrame:
+    """One profile per key: the list of its packed ``cells``, at most one for each indicator."""
+    numbered = scored.scale.withColumn("axis", axes.axis_of("indicator_code"))
+    return (
+        replace(scored, scale=numbered)
+        .counted_rows()
+        .groupBy(*keys, "axis")
+        .agg(packed(F.col("axis"), rounded_ratio(F.sum("score"), F.count("*"))).alias("cell"))
+        # Lists don't shrink when combined early, so the cells are shuffled as they are.
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.collect_list("cell").alias("cells"))
+    )
 
 
 def sum_matrices(

@@ -12,13 +12,13 @@ from panelscore.functions.rounding import as_hundredths
 from panelscore.functions.scores import TIERS
 from panelscore.operators.composite import added_up
 from panelscore.operators.joins import as_lookup, broadcast_if_small, join_lookup
-from panelscore.sources.scratch import spooled
+from panelscore.sources.scratch import checkpointed, spooled
 
 _STEPS_PER_PLAN = 6
 
 
 def _jump_tables(countries: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Tables of each ``area``'s 2**i-th ancestor, ``above``, and the areas on each ``loop``.
+    """Tables of each ``area``'s 2**i-th ancestor, ``above``, and the areas that lead to a ``loop``.
 
     Doubling ends when jumps land only on loops, which shows in their targets no longer getting
     fewer, and every path has met the least code of its loop, which then names that loop.
@@ -48,26 +48,28 @@ def _jump_tables(countries: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 
 
 def _ancestor_counts(tables: list[DataFrame], looping: DataFrame) -> DataFrame:
-    """Per area with a parent: that parent and the number of different ancestors, ``span``."""
-    on_loop = looping.select("above", "loop").distinct()
-    loop_sizes = on_loop.groupBy("loop").agg(F.count("*").alias("loop_size"))
-    on_loop = as_lookup(on_loop.select("above"))
+    """Per area with a parent: that parent, as ``area``, and its number of ancestors, ``span``.
+
+    Each area climbs as far as it can without entering a loop, taking the longest jumps first.
+    If it leads to a loop, all other areas on that loop are its ancestors too.
+    """
+    on_loop = checkpointed(looping.select("above", "loop").distinct())
     walk = tables[0].selectExpr("area as country_code", "above as parent", "area", "0L as steps")
     for power, table in reversed(list(enumerate(tables))):
-        walk = walk.join(table.join(on_loop, "above", "left_anti"), "area", "left").select(
+        short_of_loop = join_lookup(table, on_loop, ["above"], "left_anti")
+        walk = join_lookup(walk, short_of_loop, ["area"], "left").selectExpr(
             "country_code",
             "parent",
-            F.coalesce("above", "area").alias("area"),
-            (F.col("steps") + F.col("above").isNotNull().cast("bigint") * 2**power).alias("steps"),
+            "coalesce(above, area) as area",
+            f"steps + if(above is null, 0, {2**power}) as steps",
         )
-    loop_ancestors = (
-        looping.select("area", "loop")
-        .join(as_lookup(loop_sizes), "loop")
+    around_loop = (
+        join_lookup(looping, checkpointed(on_loop.groupBy("loop").count()), ["loop"])
         .join(on_loop.selectExpr("above as area", "1 as itself"), "area", "left")
-        .selectExpr("area as country_code", "loop_size - coalesce(itself, 0) as around_loop")
+        .selectExpr("area as country_code", "count - coalesce(itself, 0) as others")
     )
-    return walk.join(loop_ancestors, "country_code", "left").selectExpr(
-        "country_code", "parent as area", "steps + coalesce(around_loop, 0) as span"
+    return walk.join(around_loop, "country_code", "left").selectExpr(
+        "country_code", "parent as area", "steps + coalesce(others, 0) as span"
     )
 
 

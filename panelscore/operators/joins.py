@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelscore.sources.scratch import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.panelscore.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 # A key with this share of the rows is salted. Adaptive execution splits any lesser skew.
 _HOT_SHARE = 0.005
@@ -19,7 +19,7 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(stored: DataFrame) -> bool:
+def fits_broadcast(stored: DataFrame) -> bool:
     """Whether the memory that the rows would take in a hash table is within the limit."""
     sizes = [f"{16 + 8 * len(stored.columns)}L"]
     for name, kind in stored.dtypes:
@@ -37,7 +37,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     For joins in which no key can have many rows. Otherwise use :func:`join_lookup`.
     """
-    return stored.hint("broadcast" if _fits_broadcast(stored) else "merge")
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def join_lookup(
     rows are dealt out over all tasks, each of which gets a copy of the lookup's rows for them.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if _fits_broadcast(stored):
+    if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
     if rows.isStreaming:
         return rows.join(stored.hint("merge"), list(keys), how)

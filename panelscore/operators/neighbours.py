@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscore.functions.rounding import as_hundredths
+from panelscore.functions.scores import SCORE_LIMIT
 from panelscore.operators.composite import PILLAR_SCORES
 from panelscore.operators.joins import join_lookup
 from panelscore.operators.keys import all_filled
@@ -19,8 +20,8 @@ from panelscore.sources.scratch import checkpointed
 AXES = ["x", "y", "z"]
 CELL_KEY = ["level", *[f"cell_{axis}" for axis in AXES]]
 
-# Shifted by this much, any score in hundredths is positive and fits in this many bits.
-_ORIGIN, _BITS = 100_000, 18
+# Scores in hundredths are shifted to be positive, and then fit in this many bits.
+_BITS = (2 * SCORE_LIMIT).bit_length()
 
 
 def _z_order() -> Column:
@@ -88,7 +89,7 @@ def _nearest_to_points(points: DataFrame, wanted: int) -> DataFrame:
 def nearest_by_pillars(scores: DataFrame, count: int = 5) -> DataFrame:
     """Each country's nearest others among one year's scores that have all three pillars."""
     coordinates = [
-        (as_hundredths(score) + _ORIGIN).alias(axis) for score, axis in zip(PILLAR_SCORES, AXES)
+        (as_hundredths(score) + SCORE_LIMIT).alias(axis) for score, axis in zip(PILLAR_SCORES, AXES)
     ]
     points = checkpointed(
         scores.where(all_filled(PILLAR_SCORES)).select("country_code", *coordinates)

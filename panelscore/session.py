@@ -27,21 +27,28 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+# On one machine the data is small, so work is cut finer to keep all cores busy.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``.
 
-    With ``local_cores`` it runs on this machine and splits small files finely enough to keep
-    that many cores busy. Without, ``spark-submit`` decides where it runs.
+    With ``local_cores`` it runs on this machine. Without, ``spark-submit`` decides where.
     """
     options = dict(RECOMMENDED_SETTINGS)
     if local_cores:
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
-        options["spark.sql.files.openCostInBytes"] = "128k"
-        options["spark.ui.showConsoleProgress"] = "false"
+        options.update(LOCAL_SETTINGS)
     options.update(settings or {})
     return SparkSession.builder.appName("panelscore").config(map=options).getOrCreate()
 
