@@ -28,7 +28,7 @@ from panelscore.session import build_session
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.warehouse import Warehouse
 from panelscore.streaming import corrections, releases
-from panelscore.streaming.runner import arriving
+from panelscore.streaming.runner import arriving, arriving_lines
 
 _GROUPS = (
     refresh,
@@ -44,14 +44,13 @@ _GROUPS = (
 )
 JOBS = {name: getattr(group, name) for group in _GROUPS for name in group.__all__}
 
-# Each stream, with the input table whose schema its arriving files have.
 STREAMS = {
-    "ingest_lines": (releases.ingest_lines, "release_lines"),
-    "track_latest_values": (corrections.track_latest_values, "revisions"),
-    "score_revisions": (corrections.score_revisions, "revisions"),
-    "track_daily_activity": (corrections.track_daily_activity, "revisions"),
-    "track_indicator_stats": (corrections.track_indicator_stats, "revisions"),
-    "track_scores": (corrections.track_scores, "revisions"),
+    "ingest_lines": releases.ingest_lines,
+    "track_latest_values": corrections.track_latest_values,
+    "score_revisions": corrections.score_revisions,
+    "track_daily_activity": corrections.track_daily_activity,
+    "track_indicator_stats": corrections.track_indicator_stats,
+    "track_scores": corrections.track_scores,
 }
 
 
@@ -85,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", parents=[shared], help="process arriving files")
     stream.add_argument("stream", choices=STREAMS, metavar="STREAM")
-    stream.add_argument("--arrivals", required=True, help="the folder that Parquet files land in")
+    stream.add_argument("--arrivals", required=True, help="where wide CSV or revisions land")
     stream.add_argument("--warehouse", required=True, help="the folder of tables and progress")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and end")
     return parser
@@ -114,10 +113,14 @@ def _run(spark: SparkSession, args: argparse.Namespace, config: ScoringConfig) -
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace, config: ScoringConfig) -> None:
-    start, table = STREAMS[args.stream]
+    start = STREAMS[args.stream]
+    if start is releases.ingest_lines:
+        rows = arriving_lines(spark, args.arrivals)
+    else:
+        rows = arriving(spark, "revisions", args.arrivals)
     options = _accepted(start, inputs=Inputs(spark, args.data), config=config)
-    rows, warehouse = arriving(spark, table, args.arrivals), Warehouse(spark, args.warehouse)
-    start(rows, warehouse, interval=args.interval, **options).awaitTermination()
+    query = start(rows, Warehouse(spark, args.warehouse), interval=args.interval, **options)
+    query.awaitTermination()
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -127,7 +130,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for group in _GROUPS:
             _describe(group.__name__.rpartition(".")[2], {n: JOBS[n] for n in group.__all__})
-        _describe("streams", {name: start for name, (start, _) in STREAMS.items()})
+        _describe("streams", STREAMS)
         return
     try:
         config = parse_config(args.set)

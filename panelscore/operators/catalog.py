@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelscore.config import DEFAULT, ScoringConfig
+from panelscore.config import DEFAULT, HIGHER_BETTER, LOWER_BETTER, ScoringConfig
 from panelscore.functions.rules import first_match
 from panelscore.operators.joins import join_lookup
 from panelscore.sources.schemas import SCHEMAS
@@ -71,6 +71,10 @@ def override_table(spark: SparkSession, overrides: Overrides) -> DataFrame:
         return overrides
     names = StructType.fromDDL(SCHEMAS["direction_overrides"]).names
     records = [dict(zip(names, override, strict=True)) for override in overrides]
+    if len({record["indicator_code"] for record in records}) < len(records):
+        raise ValueError("an indicator has more than one override")
+    if {record["new_directionality"] for record in records} - {HIGHER_BETTER, LOWER_BETTER}:
+        raise ValueError(f"an override's direction must be {HIGHER_BETTER} or {LOWER_BETTER}")
     schema = pa.schema([(name, pa.string()) for name in names])
     return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 

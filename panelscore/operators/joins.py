@@ -62,7 +62,8 @@ def join_lookup(
         return rows.join(F.broadcast(stored), list(keys), how)
     if rows.isStreaming:
         return rows.join(stored.hint("merge"), list(keys), how)
-    key, salts = F.xxhash64(*keys), shuffle_tasks(rows)
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    salts = shuffle_tasks(rows)
     hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
     # The partition that a row comes from stays the same when a lost task runs again.
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))

@@ -203,9 +203,9 @@ def with_score_rank(stored: DataFrame, group: Sequence[str], score: str) -> Data
 
 def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first rows in an order, with their ``position`` from 1 as the leading column."""
-    # A limit leaves one partition, in which generated ids count up from zero.
-    position = (F.monotonically_increasing_id() + 1).cast("int").alias("position")
-    return rows.orderBy(*order).limit(count).sortWithinPartitions(*order).select(position, "*")
+    chosen = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    # In a single partition, generated ids count up from zero.
+    return chosen.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 from functools import reduce
@@ -60,8 +59,7 @@ def run_refresh(inputs: Inputs, warehouse: Warehouse, config: ScoringConfig = DE
     so readers see the previous refresh until the new one is whole. After a stop, a run with the
     same inputs and constants takes over the finished stages. Any other run starts afresh.
     """
-    basis = repr((config, [inputs.stamp(name) for name in _SOURCES]))
-    fingerprint = hashlib.sha256(basis.encode()).hexdigest()
+    fingerprint = inputs.fingerprint(_SOURCES, config)
     progress = warehouse.mark(PROGRESS_MARK)
     if not progress or progress["fingerprint"] != fingerprint:
         progress = {"fingerprint": fingerprint, "finished": [], "tables": {}}

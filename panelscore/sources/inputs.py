@@ -1,5 +1,7 @@
 """The folder of input tables."""
 
+import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,9 +29,10 @@ class Inputs:
                 return entry
         raise FileNotFoundError(f"{self.location} has neither {name}.parquet nor {name}.csv")
 
-    def stamp(self, name: str) -> str:
-        """A text that changes whenever a table is delivered anew."""
-        return self._folder.stamp(self._entry(name))
+    def fingerprint(self, names: Iterable[str], constants: object = None) -> str:
+        """A digest that changes when one of the tables is delivered anew, or the constants do."""
+        stamps = [self._folder.stamp(self._entry(name)) for name in names]
+        return hashlib.sha256(repr((stamps, constants)).encode()).hexdigest()
 
     def read(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""

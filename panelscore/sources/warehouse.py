@@ -131,13 +131,12 @@ class Warehouse:
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in some of a table's subfolders."""
-        root = f"{self.location}/{table.name}"
-        reader = self.spark.read.schema(table.schema)
         if not folders:
-            return reader.parquet()
-        paths = [f"{root}/{folder}" for folder in folders]
-        rows = reader.option("basePath", root).parquet(*paths)
-        return rows.selectExpr(*table.types)
+            nulls = self.spark.range(0).selectExpr(*[f"null as {name}" for name in table.types])
+            return table.conform(nulls).limit(0)
+        root = f"{self.location}/{table.name}"
+        reader = self.spark.read.schema(table.schema).option("basePath", root)
+        return reader.parquet(*[f"{root}/{name}" for name in folders]).selectExpr(*table.types)
 
     def write_folders(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the new subfolders."""

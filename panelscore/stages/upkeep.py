@@ -4,6 +4,7 @@ The original panel is never rewritten. The current panel is the original under t
 ledger, and each batch is turned into the signed rows by which it alters that.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from panelscore.operators.revisions import overlay
 from panelscore.operators.scale import build_scale, indicator_tallies, with_row_coverage
 from panelscore.operators.scoring import ScoredPanel
 from panelscore.sources import tables
+from panelscore.sources.inputs import Inputs
 from panelscore.sources.schemas import CELL
 from panelscore.sources.scratch import checkpointed
 from panelscore.sources.warehouse import Draft, Warehouse
@@ -82,10 +84,29 @@ def _store_scale(draft: Draft, config: ScoringConfig) -> DataFrame:
     return draft.read(tables.SCALE)
 
 
-def open_stats(draft: Draft, panel: DataFrame, config: ScoringConfig) -> None:
+def open_once(
+    warehouse: Warehouse,
+    inputs: Inputs,
+    config: ScoringConfig,
+    opening: Callable[[Draft, Inputs, ScoringConfig], None],
+) -> None:
+    """Store the opening tables at the first start. A restart must have the same basis.
+
+    Changes worked out on other observations or constants wouldn't fit the stored sums.
+    """
+    basis = f"{opening.__name__} {inputs.fingerprint(['observations'], config)}"
+    if warehouse.mark("opened_on") is None:
+        with warehouse.draft() as draft:
+            opening(draft, inputs, config)
+            draft.marks["opened_on"] = basis
+    elif warehouse.mark("opened_on") != basis:
+        raise ValueError(f"{warehouse.location} belongs to another job, panel or method")
+
+
+def open_stats(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
     """Store the coverage and bounds of the unrevised panel."""
     _require_tallied_method(config)
-    tallies = checkpointed(indicator_tallies(panel, config))
+    tallies = checkpointed(indicator_tallies(inputs.read("observations"), config))
     draft.replace_all({tables.TALLIES: tallies, tables.PUBLISHED_TALLIES: tallies})
     _store_stats(draft, config)
 
@@ -102,10 +123,11 @@ def revise_stats(draft: Draft, feed: DataFrame, panel: DataFrame, config: Scorin
     record_revisions(draft, feed, apply)
 
 
-def open_frozen_scores(draft: Draft, scored: ScoredPanel) -> None:
+def open_frozen_scores(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
     """Store a fitted scale, to be kept as it is, and the unrevised panel's scores on it."""
+    scored = ScoredPanel.from_inputs(inputs, config)
     draft.replace(tables.SCALE, scored.scale)
-    _store_scores(draft, incremental.opening_totals(scored), scored.config)
+    _store_scores(draft, incremental.opening_totals(scored), config)
 
 
 def revise_frozen_scores(
@@ -121,15 +143,11 @@ def revise_frozen_scores(
     record_revisions(draft, feed, apply)
 
 
-def open_scores(
-    draft: Draft,
-    panel: DataFrame,
-    metadata: DataFrame,
-    overrides: catalog.Overrides,
-    config: ScoringConfig,
-) -> None:
+def open_scores(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
     """Store the unrevised panel's scores, and all that is needed to refit their scale."""
     _require_tallied_method(config)
+    panel, metadata = inputs.read("observations"), inputs.read("series_meta")
+    overrides = inputs.read("direction_overrides")
     draft.replace_all(
         {
             tables.CATEGORIES: catalog.indicator_categories(metadata, config),

@@ -3,9 +3,8 @@
 import pytest
 
 from panelscore import build_session
-from panelscore.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.awkward import awkward_tables
-from tests.support import settings, write_inputs
+from tests.support import AS_IF_LARGE, settings, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -27,13 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small rows take the paths of large ones: no broadcasts, and many slices to a sort."""
-    changes = {
-        BROADCAST_LIMIT_SETTING: -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.shuffle.partitions": 5,
-    }
-    with settings(spark, changes):
+    """Make small rows take the paths of large ones."""
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -16,8 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelscore.operators.joins import BROADCAST_LIMIT_SETTING
 from panelscore.sources.schemas import SCHEMAS
 
+# Settings under which small rows take the paths of large ones: no broadcasts, and several
+# slices to a sort.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 5,
+}
 PILLAR_POINTS = (
     "country_code string, e_score decimal(5,2), s_score decimal(5,2), g_score decimal(5,2)"
 )

@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelscore.config import DIRECTION_RULES, RATIONALE_RULES, TOPIC_RULES, Rules
 from panelscore.functions.rules import first_match
+from panelscore.operators.catalog import override_table
 from panelscore.plans import preparation
 from panelscore.sources import tables
 from panelscore.sources.warehouse import Warehouse
@@ -73,6 +75,12 @@ def test_a_list_of_overrides_updates_but_never_inserts(spark, awkward_folder, tm
     assert bag(draft.read(tables.OVERRIDE_REPORT)) == {(1,): 1}
 
 
+@pytest.mark.parametrize("overrides", [[("A", "Lower_Better", "")] * 2, [("A", "lower", "")]])
+def test_a_faulty_list_of_overrides_is_rejected(spark, overrides):
+    with pytest.raises(ValueError, match="override"):
+        override_table(spark, overrides)
+
+
 def test_unusable_footnotes_are_reported(spark, awkward_folder, tmp_path):
     preparation.footnoted_observations(spark, awkward_folder, str(tmp_path))
     reasons = bag(Warehouse(spark, str(tmp_path)).read(tables.NOTE_REPORT).select("reason"))

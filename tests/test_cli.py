@@ -1,15 +1,12 @@
 """The command line."""
 
-import shutil
-
 import pytest
 
 from panelscore import cli
 from panelscore.config import ScoringConfig
-from panelscore.plans.preparation_sql import PARSED_LINES_SQL, numbers_sql
 from panelscore.sources import tables
 from panelscore.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, bag, run_sql
+from tests.support import bag
 
 
 @pytest.fixture(autouse=True)
@@ -42,11 +39,14 @@ def test_running_a_job(spark, awkward_folder, tmp_path):
     assert bag(result) == bag(Warehouse(spark, location).read(tables.COVERAGE))
 
 
-def test_catching_up_a_stream(spark, awkward_folder, tmp_path):
+def test_catching_up_with_csv_files(spark, tmp_path):
     landing, location = tmp_path / "landing", str(tmp_path / "warehouse")
     landing.mkdir()
-    shutil.copy(f"{awkward_folder}/release_lines.parquet", landing)
-    folders = ["--data", awkward_folder, "--arrivals", str(landing), "--warehouse", location]
+    lines = ["Country Name" + ",1" * 69, "", "Aland,A,Gas,E.GAS" + "," * 66 + "2.5"]
+    (landing / "drop.csv").write_text("\r\n".join(lines) + "\r\n", "utf-8-sig")
+    folders = ["--data", "unread", "--arrivals", str(landing), "--warehouse", location]
     cli.main(["stream", "ingest_lines", *folders])
-    ingested = Warehouse(spark, location).read(tables.INGESTED_PANEL)
-    assert_same_rows(ingested, run_sql(awkward_folder, numbers_sql(PARSED_LINES_SQL)))
+    read = Warehouse(spark, location).read
+    row = ("drop.csv", 3, "Aland", "A", "Gas", "E.GAS", 2025, 2.5)
+    assert bag(read(tables.INGESTED_PANEL)) == {row: 1}
+    assert bag(read(tables.BAD_LINES)) == {("drop.csv", 2, "\r", "empty"): 1}

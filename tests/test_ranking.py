@@ -54,6 +54,11 @@ def test_next_values(rows):
     assert bag(ranking.with_next(rows, ["team"], "id", "next")) == bag(expected)
 
 
+def test_first_rows_are_numbered_even_if_there_are_few(spark, as_if_large):
+    first = ranking.first_rows(spark.range(0, 6, 1, 3), [F.desc("id")], 20)
+    assert list(map(tuple, first.collect())) == [(n + 1, 5 - n) for n in range(6)]
+
+
 def test_ties_are_spread_over_slices(rows):
     sizes = ranking.sorted_slices(rows, ["team", "value"]).groupBy(ranking.SLICE).count()
     assert max(size for _, size in sizes.collect()) < 961 / 3

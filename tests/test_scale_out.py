@@ -42,7 +42,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(spark, as_if_large, skewed, how):
-    lookup = frame(spark, "key bigint, tag string", [(0, "a"), (0, "b"), (3, "c"), (None, "d")])
+    lookup = frame(spark, "key int, tag string", [(0, "a"), (0, "b"), (3, "c"), (None, "d")])
     assert bag(join_lookup(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
 
 

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from panelscore.config import ScoringConfig
 from panelscore.plans import preparation, updates, updates_sql
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
@@ -68,3 +69,5 @@ def test_rescoring_does_not_depend_on_the_batches(spark, awkward_folder, tmp_pat
     assert_same_rows(first, expected)
     assert set(rescore(before_any, spring).inputFiles()) == set(first.inputFiles())
     assert_same_rows(rescore(), expected)
+    with pytest.raises(ValueError, match="another job, panel or method"):
+        updates.incremental_rescore(spark, awkward_folder, str(tmp_path), ScoringConfig(clamp=True))
