@@ -24,6 +24,11 @@ def in_baseline_years(config: ScoringConfig) -> Column:
     return F.col("year").between(*config.baseline_years)
 
 
+def in_used_years(config: ScoringConfig) -> Column:
+    """Whether ``year`` plays any part in scoring."""
+    return in_scored_years(config) | in_baseline_years(config)
+
+
 def minmax_score(
     value: Column, low: Column, high: Column, direction: Column, config: ScoringConfig
 ) -> Column:

@@ -9,11 +9,11 @@ from panelscore.config import DEFAULT, LOWER_BETTER, ScoringConfig
 from panelscore.functions.rounding import as_hundredths, as_points, div, rounded_ratio
 from panelscore.functions.scores import TIERS, in_scored_years
 from panelscore.operators.composite import PILLAR_SCORES
-from panelscore.operators.joins import broadcast_if_small, join_lookup
+from panelscore.operators.joins import broadcast_if_small, fits_broadcast, join_lookup
 from panelscore.operators.keys import all_filled
 from panelscore.operators.ranking import score_standings, with_rank, with_score_rank
 from panelscore.sources.schemas import CELL, COUNTRY_YEAR
-from panelscore.sources.scratch import checkpointed
+from panelscore.sources.scratch import checkpointed, spooled
 
 HIGH, MEDIUM, LOW = TIERS
 PEER_TRAITS = ["area_kind", "region_name", "income_group"]
@@ -24,6 +24,13 @@ def sovereign(countries: DataFrame) -> DataFrame:
     return countries.where(F.col("area_kind") == "country")
 
 
+def sovereign_rows(panel: DataFrame, countries: DataFrame) -> DataFrame:
+    """The rows of sovereign countries. If finding them takes a shuffle, they are written once."""
+    codes = sovereign(countries).select("country_code")
+    rows = join_lookup(panel, codes, ["country_code"], "left_semi")
+    return rows if fits_broadcast(codes) else spooled(rows)
+
+
 def by_region_and_income(scores: DataFrame, countries: DataFrame) -> DataFrame:
     """Sovereign scores per year by region and income group, with subtotals and a grand total."""
     traits = sovereign(countries).select("country_code", *PEER_TRAITS, "population")

@@ -4,14 +4,18 @@ A change is a set of signed rows: ``weight`` is 1 for a row that entered the pan
 that left it. Counts and sums of whole hundredths absorb such rows exactly.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.config import ScoringConfig
 from panelscore.functions.scores import in_baseline_years, in_scored_years
 from panelscore.operators.composite import COUNTS, TOTALS, added_up, pillar_sums
 from panelscore.operators.joins import join_lookup
-from panelscore.operators.revisions import is_upsert
+from panelscore.operators.layout import partition_sizes
+from panelscore.operators.revisions import is_upsert, overlay, winning_revisions
 from panelscore.operators.scale import BOUNDS, indicator_bounds
 from panelscore.operators.scoring import ScoredPanel
 from panelscore.sources.schemas import CELL, COUNTRY_YEAR
@@ -19,36 +23,69 @@ from panelscore.sources.scratch import checkpointed
 
 RUNNING_TOTALS = ["row_count", *TOTALS, *COUNTS]
 
+# Up to this many areas are named in a filter, which the Parquet reader can use to skip data.
+_MAX_LISTED_AREAS = 1000
+
 
 def _signed(rows: DataFrame, weight: int) -> DataFrame:
     return rows.select(*CELL, "value", F.lit(weight).alias("weight"))
 
 
-def signed_rows(panel: DataFrame, changes: DataFrame) -> DataFrame:
-    """What superseding revisions take out of the revised panel and put into it.
+@dataclass(frozen=True)
+class Batch:
+    """The superseding revisions of one batch, ``changes``, and what they are applied to.
 
-    The first revision of a cell displaces the cell's rows in the original ``panel``. A later one
-    displaces the revision before it.
+    That is the original ``panel`` under the ``ledger`` of earlier winning revisions.
     """
-    first_revised = changes.where(F.col("displaced").isNull()).select(*CELL)
-    originals = join_lookup(panel, first_revised, CELL, "left_semi")
-    superseded = changes.select(*CELL, "displaced.*").where(is_upsert())
-    arrivals = _signed(changes.where(is_upsert()), 1)
-    return arrivals.union(_signed(originals, -1)).union(_signed(superseded, -1))
 
+    panel: DataFrame
+    ledger: DataFrame
+    changes: DataFrame
+
+    def _originals(self, cells: DataFrame) -> DataFrame:
+        """The panel's rows of some cells. Files of other years and areas are skipped unread."""
+        panel = self.panel.where(F.col("year").isin(list(partition_sizes(cells, "year"))))
+        areas = cells.select("country_code").distinct().take(_MAX_LISTED_AREAS + 1)
+        if len(areas) <= _MAX_LISTED_AREAS:
+            panel = panel.where(F.col("country_code").isin([code for (code,) in areas]))
+        return join_lookup(panel, cells, CELL, "left_semi")
+
+    @cached_property
+    def signed_rows(self) -> DataFrame:
+        """What the batch takes out of the revised panel and puts into it.
+
+        The first revision of a cell displaces the cell's original rows. A later one displaces
+        the revision before it.
+        """
+        first_revised = self.changes.where(F.col("displaced").isNull()).select(*CELL)
+        superseded = self.changes.select(*CELL, "displaced.*")
+        return checkpointed(
+            _signed(self.changes.where(is_upsert()), 1)
+            .union(_signed(superseded.where(is_upsert()), -1))
+            .union(_signed(self._originals(first_revised), -1))
+        )
 
-def updated_tallies(
-    tallies: DataFrame, signed: DataFrame, revised: DataFrame, config: ScoringConfig
-) -> DataFrame:
+    def revised_rows(self, indicators: DataFrame, years: Column) -> DataFrame:
+        """The rows of a few indicators and years once the batch is applied."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows.where(years), indicators, ["indicator_code"], "left_semi")
+
+        known = self.ledger.unionByName(self.changes.select(*self.ledger.columns))
+        winners = checkpointed(winning_revisions(narrowed(known)))
+        return overlay(narrowed(self.panel), winners).select(*CELL, "value")
+
+
+def updated_tallies(tallies: DataFrame, batch: Batch, config: ScoringConfig) -> DataFrame:
     """Indicator tallies after a change.
 
     Counts move by the weights and bounds widen to take in new values. Only an indicator that
-    lost one of its extremes is measured again on the ``revised`` panel.
+    lost one of its extremes is measured again.
     """
     weight, value = F.col("weight"), F.col("value")
     scored, baseline = in_scored_years(config), in_baseline_years(config)
     arrived = F.when(baseline & (weight > 0), value)
-    moves = signed.where(scored | baseline).select(
+    moves = batch.signed_rows.where(scored | baseline).select(
         "indicator_code",
         F.when(scored, weight).otherwise(0).alias("total_records"),
         F.when(scored & value.isNotNull(), weight).otherwise(0).alias("non_null_records"),
@@ -70,8 +107,8 @@ def updated_tallies(
     )
     stale = moved.where("stale").drop(*BOUNDS)
     if not stale.isEmpty():
-        rows = join_lookup(revised.where(baseline), stale, ["indicator_code"], "left_semi")
-        remeasured = stale.join(indicator_bounds(rows, config), "indicator_code", "left")
+        bounds = indicator_bounds(batch.revised_rows(stale, baseline), config)
+        remeasured = stale.join(bounds, "indicator_code", "left")
         moved = moved.where(~F.col("stale")).unionByName(remeasured)
     return moved.drop("stale")
 
@@ -87,10 +124,15 @@ def with_rescore_flag(measures: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
-def rescaled_rows(
-    revised: DataFrame, old_scale: DataFrame, new_scale: DataFrame, config: ScoringConfig
+def rescored_rows(
+    batch: Batch, old_scale: DataFrame, new_scale: DataFrame, config: ScoringConfig
 ) -> DataFrame:
-    """Signed, scored rows that move the indicators whose scale changed onto the new scale."""
+    """The signed, scored rows that lead from the scores before a batch to those after it.
+
+    The revised cells are scored on the old scale. Then only the indicators whose bounds or
+    eligibility moved have all their rows taken off the old scale and put on the new.
+    """
+    revised = ScoredPanel(batch.signed_rows, old_scale, config).rows()
     swaps = checkpointed(
         old_scale.withColumn("weight", F.lit(-1))
         .unionByName(new_scale.withColumn("weight", F.lit(1)))
@@ -98,7 +140,10 @@ def rescaled_rows(
         .agg(F.sum("weight").alias("weight"))
         .where(F.col("weight") != 0)
     )
-    return ScoredPanel(revised.select(*CELL, "value"), swaps, config).rows()
+    if swaps.isEmpty():
+        return revised
+    moved = batch.revised_rows(swaps, in_scored_years(config))
+    return revised.unionByName(ScoredPanel(moved, swaps, config).rows())
 
 
 def total_changes(scored: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT, ScoringConfig
+from panelscore.functions.scores import in_used_years
 from panelscore.operators import comparisons
-from panelscore.operators.joins import join_lookup
 from panelscore.operators.scale import cell_coverage
 from panelscore.operators.scoring import ScoredPanel, latest_value_tiers
 from panelscore.operators.sensitivity import leave_one_out
@@ -60,8 +60,8 @@ def sovereign_scores(
 ) -> DataFrame:
     """Score and tier countries only, so that other areas affect neither bounds nor tiers."""
     inputs = Inputs(spark, data_dir)
-    codes = comparisons.sovereign(inputs.read("countries")).select("country_code")
-    panel = join_lookup(inputs.read("observations"), codes, ["country_code"], "left_semi")
+    panel = inputs.read("observations").where(in_used_years(config)).drop("indicator_name")
+    panel = comparisons.sovereign_rows(panel, inputs.read("countries"))
     return ScoredPanel.from_inputs(inputs, config, panel).final()
 
 

@@ -78,10 +78,10 @@ def observations_categorized(
 ) -> DataFrame:
     """Add each indicator's category to the stored long table, which starts as the observations."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, location)
-    panel = warehouse.seed(tables.LONG_PANEL, inputs.read("observations"))
+    warehouse.seed(tables.LONG_PANEL, inputs.read("observations"))
     categories = catalog.indicator_categories(inputs.read("series_meta"), config)
     with warehouse.draft() as draft:
-        categorized = catalog.with_category(panel, categories)
+        categorized = catalog.with_category(draft.read(tables.LONG_PANEL), categories)
         draft.replace(tables.CATEGORIZED_PANEL, categorized, arranged=True)
     return draft.read(tables.CATEGORIZED_PANEL)
 

@@ -112,9 +112,11 @@ class Warehouse:
             draft.replace(table, rows)
         return self.read(table)
 
-    def seed(self, table: Table, rows: DataFrame) -> DataFrame:
-        """A table as published, after storing these rows if there is no such table yet."""
-        return self.read(table) if self.has(table) else self.replace(table, rows)
+    def seed(self, table: Table, rows: DataFrame) -> None:
+        """Start a table from these rows, unless it has been published already."""
+        if not self.has(table):
+            with self.draft() as draft:
+                draft.replace(table, rows)
 
     def writes(self, table: Table) -> set[str]:
         """The paths of the writes that the published table draws on."""

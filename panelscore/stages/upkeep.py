@@ -5,7 +5,6 @@ ledger, and each batch is turned into the signed rows by which it alters that.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,35 +12,17 @@ from pyspark.sql import functions as F
 from panelscore.config import ScoringConfig
 from panelscore.operators import catalog, incremental
 from panelscore.operators.composite import SCORE_COLUMNS, with_composite, with_tier
+from panelscore.operators.incremental import Batch
 from panelscore.operators.layout import partition_sizes
-from panelscore.operators.revisions import overlay
 from panelscore.operators.scale import build_scale, indicator_tallies, with_row_coverage
 from panelscore.operators.scoring import ScoredPanel
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
-from panelscore.sources.schemas import CELL
 from panelscore.sources.scratch import checkpointed
 from panelscore.sources.warehouse import Draft, Warehouse
 from panelscore.stages.merging import record_revisions
 
 
-@dataclass(frozen=True)
-class _Batch:
-    """The ``changes`` of one batch, with the original panel and the ledger before it."""
-
-    panel: DataFrame
-    ledger: DataFrame
-    changes: DataFrame
-
-    def signed_rows(self) -> DataFrame:
-        years = list(partition_sizes(self.changes, "year"))
-        touched = self.panel.where(F.col("year").isin(years))
-        return checkpointed(incremental.signed_rows(touched, self.changes))
-
-    def revised_panel(self) -> DataFrame:
-        return overlay(overlay(self.panel.select(*CELL, "value"), self.ledger), self.changes)
-
-
 def _require_tallied_method(config: ScoringConfig) -> None:
     if config.coverage_basis != "rows" or config.bound_percentiles:
         raise ValueError("grid coverage and percentile bounds can't be updated from changes alone")
@@ -63,9 +44,8 @@ def _shift_scores(draft: Draft, scored: DataFrame, config: ScoringConfig) -> Non
         draft.replace_partitions(tables.LIVE_SCORES, scores, years, arranged=True)
 
 
-def _shift_tallies(draft: Draft, batch: _Batch, signed: DataFrame, config: ScoringConfig) -> None:
-    held = draft.read(tables.TALLIES)
-    tallies = incremental.updated_tallies(held, signed, batch.revised_panel(), config)
+def _shift_tallies(draft: Draft, batch: Batch, config: ScoringConfig) -> None:
+    tallies = incremental.updated_tallies(draft.read(tables.TALLIES), batch, config)
     draft.replace(tables.TALLIES, tallies)
 
 
@@ -84,6 +64,11 @@ def _store_scale(draft: Draft, config: ScoringConfig) -> DataFrame:
     return draft.read(tables.SCALE)
 
 
+def _record(draft: Draft, feed: DataFrame, panel: DataFrame, then: Callable[[Batch], None]) -> None:
+    ledger = draft.read(tables.LEDGER)
+    record_revisions(draft, feed, lambda changes: then(Batch(panel, ledger, changes)))
+
+
 def open_once(
     warehouse: Warehouse,
     inputs: Inputs,
@@ -113,14 +98,12 @@ def open_stats(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
 
 def revise_stats(draft: Draft, feed: DataFrame, panel: DataFrame, config: ScoringConfig) -> None:
     """Bring the stored coverage and bounds up to date with a batch of revisions."""
-    ledger = draft.read(tables.LEDGER)
 
-    def apply(changes: DataFrame) -> None:
-        batch = _Batch(panel, ledger, changes)
-        _shift_tallies(draft, batch, batch.signed_rows(), config)
+    def apply(batch: Batch) -> None:
+        _shift_tallies(draft, batch, config)
         _store_stats(draft, config)
 
-    record_revisions(draft, feed, apply)
+    _record(draft, feed, panel, apply)
 
 
 def open_frozen_scores(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
@@ -134,13 +117,12 @@ def revise_frozen_scores(
     draft: Draft, feed: DataFrame, panel: DataFrame, config: ScoringConfig
 ) -> None:
     """Bring the stored scores up to date with a batch of revisions, on the stored scale."""
-    ledger = draft.read(tables.LEDGER)
+    scale = draft.read(tables.SCALE)
 
-    def apply(changes: DataFrame) -> None:
-        signed = _Batch(panel, ledger, changes).signed_rows()
-        _shift_scores(draft, ScoredPanel(signed, draft.read(tables.SCALE), config).rows(), config)
+    def apply(batch: Batch) -> None:
+        _shift_scores(draft, ScoredPanel(batch.signed_rows, scale, config).rows(), config)
 
-    record_revisions(draft, feed, apply)
+    _record(draft, feed, panel, apply)
 
 
 def open_scores(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
@@ -160,23 +142,15 @@ def open_scores(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
 
 
 def revise_scores(draft: Draft, feed: DataFrame, panel: DataFrame, config: ScoringConfig) -> None:
-    """Bring the stored scale and scores up to date with a batch of revisions.
-
-    The revised cells are first scored on the old scale. Then only the indicators whose bounds
-    or eligibility moved have all their rows taken off the old scale and put on the new.
-    """
-    ledger, old_scale = draft.read(tables.LEDGER), draft.read(tables.SCALE)
+    """Bring the stored scale and scores up to date with a batch of revisions."""
+    old_scale = draft.read(tables.SCALE)
 
-    def apply(changes: DataFrame) -> None:
-        batch = _Batch(panel, ledger, changes)
-        signed = batch.signed_rows()
-        _shift_tallies(draft, batch, signed, config)
+    def apply(batch: Batch) -> None:
+        _shift_tallies(draft, batch, config)
         new_scale = _store_scale(draft, config)
-        revised = ScoredPanel(signed, old_scale, config).rows()
-        rescaled = incremental.rescaled_rows(batch.revised_panel(), old_scale, new_scale, config)
-        _shift_scores(draft, revised.unionByName(rescaled), config)
+        _shift_scores(draft, incremental.rescored_rows(batch, old_scale, new_scale, config), config)
 
-    record_revisions(draft, feed, apply)
+    _record(draft, feed, panel, apply)
 
 
 def live_scores(warehouse: Warehouse) -> DataFrame:
