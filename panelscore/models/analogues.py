@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelscore.models.profiles import Axes, gather
@@ -161,7 +161,7 @@ def _search(seekers: DataFrame, members: DataFrame, count: int, shard_rows: int)
     ]
     shards = as_lookup(sizes[0].join(sizes[1], "list"))
 
-    def sharded(side: str, other: str):
+    def sharded(side: str, other: str) -> GroupedData:
         return (
             sides[side]
             .join(shards, "list")

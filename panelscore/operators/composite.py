@@ -61,20 +61,30 @@ def pillar_totals(scored: DataFrame, named: bool = False) -> DataFrame:
     )
 
 
+def _pillars() -> list[tuple[Column, Column]]:
+    return [(F.col(total), F.col(count)) for total, count in zip(TOTALS, COUNTS)]
+
+
+def _with_exact_composite(totals: DataFrame, config: ScoringConfig) -> DataFrame:
+    summed_means = sum(
+        F.coalesce(scaled_ratio(total, count, _MILLIONTHS_PER_HUNDREDTH), F.lit(0))
+        for total, count in _pillars()
+    )
+    if config.missing_pillar == "zero":
+        return totals.withColumn("composite", summed_means * (_SIXTHS // len(PILLARS)))
+    present = sum((count > 0).cast("int") for _, count in _pillars())
+    return totals.where(present > 0).withColumn("composite", div(summed_means * _SIXTHS, present))
+
+
+def _with_rounded_scores(composites: DataFrame) -> DataFrame:
+    ratios = [*_pillars(), (F.col("composite"), _SIXTHS * _MILLIONTHS_PER_HUNDREDTH)]
+    scores = [as_points(rounded_ratio(*ratio)) for ratio in ratios]
+    return composites.withColumns(dict(zip([*PILLAR_SCORES, "esg_score"], scores)))
+
+
 def with_composite(totals: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
     """Add the rounded pillar scores and ``esg_score``, and the unrounded ``composite``."""
-    columns, summed_means, present = {}, F.lit(0), F.lit(0)
-    for name, total, count in zip(PILLAR_SCORES, map(F.col, TOTALS), map(F.col, COUNTS)):
-        columns[name] = as_points(rounded_ratio(total, count))
-        summed_means += F.coalesce(scaled_ratio(total, count, _MILLIONTHS_PER_HUNDREDTH), F.lit(0))
-        present += (count > 0).cast("int")
-    if config.missing_pillar == "skip":
-        totals = totals.where(present > 0)
-        columns["composite"] = summed_means * div(F.lit(_SIXTHS), present)
-    else:
-        columns["composite"] = summed_means * (_SIXTHS // len(PILLARS))
-    shown = as_points(rounded_ratio(F.col("composite"), _SIXTHS * _MILLIONTHS_PER_HUNDREDTH))
-    return totals.withColumns(columns).withColumn("esg_score", shown)
+    return _with_rounded_scores(_with_exact_composite(totals, config))
 
 
 def best_first() -> list[Column]:
@@ -87,7 +97,8 @@ def tier_at(position: Column, year_size: Column, config: ScoringConfig = DEFAULT
     return tier_label(ntile_bucket(position, year_size, config.tier_buckets), config.tier_buckets)
 
 
-def with_tier(composites: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
-    """Add each row's ``esg_tier``, and its ``position`` among the ``group_size`` of its year."""
-    placed = with_position(composites, ["year"], best_first())
-    return placed.withColumn("esg_tier", tier_at(F.col("position"), F.col("group_size"), config))
+def with_composite_and_tier(totals: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Also add each row's ``esg_tier``, and its ``position`` among its year's ``group_size``."""
+    placed = with_position(_with_exact_composite(totals, config), ["year"], best_first())
+    tier = tier_at(F.col("position"), F.col("group_size"), config)
+    return _with_rounded_scores(placed).withColumn("esg_tier", tier)

@@ -16,7 +16,7 @@ from panelscore.operators.composite import (
     pillar_sums,
     pillar_totals,
     with_composite,
-    with_tier,
+    with_composite_and_tier,
 )
 from panelscore.operators.joins import join_lookup
 from panelscore.operators.keys import all_filled
@@ -103,17 +103,17 @@ class ScoredPanel:
         mean = rounded_ratio(F.col("total"), F.col("count")).cast("int")
         return self.cell_totals().select(*CELL, "esg_category", mean.alias("score"))
 
-    def composites(self, named: bool = False) -> DataFrame:
+    def composites(self) -> DataFrame:
         """Per country and year, the pillar scores and their composite."""
-        return with_composite(pillar_totals(self.rows(), named), self.config)
+        return with_composite(pillar_totals(self.rows()), self.config)
 
     def tiers(self) -> DataFrame:
         """The composites with their ``esg_tier``, which costs a sort."""
-        return with_tier(self.composites(), self.config)
+        return with_composite_and_tier(pillar_totals(self.rows()), self.config)
 
     def final(self) -> DataFrame:
         """The final table: name, scores, tier and counts per country and year."""
-        tiered = with_tier(self.composites(named=True), self.config)
+        tiered = with_composite_and_tier(pillar_totals(self.rows(), named=True), self.config)
         return tiered.select("country_name", *SCORE_COLUMNS)
 
 
@@ -152,6 +152,6 @@ def latest_value_tiers(scored: ScoredPanel) -> DataFrame:
         )
         .withColumn("year", F.lit(config.report_year))
     )
-    return with_tier(with_composite(totals, config), config).select(
+    return with_composite_and_tier(totals, config).select(
         "country_name", *SCORE_COLUMNS, "carried_count", "oldest_year"
     )

@@ -21,7 +21,7 @@ from panelscore.operators.composite import (
     pillar_sums,
     tier_at,
     with_composite,
-    with_tier,
+    with_composite_and_tier,
 )
 from panelscore.operators.ranking import with_running_total
 from panelscore.operators.scoring import ScoredPanel
@@ -45,7 +45,7 @@ def _standings(scored: ScoredPanel) -> DataFrame:
             F.collect_list(F.when(counted, cell)).alias("cells"),
         )
     )
-    return with_tier(with_composite(totals, scored.config), scored.config)
+    return with_composite_and_tier(totals, scored.config)
 
 
 def _totals_without_cell() -> dict[str, Column]:
@@ -65,16 +65,15 @@ def _moved_reporters(scored: ScoredPanel) -> DataFrame:
     """
     standings = _standings(scored)
     reporters = standings.select("*", F.inline("cells")).withColumnRenamed("esg_score", "actual")
+    step, place = F.col("step"), [*COUNTRY_YEAR, "composite"]
+    change = F.abs(F.col("esg_score") - F.col("actual")).alias("change")
     arrivals = with_composite(reporters.withColumns(_totals_without_cell()), scored.config).select(
-        *["indicator_code", "composite", "country_code", "esg_tier", "group_size"],
-        F.abs(F.col("esg_score") - F.col("actual")).alias("change"),
-        F.lit(1).alias("step"),
+        *place, F.lit(1).alias("step"), "indicator_code", "esg_tier", "group_size", change
     )
-    step, departure = F.col("step"), ["composite", "country_code", F.lit(-1).alias("step")]
-    order = [*best_first(), step]
+    departure, order = [*place, F.lit(-1).alias("step")], [*best_first(), step]
 
     among_all = arrivals.unionByName(standings.select(*departure), allowMissingColumns=True)
-    arrivals = with_running_total(among_all, [], order, (step < 0).cast("int"), "ahead")
+    arrivals = with_running_total(among_all, ["year"], order, (step < 0).cast("int"), "ahead")
     among_reporters = arrivals.where(step > 0).unionByName(
         reporters.select("indicator_code", *departure), allowMissingColumns=True
     )

@@ -87,7 +87,6 @@ DAILY_ACTIVITY = Table(
     "daily_activity",
     "published_on date, esg_category string, revision_count bigint, upsert_count bigint,"
     " delete_count bigint, invalid_count bigint, late_count bigint",
-    sparse=True,
 )
 
 # Quarantine: input that could not be used, kept for inspection.

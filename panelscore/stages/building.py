@@ -7,7 +7,7 @@ from panelscore.config import ScoringConfig
 from panelscore.functions.scores import in_scored_years
 from panelscore.operators import catalog, reshape, summaries
 from panelscore.operators.audits import oversized_numbers
-from panelscore.operators.composite import with_composite, with_tier
+from panelscore.operators.composite import with_composite_and_tier
 from panelscore.operators.layout import partition_sizes
 from panelscore.operators.scale import build_scale, measure_indicators
 from panelscore.operators.scoring import ScoredPanel, as_normalized, stored_totals
@@ -114,7 +114,7 @@ def store_final_scores(draft: Draft, config: ScoringConfig) -> None:
     normalized = draft.read(tables.NORMALIZED)
 
     def store_scores() -> None:
-        scores = with_tier(with_composite(stored_totals(normalized), config), config)
+        scores = with_composite_and_tier(stored_totals(normalized), config)
         several_names = scores.where(F.col("name_count") > 1)
         draft.replace_all({tables.FINAL_SCORES: scores, tables.NAME_REPORT: several_names})
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelscore.config import ScoringConfig
 from panelscore.operators import catalog, incremental
-from panelscore.operators.composite import SCORE_COLUMNS, with_composite, with_tier
+from panelscore.operators.composite import SCORE_COLUMNS, with_composite_and_tier
 from panelscore.operators.incremental import Batch
 from panelscore.operators.layout import partition_sizes
 from panelscore.operators.scale import build_scale, indicator_tallies, with_row_coverage
@@ -29,7 +29,7 @@ def _require_tallied_method(config: ScoringConfig) -> None:
 
 
 def _store_scores(draft: Draft, totals: DataFrame, config: ScoringConfig) -> None:
-    scores = with_tier(with_composite(totals, config), config)
+    scores = with_composite_and_tier(totals, config)
     draft.replace(tables.LIVE_SCORES, scores, arranged=True)
 
 
@@ -40,7 +40,7 @@ def _shift_scores(draft: Draft, scored: DataFrame, config: ScoringConfig) -> Non
     if years:
         held = draft.read(tables.LIVE_SCORES).where(F.col("year").isin(years))
         totals = incremental.updated_totals(held, changes)
-        scores = with_tier(with_composite(totals, config), config)
+        scores = with_composite_and_tier(totals, config)
         draft.replace_partitions(tables.LIVE_SCORES, scores, years, arranged=True)
 
 
