@@ -81,6 +81,23 @@ RATIONALE_RULES = Rules(
     default="Semantic heuristic from unit measurement",
 )
 
+# Codes of public development indicators whose unit would imply the wrong direction.
+STANDARD_DIRECTIONS = {
+    LOWER_BETTER: """
+        EG.ELC.COAL.ZS EG.USE.COMM.FO.ZS EN.CLC.CDDY.XD EN.CLC.HDDY.XD EN.CLC.HEAT.XD
+        EN.LND.LTMP.DC EN.MAM.THRD.NO ER.H2O.FWST.ZS ER.H2O.FWTL.ZS NY.ADJ.DFOR.GN.ZS
+        NY.ADJ.DRES.GN.ZS SH.DTH.COMM.ZS SH.STA.OWAD.ZS SI.POV.DDAY SI.POV.GINI SI.POV.NAHC
+        SI.POV.UMIC SI.SPR.PGAP SL.TLF.0714.ZS SL.UEM.NEET.FE.ZS SL.UEM.NEET.ME.ZS
+        SL.UEM.TOTL.ZS SN.ITK.DEFC.ZS SP.UWT.TFRT
+    """.split(),
+    HIGHER_BETTER: ["SH.MED.BEDS.ZS"],
+}
+STANDARD_OVERRIDES = tuple(
+    (code, direction, "Set by hand, as the unit would mislead")
+    for direction, codes in STANDARD_DIRECTIONS.items()
+    for code in codes
+)
+
 
 @dataclass(frozen=True)
 class ScoringConfig:

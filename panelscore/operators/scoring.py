@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelscore.config import DEFAULT, PILLARS, ScoringConfig
+from panelscore.config import DEFAULT, PILLARS, STANDARD_OVERRIDES, ScoringConfig
 from panelscore.functions.rounding import as_hundredths, as_points, rounded_ratio
 from panelscore.functions.scores import in_scored_years, minmax_score
 from panelscore.operators import catalog
@@ -50,7 +50,7 @@ class ScoredPanel:
         cls,
         panel: DataFrame,
         metadata: DataFrame,
-        overrides: catalog.Overrides = (),
+        overrides: catalog.Overrides = STANDARD_OVERRIDES,
         config: ScoringConfig = DEFAULT,
     ) -> ScoredPanel:
         """Measure the panel's own coverage and bounds, and score it on them."""

@@ -1,16 +1,21 @@
 """The folder of input tables."""
 
 import hashlib
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelscore.config import STANDARD_OVERRIDES
+from panelscore.operators.catalog import override_table
 from panelscore.sources.csv_files import read_headed_csv, read_wide_csv
 from panelscore.sources.files import Folder
 from panelscore.sources.schemas import RELEASE_FIELDS, SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -23,20 +28,23 @@ class Inputs:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.location)
 
-    def _entry(self, name: str) -> str:
-        for entry in (f"{name}.parquet", f"{name}.csv"):
-            if self._folder.has(entry):
-                return entry
-        raise FileNotFoundError(f"{self.location} has neither {name}.parquet nor {name}.csv")
+    def _entry(self, name: str) -> str | None:
+        return next(filter(self._folder.has, (f"{name}.parquet", f"{name}.csv")), None)
 
     def fingerprint(self, names: Iterable[str], constants: object = None) -> str:
         """A digest that changes when one of the tables is delivered anew, or the constants do."""
-        stamps = [self._folder.stamp(self._entry(name)) for name in names]
+        stamps = [self._folder.stamp(entry) for entry in map(self._entry, names) if entry]
         return hashlib.sha256(repr((stamps, constants)).encode()).hexdigest()
 
     def read(self, name: str) -> DataFrame:
-        """A table, read with its declared schema."""
-        path = f"{self._folder.location}/{self._entry(name)}"
+        """A table, read with its declared schema. Overrides default to the standard ones."""
+        entry = self._entry(name)
+        if entry is None and name == "direction_overrides":
+            log.warning("%s has no %s; using the standard overrides", self.location, name)
+            return override_table(self.spark, STANDARD_OVERRIDES)
+        if entry is None:
+            raise FileNotFoundError(f"{self.location} has neither {name}.parquet nor {name}.csv")
+        path = f"{self._folder.location}/{entry}"
         if name == "wide_import":
             return self._read_release(path)
         if path.endswith(".csv"):

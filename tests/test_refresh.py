@@ -12,6 +12,7 @@ from panelscore.plans.refresh import full_refresh, reconcile, run_refresh
 from panelscore.plans.refresh_sql import REFRESHED_DASHBOARD_SQL, REFRESHED_ROWS_SQL
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import RELEASE_YEARS
 from panelscore.sources.warehouse import Warehouse
 from panelscore.stages.building import ImbalanceError
 from panelscore.stages.publishing import DASHBOARD_VIEW, DRILLDOWN_VIEW, publish_drilldown
@@ -57,6 +58,22 @@ def test_catalog_views_answer_in_another_session(spark, awkward_folder, warehous
     assert bag(other.table(f"reporting.{DRILLDOWN_VIEW}")) == bag(publish_drilldown(warehouse))
 
 
+def test_two_csv_files_are_enough_for_a_refresh(spark, tmp_path):
+    # The areas and figures are made up for the test.
+    years, blanks = ",".join(map(str, RELEASE_YEARS)), "," * 66
+    (tmp_path / "wide_import.csv").write_text(
+        f"Country Name,Country Code,Indicator Name,Indicator Code,{years}\n"
+        f"Aland,A,Unemployment,SL.UEM.TOTL.ZS{blanks}4\n"
+        f"Beland,B,Unemployment,SL.UEM.TOTL.ZS{blanks}9\n"
+    )
+    (tmp_path / "series_meta.csv").write_text(
+        "series_code,topic,indicator_name,unit_of_measure,long_definition\n"
+        "SL.UEM.TOTL.ZS,Social: Work,Unemployment,Percent,\n"
+    )
+    dashboard = full_refresh(spark, str(tmp_path)).select("country_code", "s_score", "esg_tier")
+    assert bag(dashboard) == bag([("A", 100, "High"), ("B", 0, "Medium")])
+
+
 def test_reports_and_quarantines_are_stored(awkward_folder, warehouse):
     top = scoring_sql.leaders_sql(scoring_sql.final_scores_sql(REFRESHED_ROWS_SQL), 20)
     assert_same_rows(warehouse.read(tables.TOP_REPORT), run_sql(awkward_folder, top))

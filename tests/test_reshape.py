@@ -69,7 +69,7 @@ def test_lines_parse_back_to_the_fields_they_were_written_from(spark):
 
 
 def test_malformed_lines_are_set_aside_with_a_reason(spark):
-    # These lines are damaged on purpose.
+    # These damaged lines are made up for the test.
     damaged = {
         "\r": "empty",
         "," * 68: "field_count",

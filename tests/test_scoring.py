@@ -13,7 +13,8 @@ from panelscore.operators import views
 from panelscore.operators.scale import cell_coverage, row_coverage
 from panelscore.operators.scoring import ScoredPanel, shown
 from panelscore.sources import tables
-from tests.support import bag, frame, settings
+from panelscore.sources.inputs import Inputs
+from tests.support import bag, frame, sample_folder, settings
 
 METADATA = [
     ("E1", "Environment: Emissions", None, "Mt CO2eq"),
@@ -87,6 +88,20 @@ def test_an_override_mirrors_the_scores(spark):
         assert flipped[key] == (100_00 - score if key[0] == "S1" else score)
 
 
+def test_baseline_scores_span_0_to_100(spark):
+    scored = ScoredPanel.from_inputs(Inputs(spark, sample_folder("sf0.001")))
+    baseline = scored.in_years(*DEFAULT.baseline_years).rows().where("score is not null")
+    spans = baseline.groupBy("indicator_code").agg(F.min("score"), F.max("score"))
+    assert set(bag(spans.drop("indicator_code"))) == {(0, 100_00), (50_00, 50_00)}
+
+
+def test_scores_depend_on_neither_row_order_nor_partitioning(spark, awkward_folder):
+    inputs = Inputs(spark, awkward_folder)
+    shuffled = inputs.read("observations").repartition(13).sortWithinPartitions(F.desc("value"))
+    reordered = ScoredPanel.from_inputs(inputs, panel=shuffled)
+    assert bag(reordered.final()) == bag(ScoredPanel.from_inputs(inputs).final())
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 def test_scores_that_do_not_fit_become_null(spark, ansi):
     values = {
