@@ -3,6 +3,7 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +12,13 @@ from panelscore.operators.audits import series_outliers
 from panelscore.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from panelscore.operators.layout import gathered_by, partition_sizes
 from panelscore.operators.ranking import first_per_group
-from panelscore.plans import profiling, scoring
+from panelscore.plans import preparation, profiling, scoring
 from panelscore.plans.audits_sql import VALUE_OUTLIERS_SQL
 from panelscore.plans.common import score_observations
+from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.scratch import scratch_path, shared_folder
+from panelscore.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, bag, frame, run_sql, settings
 
 
@@ -91,6 +94,30 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_folder, plan):
     assert "struct<column1:string,column65:string>" in one_year
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (preparation.clustered_layout, tables.CLUSTERED_PANEL),
+        (scoring.normalized_scores, tables.NORMALIZED),
+    ],
+    ids=["panel", "normalized"],
+)
+@pytest.mark.usefixtures("as_if_large")
+def test_clustered_tables_let_reads_skip(spark, awkward_folder, tmp_path, plan, job, table):
+    job(spark, awkward_folder, str(tmp_path))
+    years = list((tmp_path / table.name).glob("*/year=*"))
+    assert len(years) > 1
+    for year in years:
+        files = [
+            pq.read_table(file, columns=list(table.cluster_by)).to_pylist()
+            for file in sorted(year.glob("*.parquet"))
+        ]
+        keys = [[(v is not None, v) for v in row.values()] for rows in files for row in rows]
+        assert keys == sorted(keys)
+    one_year = Warehouse(spark, str(tmp_path)).read(table).where("year = 2020")
+    assert re.search(r"PartitionFilters: .*= 2020", plan(one_year))
+
+
 def test_scratch_goes_to_the_shared_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
