@@ -22,6 +22,9 @@ Centres = list[tuple[float, ...]]
 # How far, in points, a centre may lie from the mean of its members.
 _TOLERANCE = 0.1
 
+# Starting centres are sought among about this many points, and then settled on all of them.
+_STARTING_SAMPLE = 1_000_000
+
 
 def _with_nearest(points: DataFrame, centres: Centres) -> DataFrame:
     """Add each point's nearest centre, its ``cluster_id`` from 1 and the squared distance."""
@@ -74,6 +77,7 @@ def segment(scores: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
         scores.where(all_filled(PILLAR_SCORES)).select("country_code", *PILLAR_SCORES)
     )
     centres = [(0.0,) * len(PILLARS)]
-    if not points.isEmpty():
-        centres = _settled(points, _best_start(points, clusters, starts), clusters)
+    if size := points.count():
+        sample = points.sample(min(1.0, _STARTING_SAMPLE / size), seed=0)
+        centres = _settled(points, _best_start(sample, clusters, starts), clusters)
     return _with_nearest(points, sorted(centres, key=sum, reverse=True)).drop("cost")

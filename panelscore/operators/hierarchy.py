@@ -5,6 +5,8 @@ of the 1st, 2nd, 4th, ... ancestor are built by repeated squaring, and partial s
 them, merging wherever they meet. That takes a logarithmic number of steps of linear size.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,15 +75,27 @@ def _ancestor_counts(tables: list[DataFrame], looping: DataFrame) -> DataFrame:
     )
 
 
-def descendant_scores(scores: DataFrame, countries: DataFrame) -> DataFrame:
+class Ancestry(NamedTuple):
+    """The register of areas prepared for rollups: its ``jumps`` and each area's ``spans``."""
+
+    jumps: list[DataFrame]
+    spans: DataFrame
+
+
+def trace_ancestry(countries: DataFrame) -> Ancestry:
+    """Follow ``parent_code`` through the register. A null or unlisted parent ends a chain."""
+    tables, looping = _jump_tables(countries)
+    spans = as_lookup(_ancestor_counts(tables, looping).where(F.col("span") > 0))
+    return Ancestry([broadcast_if_small(table) for table in tables], spans)
+
+
+def descendant_scores(scores: DataFrame, ancestry: Ancestry) -> DataFrame:
     """Per area and year, a summary of the scores of all other areas beneath it.
 
     A partial sum is addressed to ``span`` consecutive ancestors, starting at ``area``. Each step
     cuts the longer spans in two, until every sum is addressed to a single area.
     """
-    tables, looping = _jump_tables(countries)
-    spans = as_lookup(_ancestor_counts(tables, looping).where(F.col("span") > 0))
-    sums = scores.join(spans, "country_code").withColumns(
+    sums = scores.join(ancestry.spans, "country_code").withColumns(
         {
             "depth": F.lit(1),
             "scored_descendants": F.lit(1),
@@ -91,7 +105,7 @@ def descendant_scores(scores: DataFrame, countries: DataFrame) -> DataFrame:
     )
     amounts = ["scored_descendants", "high_count", "total"]
     span, depth = F.col("span"), F.col("depth")
-    for power, table in reversed(list(enumerate(tables))):
+    for power, table in reversed(list(enumerate(ancestry.jumps))):
         stride = 2**power
         near = F.struct("area", F.least(span, F.lit(stride)).alias("span"), depth)
         far = F.struct(
@@ -100,7 +114,7 @@ def descendant_scores(scores: DataFrame, countries: DataFrame) -> DataFrame:
             (depth + stride).alias("depth"),
         )
         sums = (
-            sums.join(broadcast_if_small(table), "area", "left")
+            sums.join(table, "area", "left")
             .select("year", *amounts, F.inline(F.array(near, far)))
             .where(span > 0)
             .groupBy("area", "span", "year")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.operators import breakdown, comparisons, timeseries
-from panelscore.operators.hierarchy import descendant_scores
+from panelscore.operators.hierarchy import descendant_scores, trace_ancestry
 from panelscore.operators.neighbours import nearest_by_pillars
 from panelscore.plans.common import score_observations
+from panelscore.session import concurrently
 from panelscore.sources.inputs import Inputs
 
 __all__ = [
@@ -62,8 +63,12 @@ def hierarchy_rollup(
     spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Summarize, for every area, the scores of all areas beneath it at any depth."""
-    scores = score_observations(spark, data_dir, config).tiers()
-    return descendant_scores(scores, Inputs(spark, data_dir).read("countries"))
+    scores, ancestry = concurrently(
+        spark,
+        lambda: score_observations(spark, data_dir, config).tiers(),
+        lambda: trace_ancestry(Inputs(spark, data_dir).read("countries")),
+    )
+    return descendant_scores(scores, ancestry)
 
 
 def peer_benchmark(

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Keeps one sketch per indicator and year in the hash table rather than sorting the panel.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # A projection of 70 columns is too long for the JVM to compile as a single method.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (

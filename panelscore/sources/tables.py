@@ -73,7 +73,6 @@ SCORED_REVISIONS = Table(
     "scored_revisions",
     f"revision_id bigint, {_CELL}, value double, esg_category string,"
     " normalized_score decimal(5,2), outside_baseline boolean",
-    sparse=True,
 )
 TALLIES = Table("indicator_tallies", f"{_RECORDS}, {_BOUNDS}")
 PUBLISHED_TALLIES = replace(TALLIES, name="published_tallies")

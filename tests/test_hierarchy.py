@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from panelscore.operators.hierarchy import descendant_scores
+from panelscore.operators.hierarchy import descendant_scores, trace_ancestry
 from tests.support import arrow_table, assert_same_rows, frame
 
 SCORES = "country_code string, year int, esg_score decimal(5,2), esg_tier string"
@@ -53,8 +53,6 @@ def test_descendants(spark, make_parents):
         for area in [*parents, "unlisted"]
         for year in rng.sample([2023, 2024, 2025], 2)
     ]
-    result = descendant_scores(
-        frame(spark, SCORES, scores),
-        frame(spark, "country_code string, parent_code string", parents.items()),
-    )
+    countries = frame(spark, "country_code string, parent_code string", parents.items())
+    result = descendant_scores(frame(spark, SCORES, scores), trace_ancestry(countries))
     assert_same_rows(result, arrow_table(RESULT, walked(parents, scores)))
