@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""
+"""Transformations from DataFrames to DataFrames.
+
+None of them changes a stored table. Many run Spark jobs as soon as they are called, to measure
+one side of a join or to checkpoint a result that is read more than once.
+"""

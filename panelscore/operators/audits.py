@@ -15,7 +15,7 @@ from panelscore.operators.keys import all_filled, key_problems
 from panelscore.operators.ranking import exact_percentiles, first_per_group
 from panelscore.operators.scoring import SHOWN_NUMBERS, shown
 from panelscore.sources.schemas import CELL, COUNTRY_YEAR, SERIES
-from panelscore.sources.scratch import checkpointed
+from panelscore.sources.scratch import checkpointed, spooled
 
 
 def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
@@ -177,7 +177,7 @@ def series_outliers(
         measured = _spread_of_short_series(values, min_rows)
     else:
         short = join_lookup(values, long_series, SERIES, "left_anti")
-        long = join_lookup(values, long_series, SERIES, "left_semi")
+        long = spooled(join_lookup(values, long_series, SERIES, "left_semi"))
         measured = _spread_of_short_series(short, min_rows).union(_spread_of_long_series(long))
     distance, spread = F.abs(F.col("value") - F.col("series_median")), F.col("series_mad")
     return measured.where(distance > F.when(spread > 0, spread * deviations))

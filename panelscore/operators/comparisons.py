@@ -1,6 +1,7 @@
 """Areas side by side: by region, among peers, under other weights and on other scales."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from panelscore.operators.composite import PILLAR_SCORES
 from panelscore.operators.joins import broadcast_if_small, fits_broadcast, join_lookup
 from panelscore.operators.keys import all_filled
 from panelscore.operators.ranking import score_standings, with_rank, with_score_rank
+from panelscore.session import concurrently
 from panelscore.sources.schemas import CELL, COUNTRY_YEAR
 from panelscore.sources.scratch import checkpointed, spooled
 
@@ -121,15 +123,16 @@ def standardized(
     )
     z_score = F.try_divide(merit - F.col("mean"), "deviation")
     percentile = F.try_divide((F.col("rank") - 1) * 100, F.col("group_size") - 1)
-    return (
-        with_rank(values, group, "merit")
-        .transform(join_lookup, checkpointed(moments), group)
-        .select(
-            *CELL,
-            value,
-            F.when(F.col("varies"), z_score).otherwise(0.0).alias("z_score"),
-            F.when(F.col("varies"), percentile).otherwise(50.0).alias("percentile_score"),
-        )
+    ranked, moments = concurrently(
+        panel.sparkSession,
+        partial(with_rank, values, group, "merit"),
+        partial(checkpointed, moments),
+    )
+    return join_lookup(ranked, moments, group).select(
+        *CELL,
+        value,
+        F.when(F.col("varies"), z_score).otherwise(0.0).alias("z_score"),
+        F.when(F.col("varies"), percentile).otherwise(50.0).alias("percentile_score"),
     )
 
 
