@@ -54,19 +54,29 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows, of which one key may have any share, with a lookup that is cheap to read.
 
-    A small lookup is broadcast. With a large one, a pass over the keys finds the hot ones. Their
-    rows are dealt out over all tasks, each of which gets a copy of the lookup's rows for them.
+    A small lookup is broadcast, and a large one goes through :func:`join_salted`.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
     if rows.isStreaming:
         return rows.join(stored.hint("merge"), list(keys), how)
+    return join_salted(rows, stored, keys, how)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Sort-merge join rows, of which one key may have any share, with a lookup of any size.
+
+    A pass over the keys finds the hot ones. Their rows are dealt out over all tasks, each of
+    which gets a copy of the lookup's rows for them.
+    """
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
     salts = shuffle_tasks(rows)
     hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
     # The partition that a row comes from stays the same when a lost task runs again.
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-    copies = stored.withColumn("_salt", F.explode(every_salt))
+    copies = lookup.withColumn("_salt", F.explode(every_salt))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
