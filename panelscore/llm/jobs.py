@@ -4,20 +4,28 @@ The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benc
 ``<name>.parquet``. A job reads only those that it needs.
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelscore.llm.decontamination import find_leaks
 from panelscore.llm.language import fit_language_filters, identify_languages
+from panelscore.llm.near_duplicates import near_duplicate_components
 from panelscore.llm.packing import cut_documents, pack_pieces
+from panelscore.llm.pseudonyms import pseudonymize
 from panelscore.llm.quality import fit_quality_model, text_statistics
+from panelscore.llm.repeats import remove_repeats
 from panelscore.llm.token_files import read_token_files, write_token_files
 from panelscore.llm.tokenizing import TextEncoder
 from panelscore.llm.url_rules import judge_urls
 from panelscore.llm.vector_search import nearest_neighbours
 from panelscore.sources.scratch import scratch_path, spooled
 
+log = logging.getLogger(__name__)
+
+SURROGATE_KEY_SETTING = "spark.panelscore.surrogateSecret"
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
@@ -45,6 +53,14 @@ def standard_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> T
     return TextEncoder(spark, os.path.join(folder, TOKENIZER_FILE), END_ID)
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates. Without one, a public key that is only fit for trials."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is unset, so anyone can test guesses at surrogates", SURROGATE_KEY_SETTING)
+    return (key or "public trial key").encode()
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
@@ -66,6 +82,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the personal data in every document by keyed surrogates."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonymize(docs, surrogate_key(spark))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
@@ -86,6 +108,19 @@ def token_stream(
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut all repeated passages of 200 bytes or more, and report what each document loses."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    return remove_repeats(docs, min_length=200).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes in the training sequences, with its checksum."""
     encoder = standard_encoder(docs.sparkSession, tokenizer_dir)
@@ -104,6 +139,22 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
+    return near_duplicate_components(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document which benchmark items it contains, and how closely."""
+    docs = read_table(spark, folder, "documents")
+    return find_leaks(docs, read_table(spark, folder, "benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language. One document in three is held out from learning."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", _fold(3) == 1)

@@ -1,18 +1,30 @@
 """Sets of word shingles, as sorted 64-bit hashes."""
 
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelscore.llm.arrays import (
     GOLDEN,
+    binary_array,
+    chunk_bounds,
+    flat_values,
     mix64,
     offsets_of,
     opens_run,
     piece_sums,
     ranges,
+    run_offsets,
     window_hashes,
 )
+from panelscore.llm.texts import CHUNK_BYTES, hashed_words, text_chunks
+
+_FEWEST_BUCKETS = 256
+_SHINGLES_PER_BUCKET = 2**19
 
 
 def sorted_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -39,3 +51,83 @@ def shingle_sets(
     distinct = opens_run(shingles)
     distinct[bounds[:-1][windows > 0]] = True
     return shingles[distinct], offsets_of(piece_sums(distinct, bounds))
+
+
+def shingled_chunks(
+    batches: Iterable[pa.RecordBatch], width: int, limit: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """For each chunk of rows: the rows, the shingle sets of their ``text`` and their offsets."""
+    for chunk in text_chunks(batches, limit):
+        words, _, offsets = hashed_words(chunk["text"])
+        yield chunk, *shingle_sets(words, offsets, width)
+
+
+def count_private_shingles(
+    texts: DataFrame, width: int, domain_share: float, total_shingles: int
+) -> DataFrame:
+    """For each ``owner``, a lower bound on the shingles that no other text has, as ``private``.
+
+    Only ``domain_share`` of the hash domain is looked at, and shingles are shortened to a bucket
+    and 32 bits. Both can only lower the counts. They are shuffled in packed arrays, which takes a
+    fraction of the time and space of one row each.
+    """
+    buckets = max(_FEWEST_BUCKETS, int(total_shingles * domain_share) // _SHINGLES_PER_BUCKET)
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, shingles, offsets in shingled_chunks(batches, width, 4 * CHUNK_BYTES):
+            seen = np.flatnonzero(shingles >> 32 < int(domain_share * 2**32))
+            # Two holders prove a shingle common, so no more of a hot one leave the chunk.
+            seen = np.sort(seen[_first_two(shingles[seen])])
+            bucket = (shingles[seen] >> 32).view(np.int64) % buckets
+            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+            seen, bucket = seen[order], bucket[order]
+            owners = np.repeat(chunk["owner"].to_numpy(), np.diff(offsets))
+            parcels = run_offsets(bucket)
+            yield pa.record_batch(
+                {
+                    "bucket": bucket[parcels[:-1]],
+                    "tails": binary_array(shingles[seen].astype(np.uint32), parcels),
+                    "owners": binary_array(owners[seen], parcels),
+                }
+            )
+
+    return (
+        texts.mapInArrow(scatter, "bucket long, tails binary, owners binary")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_count_single_holders, "owner long, private long")
+        .groupBy("owner")
+        .agg(F.sum("private").alias("private"))
+    )
+
+
+def _first_two(keys: np.ndarray) -> np.ndarray:
+    """The positions of at most two of each key, in the order of the keys."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return np.append(order[:2], order[2:][keys[2:] != keys[:-2]])
+
+
+def _count_single_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count by owner the shingles that occur once, from parcels that are sorted by bucket."""
+
+    def counted(keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+        runs = run_offsets(keys)
+        alone = owners[runs[:-1][np.diff(runs) == 1]]
+        return pa.record_batch([*np.unique(alone, return_counts=True)], ["owner", "private"])
+
+    keys = owners = np.empty(0, np.int64)
+    for batch in batches:
+        tails, offsets = flat_values(batch["tails"], np.uint32)
+        for first, end in chunk_bounds(np.diff(offsets), _SHINGLES_PER_BUCKET):
+            parcels = batch[first:end]
+            heads = np.repeat(parcels["bucket"].to_numpy() << 32, np.diff(offsets[first : end + 1]))
+            keys = np.append(keys, heads | tails[offsets[first] : offsets[end]])
+            owners = np.append(owners, flat_values(parcels["owners"], np.int64)[0])
+            kept = _first_two(keys)
+            keys, owners = keys[kept], owners[kept]
+            # The last bucket may go on in the next rows.
+            finished = keys.searchsorted(heads[-1])
+            yield counted(keys[:finished], owners[:finished])
+            keys, owners = keys[finished:], owners[finished:]
+    yield counted(keys, owners)
