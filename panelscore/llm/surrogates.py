@@ -24,7 +24,6 @@ _CLASSES = (
     "αεηιουω",
     "βγδζθκλμνξπρστφχψ",
 )
-_HEX_DIGITS = "0123456789abcdef"
 
 
 def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
@@ -48,9 +47,10 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
         country, account = value[:2], _scramble(value[4:] + "0" * extra, draws)
         number = int("".join(str(int(character, 36)) for character in f"{account}{country}00"))
         return f"{country}{98 - number % 97:02}{account}"
-    if kind == "secret" and set(value) <= set(_HEX_DIGITS) and not value.isdigit():
-        return "".join(draws.choices(_HEX_DIGITS, k=len(value) + extra))
-    return _scramble(value + (value * extra)[:extra], draws)
+    shape = value + (value * extra)[:extra]
+    if kind == "secret" and set(value) <= set(string.hexdigits):
+        return "".join(draws.choice("abcdef" if c.isalpha() else string.digits) for c in shape)
+    return _scramble(shape, draws)
 
 
 def render(written: str, kind: str, surrogate: str) -> str:
