@@ -4,7 +4,7 @@ No machine can index a whole corpus, so it is split in a way that never parts tw
 
 1. Every window of the minimum length has an *anchor*: the least hash of its shorter substrings.
    Consecutive windows with one anchor form a *segment*. Equal windows have equal anchors, so a
-   segment whose anchor no other segment has can hold no repeat, and goes no further.
+   segment goes no further if no other has its anchor and it can't repeat itself.
 2. The bytes of the other segments are fetched, each distinct segment once, and sorted by anchor.
    Tasks build a run-length index over a few hundred kilobytes of whole anchors at a time, and mark
    the bytes where the matching statistics reach the minimum length.
@@ -76,7 +76,7 @@ def _repeated_spans(texts: DataFrame, window: int, slack: int, index_bytes: int)
     Anchors are hashes of ``window - slack`` bytes. ``copies`` is 2 for two or more.
     """
     segments = spooled(_segments(texts, window, slack))
-    totals = segments.groupBy("anchor").agg(F.sum("copies").alias("total"))
+    totals = segments.groupBy("anchor").agg(F.expr("sum(copies + int(periodic)) as total"))
     shared_anchors = spooled(totals.filter("total > 1").select("anchor"))
     occurrences = spooled(join_lookup(segments, shared_anchors, ["anchor"], "left_semi"))
     distinct = spooled(_fetch_distinct(occurrences, texts))
@@ -113,21 +113,24 @@ def _segments(texts: DataFrame, window: int, slack: int) -> DataFrame:
             starts, rows = cuts[run] + ranges(0, parts) * (slack + 1), rows[run]
             ends = np.minimum(starts + slack + 1, cuts[run + 1]) + window - 1
             raw = content.tobytes()
-            digests = [xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+            pieces = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+            # If two windows of a segment are equal, the part that all its windows share recurs.
+            periodic = [p.find(p[-window:window], len(p) - window + 1) >= 0 for p in pieces]
             yield pa.record_batch(
                 {
                     **{name: chunk[name].take(rows) for name in (*_TEXT, "copies")},
                     "start": (starts - offsets[rows]).astype(np.int32),
                     "length": (ends - starts).astype(np.int32),
                     "anchor": anchors[starts].view(np.int64),
-                    "fingerprint": np.array(digests, np.uint64).view(np.int64),
+                    "fingerprint": np.fromiter(map(xxh3_64_intdigest, pieces), "u8").view("i8"),
+                    "periodic": np.array(periodic, bool),
                 }
             )
 
     return texts.filter(F.length("text") >= window).mapInArrow(
         cut,
         "owner long, variant long, copies int, start int, length int, "
-        "anchor long, fingerprint long",
+        "anchor long, fingerprint long, periodic boolean",
     )
 
 
