@@ -82,19 +82,27 @@ def fit_quality_model(
     hash, each weighted by its copies. Unless it is given, the ``prior`` share of good web text is
     estimated from all rows. Both tables are read twice, so they should be stored.
     """
-    good, good_mass = _sample(trusted, sample_rows)
-    web, web_mass = _sample(unlabelled, sample_rows)
+    good, good_mass, good_half = _sample(trusted, sample_rows)
+    web, web_mass, web_half = _sample(unlabelled, sample_rows)
     if not len(good) or not len(web):
         return QualityModel(np.zeros(len(STATISTICS)), np.ones(len(STATISTICS)))
     model = QualityModel(web.mean(axis=0), web.std(axis=0) + 1e-3)
     good, web = model.terms(good), model.terms(web)
 
-    def separation_gradient(weights: np.ndarray) -> np.ndarray:
-        return _risk(good, good_mass, weights, 1)[1] + _risk(web, web_mass, weights, -1)[1]
+    def ranker_for(half: int) -> QualityModel:
+        """Tells trusted from web texts, without having seen the half that it is to rank."""
+        sides = (good, good_mass, good_half != half, 1), (web, web_mass, web_half != half, -1)
+        seen = [(terms[rows], mass[rows], label) for terms, mass, rows, label in sides]
+
+        def gradient(weights: np.ndarray) -> np.ndarray:
+            return sum(_risk(terms, mass, weights, label)[1] for terms, mass, label in seen)
+
+        return replace(model, weights=_descend(gradient, good.shape[1]))
 
     if prior is None:
-        ranker = replace(model, weights=_descend(separation_gradient, good.shape[1]))
-        prior = estimate_prior(_histogram(trusted, ranker), _histogram(unlabelled, ranker))
+        first, second = (ranker_for(half).score("statistics") for half in (0, 1))
+        rank = F.when(_half() == 0, first).otherwise(second)
+        prior = estimate_prior(_histogram(trusted, rank), _histogram(unlabelled, rank))
 
     def non_negative_gradient(weights: np.ndarray) -> np.ndarray:
         web_risk, web_slope = _risk(web, web_mass, weights, -1)
@@ -181,18 +189,21 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(-1, len(STATISTICS)).astype(np.float64)
 
 
-def _sample(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``limit`` distinct statistics, and weights that add up to 1."""
+def _half() -> Column:
+    return F.pmod(F.hash("statistics"), F.lit(2))
+
+
+def _sample(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to ``limit`` distinct statistics, weights that add up to 1, and the half each is in."""
     distinct = rows.filter(F.col("statistics").isNotNull()).groupBy("statistics").count()
-    sample = distinct.orderBy(F.xxhash64("statistics")).limit(limit).toArrow()
-    copies = sample["count"].to_numpy()
-    return _matrix(sample["statistics"].combine_chunks()), copies / max(copies.sum(), 1)
+    sample = distinct.orderBy(F.xxhash64("statistics")).limit(limit).withColumn("half", _half())
+    statistics, copies, halves = (column.combine_chunks() for column in sample.toArrow().columns)
+    return _matrix(statistics), copies.to_numpy() / copies.to_numpy().sum(), halves.to_numpy()
 
 
-def _histogram(rows: DataFrame, model: QualityModel) -> np.ndarray:
-    score_bin = F.floor(model.score("statistics") * _SCORE_BINS).alias("bin")
-    binned = rows.filter(F.col("statistics").isNotNull()).select(score_bin)
-    counts = dict(binned.groupBy("bin").count().collect())
+def _histogram(rows: DataFrame, score: Column) -> np.ndarray:
+    scored = rows.filter(F.col("statistics").isNotNull()).select(score.alias("score"))
+    counts = dict(scored.groupBy(F.floor(F.col("score") * _SCORE_BINS)).count().collect())
     return np.array([counts.get(number, 0) for number in range(_SCORE_BINS + 1)])
 
 
