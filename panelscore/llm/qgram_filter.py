@@ -9,7 +9,7 @@ al., "Efficient q-gram filters for finding all epsilon-matches over a given leng
 
 import numpy as np
 
-from panelscore.llm.arrays import offsets_of, owners_of, ranges, window_hashes
+from panelscore.llm.arrays import owners_of, ranges, window_hashes
 from panelscore.llm.texts import code_points
 
 _LONGEST_GRAM = 8

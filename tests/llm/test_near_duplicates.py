@@ -24,17 +24,17 @@ def brute_force(rows):
         sets[doc_id] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and b not in groups[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+        if b not in groups[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]) > 0:
             groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
     return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in sets]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 3), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", ["3/4", "1/3", "9/10", "1"])
 def test_sets_right_at_the_threshold_share_a_telling_signature(threshold):
-    scheme, rng = PartEnum(threshold), np.random.default_rng(0)
+    scheme, rng = PartEnum(Fraction(threshold)), np.random.default_rng(0)
     for union in [*range(1, 70), 127, 128, 129, 171, 1024, 1366] * 4:
         elements = rng.integers(2**64, size=union, dtype=np.uint64)
-        differing = int(union * (1 - threshold))
+        differing = int(union * (1 - scheme.threshold))
         only_first = rng.choice([0, differing // 2, differing])
         pair = elements[: union - differing + only_first], elements[only_first:]
         sizes = np.array([len(members) for members in pair])

@@ -33,8 +33,9 @@ def test_the_job_is_accurate_on_held_out_documents(spark):
     assert len(rows) == len(sample_rows("documents"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
+    tested = [row for row in rows if row.held_out]
     for label in (0, 1):
-        guesses = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        guesses = [row.predicted for row in tested if labels.get(row.doc_id) == label]
         assert guesses.count(label) >= 0.9 * len(guesses) > 0
 
 

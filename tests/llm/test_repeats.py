@@ -50,11 +50,12 @@ def assert_matches_brute_force(spark, rows, width, **options):
 def test_matching_statistics_are_the_longest_matches_elsewhere(entries):
     strings, copies = zip(*entries)
     suffixes = Counter(s[at:] for s, n in entries for at in range(len(s)) for _ in range(n))
-    assert index_of(strings, copies).matching_statistics().tolist() == [
-        max((len(commonprefix([s[at:], other])) for other in suffixes - Counter([s[at:]])), default=0)
-        for s in strings
-        for at in range(len(s))
-    ]
+
+    def longest_match(suffix):
+        return max([0, *(len(commonprefix([suffix, s])) for s in suffixes - Counter([suffix]))])
+
+    expected = [longest_match(s[at:]) for s in strings for at in range(len(s))]
+    assert index_of(strings, copies).matching_statistics().tolist() == expected
 
 
 def test_near_copies_add_few_runs():
