@@ -105,6 +105,13 @@ def descendant_scores(scores: DataFrame, ancestry: Ancestry) -> DataFrame:
     )
     amounts = ["scored_descendants", "high_count", "total"]
     span, depth = F.col("span"), F.col("depth")
+
+    def merged(parts: DataFrame) -> DataFrame:
+        by_address = parts.groupBy("area", "span", "year")
+        return by_address.agg(F.max(depth).alias("depth"), *added_up(amounts))
+
+    # Merging first leaves even a parent of most areas with a row or two for each year.
+    sums = merged(sums)
     for power, table in reversed(list(enumerate(ancestry.jumps))):
         stride = 2**power
         near = F.struct("area", F.least(span, F.lit(stride)).alias("span"), depth)
@@ -113,12 +120,10 @@ def descendant_scores(scores: DataFrame, ancestry: Ancestry) -> DataFrame:
             (span - stride).alias("span"),
             (depth + stride).alias("depth"),
         )
-        sums = (
+        sums = merged(
             sums.join(table, "area", "left")
             .select("year", *amounts, F.inline(F.array(near, far)))
             .where(span > 0)
-            .groupBy("area", "span", "year")
-            .agg(F.max(depth).alias("depth"), *added_up(amounts))
         )
         if power and power % _STEPS_PER_PLAN == 0:
             sums = spooled(sums)
