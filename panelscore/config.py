@@ -81,21 +81,33 @@ RATIONALE_RULES = Rules(
     default="Semantic heuristic from unit measurement",
 )
 
-# Codes of public development indicators whose unit would imply the wrong direction.
-STANDARD_DIRECTIONS = {
-    LOWER_BETTER: """
-        EG.ELC.COAL.ZS EG.USE.COMM.FO.ZS EN.CLC.CDDY.XD EN.CLC.HDDY.XD EN.CLC.HEAT.XD
-        EN.LND.LTMP.DC EN.MAM.THRD.NO ER.H2O.FWST.ZS ER.H2O.FWTL.ZS NY.ADJ.DFOR.GN.ZS
-        NY.ADJ.DRES.GN.ZS SH.DTH.COMM.ZS SH.STA.OWAD.ZS SI.POV.DDAY SI.POV.GINI SI.POV.NAHC
-        SI.POV.UMIC SI.SPR.PGAP SL.TLF.0714.ZS SL.UEM.NEET.FE.ZS SL.UEM.NEET.ME.ZS
-        SL.UEM.TOTL.ZS SN.ITK.DEFC.ZS SP.UWT.TFRT
-    """.split(),
-    HIGHER_BETTER: ["SH.MED.BEDS.ZS"],
-}
-STANDARD_OVERRIDES = tuple(
-    (code, direction, "Set by hand, as the unit would mislead")
-    for direction, codes in STANDARD_DIRECTIONS.items()
-    for code in codes
+# Codes of public development indicators whose unit would imply the wrong direction, and why.
+STANDARD_OVERRIDES = (
+    ("EG.ELC.COAL.ZS", LOWER_BETTER, "Coal is the most polluting way to make electricity"),
+    ("EG.USE.COMM.FO.ZS", LOWER_BETTER, "Relying on fossil fuels locks in emissions"),
+    ("EN.CLC.CDDY.XD", LOWER_BETTER, "Hotter weather takes more energy for cooling"),
+    ("EN.CLC.HDDY.XD", LOWER_BETTER, "Colder weather takes more energy for heating"),
+    ("EN.CLC.HEAT.XD", LOWER_BETTER, "Days of extreme heat endanger health and work"),
+    ("EN.LND.LTMP.DC", LOWER_BETTER, "Hotter ground strains crops and ecosystems"),
+    ("EN.MAM.THRD.NO", LOWER_BETTER, "Each threatened mammal is a species that may be lost"),
+    ("ER.H2O.FWST.ZS", LOWER_BETTER, "Water stress leaves no reserve for a drought"),
+    ("ER.H2O.FWTL.ZS", LOWER_BETTER, "Heavy withdrawals run down rivers and aquifers"),
+    ("NY.ADJ.DFOR.GN.ZS", LOWER_BETTER, "Felling beyond regrowth uses up the forests"),
+    ("NY.ADJ.DRES.GN.ZS", LOWER_BETTER, "Income from depleting resources cannot last"),
+    ("SH.DTH.COMM.ZS", LOWER_BETTER, "Most deaths from infection or hunger are avoidable"),
+    ("SH.MED.BEDS.ZS", HIGHER_BETTER, "More hospital beds can care for more patients"),
+    ("SH.STA.OWAD.ZS", LOWER_BETTER, "Excess weight leads to chronic illness"),
+    ("SI.POV.DDAY", LOWER_BETTER, "It counts the people who live in extreme poverty"),
+    ("SI.POV.GINI", LOWER_BETTER, "The index rises as incomes grow more unequal"),
+    ("SI.POV.NAHC", LOWER_BETTER, "It counts the people whom their own country deems poor"),
+    ("SI.POV.UMIC", LOWER_BETTER, "It counts the people who are poor by middle-income standards"),
+    ("SI.SPR.PGAP", LOWER_BETTER, "The gap is how far incomes fall short of prosperity"),
+    ("SL.TLF.0714.ZS", LOWER_BETTER, "Children who work miss out on school"),
+    ("SL.UEM.NEET.FE.ZS", LOWER_BETTER, "Young women outside work and study lose prospects"),
+    ("SL.UEM.NEET.ME.ZS", LOWER_BETTER, "Young people outside work and study lose prospects"),
+    ("SL.UEM.TOTL.ZS", LOWER_BETTER, "It counts the people who seek work and find none"),
+    ("SN.ITK.DEFC.ZS", LOWER_BETTER, "It counts the people who lack enough to eat"),
+    ("SP.UWT.TFRT", LOWER_BETTER, "It counts the women who want contraception and lack it"),
 )
 
 
