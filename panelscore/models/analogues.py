@@ -1,14 +1,14 @@
-"""Approximate nearest neighbours among full indicator profiles, with a measured recall.
+"""Approximate nearest neighbours among full indicator profiles.
 
-Profiles are filed under their nearest k-means centroid, and each searches only the lists of its
-few nearest centroids. How many lists that takes depends on the data, so it is measured: the true
-neighbours of a small sample are found in one pass, and the search is made just wide enough to
-find the wanted share of them.
+Profiles are filed in lists of a fixed size under two levels of k-means centroids, both fitted on
+all profiles. The upper level, the *regions*, is broadcast and sends each profile to its few nearest
+regions. The lower level exists only in the task that holds a region, where a profile is compared
+with the members of its few nearest lists. So a profile is shuffled and compared a fixed number of
+times, and only the centroids that it meets grow, with the square root of the profiles.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -29,23 +30,28 @@ from panelscore.sources.schemas import COUNTRY_YEAR
 from panelscore.sources.scratch import checkpointed
 
 _PROFILE = "country_code string, year int"
-_MATCHES = f"{_PROFILE}, match_code string, match_year int, squared double, list int"
+_MATCHES = f"{_PROFILE}, match_code string, match_year int, squared double"
 _CLOSEST_FIRST = ["squared", "match_code", "match_year"]
 
 _NEUTRAL_SCORE = 50_00
-_CALIBRATION_SAMPLE = 500
-_TRAINING_ROWS_PER_LIST = 100
-# Centroids travel to every task, and distances are computed a block at a time. Both are held
-# to this many numbers, which is 32 MB.
+_KMEANS_STEPS = 4
+# Distances are computed in blocks of this many numbers, which is 32 MB.
 _MAX_NUMBERS = 2**22
 
-log = logging.getLogger(__name__)
+
+class _Search(NamedTuple):
+    """The parameters of :func:`nearest_vectors`."""
+
+    count: int
+    width: int
+    list_rows: int
+    shard_rows: int
 
 
 class _Index(NamedTuple):
-    """The centroids, and the profiles that can be found, each with the ``list`` it is filed in."""
+    """The regions' centroids, and the profiles that can be found, each with its ``region``."""
 
-    centroids: np.ndarray
+    centroids: Broadcast
     members: DataFrame
 
 
@@ -76,139 +82,140 @@ def _nearest_centroids(points: np.ndarray, centroids: np.ndarray, count: int) ->
     return np.concatenate(nearest)
 
 
-def _closest(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """For each seeker, its closest members of other countries."""
+def _cut_into_lists(points: np.ndarray, list_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centroids of k-means lists of about ``list_rows`` points, and each point's list."""
+    centroids = points[::list_rows].copy()
+    for _ in range(_KMEANS_STEPS):
+        filed = _nearest_centroids(points, centroids, 1)[:, 0]
+        for number in np.unique(filed):
+            centroids[number] = points[filed == number].mean(axis=0)
+    return centroids, filed
+
+
+def _closest(seekers: pa.Table, members: pa.Table, search: _Search) -> pa.Table:
+    """For each seeker, the closest members of other countries in its nearest lists."""
     found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
     if seekers.num_rows and members.num_rows:
+        members = members.sort_by([(key, "ascending") for key in COUNTRY_YEAR])
         codes = np.concatenate([np.asarray(side["country_code"]) for side in (seekers, members)])
         own, theirs = np.split(np.unique(codes, return_inverse=True)[1], [seekers.num_rows])
-        count = min(count, members.num_rows)
-        for rows, distances in _distance_blocks(_matrix(seekers), _matrix(members)):
-            distances[own[rows, None] == theirs] = np.inf
-            best = np.argpartition(distances, count - 1, axis=1)[:, :count]
-            squared = np.take_along_axis(distances, best, axis=1)
-            foreign = np.isfinite(squared)
-            found.append((np.nonzero(foreign)[0] + rows.start, best[foreign], squared[foreign]))
+        wanted, points = _matrix(seekers), _matrix(members)
+        centroids, filed = _cut_into_lists(points, search.list_rows)
+        probed = _nearest_centroids(wanted, centroids, min(search.width, len(centroids)))
+        for number in np.unique(filed):
+            asking, listed = np.nonzero(probed == number)[0], np.flatnonzero(filed == number)
+            count = min(search.count, len(listed))
+            for rows, distances in _distance_blocks(wanted[asking], points[listed]):
+                distances[own[asking[rows], None] == theirs[listed]] = np.inf
+                best = np.argpartition(distances, count - 1, axis=1)[:, :count]
+                squared = np.take_along_axis(distances, best, axis=1)
+                foreign = np.nonzero(np.isfinite(squared))
+                found.append((asking[rows][foreign[0]], listed[best[foreign]], squared[foreign]))
     seeker, member, squared = map(np.concatenate, zip(*found))
+    order = np.lexsort((squared, seeker))
+    best = order[np.arange(len(order)) - seeker[order].searchsorted(seeker[order]) < search.count]
     return pa.table(
         {
-            **{key: seekers[key].take(seeker) for key in COUNTRY_YEAR},
-            "match_code": members["country_code"].take(member),
-            "match_year": members["year"].take(member),
-            "squared": squared,
-            "list": members["list"].take(member),
+            **{key: seekers[key].take(seeker[best]) for key in COUNTRY_YEAR},
+            "match_code": members["country_code"].take(member[best]),
+            "match_year": members["year"].take(member[best]),
+            "squared": squared[best],
         }
     )
 
 
-def _with_lists(vectors: DataFrame, centroids: np.ndarray, count: int) -> DataFrame:
-    """Add the numbers of each vector's nearest centroids, nearest first."""
+def _in_regions(vectors: DataFrame, centroids: Broadcast, count: int) -> DataFrame:
+    """Each vector once for each ``region`` among its nearest few."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = _nearest_centroids(_matrix(batch), centroids, count)
-            yield batch.append_column("lists", _as_lists(nearest))
+            nearest = _nearest_centroids(_matrix(batch), centroids.value, count)
+            yield batch.append_column("regions", _as_lists(nearest))
 
-    return vectors.mapInArrow(assign, f"{_PROFILE}, vector array<int>, lists array<int>")
+    assigned = vectors.mapInArrow(assign, f"{_PROFILE}, vector array<int>, regions array<int>")
+    return checkpointed(assigned).withColumn("region", F.explode("regions"))
 
 
 def _shuffled() -> Column:
     return F.xxhash64(*COUNTRY_YEAR)
 
 
-def _build_index(vectors: DataFrame, count: int) -> _Index:
-    # Of identical vectors, those of a few countries are enough to fill any seeker's answer.
-    nth_country = F.dense_rank().over(Window.partitionBy("vector").orderBy("country_code"))
-    candidates = checkpointed(
-        vectors.withColumn("nth", nth_country).where(F.col("nth") <= count + 1).drop("nth")
-    )
-    size, dimensions = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
-    lists = max(2, min(math.isqrt(size), _MAX_NUMBERS // dimensions))
-    training = candidates.sample(min(1.0, lists * _TRAINING_ROWS_PER_LIST / size), seed=0)
-    model = KMeans(k=lists, initMode="random", maxIter=4, seed=0).fit(
-        training.select(array_to_vector(F.col("vector")).alias("features"))
+def without_surplus_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Of identical vectors, those of enough countries to fill any seeker's answer.
+
+    Spark applies the limit in every task before the shuffle, so a very common vector is safe.
+    """
+    nth_country = F.dense_rank().over(Window.partitionBy("digest").orderBy("country_code"))
+    return (
+        vectors.withColumn("digest", F.md5(F.col("vector").cast("string")))
+        .withColumn("nth", nth_country)
+        .where(F.col("nth") <= count + 1)
+        .drop("digest", "nth")
     )
-    centroids = np.array(model.clusterCenters())
-    members = _with_lists(candidates, centroids, 1).withColumn("list", F.col("lists")[0])
-    return _Index(centroids, checkpointed(members))
 
 
-def _lists_to_search(index: _Index, sample: pa.Table, count: int, recall: float) -> int:
-    """How many lists hold the wanted share of the sample's true nearest neighbours."""
+def _build_index(vectors: DataFrame, search: _Search) -> _Index:
+    candidates = checkpointed(without_surplus_copies(vectors, search.count))
+    regions = 2 + math.isqrt(candidates.count() // search.list_rows)
+    model = KMeans(k=regions, initMode="random", maxIter=_KMEANS_STEPS, seed=0).fit(
+        candidates.select(array_to_vector(F.col("vector")).alias("features"))
+    )
+    centroids = vectors.sparkSession.sparkContext.broadcast(np.array(model.clusterCenters()))
+    return _Index(centroids, _in_regions(candidates, centroids, 1))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _closest(sample, pa.table(batch), count).to_batches()
-
-    compared = index.members.mapInArrow(compare, _MATCHES)
-    truth = first_per_group(compared, COUNTRY_YEAR, _CLOSEST_FIRST, count)
-    lists = len(index.centroids)
-    keys = zip(*[sample[key].to_pylist() for key in COUNTRY_YEAR])
-    search_order = dict(zip(keys, _nearest_centroids(_matrix(sample), index.centroids, lists)))
-    needed = [
-        1 + np.flatnonzero(search_order[row.country_code, row.year] == row.list)[0]
-        for row in truth.take(sample.num_rows * count)
-    ]
-    return int(np.quantile(needed or [lists], recall, method="higher"))
-
-
-def _search(seekers: DataFrame, members: DataFrame, count: int, shard_rows: int) -> DataFrame:
-    """Match the seekers and members of each list. Both sides of a long list are cut into shards."""
-    sides = {"seeker": seekers, "member": members}
-    sizes = [
-        rows.groupBy("list").agg(F.ceil(F.count("*") / shard_rows).alias(f"{side}_shards"))
-        for side, rows in sides.items()
-    ]
-    shards = as_lookup(sizes[0].join(sizes[1], "list"))
+
+def _match(seekers: DataFrame, members: DataFrame, search: _Search) -> DataFrame:
+    """Match the seekers and members of each region. Both sides of a large one are sharded."""
+    sides, needed = {"seeker": seekers, "member": members}, F.ceil(F.count("*") / search.shard_rows)
+    sizes = [sides[side].groupBy("region").agg(needed.alias(f"{side}_shards")) for side in sides]
+    shards = as_lookup(sizes[0].join(sizes[1], "region"))
 
     def sharded(side: str, other: str) -> GroupedData:
         return (
             sides[side]
-            .join(shards, "list")
+            .join(shards, "region")
             .withColumn(f"{side}_shard", F.pmod(_shuffled(), f"{side}_shards"))
             .withColumn(f"{other}_shard", F.explode(F.expr(f"sequence(0, {other}_shards - 1)")))
-            .select(*COUNTRY_YEAR, "vector", "list", "seeker_shard", "member_shard")
-            .groupBy("list", "seeker_shard", "member_shard")
+            .select(*COUNTRY_YEAR, "vector", "region", "seeker_shard", "member_shard")
+            .groupBy("region", "seeker_shard", "member_shard")
         )
 
     pairs = sharded("seeker", "member").cogroup(sharded("member", "seeker"))
-    return pairs.applyInArrow(lambda left, right: _closest(left, right, count), _MATCHES)
+    return pairs.applyInArrow(lambda left, right: _closest(left, right, search), _MATCHES)
 
 
-def _search_until_answered(
-    seekers: DataFrame, index: _Index, width: int, count: int, shard_rows: int
-) -> DataFrame:
-    """Search ``width`` lists, and more for the seekers that find too few other countries there."""
-    log.info("searching %d of %d lists", width, len(index.centroids))
-    probes = checkpointed(_with_lists(seekers, index.centroids, width))
-    found = _search(probes.withColumn("list", F.explode("lists")), index.members, count, shard_rows)
-    best = first_per_group(found, COUNTRY_YEAR, _CLOSEST_FIRST, count)
-    if width == len(index.centroids):
-        return best
-    best = checkpointed(best)
-    answered = best.where(F.col("position") == count).select(*COUNTRY_YEAR)
+def _search_until_answered(seekers: DataFrame, index: _Index, search: _Search) -> DataFrame:
+    """Search, and search more widely for the seekers that find too few other countries."""
+    regions = min(search.width, len(index.centroids.value))
+    found = _match(_in_regions(seekers, index.centroids, regions), index.members, search)
+    best = checkpointed(first_per_group(found, COUNTRY_YEAR, _CLOSEST_FIRST, search.count))
+    answered = best.where(F.col("position") == search.count).select(*COUNTRY_YEAR)
     short = checkpointed(seekers.select(*COUNTRY_YEAR).join(answered, COUNTRY_YEAR, "left_anti"))
-    if short.isEmpty():
+    if short.isEmpty() or search.width >= 2 + index.members.count() / search.list_rows:
         return best
-    short, wider = broadcast_if_small(short), min(4 * width, len(index.centroids))
-    again = seekers.join(short, COUNTRY_YEAR, "left_semi")
-    return best.join(short, COUNTRY_YEAR, "left_anti").unionByName(
-        _search_until_answered(again, index, wider, count, shard_rows)
-    )
+    short, wider = broadcast_if_small(short), search._replace(width=4 * search.width)
+    again = _search_until_answered(seekers.join(short, COUNTRY_YEAR, "left_semi"), index, wider)
+    return best.join(short, COUNTRY_YEAR, "left_anti").unionByName(again)
 
 
 def nearest_vectors(
-    vectors: DataFrame, count: int = 5, recall: float = 0.95, shard_rows: int = 20_000
+    vectors: DataFrame,
+    count: int = 5,
+    width: int = 4,
+    list_rows: int = 128,
+    shard_rows: int = 100_000,
 ) -> DataFrame:
-    """For each country-year's ``vector`` of hundredths, the nearest ones of other countries."""
-    vectors = checkpointed(vectors)
-    sample = vectors.orderBy(_shuffled()).limit(_CALIBRATION_SAMPLE).toArrow()
-    if sample.num_rows:
-        index = _build_index(vectors, count)
-        width = _lists_to_search(index, sample, count, recall)
-        best = _search_until_answered(vectors, index, width, count, shard_rows)
-    else:
+    """For each country-year's ``vector`` of hundredths, the nearest ones of other countries.
+
+    Each searches ``width`` lists of about ``list_rows`` profiles in each of ``width`` regions;
+    a greater width finds more of the true neighbours. A task holds about ``shard_rows`` seekers
+    and as many members at most.
+    """
+    vectors, search = checkpointed(vectors), _Search(count, width, list_rows, shard_rows)
+    if vectors.isEmpty():
         best = vectors.sparkSession.createDataFrame([], f"{_MATCHES}, position int")
+    else:
+        best = _search_until_answered(vectors, _build_index(vectors, search), search)
     distance = (F.sqrt("squared") / 100).alias("distance")
     return best.select(*COUNTRY_YEAR, "position", "match_code", "match_year", distance)
 
@@ -218,7 +225,7 @@ def similar_profiles(scored: ScoredPanel, count: int = 5, min_cells: int = 60) -
     axes = Axes.of(scored)
 
     def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in axes.in_blocks(batches):
             scores, present = axes.unpack(batch)
             filled = _as_lists(np.where(present, scores, _NEUTRAL_SCORE))
             yield batch.select(COUNTRY_YEAR).append_column("vector", filled)

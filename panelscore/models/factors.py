@@ -7,7 +7,7 @@ indicator's own. The model is fitted to the pairwise correlations, so gaps need
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from panelscore.functions.rounding import as_points
 from panelscore.models.profiles import Axes, gather, packed, pair_moments, square
 from panelscore.operators.scoring import ScoredPanel
-from panelscore.sources.schemas import COUNTRY_YEAR, SERIES
+from panelscore.sources.schemas import SERIES
 from panelscore.sources.scratch import checkpointed
 
 _FITTING_STEPS = 30
 _MIN_NOISE = 0.1
 _MAX_TRUSTED_DEVIATIONS = 4
+_HALF_LIFE_YEARS = 2.5
+# Profiles beyond this surprise are left out when the model is fitted again.
+_TRUSTED_SURPRISE = 2.0
 
 
 @dataclass(frozen=True)
@@ -64,36 +67,31 @@ class FactorModel:
         return likeliest @ self.loadings.T
 
 
-def fit_models(
-    profiles: DataFrame, axes: Axes, factors: int, group: Column | None = None
-) -> dict[int, FactorModel]:
-    """One model for each of a few groups, such as years. Without groups, the only key is 0."""
+def fit_model(profiles: DataFrame, axes: Axes, factors: int) -> FactorModel | None:
+    """The model of some profiles; none without any."""
 
     def fit(moments: pa.Table) -> pa.Table:
         model = FactorModel.fit(moments, len(axes), factors)
-        parts = {name: [part.tolist()] for name, part in vars(model).items()}
-        return pa.table({"group": moments["group"][:1], **parts})
+        return pa.table({name: [part.tolist()] for name, part in vars(model).items()})
 
     schema = (
-        "group int, mean array<double>, spread array<double>, loadings array<array<double>>,"
+        "mean array<double>, spread array<double>, loadings array<array<double>>,"
         " noise array<double>"
     )
-    fitted = pair_moments(profiles, axes, group).groupBy("group").applyInArrow(fit, schema)
-    return {
-        row.group: FactorModel(*[np.array(row[part.name]) for part in fields(FactorModel)])
-        for row in fitted.collect()
-    }
+    parts = pair_moments(profiles, axes).groupBy("group").applyInArrow(fit, schema).first()
+    return FactorModel(*map(np.array, parts)) if parts else None
 
 
 def _recent_series(scored: ScoredPanel) -> DataFrame:
-    """Per series: its mean ``score`` since the baseline began, and the ``current`` one if any."""
+    """Per series: its mean ``score``, weighted by recency, and the ``current`` one if any."""
     report_year = scored.config.report_year
+    weight = F.pow(0.5, (report_year - F.col("year")) / _HALF_LIFE_YEARS)
     return (
-        scored.in_years(min(scored.config.baseline_years[0], report_year), report_year)
+        scored.in_years(scored.config.first_year, report_year)
         .cells()
         .groupBy(*SERIES)
         .agg(
-            F.round(F.avg("score")).cast("int").alias("score"),
+            F.round(F.sum(weight * F.col("score")) / F.sum(weight)).cast("int").alias("score"),
             F.max(F.when(F.col("year") == report_year, F.col("score"))).alias("current"),
         )
     )
@@ -127,10 +125,10 @@ def _fill_gaps(
 def impute_report_year(scored: ScoredPanel, hidden: Column, factors: int = 4) -> DataFrame:
     """Estimate the report-year score of each reporting country on each indicator it lacks.
 
-    A country's factors are inferred from its series' means since the baseline began, which are
-    steadier than one year. Where it reported the indicator in an earlier one of those years,
-    that mean is used instead. Series that are ``hidden`` are kept out of all this, and their
-    report-year score is returned as ``actual_score``. ``baseline_score`` is the indicator's mean.
+    A country's factors are inferred from its series' means over all years, in which recent ones
+    weigh most. Where it reported the indicator in any earlier year, that mean is used instead.
+    Series that are ``hidden`` are kept out of all this, and their report-year score is returned
+    as ``actual_score``. ``baseline_score`` is the indicator's mean.
     """
     axes = Axes.of(scored)
     series = checkpointed(_recent_series(scored).withColumn("axis", axes.axis_of("indicator_code")))
@@ -141,12 +139,12 @@ def impute_report_year(scored: ScoredPanel, hidden: Column, factors: int = 4) ->
             _listed(hidden, "current").alias("withheld"),
         )
     )
-    model = fit_models(profiles, axes, factors).get(0)
+    model = fit_model(profiles, axes, factors)
     visible_means = series.where(~hidden).groupBy("indicator_code").agg(F.avg("current"))
     means = dict(visible_means.take(len(axes)))
     baseline = np.array([means.get(code) for code in axes.codes], dtype=float)
     estimates = profiles.where(F.size("reported") > 0).mapInArrow(
-        lambda batches: (_fill_gaps(batch, axes, model, baseline) for batch in batches),
+        lambda batches: (_fill_gaps(b, axes, model, baseline) for b in axes.in_blocks(batches)),
         "country_code string, indicator_code string, predicted_score double, actual_score int,"
         " baseline_score double",
     )
@@ -175,30 +173,41 @@ def _surprise_under(
     }
 
 
-def profile_surprise(scored: ScoredPanel, factors: int = 4, threshold: float = 4) -> DataFrame:
-    """How unlikely each country-year's mix of scores is among those of its year.
+def _assessed(profiles: DataFrame, axes: Axes, model: FactorModel) -> DataFrame:
+    """The profiles with their surprise under a model."""
+
+    def assess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in axes.in_blocks(batches):
+            findings = _surprise_under(model, *axes.unpack(batch))
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | findings)
+
+    schema = (
+        "country_code string, year int, cells array<bigint>, cell_count bigint, surprise double,"
+        " oddest_indicator int, reported_score double, expected_score double"
+    )
+    return profiles.mapInArrow(assess, schema)
+
+
+def profile_surprise(
+    scored: ScoredPanel, factors: int = 4, threshold: float = 3, refits: int = 2
+) -> DataFrame:
+    """How unlikely each country-year's mix of scores is.
 
     ``surprise`` is the Mahalanobis distance over the indicators reported, put on the scale of a
     standard normal, and ``is_unusual`` whether it exceeds the threshold. Scores that are all
     high or all low are no surprise; scores that usually go together and here don't are.
+
+    Odd profiles would bend the model until they fit it. So it is fitted on all years together,
+    and then ``refits`` more times without the profiles that the fit before found surprising.
     """
     axes = Axes.of(scored)
-    profiles = checkpointed(gather(scored, axes))
-    models = fit_models(profiles, axes, factors, F.col("year"))
-
-    def assess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            years = batch["year"].to_numpy()
-            for year in np.unique(years):
-                of_year = batch.filter(years == year)
-                findings = _surprise_under(models[year], *axes.unpack(of_year))
-                yield pa.record_batch({**{key: of_year[key] for key in COUNTRY_YEAR}, **findings})
-
-    schema = (
-        "country_code string, year int, cell_count bigint, surprise double, oddest_indicator int,"
-        " reported_score double, expected_score double"
-    )
-    return profiles.mapInArrow(assess, schema).withColumns(
+    trusted = profiles = checkpointed(gather(scored, axes))
+    model = None
+    for _ in range(1 + refits):
+        model = fit_model(trusted, axes, factors) or model
+        assessed = _assessed(profiles, axes, model)
+        trusted = assessed.where(F.col("surprise") <= _TRUSTED_SURPRISE)
+    return assessed.drop("cells").withColumns(
         {
             "oddest_indicator": axes.code_at("oddest_indicator"),
             "is_unusual": F.col("surprise") > threshold,

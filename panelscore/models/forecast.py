@@ -49,7 +49,7 @@ def _features() -> dict[str, Column]:
 
     def average(years: int) -> Column:
         total, count = (
-            F.expr(" + ".join(f"{name}[now - {back}]" for back in range(years)))
+            F.expr(" + ".join(f"zeroifnull(get({name}, now - {back}))" for back in range(years)))
             for name in ("totals", "counts")
         )
         return F.try_divide(total, count)
@@ -67,15 +67,16 @@ def _fit(steps: DataFrame) -> np.ndarray:
     return np.linalg.solve(sums[:, :-1] + np.eye(len(features)), sums[:, -1])
 
 
-def forecast_report_year(scored: ScoredPanel, training_years: int = 4) -> DataFrame:
+def forecast_report_year(scored: ScoredPanel) -> DataFrame:
     """Forecast the report year for every series with a score in the year before it.
 
-    The report year's own score appears only as ``actual_score``. Nothing is learned from it.
+    Every yearly step of every series up to then is learned from. The report year's own score
+    appears only as ``actual_score``.
     """
     target = scored.config.report_year
-    years = range(target - training_years - max(_AVERAGED_YEARS), target + 1)
+    years = range(min(scored.config.first_year, target - 2), target + 1)
     histories, last = checkpointed(_histories(scored, years)), years.index(target - 1)
-    earlier = F.explode(F.sequence(F.lit(last - training_years), F.lit(last - 1)))
+    earlier = F.explode(F.sequence(F.lit(0), F.lit(last - 1)))
     weights = _fit(histories.withColumn("now", earlier)).tolist()
     change = sum(feature * weight for feature, weight in zip(_features().values(), weights))
     return (

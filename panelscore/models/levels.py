@@ -21,10 +21,12 @@ from panelscore.sources.scratch import checkpointed
 _TERMS = ("overlap", "cells", "total", "explained")
 
 
-def _system_terms(scores: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
+def _system_terms(scores: np.ndarray, present: np.ndarray, rows: slice) -> list[np.ndarray]:
     weighted = present / (present.sum(axis=1, keepdims=True) + 1)
     per_indicator = [present.sum(axis=0), scores.sum(axis=0), scores.sum(axis=1) @ weighted]
-    return [weighted.T @ present, *map(np.diag, per_indicator)]
+    overlap = weighted[:, rows].T @ present
+    diagonal = np.eye(*overlap.shape, rows.start)
+    return [overlap, *[diagonal * sums for sums in per_indicator]]
 
 
 def _solve_year(terms: pa.Table, size: int) -> pa.Table:
@@ -51,7 +53,7 @@ def adjusted_levels(scored: ScoredPanel) -> DataFrame:
     by_year = {row.year: (row.mean, np.array(row.ease)) for row in solutions.collect()}
 
     def adjust(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in axes.in_blocks(batches):
             scores, present = axes.unpack(batch)
             total, count, years = scores.sum(axis=1), present.sum(axis=1), batch["year"].to_numpy()
             level = np.empty(len(years))

@@ -8,7 +8,7 @@ are solved on the sums. No row is ever joined with the other indicators of its a
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,11 +22,11 @@ from panelscore.functions.scores import SCORE_LIMIT
 from panelscore.operators.scoring import ScoredPanel
 from panelscore.sources.schemas import COUNTRY_YEAR
 
-# A matrix over this many indicators takes 8 MB, and a task holds a few per year.
-MAX_INDICATORS = 1000
+# A task works in blocks of about this many numbers, however many indicators there are.
+BLOCK_NUMBERS = 2**20
 MOMENTS = ("pair_count", "sum_a", "sum_b", "square_a", "square_b", "product")
 
-Matrices = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
+Matrices = Callable[[np.ndarray, np.ndarray, slice], Sequence[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -37,12 +37,9 @@ class Axes:
 
     @classmethod
     def of(cls, scored: ScoredPanel) -> Axes:
-        """The indicators that can count toward a pillar. Too many for a matrix is an error."""
+        """The indicators that can count toward a pillar."""
         counted = scored.scale.where(F.col("esg_category").isin(*PILLARS))
-        rows = counted.select("indicator_code").take(MAX_INDICATORS + 1)
-        if len(rows) > MAX_INDICATORS:
-            raise ValueError(f"the models handle at most {MAX_INDICATORS} scored indicators")
-        return cls(tuple(sorted(row.indicator_code for row in rows)))
+        return cls(tuple(sorted(code for (code,) in counted.select("indicator_code").collect())))
 
     def __len__(self) -> int:
         return len(self.codes)
@@ -58,6 +55,17 @@ class Axes:
         """The indicator code for a column of axis numbers."""
         return F.get(self._literal(), axis)
 
+    @property
+    def block_rows(self) -> int:
+        """How many rows with a number for every axis make up a block."""
+        return max(1, BLOCK_NUMBERS // max(len(self), 1))
+
+    def in_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Recut batches of profiles so that each unpacks to a block at most."""
+        for batch in batches:
+            for first in range(0, batch.num_rows, self.block_rows):
+                yield batch.slice(first, self.block_rows)
+
     def unpack(self, batch: pa.RecordBatch, name: str = "cells") -> tuple[np.ndarray, np.ndarray]:
         """Lists of packed cells as a matrix of scores and one of 1s. Both are 0 where absent."""
         rows = np.repeat(np.arange(batch.num_rows), batch[name].value_lengths().to_numpy())
@@ -69,7 +77,7 @@ class Axes:
 
 def packed(axis: Column, score: Column) -> Column:
     """An axis and a score in hundredths as one integer, which is cheap to shuffle and to list."""
-    return (axis * (2 * SCORE_LIMIT) + score + SCORE_LIMIT).cast("int")
+    return axis.cast("bigint") * (2 * SCORE_LIMIT) + score + SCORE_LIMIT
 
 
 def gather(scored: ScoredPanel, axes: Axes, keys: Sequence[str] = COUNTRY_YEAR) -> DataFrame:
@@ -97,26 +105,32 @@ def sum_matrices(
 ) -> DataFrame:
     """Add up named square matrices per integer ``group``, as one row per entry with ``a <= b``.
 
-    ``matrices`` computes them for any subset of the profiles. With ``exact``, they hold whole
-    numbers and are added without rounding.
+    ``matrices`` computes a slice of their rows for any subset of the profiles. With ``exact``,
+    they hold whole numbers and are added without rounding.
     """
     dtype, partial_type, total_type = (
         (np.int64, "bigint", "decimal(28,0)") if exact else (np.float64, "double", "double")
     )
 
+    def flush(totals: dict[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while totals:
+            (key, first), block = totals.popitem()
+            a, b = np.nonzero(np.triu(block.any(axis=0), first))
+            place = [part.astype(np.int32) for part in (np.full(len(a), key), a + first, b)]
+            yield pa.record_batch([*place, *block[:, a, b]], ["group", "a", "b", *names])
+
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = np.triu_indices(len(axes))
         totals = {}
-        for batch in batches:
-            scores, present = axes.unpack(batch)
+        for batch in axes.in_blocks(batches):
             groups = batch["group"].to_numpy()
             for key in np.unique(groups):
-                stacked = np.stack(matrices(scores[groups == key], present[groups == key]))
-                totals[key] = totals.get(key, 0) + stacked[:, a, b].astype(dtype)
-        for key, entries in totals.items():
-            used = entries.any(axis=0)
-            place = [part.astype(np.int32) for part in (np.full(used.sum(), key), a[used], b[used])]
-            yield pa.record_batch([*place, *entries[:, used]], ["group", "a", "b", *names])
+                scores, present = axes.unpack(batch.filter(groups == key))
+                for first in range(0, len(axes), axes.block_rows):
+                    block = matrices(scores, present, slice(first, first + axes.block_rows))
+                    totals[key, first] = totals.get((key, first), 0) + np.array(block, dtype)
+                    if sum(held[0].size for held in totals.values()) > BLOCK_NUMBERS:
+                        yield from flush(totals)
+        yield from flush(totals)
 
     schema = ", ".join(["group int, a int, b int", *[f"{name} {partial_type}" for name in names]])
     return (
@@ -127,9 +141,10 @@ def sum_matrices(
     )
 
 
-def _moment_matrices(scores: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
-    sums, squares = scores.T @ present, np.square(scores).T @ present
-    return [present.T @ present, sums, sums.T, squares, squares.T, scores.T @ scores]
+def _moment_matrices(scores: np.ndarray, present: np.ndarray, rows: slice) -> list[np.ndarray]:
+    powers = present, scores, np.square(scores)
+    exponents = (0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1)
+    return [powers[of_a][:, rows].T @ powers[of_b] for of_a, of_b in exponents]
 
 
 def pair_moments(profiles: DataFrame, axes: Axes, group: Column | None = None) -> DataFrame:

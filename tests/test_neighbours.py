@@ -79,5 +79,5 @@ def test_analogues_among_copies_and_isolated_countries(spark, countries):
         profiles[f"C{n}", 2025] = rng.integers(0, 10_000, 8)
     rows = [(*key, vector.tolist()) for key, vector in profiles.items()]
     vectors = frame(spark, "country_code string, year int, vector array<int>", rows)
-    matches = nearest_vectors(vectors, recall=0.8, shard_rows=25)
+    matches = nearest_vectors(vectors, width=3, list_rows=16, shard_rows=25)
     assert recall_of(matches, list(profiles), np.array(list(profiles.values())) / 100) > 0.75
