@@ -21,6 +21,7 @@ from panelscore.plans import (
     profiling,
     refresh,
     reports,
+    rollouts,
     scoring,
     updates,
 )
@@ -28,10 +29,11 @@ from panelscore.session import build_session
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.warehouse import Warehouse
 from panelscore.streaming import corrections, releases
-from panelscore.streaming.runner import arriving, arriving_lines
+from panelscore.streaming.runner import arriving, arriving_paths
 
 _GROUPS = (
     refresh,
+    rollouts,
     preparation,
     scoring,
     reports,
@@ -44,8 +46,20 @@ _GROUPS = (
 )
 JOBS = {name: getattr(group, name) for group in _GROUPS for name in group.__all__}
 
+# Jobs that are run for the tables and views that they leave behind.
+_PUBLISHING_JOBS = {
+    *refresh.__all__,
+    *rollouts.__all__,
+    "release_upsert",
+    "year_reload",
+    "revision_merge",
+    "incremental_rescore",
+}
+# The parameter that takes each option.
+_PARAMETERS = {"warehouse": "location", "database": "database", "set": "config"}
+
 STREAMS = {
-    "ingest_lines": releases.ingest_lines,
+    "ingest_lines": releases.ingest_files,
     "track_latest_values": corrections.track_latest_values,
     "score_revisions": corrections.score_revisions,
     "track_daily_activity": corrections.track_daily_activity,
@@ -66,7 +80,7 @@ def parse_config(assignments: Sequence[str]) -> ScoringConfig:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="the folder of input tables")
+    shared.add_argument("--data", default="", help="the folder of input tables")
     shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     shared.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="change a scoring constant"
@@ -78,8 +92,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run a batch job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--warehouse", help="the folder of stored tables, for a job that has any")
-    run.add_argument("--database", help="a catalog database for the views of full_refresh")
+    run.add_argument("--warehouse", help="the folder of stored tables to write or report on")
+    run.add_argument("--database", help="a catalog database in which to keep the views")
     run.add_argument("--output", help="a new folder for the result; without it, rows are shown")
 
     stream = commands.add_parser("stream", parents=[shared], help="process arriving files")
@@ -102,6 +116,21 @@ def _accepted(function: Callable, **options: object) -> dict[str, object]:
     return {name: value for name, value in options.items() if name in parameters}
 
 
+def _misuse(args: argparse.Namespace) -> str | None:
+    """Why the options don't suit the job or stream, if they don't."""
+    name = args.job if args.command == "run" else args.stream
+    parameters = inspect.signature({**JOBS, **STREAMS}[name]).parameters
+    for option, parameter in _PARAMETERS.items():
+        if getattr(args, option, None) and not {option, parameter} & parameters.keys():
+            return f"{name} has no use for --{option}"
+    if name in _PUBLISHING_JOBS and not args.warehouse:
+        return f"{name} needs --warehouse, or nobody could find what it stores"
+    reads_warehouse_alone = name in reports.__all__ and args.warehouse
+    if not args.data and {"data_dir", "inputs"} & parameters.keys() and not reads_warehouse_alone:
+        return f"{name} needs --data"
+    return None
+
+
 def _run(spark: SparkSession, args: argparse.Namespace, config: ScoringConfig) -> None:
     job = JOBS[args.job]
     options = _accepted(job, location=args.warehouse, database=args.database, config=config)
@@ -114,8 +143,8 @@ def _run(spark: SparkSession, args: argparse.Namespace, config: ScoringConfig) -
 
 def _stream(spark: SparkSession, args: argparse.Namespace, config: ScoringConfig) -> None:
     start = STREAMS[args.stream]
-    if start is releases.ingest_lines:
-        rows = arriving_lines(spark, args.arrivals)
+    if start is releases.ingest_files:
+        rows = arriving_paths(spark, args.arrivals)
     else:
         rows = arriving(spark, "revisions", args.arrivals)
     options = _accepted(start, inputs=Inputs(spark, args.data), config=config)
@@ -132,6 +161,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             _describe(group.__name__.rpartition(".")[2], {n: JOBS[n] for n in group.__all__})
         _describe("streams", STREAMS)
         return
+    if misuse := _misuse(args):
+        parser.error(misuse)
     try:
         config = parse_config(args.set)
     except (SyntaxError, TypeError, ValueError) as error:

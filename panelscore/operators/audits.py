@@ -13,7 +13,8 @@ from panelscore.operators.catalog import classify_topics
 from panelscore.operators.joins import join_lookup
 from panelscore.operators.keys import all_filled, key_problems
 from panelscore.operators.ranking import exact_percentiles, first_per_group
-from panelscore.operators.scoring import SHOWN_NUMBERS, shown
+from panelscore.operators.scale import BOUNDS
+from panelscore.operators.scoring import shown
 from panelscore.sources.schemas import CELL, COUNTRY_YEAR, SERIES
 from panelscore.sources.scratch import checkpointed, spooled
 
@@ -95,17 +96,36 @@ def score_outcomes(scored: DataFrame) -> DataFrame:
     return scored.groupBy("indicator_code", _outcome().alias("outcome")).agg(*_count_and_span())
 
 
-def oversized_numbers(scored: DataFrame) -> DataFrame:
-    """Per indicator and column, the numbers too large for the normalized table."""
-    # The first comparison spares nearly every row the conversion to a decimal.
-    lost = {name: (F.abs(name) > 1e11) & shown(name).isNull() for name in SHOWN_NUMBERS}
-    lost["normalized_score"] = _outcome() == "overflow"
-    columns = F.array(*[F.when(is_lost, name) for name, is_lost in lost.items()])
+def oversized_numbers(normalized: DataFrame, by_year: DataFrame, scale: DataFrame) -> DataFrame:
+    """Per indicator and column, the numbers that were too large for the normalized table.
+
+    They are those that the panel's tallies, ``by_year``, and the scale promise but the table lacks.
+    """
+    low, high, values = F.col("min_value"), F.col("max_value"), F.col("non_null_records")
+    gets_scores = (low == high) | (low.isNotNull() & F.col("directionality").isNotNull())
+    lost = {
+        "value": values - F.col("stored_values"),
+        "normalized_score": F.when(gets_scores, values - F.col("stored_scores")),
+    }
+    for bound in BOUNDS:
+        too_large = F.col(bound).isNotNull() & shown(bound).isNull()
+        lost[bound] = F.when(too_large, F.col("total_records"))
     return (
-        scored.select("indicator_code", "year", F.explode(columns).alias("column_name"))
-        .where(F.col("column_name").isNotNull())
+        normalized.groupBy("indicator_code", "year")
+        .agg(
+            F.count("value").alias("stored_values"),
+            F.count("normalized_score").alias("stored_scores"),
+        )
+        .join(by_year.drop(*BOUNDS).join(scale, "indicator_code"), ["indicator_code", "year"])
+        .select("indicator_code", "year", *[count.alias(name) for name, count in lost.items()])
+        .unpivot(["indicator_code", "year"], list(lost), "column_name", "lost")
+        .where("lost > 0")
         .groupBy("indicator_code", "column_name")
-        .agg(*_count_and_span())
+        .agg(
+            F.sum("lost").alias("row_count"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+        )
     )
 
 

@@ -14,7 +14,7 @@ from panelscore.config import ScoringConfig
 from panelscore.functions.scores import in_baseline_years, in_scored_years
 from panelscore.operators.composite import COUNTS, TOTALS, added_up, pillar_sums
 from panelscore.operators.joins import join_lookup
-from panelscore.operators.layout import partition_sizes
+from panelscore.operators.layout import same_parts
 from panelscore.operators.revisions import is_upsert, overlay, winning_revisions
 from panelscore.operators.scale import BOUNDS, indicator_bounds
 from panelscore.operators.scoring import ScoredPanel
@@ -23,9 +23,6 @@ from panelscore.sources.scratch import checkpointed
 
 RUNNING_TOTALS = ["row_count", *TOTALS, *COUNTS]
 
-# Up to this many areas are named in a filter, which the Parquet reader can use to skip data.
-_MAX_LISTED_AREAS = 1000
-
 
 def _signed(rows: DataFrame, weight: int) -> DataFrame:
     return rows.select(*CELL, "value", F.lit(weight).alias("weight"))
@@ -35,7 +32,8 @@ def _signed(rows: DataFrame, weight: int) -> DataFrame:
 class Batch:
     """The superseding revisions of one batch, ``changes``, and what they are applied to.
 
-    That is the original ``panel`` under the ``ledger`` of earlier winning revisions.
+    That is the original ``panel`` under the ``ledger`` of earlier revisions. Both are stored in
+    order of indicator and area ``bucket``, so only the parts that the batch touches are read.
     """
 
     panel: DataFrame
@@ -43,12 +41,9 @@ class Batch:
     changes: DataFrame
 
     def _originals(self, cells: DataFrame) -> DataFrame:
-        """The panel's rows of some cells. Files of other years and areas are skipped unread."""
-        panel = self.panel.where(F.col("year").isin(list(partition_sizes(cells, "year"))))
-        areas = cells.select("country_code").distinct().take(_MAX_LISTED_AREAS + 1)
-        if len(areas) <= _MAX_LISTED_AREAS:
-            panel = panel.where(F.col("country_code").isin([code for (code,) in areas]))
-        return join_lookup(panel, cells, CELL, "left_semi")
+        """The panel's rows of some cells."""
+        panel = self.panel.where(same_parts(cells, ["indicator_code", "bucket"]))
+        return join_lookup(panel, cells.select(*CELL), CELL, "left_semi")
 
     @cached_property
     def signed_rows(self) -> DataFrame:
@@ -57,7 +52,7 @@ class Batch:
         The first revision of a cell displaces the cell's original rows. A later one displaces
         the revision before it.
         """
-        first_revised = self.changes.where(F.col("displaced").isNull()).select(*CELL)
+        first_revised = self.changes.where(F.col("displaced").isNull())
         superseded = self.changes.select(*CELL, "displaced.*")
         return checkpointed(
             _signed(self.changes.where(is_upsert()), 1)
@@ -67,13 +62,10 @@ class Batch:
 
     def revised_rows(self, indicators: DataFrame, years: Column) -> DataFrame:
         """The rows of a few indicators and years once the batch is applied."""
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows.where(years), indicators, ["indicator_code"], "left_semi")
-
+        wanted = years & same_parts(indicators, ["indicator_code"])
         known = self.ledger.unionByName(self.changes.select(*self.ledger.columns))
-        winners = checkpointed(winning_revisions(narrowed(known)))
-        return overlay(narrowed(self.panel), winners).select(*CELL, "value")
+        winners = checkpointed(winning_revisions(known.where(wanted)))
+        return overlay(self.panel.where(wanted), winners).select(*CELL, "value")
 
 
 def updated_tallies(tallies: DataFrame, batch: Batch, config: ScoringConfig) -> DataFrame:

@@ -40,6 +40,20 @@ def partition_sizes(rows: DataFrame, column: str) -> dict[int, int]:
     return dict(sizes)
 
 
+def same_parts(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter for the values that the rows have in some columns, each with few possible values.
+
+    Unlike a join, it reaches the Parquet reader, which skips the rest of a table sorted by them.
+    """
+
+    def literal(value: str | int) -> str:
+        return f"string(x'{value.encode().hex()}')" if isinstance(value, str) else str(value)
+
+    found = rows.agg(*map(F.collect_set, columns)).first()
+    tests = [f"{c} in ({', '.join(map(literal, values))})" for c, values in zip(columns, found)]
+    return F.expr(" and ".join(tests)) if all(found) else F.lit(False)
+
+
 def gathered_by(rows: DataFrame, column: str, sizes: Mapping[int, int]) -> DataFrame:
     """Bring together the rows of each value, in as many parts as its expected size calls for."""
     parts_in_all = _PARTS_PER_TASK * shuffle_tasks(rows)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.functions.cells import is_blank, is_numeric, is_unreadable
+from panelscore.operators.layout import partition_sizes
 from panelscore.sources.schemas import HEADER_MARKER, IDENTIFIERS, LINE_KEY, RELEASE_YEARS
 
 _YEAR_LABEL = re.compile(r"y?([0-9]{4})|\[([0-9]{4})\]")
@@ -84,15 +85,23 @@ def unreadable_cells(wide: DataFrame) -> DataFrame:
     return unpivot_cells(wide).where(is_unreadable(F.col("cell_text")))
 
 
-def to_wide(panel: DataFrame, years: Iterable[int] = RELEASE_YEARS) -> DataFrame:
+def filled_cells(wide: DataFrame) -> DataFrame:
+    """Each cell that isn't blank, with its ``value`` if numeric and its ``cell_text`` if not."""
+    text = F.col("cell_text")
+    return (
+        unpivot_cells(wide)
+        .where(~is_blank(text))
+        .withColumn("value", F.when(is_numeric(text), text.try_cast("double")))
+        .withColumn("cell_text", F.when(F.col("value").isNull(), text))
+    )
+
+
+def to_wide(panel: DataFrame) -> DataFrame:
     """A release made from a panel: a row per distinct four identifiers, a column per year.
 
+    There are columns for the usual years of a release and for every other year of the panel.
     A cell with several values shows the greatest, as it does when a release is merged.
     """
-    years = list(years)
-    cells = [f"max(if(year = {year}, value, null)) as {year_column(year)}" for year in years]
-    return (
-        panel.where(F.col("year").isin(years) & F.col("value").isNotNull())
-        .groupBy(*IDENTIFIERS)
-        .agg(*map(F.expr, cells))
-    )
+    years = sorted({*RELEASE_YEARS, *partition_sizes(panel, "year")} - {None})
+    cells = [f"max(if(year = {year}, value, null)) as `{year_column(year)}`" for year in years]
+    return panel.groupBy(*IDENTIFIERS).agg(*map(F.expr, cells))

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.functions.rounding import percentage
-from panelscore.functions.scores import in_baseline_years, in_scored_years
+from panelscore.functions.scores import in_baseline_years, in_scored_years, in_used_years
 from panelscore.operators.keys import all_filled
 from panelscore.operators.ranking import exact_percentiles
 from panelscore.sources.schemas import SERIES
 from panelscore.sources.scratch import checkpointed
 
 BOUNDS = ["min_value", "max_value"]
+_RECORDS = ["total_records", "non_null_records"]
 
 
 def _with_coverage(counts: DataFrame, filled: str, due: str, config: ScoringConfig) -> DataFrame:
@@ -20,21 +21,46 @@ def _with_coverage(counts: DataFrame, filled: str, due: str, config: ScoringConf
     )
 
 
-def indicator_tallies(panel: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
-    """Per indicator, in one pass: rows and values in the scored years, and baseline extremes."""
-    scored, baseline, value = in_scored_years(config), in_baseline_years(config), F.col("value")
+def year_tallies(panel: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Per indicator code, null included, and year in use: rows, values and extremes."""
+    return (
+        panel.where(in_used_years(config))
+        .groupBy("indicator_code", "year")
+        .agg(
+            F.count("*").alias("total_records"),
+            F.count("value").alias("non_null_records"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
+
+
+def _over_all_years(by_year: DataFrame, config: ScoringConfig) -> DataFrame:
+    scored, baseline = in_scored_years(config), in_baseline_years(config)
     return (
-        panel.where(F.col("indicator_code").isNotNull() & (scored | baseline))
+        by_year.where(F.col("indicator_code").isNotNull())
         .groupBy("indicator_code")
         .agg(
-            F.count_if(scored).alias("total_records"),
-            F.count(F.when(scored, value)).alias("non_null_records"),
-            F.min(F.when(baseline, value)).alias("min_value"),
-            F.max(F.when(baseline, value)).alias("max_value"),
+            *[F.sum(F.when(scored, F.col(name)).otherwise(0)).alias(name) for name in _RECORDS],
+            F.min(F.when(baseline, F.col("min_value"))).alias("min_value"),
+            F.max(F.when(baseline, F.col("max_value"))).alias("max_value"),
         )
     )
 
 
+def indicator_tallies(panel: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Per indicator, in one pass: rows and values in the scored years, and baseline extremes."""
+    return _over_all_years(_as_tallies(panel, config), config)
+
+
+def _as_tallies(panel: DataFrame, config: ScoringConfig) -> DataFrame:
+    """Each row of a year in use as a tally of its own."""
+    counts = "1 as total_records", "int(value is not null) as non_null_records"
+    extremes = [f"value as {bound}" for bound in BOUNDS]
+    used = panel.where(in_used_years(config))
+    return used.selectExpr("indicator_code", "year", *counts, *extremes)
+
+
 def with_row_coverage(tallies: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
     """Add ``coverage_pct`` and ``meets_threshold`` to the indicators that have scored rows."""
     reported = tallies.where(F.col("total_records") > 0)
@@ -83,8 +109,13 @@ def indicator_bounds(panel: DataFrame, config: ScoringConfig = DEFAULT) -> DataF
     )
 
 
-def measure_indicators(panel: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
-    """Coverage and bounds of every indicator. The default method needs a single pass."""
+def measure_indicators(
+    panel: DataFrame, config: ScoringConfig = DEFAULT, by_year: DataFrame | None = None
+) -> DataFrame:
+    """Coverage and bounds of every indicator.
+
+    The default method needs a single pass, or none if ``by_year`` holds the :func:`year_tallies`.
+    """
     if config.coverage_basis == "grid":
         coverage = cell_coverage(panel, config).withColumnsRenamed(
             {"expected_cells": "total_records", "filled_cells": "non_null_records"}
@@ -92,7 +123,8 @@ def measure_indicators(panel: DataFrame, config: ScoringConfig = DEFAULT) -> Dat
     elif config.bound_percentiles:
         coverage = row_coverage(panel, config)
     else:
-        return with_row_coverage(indicator_tallies(panel, config), config)
+        by_year = _as_tallies(panel, config) if by_year is None else by_year
+        return with_row_coverage(_over_all_years(by_year, config), config)
     return coverage.join(indicator_bounds(panel, config), "indicator_code", "left")
 
 

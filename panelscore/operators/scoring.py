@@ -117,6 +117,16 @@ class ScoredPanel:
         return tiered.select("country_name", *SCORE_COLUMNS)
 
 
+class PublishedScores(ScoredPanel):
+    """The same views over a stored normalized table as ``panel``. Nothing is scored again."""
+
+    def rows(self) -> DataFrame:
+        """The stored rows, with their scale and stored ``score`` in hundredths."""
+        score = as_hundredths("normalized_score").alias("score")
+        stored = self.panel.select("country_name", *CELL, F.col("value").cast("double"), score)
+        return join_lookup(stored, self.scale, ["indicator_code"])
+
+
 def as_normalized(rows: DataFrame) -> DataFrame:
     """Scored rows as the normalized table shows them, with all numbers as decimals."""
     numbers = {name: shown(name) for name in SHOWN_NUMBERS}

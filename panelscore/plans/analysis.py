@@ -1,4 +1,7 @@
-"""Jobs that analyse the scores: over time, between areas and by indicator."""
+"""Jobs that analyse the scores: over time, between areas and by indicator.
+
+Given a ``location``, they read the scores published there instead of scoring the observations.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +9,7 @@ from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.operators import breakdown, comparisons, timeseries
 from panelscore.operators.hierarchy import descendant_scores, trace_ancestry
 from panelscore.operators.neighbours import nearest_by_pillars
-from panelscore.plans.common import score_observations
+from panelscore.plans.common import scores_for
 from panelscore.session import concurrently
 from panelscore.sources.inputs import Inputs
 
@@ -27,91 +30,99 @@ __all__ = [
 
 
 def score_movement(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Track each country's rank, year-on-year change and five-year mean score."""
-    return timeseries.yearly_movement(score_observations(spark, data_dir, config).composites())
+    return timeseries.yearly_movement(scores_for(spark, data_dir, location, config).composites())
 
 
-def score_trends(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT) -> DataFrame:
+def score_trends(
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
+) -> DataFrame:
     """Fit each country's long-run trend in every pillar and in the composite."""
-    scored = score_observations(spark, data_dir, config).in_years(*config.grid_years)
+    scored = scores_for(spark, data_dir, location, config).in_years(*config.grid_years)
     return timeseries.linear_trends(scored.composites())
 
 
 def tier_transitions(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Count upgrades, downgrades and unchanged tiers from each year to the next."""
-    return timeseries.tier_changes(score_observations(spark, data_dir, config).tiers())
+    return timeseries.tier_changes(scores_for(spark, data_dir, location, config).tiers())
 
 
-def tier_streaks(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT) -> DataFrame:
+def tier_streaks(
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
+) -> DataFrame:
     """Find how long each country has stayed in each tier without a break."""
-    return timeseries.tier_runs(score_observations(spark, data_dir, config).tiers())
+    return timeseries.tier_runs(scores_for(spark, data_dir, location, config).tiers())
 
 
 def regional_rollup(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Roll country scores up by region and income group, plain and weighted by population."""
-    scores = score_observations(spark, data_dir, config).tiers()
+    scores = scores_for(spark, data_dir, location, config).tiers()
     return comparisons.by_region_and_income(scores, Inputs(spark, data_dir).read("countries"))
 
 
 def hierarchy_rollup(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Summarize, for every area, the scores of all areas beneath it at any depth."""
     scores, ancestry = concurrently(
         spark,
-        lambda: score_observations(spark, data_dir, config).tiers(),
+        lambda: scores_for(spark, data_dir, location, config).tiers(),
         lambda: trace_ancestry(Inputs(spark, data_dir).read("countries")),
     )
     return descendant_scores(scores, ancestry)
 
 
 def peer_benchmark(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Compare each area with those of the same kind, region and income group."""
-    scores = score_observations(spark, data_dir, config).composites()
+    scores = scores_for(spark, data_dir, location, config).composites()
     return comparisons.against_peers(scores, Inputs(spark, data_dir).read("countries"))
 
 
 def nearest_peers(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    config: ScoringConfig = DEFAULT,
+    count: int = 5,
 ) -> DataFrame:
     """Find each country's closest matches by pillar scores in the report year."""
-    scores = score_observations(spark, data_dir, config).in_report_year().composites()
+    scores = scores_for(spark, data_dir, location, config).in_report_year().composites()
     return nearest_by_pillars(scores, count)
 
 
 def indicator_ranks(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """League tables: every country's score and rank on each indicator in each year."""
-    return breakdown.league_tables(score_observations(spark, data_dir, config).cells())
+    return breakdown.league_tables(scores_for(spark, data_dir, location, config).cells())
 
 
 def indicator_contributions(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Break each composite into the points that every indicator adds, and could still add."""
-    cells = score_observations(spark, data_dir, config).cell_totals()
+    cells = scores_for(spark, data_dir, location, config).cell_totals()
     return breakdown.contributions(cells, config)
 
 
 def score_change_breakdown(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Tell how much of each yearly change is performance, and how much is changed reporting."""
-    cells = score_observations(spark, data_dir, config).cell_totals()
+    cells = scores_for(spark, data_dir, location, config).cell_totals()
     return breakdown.change_sources(cells, config)
 
 
 def strengths_weaknesses(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Name each country's three best and three worst indicators in every year."""
-    return breakdown.best_and_worst(score_observations(spark, data_dir, config).cells())
+    return breakdown.best_and_worst(scores_for(spark, data_dir, location, config).cells())

@@ -9,7 +9,7 @@ from panelscore.operators import audits, breakdown, catalog, profiling
 from panelscore.operators.sampling import stratified_sample
 from panelscore.operators.scale import baseline_values
 from panelscore.operators.scoring import shown
-from panelscore.plans.common import input_directions, input_release, score_observations
+from panelscore.plans.common import input_directions, input_release, score_observations, scores_for
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.schemas import CELL
 
@@ -96,12 +96,13 @@ def score_range_audit(
 def audit_sample(
     spark: SparkSession,
     data_dir: str,
+    location: str | None = None,
     config: ScoringConfig = DEFAULT,
     size: int = 5,
     seed: int = 0,
 ) -> DataFrame:
     """Draw a repeatable random sample of scored rows from every indicator and year."""
-    rows = score_observations(spark, data_dir, config).rows().select(*CELL, "value", "score")
+    rows = scores_for(spark, data_dir, location, config).rows().select(*CELL, "value", "score")
     return (
         stratified_sample(rows, ["indicator_code", "year"], size, seed)
         .withColumns({"value": shown("value"), "normalized_score": as_points(F.col("score"))})

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import ScoringConfig
 from panelscore.operators import catalog, reshape
-from panelscore.operators.scoring import ScoredPanel
+from panelscore.operators.scoring import PublishedScores, ScoredPanel
+from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
+from panelscore.sources.warehouse import Warehouse
+from panelscore.stages.building import stored_scale
 
 
 def score_observations(spark: SparkSession, data_dir: str, config: ScoringConfig) -> ScoredPanel:
@@ -13,6 +16,16 @@ def score_observations(spark: SparkSession, data_dir: str, config: ScoringConfig
     return ScoredPanel.from_inputs(Inputs(spark, data_dir), config)
 
 
+def scores_for(
+    spark: SparkSession, data_dir: str, location: str | None, config: ScoringConfig
+) -> ScoredPanel:
+    """The scores published at ``location``, which must have them; else the observations'."""
+    if location is None:
+        return score_observations(spark, data_dir, config)
+    warehouse = Warehouse(spark, location)
+    return PublishedScores(warehouse.read(tables.NORMALIZED), stored_scale(warehouse), config)
+
+
 def input_release(inputs: Inputs) -> DataFrame:
     """The data rows of the wide import, with named columns."""
     return reshape.release_rows(inputs.read("wide_import"))

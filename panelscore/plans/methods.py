@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.functions.scores import in_used_years
+from panelscore.models.bootstrap import resample_indicators
 from panelscore.operators import comparisons
 from panelscore.operators.scale import cell_coverage
 from panelscore.operators.scoring import ScoredPanel, latest_value_tiers
 from panelscore.operators.sensitivity import leave_one_out
-from panelscore.plans.common import input_directions, score_observations
+from panelscore.plans.common import input_directions, score_observations, scores_for
 from panelscore.sources.inputs import Inputs
 
 __all__ = [
@@ -24,6 +25,7 @@ __all__ = [
     "yearly_standardization",
     "indicator_sensitivity",
     "approx_tiers",
+    "tier_confidence",
 ]
 
 # Weights of E, S and G. The first scenario is the one that the others are compared with.
@@ -66,10 +68,10 @@ def sovereign_scores(
 
 
 def latest_value_scores(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Score the report year from each series' latest value, so slow reporters lose nothing."""
-    return latest_value_tiers(score_observations(spark, data_dir, config))
+    return latest_value_tiers(scores_for(spark, data_dir, location, config))
 
 
 def winsorized_scores(
@@ -83,11 +85,12 @@ def winsorized_scores(
 def weight_scenarios(
     spark: SparkSession,
     data_dir: str,
+    location: str | None = None,
     config: ScoringConfig = DEFAULT,
     scenarios: Mapping[str, Sequence[int]] = SCENARIOS,
 ) -> DataFrame:
     """Show how scores and ranks move when the three pillars are weighted differently."""
-    scores = score_observations(spark, data_dir, config).composites()
+    scores = scores_for(spark, data_dir, location, config).composites()
     return comparisons.reweighted(scores, scenarios)
 
 
@@ -101,13 +104,26 @@ def yearly_standardization(
 
 
 def indicator_sensitivity(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Measure how much the report year's scores and tiers depend on each single indicator."""
-    return leave_one_out(score_observations(spark, data_dir, config))
+    return leave_one_out(scores_for(spark, data_dir, location, config))
 
 
-def approx_tiers(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT) -> DataFrame:
+def approx_tiers(
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
+) -> DataFrame:
     """Tier areas by estimated yearly cut-off scores, so that equal scores always share a tier."""
-    scores = score_observations(spark, data_dir, config).composites()
+    scores = scores_for(spark, data_dir, location, config).composites()
     return comparisons.tiers_by_cutoff(scores, config)
+
+
+def tier_confidence(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    config: ScoringConfig = DEFAULT,
+    trials: int = 400,
+) -> DataFrame:
+    """Estimate how firm each score, rank and tier is, had other indicators been chosen."""
+    return resample_indicators(scores_for(spark, data_dir, location, config), trials)

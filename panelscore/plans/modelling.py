@@ -1,5 +1,6 @@
 """Jobs that fit statistical models to the scores.
 
+Given a ``location``, they read the scores published there instead of scoring the observations.
 Those that predict also store how they did on rows kept out of training, beside a naive baseline.
 """
 
@@ -15,11 +16,12 @@ from panelscore.models import analogues, clusters, correlation, evaluation, fact
 from panelscore.models.forecast import forecast_report_year
 from panelscore.models.income import predict_income
 from panelscore.models.levels import adjusted_levels
-from panelscore.plans.common import score_observations
+from panelscore.operators.scoring import ScoredPanel
+from panelscore.plans.common import scores_for
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.schemas import SERIES
 from panelscore.sources.scratch import checkpointed
-from panelscore.sources.tables import accuracy_report
+from panelscore.sources.tables import NORMALIZED, accuracy_report
 from panelscore.sources.warehouse import Warehouse
 
 __all__ = [
@@ -38,60 +40,76 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 
+def _training_scores(
+    spark: SparkSession, data_dir: str, location: str | None, config: ScoringConfig
+) -> ScoredPanel:
+    """The published scores, unless the location has none and is only there to take the report."""
+    published = location and Warehouse(spark, location).has(NORMALIZED)
+    return scores_for(spark, data_dir, location if published else None, config)
+
+
 def _report(model: str, accuracy: DataFrame, location: str | None) -> None:
     stored = Warehouse(accuracy.sparkSession, location).replace(accuracy_report(model), accuracy)
     log.info("%s: %s", model, stored.first().asDict())
 
 
 def indicator_correlations(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Correlate every pair of scored indicators, to see which carry the same information."""
-    return correlation.correlated_pairs(score_observations(spark, data_dir, config))
+    return correlation.correlated_pairs(scores_for(spark, data_dir, location, config))
 
 
 def redundant_indicator_groups(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Group indicators linked by very high correlation, whose signal equal weights overcount."""
-    return correlation.redundant_groups(score_observations(spark, data_dir, config))
+    return correlation.redundant_groups(scores_for(spark, data_dir, location, config))
 
 
 def principal_weights(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Derive indicator weights within each pillar from its first principal component."""
-    return correlation.component_weights(score_observations(spark, data_dir, config))
+    return correlation.component_weights(scores_for(spark, data_dir, location, config))
 
 
 def coverage_adjusted_scores(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Compare countries that report different indicators, net of how easy those are."""
-    return adjusted_levels(score_observations(spark, data_dir, config))
+    return adjusted_levels(scores_for(spark, data_dir, location, config))
 
 
 def country_clusters(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    config: ScoringConfig = DEFAULT,
+    count: int = 5,
 ) -> DataFrame:
     """Segment countries into groups with similar pillar scores in the report year."""
-    scores = score_observations(spark, data_dir, config).in_report_year().composites()
+    scores = scores_for(spark, data_dir, location, config).in_report_year().composites()
     return clusters.segment(scores, count)
 
 
 def approx_profile_analogues(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    config: ScoringConfig = DEFAULT,
+    count: int = 5,
 ) -> DataFrame:
     """For each well-covered country-year, find other countries' years that look most alike."""
-    scored = score_observations(spark, data_dir, config)
+    scored = scores_for(spark, data_dir, location, config)
     return analogues.similar_profiles(scored, count, min_cells=config.good_count)
 
 
 def unusual_profiles(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Flag country-years whose mix of scores is implausible, and name their oddest score."""
-    return factors.profile_surprise(score_observations(spark, data_dir, config))
+    return factors.profile_surprise(scores_for(spark, data_dir, location, config))
 
 
 def score_imputation(
@@ -99,7 +117,7 @@ def score_imputation(
 ) -> DataFrame:
     """Estimate the report year's missing scores. One series in 16 is hidden to test this."""
     hidden = F.md5(F.concat(*SERIES)).startswith("0")
-    scored = score_observations(spark, data_dir, config)
+    scored = _training_scores(spark, data_dir, location, config)
     estimates = checkpointed(factors.impute_report_year(scored, hidden))
     _report("imputation", evaluation.score_error(estimates, "baseline_score"), location)
     return estimates.drop("baseline_score")
@@ -109,7 +127,7 @@ def score_forecast(
     spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Forecast every indicator score one year ahead, tested on the report year."""
-    forecasts = forecast_report_year(score_observations(spark, data_dir, config))
+    forecasts = forecast_report_year(_training_scores(spark, data_dir, location, config))
     _report("forecast", evaluation.score_error(forecasts, "last_score"), location)
     return forecasts
 
@@ -119,7 +137,7 @@ def income_group_prediction(
 ) -> DataFrame:
     """Predict income groups from scores. One area in four is held out to test this."""
     held_out = F.md5("country_code").rlike("^[0-3]")
-    scored = score_observations(spark, data_dir, config)
+    scored = _training_scores(spark, data_dir, location, config)
     predictions = predict_income(scored, Inputs(spark, data_dir).read("countries"), held_out)
     _report("income_groups", evaluation.label_accuracy(predictions, "baseline_group"), location)
     return predictions.drop("baseline_group")

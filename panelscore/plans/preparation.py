@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT, ScoringConfig
-from panelscore.operators import catalog, profiling, reshape, timeseries
+from panelscore.operators import catalog, profiling, releases, reshape, timeseries
 from panelscore.plans.common import input_release
+from panelscore.session import concurrently
 from panelscore.sources import csv_files, tables
 from panelscore.sources.inputs import Inputs
-from panelscore.sources.schemas import CELL
+from panelscore.sources.schemas import CELL, IDENTIFIERS
+from panelscore.sources.scratch import spooled
 from panelscore.sources.warehouse import Warehouse
 from panelscore.stages import building
 
@@ -30,7 +32,7 @@ __all__ = [
 
 def load_metadata(spark: SparkSession, csv_path: str, location: str | None = None) -> DataFrame:
     """Load indicator metadata from the publisher's CSV files, and store it."""
-    metadata = csv_files.read_headed_csv(spark, csv_path, tables.METADATA.schema)
+    metadata = csv_files.read_metadata_csv(spark, csv_path)
     return Warehouse(spark, location).replace(tables.METADATA, metadata)
 
 
@@ -59,9 +61,16 @@ def long_panel_build(spark: SparkSession, data_dir: str, location: str | None =
     return draft.read(tables.LONG_PANEL)
 
 
-def wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations in the shape of a release, for readers who work in spreadsheets."""
-    return reshape.to_wide(Inputs(spark, data_dir).read("observations"))
+def wide_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The observations in the shape of a release, for readers who work in spreadsheets.
+
+    Every series and year is exported. Of conflicting values the greatest is shown, and reported.
+    """
+    panel = Inputs(spark, data_dir).read("observations")
+    cells = spooled(panel.groupBy(*IDENTIFIERS, "year").agg(*releases.value_range()))
+    conflicts = cells.where("least_value < value")
+    Warehouse(spark, location).replace(tables.EXPORT_CONFLICT_REPORT, conflicts)
+    return reshape.to_wide(cells)
 
 
 def category_lookup(
@@ -78,9 +87,13 @@ def observations_categorized(
 ) -> DataFrame:
     """Add each indicator's category to the stored long table, which starts as the observations."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, location)
-    warehouse.seed(tables.LONG_PANEL, inputs.read("observations"))
-    categories = catalog.indicator_categories(inputs.read("series_meta"), config)
     with warehouse.draft() as draft:
+        concurrently(
+            spark,
+            lambda: warehouse.seed(tables.LONG_PANEL, inputs.read("observations")),
+            lambda: building.store_categories(draft, inputs.read("series_meta"), config),
+        )
+        categories = draft.read(tables.CATEGORIES)
         categorized = catalog.with_category(draft.read(tables.LONG_PANEL), categories)
         draft.replace(tables.CATEGORIZED_PANEL, categorized, arranged=True)
     return draft.read(tables.CATEGORIZED_PANEL)
@@ -91,10 +104,11 @@ def clustered_layout(
 ) -> DataFrame:
     """Store the categorized panel for reads by year, category or country, and describe it."""
     inputs = Inputs(spark, data_dir)
-    categories = catalog.indicator_categories(inputs.read("series_meta"), config)
-    panel = catalog.with_category(inputs.read("observations"), categories)
-    stored = Warehouse(spark, location).replace(tables.CLUSTERED_PANEL, panel)
-    return profiling.by_year_and_category(stored)
+    with Warehouse(spark, location).draft() as draft:
+        building.store_categories(draft, inputs.read("series_meta"), config)
+        panel = catalog.with_category(inputs.read("observations"), draft.read(tables.CATEGORIES))
+        draft.replace(tables.CLUSTERED_PANEL, panel)
+    return profiling.by_year_and_category(draft.read(tables.CLUSTERED_PANEL))
 
 
 def direction_rules(

@@ -56,11 +56,11 @@ CLEAN_RELEASE_SQL = f"""
 
 LONG_PANEL_SQL = numbers_sql(CLEAN_RELEASE_SQL)
 
-_YEAR_COLUMNS = ", ".join(f"max(value) FILTER (year = {y}) AS y{y}" for y in range(1960, 2026))
-
 WIDE_EXPORT_SQL = f"""
-    SELECT {IDENTIFIERS}, {_YEAR_COLUMNS}
-    FROM observations WHERE value IS NOT NULL AND year BETWEEN 1960 AND 2025 GROUP BY ALL"""
+    PIVOT (SELECT *, 'y' || year AS label FROM observations)
+    ON label IN (SELECT 'y' || year
+                 FROM (SELECT year FROM observations UNION FROM range(1960, 2026)) ORDER BY year)
+    USING max(value) GROUP BY {IDENTIFIERS}"""
 
 CATEGORIES_SQL = f"""
     SELECT indicator_code, min(category) AS esg_category

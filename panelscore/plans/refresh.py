@@ -15,6 +15,7 @@ from panelscore.functions.scores import in_scored_years
 from panelscore.operators import reshape
 from panelscore.operators.composite import COUNTS
 from panelscore.operators.joins import join_lookup
+from panelscore.plans.reports import all_reports
 from panelscore.session import concurrently
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
@@ -23,7 +24,7 @@ from panelscore.sources.scratch import checkpointed
 from panelscore.sources.warehouse import Draft, Warehouse
 from panelscore.stages import building, publishing
 
-__all__ = ["full_refresh", "refresh_reconciliation"]
+__all__ = ["full_refresh", "refresh_reconciliation", "published_reports"]
 
 PROGRESS_MARK = "unfinished_refresh"
 _SOURCES = ("wide_import", "series_meta", "direction_overrides")
@@ -91,7 +92,7 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild every table, report and view from the wide import, and return the dashboard.
 
-    The views belong to this session. With ``database`` they are published there as well.
+    The views belong to this session. With ``database`` they are kept there as well.
     """
     warehouse = Warehouse(spark, location)
     run_refresh(Inputs(spark, data_dir), warehouse, config)
@@ -162,3 +163,16 @@ def refresh_reconciliation(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, location)
     run_refresh(inputs, warehouse, config)
     return reconcile(inputs, warehouse, config)
+
+
+def published_reports(
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
+) -> DataFrame:
+    """All five reports on what a refresh published, from its stored tables alone.
+
+    A warehouse that holds no scores yet is refreshed first.
+    """
+    warehouse = Warehouse(spark, location)
+    if not warehouse.has(tables.FINAL_SCORES):
+        run_refresh(Inputs(spark, data_dir), warehouse, config)
+    return all_reports(spark, warehouse.location, config)

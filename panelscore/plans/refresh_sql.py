@@ -1,7 +1,13 @@
 """The results of a full refresh, stated in DuckDB SQL."""
 
+from panelscore.plans import reports_sql
 from panelscore.plans.preparation_sql import CLEAN_RELEASE_SQL, LONG_PANEL_SQL, cells_sql
-from panelscore.plans.scoring_sql import dashboard_sql, final_scores_sql, normalized_sql
+from panelscore.plans.scoring_sql import (
+    dashboard_sql,
+    final_scores_sql,
+    leaders_sql,
+    normalized_sql,
+)
 
 REFRESHED_ROWS_SQL = f"WITH long AS ({LONG_PANEL_SQL}) {normalized_sql('FROM long')}"
 REFRESHED_DASHBOARD_SQL = dashboard_sql(final_scores_sql(REFRESHED_ROWS_SQL))
@@ -31,3 +37,22 @@ RECONCILIATION_SQL = f"""
          scores AS ({final_scores_sql("FROM scored")})
     SELECT measure, coalesce(n, 0)::BIGINT AS row_count
     FROM (VALUES {_MEASURES}) counts(measure, n)"""
+
+_REPORTS = {
+    "category_summary": reports_sql.category_summary_sql("FROM long"),
+    "coverage_summary": reports_sql.coverage_summary_sql("FROM long"),
+    "direction_summary": reports_sql.DIRECTION_SUMMARY_SQL,
+    "top_countries": leaders_sql("FROM scores", 20),
+    "tier_distribution": reports_sql.tier_distribution_sql("FROM scores"),
+}
+_STACKED_REPORTS = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS report, * FROM ({sql})" for name, sql in _REPORTS.items()
+)
+
+PUBLISHED_REPORTS_SQL = f"""
+    WITH long AS ({LONG_PANEL_SQL}), scores AS ({final_scores_sql(normalized_sql("FROM long"))})
+    SELECT report, esg_category, directionality, position, esg_tier, indicator_count, total_rows,
+           total_indicators, above_30pct_coverage, coverage_rate_pct, examples, country_name,
+           country_code, year, e_score, s_score, g_score, esg_score, COLUMNS('_indicator_count$'),
+           tier_order, country_count, avg_esg_score, min_esg_score, max_esg_score
+    FROM ({_STACKED_REPORTS})"""

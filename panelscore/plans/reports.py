@@ -1,12 +1,21 @@
-"""The standard reports, computed straight from the inputs."""
+"""The standard reports.
+
+Given a ``location``, each describes the tables published there. It then reads no input, changes
+nothing and fails if a table is missing. Otherwise it is computed straight from the inputs.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.operators import catalog, summaries
 from panelscore.operators.scale import measure_indicators
 from panelscore.plans.common import input_directions, score_observations
+from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
+from panelscore.sources.warehouse import Warehouse
 
 __all__ = [
     "category_summary",
@@ -18,18 +27,24 @@ __all__ = [
 
 
 def category_summary(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Count the indicators and observations in each category."""
+    if location:
+        read = Warehouse(spark, location).read
+        return summaries.rows_by_category(read(tables.LONG_PANEL), read(tables.CATEGORIES))
     inputs = Inputs(spark, data_dir)
     categories = catalog.indicator_categories(inputs.read("series_meta"), config)
     return summaries.rows_by_category(inputs.read("observations"), categories)
 
 
 def coverage_summary(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Report how many indicators of each category pass the coverage threshold."""
+    if location:
+        read = Warehouse(spark, location).read
+        return summaries.coverage_by_category(read(tables.COVERAGE), read(tables.CATEGORIES))
     inputs = Inputs(spark, data_dir)
     return summaries.coverage_by_category(
         measure_indicators(inputs.read("observations"), config),
@@ -38,23 +53,46 @@ def coverage_summary(
 
 
 def direction_summary(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Report how many indicators, and which, are scored in each direction."""
+    if location:
+        return summaries.codes_by_direction(Warehouse(spark, location).read(tables.DIRECTIONS))
     return summaries.codes_by_direction(input_directions(Inputs(spark, data_dir), config))
 
 
 def top_countries(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT, count: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    config: ScoringConfig = DEFAULT,
+    count: int = 20,
 ) -> DataFrame:
     """The leaderboard: the best composite scores of the report year."""
-    scores = score_observations(spark, data_dir, config).in_report_year().final()
+    if location:
+        scores = Warehouse(spark, location).read(tables.FINAL_SCORES)
+    else:
+        scores = score_observations(spark, data_dir, config).in_report_year().final()
     return summaries.leaderboard(scores, config.report_year, count)
 
 
 def tier_distribution(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """The size and score range of each tier in the report year."""
-    scores = score_observations(spark, data_dir, config).in_report_year().tiers()
+    if location:
+        scores = Warehouse(spark, location).read(tables.FINAL_SCORES)
+    else:
+        scores = score_observations(spark, data_dir, config).in_report_year().tiers()
     return summaries.scores_by_tier(scores, config.report_year)
+
+
+def all_reports(spark: SparkSession, location: str, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """The rows of all five reports on a warehouse, each with its ``report`` and its own columns."""
+    jobs = category_summary, coverage_summary, direction_summary, top_countries, tier_distribution
+    parts = [
+        job(spark, "", location, config).withColumn("report", F.lit(job.__name__)) for job in jobs
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    key = ["report", "esg_category", "directionality", "position", "esg_tier"]
+    return stacked.select(*key, *stacked.drop(*key).columns)

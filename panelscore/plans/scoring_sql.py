@@ -40,7 +40,11 @@ def bounds_sql(panel: str) -> str:
 
 
 def normalized_sql(
-    panel: str, coverage: str | None = None, bounds: str | None = None, clamp: bool = False
+    panel: str,
+    coverage: str | None = None,
+    bounds: str | None = None,
+    clamp: bool = False,
+    directions: str = DIRECTIONS_SQL,
 ) -> str:
     """A panel's scored rows, with unrounded values and bounds."""
     x = "CASE WHEN raw < 0 THEN 0 WHEN raw > 100 THEN 100 ELSE raw END" if clamp else "raw"
@@ -58,7 +62,7 @@ def normalized_sql(
         USING (indicator_code)
     LEFT JOIN ({bounds or bounds_sql(panel)}) USING (indicator_code)
     LEFT JOIN ({CATEGORIES_SQL}) USING (indicator_code)
-    LEFT JOIN ({DIRECTIONS_SQL}) USING (indicator_code)
+    LEFT JOIN ({directions}) USING (indicator_code)
     WHERE year >= 2000"""
 
 

@@ -8,7 +8,8 @@ IS_VALID = """(country_code IS NOT NULL AND indicator_code IS NOT NULL AND year
                AND coalesce(change_type, '') IN ('upsert', 'delete'))"""
 
 
-def _greatest_values(panel: str) -> str:
+def greatest_values_sql(panel: str) -> str:
+    """The greatest value of each identifiable cell of a panel."""
     return f"""
     SELECT {CELL}, max(value) AS value FROM ({panel})
     WHERE country_code IS NOT NULL AND indicator_code IS NOT NULL AND value IS NOT NULL
@@ -23,11 +24,11 @@ def winners_sql(known: str = "true") -> str:
         PARTITION BY {CELL} ORDER BY published_at DESC, revision_id DESC) = 1"""
 
 
-def revised_sql(known: str = "true") -> str:
-    """The observations under those revisions."""
+def revised_sql(known: str = "true", panel: str = OBSERVATIONS) -> str:
+    """A panel under those revisions."""
     return f"""
     SELECT {CELL}, value, NULL::BIGINT AS revision_id
-    FROM observations ANTI JOIN ({winners_sql(known)}) USING ({CELL})
+    FROM ({panel}) ANTI JOIN ({winners_sql(known)}) USING ({CELL})
     UNION ALL
     SELECT {CELL}, value, revision_id FROM ({winners_sql(known)}) WHERE change_type = 'upsert'"""
 
@@ -39,8 +40,8 @@ def unnamed_scores_sql(normalized: str) -> str:
 
 
 RELEASE_DIFF_SQL = f"""
-    WITH later AS ({_greatest_values(LONG_PANEL_SQL)}), earlier AS (
-        FROM ({_greatest_values(OBSERVATIONS)}) SEMI JOIN later USING (country_code)
+    WITH later AS ({greatest_values_sql(LONG_PANEL_SQL)}), earlier AS (
+        FROM ({greatest_values_sql(OBSERVATIONS)}) SEMI JOIN later USING (country_code)
         WHERE year BETWEEN 1960 AND 2025
     )
     SELECT {CELL}, earlier.value AS old_value, later.value AS new_value,
@@ -49,7 +50,7 @@ RELEASE_DIFF_SQL = f"""
     FROM earlier FULL JOIN later USING ({CELL}) WHERE earlier.value IS DISTINCT FROM later.value"""
 
 MERGED_PANEL_SQL = f"""
-    WITH source AS ({_greatest_values(LONG_PANEL_SQL)})
+    WITH source AS ({greatest_values_sql(LONG_PANEL_SQL)})
     SELECT {CELL}, value, 'stored' AS origin FROM observations ANTI JOIN source USING ({CELL})
     UNION ALL SELECT *, 'release' FROM source"""
 

@@ -1,9 +1,17 @@
 """Releases and metadata as publishers ship them: UTF-8 CSV with doubled quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from panelscore.operators.joins import join_lookup
 from panelscore.sources.schemas import LINE_KEY, RELEASE_FIELDS, SCHEMAS
+from panelscore.sources.scratch import checkpointed, spooled
 
 _DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -11,14 +19,59 @@ _DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_headed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Files that each begin with a header, such as indicator metadata or footnotes.
+    """The schema's columns from files that all begin with the same header.
 
-    Fields may span lines and a byte-order mark is ignored. Reading fails on a header that
-    doesn't name the schema's columns in order, and on a record of another length.
+    The header may name further columns, in any order. Fields may span lines and a byte-order
+    mark is ignored. Reading fails on a header that lacks a column, and on a record of another
+    length.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
+    options = {**_DIALECT, "header": True, "recursiveFileLookup": True}
+    declared = {field.name: field for field in StructType.fromDDL(schema)}
+    header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
+    if header and (missing := [name for name in declared if name not in header]):
+        raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
+    fields = [declared.get(name, StructField(name, StringType())) for name in header or declared]
+    reader = spark.read.schema(StructType(fields)).options(**options, multiLine=True)
+    # The header of a single file has just been checked. Those of several must also agree.
+    single = len(_files(spark, path)) == 1
+    return reader.csv(path, enforceSchema=single, mode="FAILFAST").select(*declared)
+
+
+def _files(spark: SparkSession, path: str) -> list[str]:
+    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return [_without_wildcards(unquote(file)) for file in listed]
+
+
+def read_metadata_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Indicator metadata from a few files, each of which may have its own set of columns."""
+    files = _files(spark, path) or [path]
+    parts = [read_headed_csv(spark, file, SCHEMAS["series_meta"]) for file in files]
+    return reduce(DataFrame.union, parts)
+
+
+def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Text files in the shape of ``release_lines``. A large file is read in many blocks."""
+    block = ["file_path", "file_block_start"]
+    lines = spooled(
+        spark.read.text([_without_wildcards(path) for path in paths], lineSep="\n").select(
+            *[f"_metadata.{name}" for name in (*block, "file_name")],
+            F.col("value").alias("line_text"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+    )
+    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+        .select(*block, (so_far - F.col("last_row")).alias("shift"))
+    )
+    numbered = join_lookup(lines, checkpointed(shifts), block)
+    return numbered.selectExpr("file_name", "row + shift as line_no", "line_text")
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,11 +28,18 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._files.listStatus(self._path(name)))
 
-    def stamp(self, name: str) -> str:
-        """The path, file count, bytes and modification time of a file or subfolder, as text."""
-        content = self._files.getContentSummary(self._path(name))
-        modified = self._files.getFileStatus(self._path(name)).getModificationTime()
-        return f"{self.location}/{name} {content.getFileCount()} {content.getLength()} {modified}"
+    def stamp(self, name: str) -> list[tuple[str, int, int]]:
+        """The path, bytes and modification time of each data file at or under a name.
+
+        Folders and hidden files play no part: their times change while the data stays the same.
+        """
+        stamps, listing = [], self._files.listFiles(self._path(name), True)
+        while listing.hasNext():
+            file = listing.next()
+            path = file.getPath().toString()
+            if not re.search("/[._]", path.removeprefix(self.location)):
+                stamps.append((path, file.getLen(), file.getModificationTime()))
+        return sorted(stamps)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

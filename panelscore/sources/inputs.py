@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import STANDARD_OVERRIDES
 from panelscore.operators.catalog import override_table
-from panelscore.sources.csv_files import read_headed_csv, read_wide_csv
+from panelscore.sources.csv_files import read_headed_csv, read_metadata_csv, read_wide_csv
 from panelscore.sources.files import Folder
 from panelscore.sources.schemas import RELEASE_FIELDS, SCHEMAS
 
@@ -47,6 +47,8 @@ class Inputs:
         path = f"{self._folder.location}/{entry}"
         if name == "wide_import":
             return self._read_release(path)
+        if entry == "series_meta.csv":
+            return read_metadata_csv(self.spark, path)
         if path.endswith(".csv"):
             return read_headed_csv(self.spark, path, SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)

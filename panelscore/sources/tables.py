@@ -46,6 +46,9 @@ COVERAGE = Table("coverage", _COVERAGE, _BY_INDICATOR)
 BASELINE = Table("baseline_bounds", f"indicator_code string, {_BOUNDS}")
 SCALE = Table("scale", f"{BASELINE.schema}, esg_category string, directionality string")
 
+# One row per indicator and year, from which scoring plans its work.
+YEAR_TALLIES = Table("year_tallies", f"year int, {_RECORDS}, {_BOUNDS}")
+
 # Scores. Cutting tiers leaves the final table sorted by year, so reads of a year skip the rest.
 NORMALIZED = Table(
     "normalized",
@@ -58,12 +61,19 @@ NORMALIZED = Table(
 FINAL_SCORES = Table("final_scores", f"country_name string, {_SCORES}", _BY_COUNTRY_YEAR)
 
 # What is kept current under corrections.
-LEDGER = Table(
-    "revision_ledger",
+_BY_INDICATOR_AND_BUCKET = ("indicator_code", "bucket")
+OPENING_CELLS = Table(
+    "opening_cells", f"{_CELL}, value double, bucket int", cluster_by=_BY_INDICATOR_AND_BUCKET
+)
+# A ledger records the revisions that one consumer has applied, so each consumer has its own.
+LATEST_VALUES_LEDGER = Table(
+    "latest_values_ledger",
     f"{_CELL}, value double, revision_id bigint, published_at timestamp_ltz, change_type string,"
     " bucket int",
-    partition_by="bucket",
+    cluster_by=_BY_INDICATOR_AND_BUCKET,
 )
+REVISED_PANEL_LEDGER = replace(LATEST_VALUES_LEDGER, name="revised_panel_ledger")
+UPKEEP_LEDGER = replace(LATEST_VALUES_LEDGER, name="upkeep_ledger")
 HISTORY = Table(
     "revision_history",
     f"revision_id bigint, {_CELL}, value double, valid_from timestamp_ltz, valid_to timestamp_ltz,"
@@ -103,6 +113,11 @@ BAD_REVISIONS = Table("quarantine_revisions", f"{SCHEMAS['revisions']}, reason s
 
 # Reports.
 OVERRIDE_REPORT = Table("report_overrides", "updated_rows bigint")
+ROLLOUT_REPORT = Table(
+    "report_override_rollout",
+    "country_code string, year int, old_score decimal(5,2), old_tier string,"
+    " new_score decimal(5,2), new_tier string, old_lower_rows bigint, new_lower_rows bigint",
+)
 OVERFLOW_REPORT = Table(
     "report_overflows",
     "indicator_code string, column_name string, row_count bigint, first_year int, last_year int",
@@ -115,6 +130,11 @@ NAME_REPORT = Table(
 CONFLICT_REPORT = Table(
     "report_release_conflicts", f"{_CELL}, least_value double, value double", sparse=True
 )
+EXPORT_CONFLICT_REPORT = Table(
+    "report_export_conflicts",
+    f"{IDENTIFIER_SCHEMA}, year int, least_value double, value double",
+    sparse=True,
+)
 NOTE_REPORT = Table("report_unusable_notes", f"{SCHEMAS['series_notes']}, reason string")
 COVERAGE_REPORT = Table(
     "report_coverage",

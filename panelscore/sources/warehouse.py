@@ -13,6 +13,8 @@ the table that it is replacing. Nothing is overwritten or deleted. One job write
 from __future__ import annotations
 
 import json
+import logging
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -28,6 +30,10 @@ from panelscore.session import concurrently
 from panelscore.sources.files import Folder
 from panelscore.sources.scratch import scratch_path
 
+_VIEWS_MARK = "catalog_views"
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -62,10 +68,13 @@ class Table:
     def arrange(self, rows: DataFrame, sizes: Mapping[int, int] | None = None) -> DataFrame:
         """Distribute the rows so that files come out evenly sized, however large a partition.
 
-        ``sizes`` are the rows expected per partition, if known; otherwise they are counted.
+        ``sizes`` are the rows expected per partition, which saves a pass to count or sample.
         """
+        order = [column for column in (self.partition_by, *self.cluster_by) if column]
+        if self.cluster_by and sizes is None:
+            return range_sorted(rows, order)
         if self.cluster_by:
-            return range_sorted(rows, [c for c in (self.partition_by, *self.cluster_by) if c])
+            return gathered_by(rows, self.partition_by, sizes).sortWithinPartitions(*order)
         if self.partition_by:
             sizes = partition_sizes(rows, self.partition_by) if sizes is None else sizes
             return gathered_by(rows, self.partition_by, sizes)
@@ -159,6 +168,28 @@ class Warehouse:
         text = json.dumps(commit)
         self._folder.create_text(f"_commits/{commit['number']:010d}.json", text)
         self._commit = json.loads(text)
+        if tables or _VIEWS_MARK in marks:
+            self._repoint_views()
+
+    def define_views(self, queries: Mapping[str, str]) -> None:
+        """Create catalog views that follow their tables from now on, whichever job replaces them.
+
+        A query names a table as ``{name}``. It must be one that is always replaced as a whole.
+        """
+        self.commit({}, {_VIEWS_MARK: {**self.mark(_VIEWS_MARK, {}), **queries}})
+
+    def _repoint_views(self) -> None:
+        def files(placeholder: re.Match) -> str:
+            (write,) = self.writes(Table(placeholder[1], schema=""))
+            return f"parquet.`{write.replace('`', '``')}`"
+
+        for name, query in self.mark(_VIEWS_MARK, {}).items():
+            # A session with another catalog may write here too, and has no such view to keep.
+            if self.spark.catalog.databaseExists(name.rpartition(".")[0]):
+                definition = re.sub(r"\{(\w+)\}", files, query)
+                self.spark.sql(f"create or replace view {name} as {definition}")
+            else:
+                log.warning("the view %s is not in this catalog, and was not updated", name)
 
 
 class Draft:

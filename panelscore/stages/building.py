@@ -1,6 +1,9 @@
 """The stages of a refresh. Each reads earlier tables from a draft and writes its own to it."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelscore.config import ScoringConfig
@@ -8,13 +11,15 @@ from panelscore.functions.scores import in_scored_years
 from panelscore.operators import catalog, reshape, summaries
 from panelscore.operators.audits import oversized_numbers
 from panelscore.operators.composite import with_composite_and_tier
-from panelscore.operators.layout import partition_sizes
-from panelscore.operators.scale import build_scale, measure_indicators
+from panelscore.operators.scale import build_scale, measure_indicators, year_tallies
 from panelscore.operators.scoring import ScoredPanel, as_normalized, stored_totals
 from panelscore.session import concurrently
 from panelscore.sources import tables
 from panelscore.sources.scratch import checkpointed
-from panelscore.sources.warehouse import Draft, Table
+from panelscore.sources.warehouse import Draft, Table, Warehouse
+
+# No column of a release can be named for this year.
+_UNREADABLE_YEAR = -1
 
 
 class ImbalanceError(RuntimeError):
@@ -26,21 +31,37 @@ def store_long_panel(draft: Draft, raw: DataFrame, categories: DataFrame | None
 
     Given ``categories``, each row gets its category in the same write.
     """
-    wide = reshape.release_rows(raw)
-    numbers = reshape.to_long(wide)
-    table, panel = tables.LONG_PANEL, numbers
+    wide, seen = reshape.release_rows(raw), Observation()
+    cells = reshape.filled_cells(wide).observe(seen, F.count("value").alias("numbers"))
+    table = tables.LONG_PANEL
     if categories is not None:
-        table, panel = tables.CATEGORIZED_PANEL, catalog.with_category(numbers, categories)
+        table, cells = tables.CATEGORIZED_PANEL, catalog.with_category(cells, categories)
+
+    # One pass writes both kinds of cell. The unreadable ones get a folder that isn't published.
+    unreadable = F.col("value").isNull()
+    routed = cells.withColumns(
+        {
+            "cell_year": F.when(unreadable, F.col("year")),
+            "year": F.when(unreadable, _UNREADABLE_YEAR).otherwise(F.col("year")),
+        }
+    )
+    written = draft.warehouse.write_folders(table, routed.hint("rebalance", "year"))
+    aside = [folder for folder in written if folder.endswith(f"={_UNREADABLE_YEAR}")]
+    draft.tables[table.name] = [folder for folder in written if folder not in aside]
+
+    def quarantine() -> None:
+        with_text = replace(table, schema=f"{table.schema}, cell_year int, cell_text string")
+        rows = draft.warehouse.read_folders(with_text, aside)
+        draft.replace(tables.BAD_CELLS, rows.withColumn("year", F.col("cell_year")), arranged=True)
 
-    def store_numbers() -> None:
-        numeric_cells = partition_sizes(numbers, "year")
-        draft.replace(table, table.arrange(panel, numeric_cells), arranged=True)
-        stored_rows = partition_sizes(draft.read(table), "year")
-        if stored_rows != numeric_cells:
-            raise ImbalanceError(f"stored {stored_rows} rows for {numeric_cells} numeric cells")
+    def verify() -> None:
+        stored = draft.read(table).count()
+        # A task that ran twice is observed twice, so a difference is only believed on a recount.
+        if not stored or stored != seen.get["numbers"]:
+            if stored != (numbers := reshape.to_long(wide).count()):
+                raise ImbalanceError(f"stored {stored} rows for {numbers} numeric cells")
 
-    unreadable = reshape.unreadable_cells(wide)
-    concurrently(draft.spark, store_numbers, lambda: draft.replace(tables.BAD_CELLS, unreadable))
+    concurrently(draft.spark, quarantine, verify)
 
 
 def store_categories(draft: Draft, metadata: DataFrame, config: ScoringConfig) -> None:
@@ -81,29 +102,59 @@ def store_directions(
 
 def store_coverage(draft: Draft, panel: DataFrame, config: ScoringConfig) -> None:
     """Store each indicator's coverage and bounds, and the rows that name no indicator."""
+    by_year = checkpointed(year_tallies(panel, config))
 
     def store_measures() -> None:
-        measures = checkpointed(measure_indicators(panel, config))
+        measures = checkpointed(measure_indicators(panel, config, by_year))
         draft.replace_all({tables.COVERAGE: measures, tables.BASELINE: measures})
 
-    unnamed = panel.where(in_scored_years(config) & F.col("indicator_code").isNull())
-    concurrently(draft.spark, store_measures, lambda: draft.replace(tables.NO_INDICATOR, unnamed))
+    def store_unnamed() -> None:
+        unnamed = in_scored_years(config) & F.col("indicator_code").isNull()
+        years = [year for (year,) in by_year.where(unnamed).select("year").collect()]
+        draft.replace(tables.NO_INDICATOR, panel.where(unnamed & F.col("year").isin(years)))
+
+    store_tallies = partial(draft.replace, tables.YEAR_TALLIES, by_year)
+    concurrently(draft.spark, store_measures, store_unnamed, store_tallies)
+
+
+def stored_scale(source: Draft | Warehouse) -> DataFrame:
+    """The scale that the stored indicator tables make up."""
+    measures = source.read(tables.COVERAGE).join(source.read(tables.BASELINE), "indicator_code")
+    categories, directions = source.read(tables.CATEGORIES), source.read(tables.DIRECTIONS)
+    return checkpointed(build_scale(measures, categories, directions))
 
 
 def store_normalized(draft: Draft, panel: DataFrame, config: ScoringConfig) -> None:
-    """Score the panel on the stored indicator tables, and report numbers too large to store."""
-    measures = draft.read(tables.COVERAGE).join(draft.read(tables.BASELINE), "indicator_code")
-    scale = build_scale(measures, draft.read(tables.CATEGORIES), draft.read(tables.DIRECTIONS))
-    rows = ScoredPanel(panel, checkpointed(scale), config).rows()
-    # Decimals are costly, so they are made after the sort, which reads its input twice.
-    normalized = as_normalized(tables.NORMALIZED.arrange(rows))
+    """Score the panel on the stored indicator tables, and report numbers too large to store.
+
+    The panel is read once: the stored tallies size the files and tell what went missing.
+    """
+    by_year = draft.read(tables.YEAR_TALLIES)
+    count_years = by_year.groupBy("year").sum("total_records").collect
+    scale, sizes = concurrently(draft.spark, partial(stored_scale, draft), count_years)
+    rows = tables.NORMALIZED.arrange(ScoredPanel(panel, scale, config).rows(), dict(sizes))
+    draft.replace(tables.NORMALIZED, as_normalized(rows), arranged=True)
+    overflows = oversized_numbers(draft.read(tables.NORMALIZED), by_year, scale)
+    draft.replace(tables.OVERFLOW_REPORT, overflows)
+    if config.on_overflow == "error" and (examples := draft.read(tables.OVERFLOW_REPORT).take(3)):
+        raise OverflowError(f"numbers too large to store: {[row.asDict() for row in examples]}")
+
+
+def store_through_normalized(
+    draft: Draft,
+    panel: DataFrame,
+    metadata: DataFrame,
+    overrides: catalog.Overrides,
+    config: ScoringConfig,
+) -> None:
+    """Store the indicator tables of a panel, and its normalized scores."""
     concurrently(
         draft.spark,
-        lambda: draft.replace(tables.NORMALIZED, normalized, arranged=True),
-        lambda: draft.replace(tables.OVERFLOW_REPORT, oversized_numbers(rows)),
+        lambda: store_coverage(draft, panel, config),
+        lambda: store_categories(draft, metadata, config),
+        lambda: store_directions(draft, metadata, overrides, config),
     )
-    if config.on_overflow == "error" and (examples := draft.read(tables.OVERFLOW_REPORT).take(3)):
-        raise OverflowError(f"numbers too large to store: {[row.asDict() for row in examples]}")
+    store_normalized(draft, panel, config)
 
 
 def store_final_scores(draft: Draft, config: ScoringConfig) -> None:

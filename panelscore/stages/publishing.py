@@ -30,17 +30,18 @@ def publish_drilldown(warehouse: Warehouse, config: ScoringConfig = DEFAULT) ->
 def publish_to_catalog(
     warehouse: Warehouse, database: str, config: ScoringConfig = DEFAULT
 ) -> None:
-    """Replace both views in an existing database, where other sessions and BI tools find them."""
-
-    def files(table: Table) -> str:
-        (write,) = warehouse.writes(table)
-        return f"parquet.`{write.replace('`', '``')}`"
-
-    explanation = f"(select {', '.join(views.EXPLANATION)} from {files(tables.DIRECTIONS)})"
-    explained = f"{files(tables.NORMALIZED)} left join {explanation} using (indicator_code)"
-    for name, columns, source in [
-        (DASHBOARD_VIEW, views.dashboard_columns(config), files(tables.FINAL_SCORES)),
-        (DRILLDOWN_VIEW, views.drilldown_columns(config), explained),
-    ]:
-        query = f"select {', '.join(columns)} from {source}"
-        warehouse.spark.sql(f"create or replace view {database}.{name} as {query}")
+    """Keep both views in an existing database, where other sessions and BI tools find them."""
+    if not warehouse.spark.catalog.databaseExists(database):
+        raise LookupError(f"the catalog has no database {database}")
+
+    def select(columns: list[str], table: Table) -> str:
+        return f"select {', '.join(columns)} from {{{table.name}}}"
+
+    dashboard = select(views.dashboard_columns(config), tables.FINAL_SCORES)
+    drilldown = (
+        f"{select(views.drilldown_columns(config), tables.NORMALIZED)}"
+        f" left join ({select(views.EXPLANATION, tables.DIRECTIONS)}) using (indicator_code)"
+    )
+    warehouse.define_views(
+        {f"{database}.{DASHBOARD_VIEW}": dashboard, f"{database}.{DRILLDOWN_VIEW}": drilldown}
+    )

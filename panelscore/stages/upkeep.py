@@ -1,26 +1,32 @@
 """Keeping indicator statistics and scores current as batches of corrections arrive.
 
-The original panel is never rewritten. The current panel is the original under the revision
-ledger, and each batch is turned into the signed rows by which it alters that.
+The original cells are stored once, in order of indicator and area, and never rewritten. The
+current panel is those cells under the revision ledger, and each batch is turned into the signed
+rows by which it alters that.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.config import ScoringConfig
+from panelscore.functions.scores import in_used_years
 from panelscore.operators import catalog, incremental
-from panelscore.operators.composite import SCORE_COLUMNS, with_composite_and_tier
+from panelscore.operators.composite import COUNTS, SCORE_COLUMNS, with_composite_and_tier
 from panelscore.operators.incremental import Batch
 from panelscore.operators.layout import partition_sizes
 from panelscore.operators.scale import build_scale, indicator_tallies, with_row_coverage
 from panelscore.operators.scoring import ScoredPanel
+from panelscore.session import concurrently
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.scratch import checkpointed
 from panelscore.sources.warehouse import Draft, Warehouse
-from panelscore.stages.merging import record_revisions
+from panelscore.stages.ledger import record_revisions, with_bucket
+
+_RULE_INPUTS = ("series_meta", "direction_overrides")
 
 
 def _require_tallied_method(config: ScoringConfig) -> None:
@@ -28,9 +34,23 @@ def _require_tallied_method(config: ScoringConfig) -> None:
         raise ValueError("grid coverage and percentile bounds can't be updated from changes alone")
 
 
+def _store_cells(draft: Draft, inputs: Inputs, config: ScoringConfig) -> DataFrame:
+    used = inputs.read("observations").where(in_used_years(config))
+    draft.replace(tables.OPENING_CELLS, with_bucket(draft, used))
+    return draft.read(tables.OPENING_CELLS)
+
+
+def _with_scores(totals: DataFrame, config: ScoringConfig) -> DataFrame:
+    """All totals, with a score and tier where the method gives one. The rest may get one later."""
+    if config.missing_pillar == "zero":
+        return with_composite_and_tier(totals, config)
+    totals = checkpointed(totals)
+    unscored = totals.where(sum(map(F.col, COUNTS)) == 0)
+    return with_composite_and_tier(totals, config).unionByName(unscored, allowMissingColumns=True)
+
+
 def _store_scores(draft: Draft, totals: DataFrame, config: ScoringConfig) -> None:
-    scores = with_composite_and_tier(totals, config)
-    draft.replace(tables.LIVE_SCORES, scores, arranged=True)
+    draft.replace(tables.LIVE_SCORES, _with_scores(totals, config), arranged=True)
 
 
 def _shift_scores(draft: Draft, scored: DataFrame, config: ScoringConfig) -> None:
@@ -39,8 +59,7 @@ def _shift_scores(draft: Draft, scored: DataFrame, config: ScoringConfig) -> Non
     years = list(partition_sizes(changes, "year"))
     if years:
         held = draft.read(tables.LIVE_SCORES).where(F.col("year").isin(years))
-        totals = incremental.updated_totals(held, changes)
-        scores = with_composite_and_tier(totals, config)
+        scores = _with_scores(incremental.updated_totals(held, changes), config)
         draft.replace_partitions(tables.LIVE_SCORES, scores, years, arranged=True)
 
 
@@ -64,9 +83,9 @@ def _store_scale(draft: Draft, config: ScoringConfig) -> DataFrame:
     return draft.read(tables.SCALE)
 
 
-def _record(draft: Draft, feed: DataFrame, panel: DataFrame, then: Callable[[Batch], None]) -> None:
-    ledger = draft.read(tables.LEDGER)
-    record_revisions(draft, feed, lambda changes: then(Batch(panel, ledger, changes)))
+def _record(draft: Draft, feed: DataFrame, then: Callable[[Batch], None]) -> None:
+    before = draft.read(tables.OPENING_CELLS), draft.read(tables.UPKEEP_LEDGER)
+    record_revisions(draft, feed, tables.UPKEEP_LEDGER, lambda new: then(Batch(*before, new)))
 
 
 def open_once(
@@ -91,57 +110,60 @@ def open_once(
 def open_stats(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
     """Store the coverage and bounds of the unrevised panel."""
     _require_tallied_method(config)
-    tallies = checkpointed(indicator_tallies(inputs.read("observations"), config))
+    tallies = checkpointed(indicator_tallies(_store_cells(draft, inputs, config), config))
     draft.replace_all({tables.TALLIES: tallies, tables.PUBLISHED_TALLIES: tallies})
     _store_stats(draft, config)
 
 
-def revise_stats(draft: Draft, feed: DataFrame, panel: DataFrame, config: ScoringConfig) -> None:
+def revise_stats(draft: Draft, feed: DataFrame, config: ScoringConfig) -> None:
     """Bring the stored coverage and bounds up to date with a batch of revisions."""
 
     def apply(batch: Batch) -> None:
         _shift_tallies(draft, batch, config)
         _store_stats(draft, config)
 
-    _record(draft, feed, panel, apply)
+    _record(draft, feed, apply)
 
 
 def open_frozen_scores(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
     """Store a fitted scale, to be kept as it is, and the unrevised panel's scores on it."""
-    scored = ScoredPanel.from_inputs(inputs, config)
+    scored = ScoredPanel.from_inputs(inputs, config, _store_cells(draft, inputs, config))
     draft.replace(tables.SCALE, scored.scale)
     _store_scores(draft, incremental.opening_totals(scored), config)
 
 
-def revise_frozen_scores(
-    draft: Draft, feed: DataFrame, panel: DataFrame, config: ScoringConfig
-) -> None:
+def revise_frozen_scores(draft: Draft, feed: DataFrame, config: ScoringConfig) -> None:
     """Bring the stored scores up to date with a batch of revisions, on the stored scale."""
     scale = draft.read(tables.SCALE)
 
     def apply(batch: Batch) -> None:
         _shift_scores(draft, ScoredPanel(batch.signed_rows, scale, config).rows(), config)
 
-    _record(draft, feed, panel, apply)
+    _record(draft, feed, apply)
 
 
-def open_scores(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
-    """Store the unrevised panel's scores, and all that is needed to refit their scale."""
-    _require_tallied_method(config)
-    panel, metadata = inputs.read("observations"), inputs.read("series_meta")
-    overrides = inputs.read("direction_overrides")
+def _store_rules(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
+    draft.marks["rules"] = inputs.fingerprint(_RULE_INPUTS)
+    metadata, overrides = map(inputs.read, _RULE_INPUTS)
     draft.replace_all(
         {
             tables.CATEGORIES: catalog.indicator_categories(metadata, config),
             tables.DIRECTIONS: catalog.indicator_directions(metadata, overrides, config),
-            tables.TALLIES: indicator_tallies(panel, config),
         }
     )
+
+
+def open_scores(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
+    """Store the unrevised panel's scores, and all that is needed to refit their scale."""
+    _require_tallied_method(config)
+    steps = [partial(store, draft, inputs, config) for store in (_store_cells, _store_rules)]
+    panel, _ = concurrently(draft.spark, *steps)
+    draft.replace(tables.TALLIES, indicator_tallies(panel, config))
     scored = ScoredPanel(panel, _store_scale(draft, config), config)
     _store_scores(draft, incremental.opening_totals(scored), config)
 
 
-def revise_scores(draft: Draft, feed: DataFrame, panel: DataFrame, config: ScoringConfig) -> None:
+def revise_scores(draft: Draft, feed: DataFrame, config: ScoringConfig) -> None:
     """Bring the stored scale and scores up to date with a batch of revisions."""
     old_scale = draft.read(tables.SCALE)
 
@@ -150,9 +172,18 @@ def revise_scores(draft: Draft, feed: DataFrame, panel: DataFrame, config: Scori
         new_scale = _store_scale(draft, config)
         _shift_scores(draft, incremental.rescored_rows(batch, old_scale, new_scale, config), config)
 
-    _record(draft, feed, panel, apply)
+    _record(draft, feed, apply)
+
+
+def follow_rules(warehouse: Warehouse, inputs: Inputs, config: ScoringConfig) -> None:
+    """If the metadata or the overrides have changed, rescore the indicators that this affects."""
+    if warehouse.mark("rules") != inputs.fingerprint(_RULE_INPUTS):
+        with warehouse.draft() as draft:
+            _store_rules(draft, inputs, config)
+            revise_scores(draft, inputs.read("revisions").limit(0), config)
 
 
 def live_scores(warehouse: Warehouse) -> DataFrame:
     """The published scores and tiers, without the running totals stored beside them."""
-    return warehouse.read(tables.LIVE_SCORES).select(*SCORE_COLUMNS)
+    scored = warehouse.read(tables.LIVE_SCORES).where(F.col("esg_tier").isNotNull())
+    return scored.select(*SCORE_COLUMNS)

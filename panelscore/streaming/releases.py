@@ -12,6 +12,16 @@ from panelscore.sources.warehouse import Draft, Warehouse
 from panelscore.streaming.runner import start_committing
 
 
+def _append_lines(draft: Draft, lines: DataFrame) -> None:
+    wide = reshape.release_rows(csv_files.parse_lines(lines))
+    concurrently(
+        draft.spark,
+        lambda: draft.append(tables.INGESTED_PANEL, reshape.to_long(wide)),
+        lambda: draft.append(tables.BAD_LINE_CELLS, reshape.unreadable_cells(wide)),
+        lambda: draft.append(tables.BAD_LINES, csv_files.malformed_lines(lines)),
+    )
+
+
 def ingest_lines(
     lines: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -20,14 +30,16 @@ def ingest_lines(
     Header lines are dropped. Malformed lines and unreadable cells are quarantined in the same
     commit as the numbers.
     """
+    return start_committing(lines, warehouse, "ingest_lines", _append_lines, interval)
+
+
+def ingest_files(
+    paths: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Append the numbers in arriving wide CSV files, of any size, to ``ingested_panel``."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        wide = reshape.release_rows(csv_files.parse_lines(batch))
-        concurrently(
-            draft.spark,
-            lambda: draft.append(tables.INGESTED_PANEL, reshape.to_long(wide)),
-            lambda: draft.append(tables.BAD_LINE_CELLS, reshape.unreadable_cells(wide)),
-            lambda: draft.append(tables.BAD_LINES, csv_files.malformed_lines(batch)),
-        )
-
-    return start_committing(lines, warehouse, "ingest_lines", apply, interval)
+        if arrived := [row.path for row in batch.collect()]:
+            _append_lines(draft, csv_files.read_numbered_lines(draft.spark, arrived))
+
+    return start_committing(paths, warehouse, "ingest_files", apply, interval)

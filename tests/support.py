@@ -33,6 +33,8 @@ PILLAR_POINTS = (
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables of one size, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -30,6 +30,23 @@ def test_a_bad_constant_is_a_usage_error(assignment):
         cli.main(["run", "top_countries", "--data", "unread", "--set", assignment])
 
 
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        ("run wide_clean --data d --warehouse w", "no use for --warehouse"),
+        ("run top_countries --data d --database b", "no use for --database"),
+        ("run release_diff --data d --set clamp=True", "no use for --set"),
+        ("stream ingest_lines --arrivals a --warehouse w --set clamp=True", "no use for --set"),
+        ("run full_refresh --data d", "needs --warehouse"),
+        ("run top_countries", "needs --data"),
+    ],
+)
+def test_options_that_do_not_suit_the_job_are_a_usage_error(capsys, arguments, complaint):
+    with pytest.raises(SystemExit):
+        cli.main(arguments.split())
+    assert complaint in capsys.readouterr().err
+
+
 def test_running_a_job(spark, awkward_folder, tmp_path):
     location, output = str(tmp_path / "warehouse"), str(tmp_path / "output")
     folders = ["--data", awkward_folder, "--warehouse", location, "--output", output]

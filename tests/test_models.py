@@ -1,6 +1,7 @@
 """Models are compared with dense solutions, or measured on rows that they never saw."""
 
 import hashlib
+import itertools
 import random
 from dataclasses import replace
 from decimal import Decimal
@@ -11,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT, INCOME_GROUPS
-from panelscore.models import clusters, correlation, factors, forecast, income
+from panelscore.models import clusters, correlation, factors, forecast, income, levels
+from panelscore.models.bootstrap import resample_indicators
 from panelscore.operators.composite import PILLAR_SCORES
 from panelscore.operators.scoring import ScoredPanel
-from panelscore.plans import modelling
+from panelscore.plans import methods, modelling
 from panelscore.plans.common import score_observations
 from panelscore.plans.scoring_sql import CELL_SCORES_SQL, FINAL_SCORES_SQL
 from panelscore.sources.inputs import Inputs
@@ -206,3 +208,78 @@ def test_a_contradictory_mix_is_unusual_but_a_uniformly_good_one_is_not(spark):
     (flagged,) = [row for row in found if row.is_unusual]
     assert (flagged.country_code, flagged.oddest_indicator) == ("mixed", "S5")
     assert flagged.expected_score > flagged.reported_score + 30
+
+
+def test_contradictory_profiles_planted_in_the_sample_are_found(spark):
+    folder, rng = sample_folder("sf0.01"), np.random.default_rng(0)
+    scored, cells = score_observations(spark, folder, DEFAULT), cells_of(folder)
+    # Deliberate corruption, made up for the test: half of a profile's scores are mirrored.
+    planted = []
+    for _, profile in cells.sort_values("indicator_code").groupby(["country_code", "year"]):
+        half = profile.iloc[::2]
+        clearly_moved = (abs(100 - 2 * half.cell_score) >= 40).sum()
+        if clearly_moved >= max(3, len(half) / 4) and rng.random() < 0.06:
+            planted.append(half[["country_code", "year", "indicator_code"]])
+    marks = spark.createDataFrame(pd.concat(planted)).join(scored.scale, "indicator_code")
+    marks = marks.selectExpr(*planted[0], "min_value + max_value as mirror")
+    panel = scored.panel.join(marks, list(planted[0]), "left")
+    panel = panel.withColumn("value", F.expr("coalesce(mirror - value, value)"))
+
+    found = factors.profile_surprise(replace(scored, panel=panel)).toPandas()
+    keys = pd.concat(planted)[["country_code", "year"]].drop_duplicates().assign(planted=True)
+    found = found.merge(keys, "left")
+    assert len(keys) >= 25
+    assert found[found.planted.notna()].is_unusual.mean() >= 0.8
+    assert found[found.planted.isna()].is_unusual.mean() <= 0.01
+
+
+def test_models_take_more_than_a_thousand_indicators(spark):
+    values = np.random.default_rng(0).integers(0, 101, (32, 1100))
+    values[:2] = [[0], [100]]
+    codes = [f"S{n:04}" for n in range(values.shape[1])]
+    rows = [("", f"C{a:02}", "", codes[i], 2025, float(v)) for (a, i), v in np.ndenumerate(values)]
+    metadata = frame(spark, "series_meta", [(code, "Social") for code in codes])
+    scored = ScoredPanel.fit(frame(spark, "observations", rows), metadata)
+    pairs = correlation.correlated_pairs(scored).toArrow().to_pandas()
+    found = pairs.sort_values(["indicator_a", "indicator_b"]).correlation
+    np.testing.assert_allclose(found, np.corrcoef(values.T)[np.triu_indices(1100, 1)], atol=1e-9)
+    adjusted = levels.adjusted_levels(scored).toPandas()
+    np.testing.assert_allclose(adjusted.adjusted_score, adjusted.plain_mean, atol=0.05)
+
+
+def test_imputation_remembers_a_series_last_reported_long_ago(spark):
+    cells = [("A", "S1", 2025, 0), ("B", "S1", 2025, 100)]
+    cells += [("C", "S1", 2005, 90), ("C", "S2", 2025, 1)]
+    metadata = frame(spark, "series_meta", [("S1", "Social"), ("S2", "Social")])
+    panel = frame(spark, "observations", [("", area, "", *rest) for area, *rest in cells])
+    scored = ScoredPanel.fit(panel, metadata)
+    estimates = factors.impute_report_year(scored, F.lit(False)).where("country_code = 'C'")
+    assert estimates.first().predicted_score > 70
+
+
+def test_resampling_matches_all_possible_draws(spark):
+    values = {"A": (100, 100, 0), "B": (0, 60, 100), "C": (50, 0, 61), "D": (20, None, None)}
+    rows = [("", a, "", f"S{i}", 2025, v) for a in values for i, v in enumerate(values[a])]
+    panel = frame(spark, "observations", [*rows, ("", "E", "", "unknown", 2025, 1.0)])
+    metadata = frame(spark, "series_meta", [(f"S{i}", "Social") for i in range(3)])
+    found = resample_indicators(ScoredPanel.fit(panel, metadata), trials=4000).collect()
+
+    table = pd.DataFrame(values | {"E": None}, dtype=float)
+    draws = itertools.product(range(3), repeat=3)
+    scores = pd.DataFrame([table.iloc[list(draw)].mean().fillna(0) / 3 for draw in draws])
+    ranks = scores.rank(axis=1, ascending=False, method="first")
+    tiers = ranks.map(lambda rank: {1: "High", 5: "Low"}.get(rank, "Medium"))
+    assert len(found) == 5
+    for area, score, tier, *intervals, probability in found:
+        exact = np.quantile([scores[area], ranks[area]], [0.05, 0.95], 1, method="inverted_cdf").T
+        assert float(score) == pytest.approx(table.mean().fillna(0)[area] / 3, abs=0.005)
+        assert list(map(float, intervals)) == pytest.approx(np.ravel(exact), abs=0.005)
+        assert probability == pytest.approx((tiers[area] == tier).mean(), abs=0.03)
+
+
+def test_tier_confidence_describes_the_published_scores_and_repeats(spark, folder):
+    found = methods.tier_confidence(spark, folder)
+    columns = ["country_code", "esg_score", "esg_tier"]
+    expected = run_sql(folder, f"FROM ({FINAL_SCORES_SQL}) WHERE year = 2025")
+    assert_same_rows(found.select(columns), expected.select(columns))
+    assert bag(found) == bag(methods.tier_confidence(spark, folder))

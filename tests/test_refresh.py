@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT
-from panelscore.plans import scoring, scoring_sql
+from panelscore.plans import analysis, reports, scoring, scoring_sql, updates
 from panelscore.plans.refresh import full_refresh, reconcile, run_refresh
 from panelscore.plans.refresh_sql import REFRESHED_DASHBOARD_SQL, REFRESHED_ROWS_SQL
 from panelscore.sources import tables
@@ -125,3 +125,37 @@ def test_the_drilldown_preview_shows_rows_of_the_view(spark, awkward_folder):
     view = run_sql(awkward_folder, f"FROM ({scoring_sql.DRILLDOWN_SQL}) WHERE year = 2025")
     assert preview.total() == 3
     assert preview <= bag(row.values() for row in view.to_pylist())
+
+
+def test_checks_reports_and_analyses_only_read_what_is_published(spark, warehouse, tmp_path):
+    def files():
+        return sorted(tmp_path.rglob("*"))
+
+    def run(job):
+        return job(spark, "no inputs", warehouse.location)
+
+    before, top = files(), warehouse.read(tables.TOP_REPORT)
+    assert bag(run(reports.top_countries)) == bag(top)
+    assert bag(run(scoring.dashboard_leaders).select(top.columns)) == bag(top.where("position < 4"))
+    assert run(scoring.drilldown_preview).count() == 3
+    scores = ["country_code", "year", "esg_score"]
+    published = warehouse.read(tables.FINAL_SCORES).select(scores)
+    assert bag(run(analysis.score_movement).select(scores)) == bag(published)
+    assert files() == before
+
+
+def test_a_report_fails_without_its_tables(spark, awkward_folder, tmp_path):
+    with pytest.raises(LookupError, match="no published table"):
+        reports.coverage_summary(spark, awkward_folder, str(tmp_path))
+
+
+def test_a_reload_keeps_the_panel_categorized(spark, awkward_folder, warehouse):
+    updates.year_reload(spark, awkward_folder, warehouse.location)
+    reloaded = Warehouse(spark, warehouse.location).read(tables.CATEGORIZED_PANEL)
+    assert bag(reloaded) == bag(warehouse.read(tables.CATEGORIZED_PANEL))
+
+
+def test_catalog_views_follow_a_table_that_another_job_replaces(spark, awkward_folder, warehouse):
+    scoring.scores_dashboard(spark, awkward_folder, warehouse.location)
+    dashboard = spark.newSession().table(f"reporting.{DASHBOARD_VIEW}")
+    assert_same_rows(dashboard, run_sql(awkward_folder, scoring_sql.DASHBOARD_SQL))

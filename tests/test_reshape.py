@@ -7,10 +7,11 @@ import random
 import pytest
 
 from panelscore.operators import reshape
-from panelscore.plans.preparation import load_metadata, long_panel_build
-from panelscore.sources import csv_files
+from panelscore.plans.preparation import load_metadata, long_panel_build, wide_export
+from panelscore.sources import csv_files, tables
 from panelscore.sources.inputs import Inputs
-from tests.support import bag, frame
+from panelscore.sources.warehouse import Warehouse
+from tests.support import bag, frame, settings, write_inputs
 
 IDENTIFIERS = "column1 string, column2 string, column3 string, column4 string"
 METADATA_HEADER = "series_code,topic,indicator_name,unit_of_measure,long_definition"
@@ -94,12 +95,39 @@ def test_metadata_files_keep_awkward_text(spark, tmp_path):
 
 
 def test_a_wrong_header_fails_the_load(spark, tmp_path):
-    swapped = METADATA_HEADER.replace("series_code,topic", "topic,series_code")
-    (tmp_path / "meta.csv").write_text(f"{swapped}\na,b,c,d,e\n")
-    with pytest.raises(Exception, match="header does not conform"):
+    (tmp_path / "meta.csv").write_text(f"{METADATA_HEADER.replace('topic', 'theme')}\na,b,c,d,e\n")
+    with pytest.raises(ValueError, match="lacks topic"):
         load_metadata(spark, str(tmp_path / "meta.csv"))
 
 
+def test_metadata_files_may_have_further_columns_in_any_order(spark, tmp_path):
+    folder = tmp_path / "series_meta.csv"
+    folder.mkdir()
+    (folder / "plain.csv").write_text(f"{METADATA_HEADER}\na,b,c,d,e\n")
+    header = "Topic,licence,long_definition,series_code,unit_of_measure,indicator_name,"
+    (folder / "full [v2].csv").write_text(f'{header}\nb,"x,y",e,a,d,c,\n', "utf-8-sig")
+    assert bag(Inputs(spark, str(tmp_path)).read("series_meta")) == {tuple("abcde"): 2}
+
+
+def test_a_large_file_is_numbered_across_its_blocks(spark, tmp_path):
+    lines = [f"line {number}\r" * (number % 7) for number in range(1, 5000)]
+    (tmp_path / "large.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        numbered = csv_files.read_numbered_lines(spark, [str(tmp_path / "large.csv")])
+    assert len(numbered.inputFiles()) > 10
+    assert bag(numbered) == bag(("large.csv", *line) for line in enumerate(lines, start=1))
+
+
+def test_an_export_keeps_every_year_and_series_and_reports_conflicts(spark, tmp_path):
+    values = [("A", 2026, 1.0), ("A", 1950, 2.0), ("A", 1950, 3.0), ("B", 2000, None)]
+    rows = [("n", area, "i", "X", year, value) for area, year, value in values]
+    folder, location = write_inputs(tmp_path / "in", observations=rows), str(tmp_path / "out")
+    exported = wide_export(spark, folder, location).select("country_code", "y1950", "y2026")
+    assert bag(exported) == bag([("A", 3.0, 1.0), ("B", None, None)])
+    conflicts = Warehouse(spark, location).read(tables.EXPORT_CONFLICT_REPORT)
+    assert bag(conflicts) == {("n", "A", "i", "X", 1950, 2.0, 3.0): 1}
+
+
 def test_inputs_may_be_csv_files(spark, awkward_folder, tmp_path):
     with open(tmp_path / "wide_import.csv", "w", encoding="utf-8-sig", newline="") as file:
         csv.writer(file).writerows(Inputs(spark, awkward_folder).read("wide_import").collect())

@@ -1,6 +1,8 @@
 """What the jobs rely on at scale: even tasks, measured broadcasts, pruned scans, safe scratch."""
 
 import re
+import uuid
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -8,18 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT
+from panelscore.models.analogues import without_surplus_copies
 from panelscore.operators.audits import series_outliers
+from panelscore.operators.hierarchy import descendant_scores, trace_ancestry
 from panelscore.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from panelscore.operators.layout import gathered_by, partition_sizes
 from panelscore.operators.ranking import first_per_group
-from panelscore.plans import preparation, profiling, scoring
+from panelscore.plans import preparation, profiling, scoring, updates
 from panelscore.plans.audits_sql import VALUE_OUTLIERS_SQL
 from panelscore.plans.common import score_observations
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.scratch import scratch_path, shared_folder
 from panelscore.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, bag, frame, run_sql, settings
+from panelscore.stages import upkeep
+from tests.support import assert_same_rows, bag, frame, run_sql, sample_folder, settings
 
 
 @pytest.fixture
@@ -36,6 +41,25 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def recorded_stages(spark):
+    """Collects the metrics of the stages that run within the block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield stages
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+
+
+def scans(spark, stages, table):
+    """How many stages read as many rows as a sample table has."""
+    rows = Inputs(spark, sample_folder("sf0.01")).read(table).count()
+    return sum(stage.inputRecords() == rows for stage in stages)
+
+
 @pytest.fixture
 def skewed(spark):
     """Half of these rows are copies of one row, and a tenth have no key."""
@@ -118,6 +142,66 @@ def test_clustered_tables_let_reads_skip(spark, awkward_folder, tmp_path, plan,
     assert re.search(r"PartitionFilters: .*= 2020", plan(one_year))
 
 
+def test_scoring_reads_the_observations_three_times_at_most(spark):
+    with recorded_stages(spark) as stages:
+        scoring.country_year_scores(spark, sample_folder("sf0.01"))
+    assert 2 <= scans(spark, stages, "observations") <= 3
+
+
+def test_a_release_is_unpivoted_once(spark):
+    with recorded_stages(spark) as stages:
+        preparation.long_panel_build(spark, sample_folder("sf0.01"))
+    assert scans(spark, stages, "wide_import") == 1
+
+
+def test_a_small_batch_reads_little_of_the_panel_and_leaves_the_ledger_alone(spark, tmp_path):
+    cells = spark.range(1_000_000).selectExpr(
+        "string(id % 500) as country_code",
+        "string(id div 500 % 100) as indicator_code",
+        "int(2006 + id div 50000) as year",
+        "double(id % 97) as value",
+    )
+    cells.write.parquet(str(tmp_path / "observations.parquet"))
+    instant = F.lit(updates.MID_YEAR_CLOSE)
+    feed = cells.where("value = 50").withColumns(
+        {"revision_id": F.xxhash64(*cells.columns), "change_type": F.lit("upsert")}
+        | {"published_at": instant, "received_at": instant, "remark": F.lit("")}
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    upkeep.open_once(warehouse, Inputs(spark, str(tmp_path)), DEFAULT, upkeep.open_stats)
+    with warehouse.draft() as draft:
+        upkeep.revise_stats(draft, feed, DEFAULT)
+    (first_run,) = warehouse.folders(tables.UPKEEP_LEDGER)
+
+    few = [(n, str(n), "7", 2010, 40.5, "upsert", *[updates.MID_YEAR_CLOSE] * 2) for n in range(3)]
+    with recorded_stages(spark) as stages, warehouse.draft() as draft:
+        upkeep.revise_stats(draft, frame(spark, "revisions", few), DEFAULT)
+    assert 0 < sum(stage.inputRecords() for stage in stages) < 100_000
+    assert warehouse.folders(tables.UPKEEP_LEDGER)[:-1] == [first_run]
+
+
+def test_a_parent_of_most_areas_is_summed_before_it_is_joined(spark, as_if_large):
+    countries = spark.range(3000).selectExpr(
+        "string(id) as country_code", "string(least(id - 1, 1)) as parent_code"
+    )
+    scores = countries.selectExpr("*", "2025 as year", "1.00 as esg_score", "'Low' as esg_tier")
+    ancestry = trace_ancestry(countries)
+    with recorded_stages(spark) as stages:
+        found = descendant_scores(scores, ancestry).select("ancestor_code", "scored_descendants")
+        assert dict(found.collect()) == {"0": 2999, "1": 2998}
+    # Only the join on each area's own code, which is never skewed, reads two rows for an area.
+    assert sum(stage.shuffleReadRecords() > 4000 for stage in stages) == 1
+
+
+def test_copies_of_a_common_vector_are_dropped_before_the_shuffle(spark, as_if_large):
+    vectors = spark.range(0, 30_000, 1, 4).selectExpr(
+        "string(id) as country_code", "2025 as year", "array(int(id % 3), 7) as vector"
+    )
+    with recorded_stages(spark) as stages:
+        assert len(without_surplus_copies(vectors, 5).collect()) == 3 * 6
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
 def test_scratch_goes_to_the_shared_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

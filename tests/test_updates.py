@@ -1,16 +1,19 @@
 """Updates can be repeated, cut into batches and applied in any order."""
 
+import os
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 
 from panelscore.config import ScoringConfig
 from panelscore.plans import preparation, updates, updates_sql
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import SCHEMAS
 from panelscore.sources.warehouse import Warehouse
 from panelscore.stages.merging import merge_revisions
-from tests.support import assert_same_rows, bag, run_sql
+from tests.support import arrow_table, assert_same_rows, bag, run_sql, write_inputs
 
 
 @pytest.mark.parametrize(
@@ -71,3 +74,53 @@ def test_rescoring_does_not_depend_on_the_batches(spark, awkward_folder, tmp_pat
     assert_same_rows(rescore(), expected)
     with pytest.raises(ValueError, match="another job, panel or method"):
         updates.incremental_rescore(spark, awkward_folder, str(tmp_path), ScoringConfig(clamp=True))
+
+
+@pytest.fixture
+def three_areas(tmp_path):
+    """A and B span the scale. The feed takes C's only row, of no pillar, and gives it a score."""
+    cells, instant = [("A", "E1", 0), ("B", "E1", 10), ("C", "U1", 1)], updates.MID_YEAR_CLOSE
+    folder = write_inputs(
+        tmp_path / "inputs",
+        observations=[("", area, "", code, 2025, value) for area, code, value in cells],
+        series_meta=[("E1", "Environment"), ("U1", "Other")],
+        revisions=[
+            (1, "C", "U1", 2025, None, "delete", instant, instant),
+            (2, "C", "E1", 2025, 4, "upsert", instant, instant),
+        ],
+    )
+    return folder, str(tmp_path / "warehouse")
+
+
+def rescored(spark, places, **options):
+    scores = updates.incremental_rescore(spark, *places, cutoffs=(), **options)
+    return {row.country_code: str(row.esg_score) for row in scores.collect()}
+
+
+@pytest.mark.parametrize("merge_first", [True, False])
+def test_merging_and_rescoring_may_share_a_warehouse(spark, three_areas, merge_first):
+    if merge_first:
+        updates.revision_merge(spark, *three_areas)
+    assert rescored(spark, three_areas) == {"A": "0.00", "B": "33.33", "C": "13.33"}
+    merged = updates.revision_merge(spark, *three_areas)
+    assert bag(merged.select("country_code", "value")) == bag([("A", 0), ("B", 10), ("C", 4)])
+
+
+def test_rescoring_skips_missing_pillars_and_follows_a_new_override(spark, three_areas):
+    config = ScoringConfig(missing_pillar="skip")
+    assert rescored(spark, three_areas, config=config) == {"A": "0.00", "B": "100.00", "C": "40.00"}
+    overrides = arrow_table(SCHEMAS["direction_overrides"], [("E1", "Lower_Better", "Pollution")])
+    pq.write_table(overrides, f"{three_areas[0]}/direction_overrides.parquet")
+    assert rescored(spark, three_areas, config=config) == {"A": "100.00", "B": "0.00", "C": "60.00"}
+
+
+def test_only_data_files_change_the_fingerprint_of_an_input(spark, tmp_path):
+    folder, inputs = tmp_path / "observations.parquet", Inputs(spark, str(tmp_path))
+    folder.mkdir()
+    (folder / "part-0.parquet").touch()
+    before = inputs.fingerprint(["observations"])
+    (folder / "_SUCCESS").touch()
+    os.utime(folder, (0, 0))
+    assert inputs.fingerprint(["observations"]) == before
+    (folder / "part-1.parquet").touch()
+    assert inputs.fingerprint(["observations"]) != before
