@@ -41,7 +41,7 @@ _FORMATS = (
     r"\b(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})\b",
     rf"\b(?<![0-9]\.)(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})\b(?!\.[0-9])",
     r"(?P<phone>(?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b",
-    r"\+(?:[17]|[0-9]{2,3}?)[ .-]?(?P<phone>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})\b",
+    r"\+(?:[17]|[0-9]{2,3}?)[ .-]?(?P<phone>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})\b(?!\.[0-9])",
 )
 _FORMATTED = regex.compile("|".join(_FORMATS))
 

@@ -31,6 +31,7 @@ def replaced(text, key=KEY):
         ("пётр@example.org", ["email"], r"[а-я]{4}@[a-z]{7}\.org"),
         ("+1 (017) 555-0113!!", ["phone"], r"\+1 \(\d{3}\) \d{3}-\d{4}!!"),
         ("+33 1 99 00 12 34.", ["phone"], r"\+33 \d( \d\d){4}\."),
+        ("+1 017-555-0113 10.0.0.1", ["phone", "ip"], r"\+1 (\d{3}-){2}\d{4} \d\d(\.\d){3}"),
         ("at 192.0.2.17.", ["ip"], r"at (1\d|2[0-5])\d\.\d\.\d\.[1-9]\d\."),
         ("4111-1111-1111-1111", ["card"], r"4\d{3}(-\d{4}){3}"),
         ("000-12-3456", ["ssn"], r"\d{3}-\d\d-\d{4}"),
