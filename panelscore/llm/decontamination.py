@@ -2,13 +2,14 @@
 
 Texts are compared on their lower-cased letters and digits, with everything else as single spaces.
 Items are cut into overlapping passages, and a document leaks an item if it holds any of them
-within the edit budget. The passages go to the documents in blocks of a fixed size, so the corpus
-is read once and never shuffled.
+within the edit budget. The passages go to the documents in blocks of a fixed size. The corpus is
+read once for each block, and with a single block it isn't shuffled.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelscore.llm.qgram_filter import PassageIndex
 from panelscore.llm.texts import folded, in_chunks, text_function
+from panelscore.operators.joins import join_lookup
 from panelscore.sources.scratch import spooled
 
 _COMPARED_CATEGORIES = "LMN"
@@ -67,27 +69,41 @@ def find_leaks(
     rows stay, with all their columns but an earlier ``leaks``. One index holds about
     ``block_passages`` passages.
     """
-    return docs.withColumn("leaks", _leaks(benchmark, rule, block_passages))
+    searched = _search(docs.drop("leaks"), benchmark, rule, block_passages)
+    return searched.select("row.*", "leaks")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_passages: int = 16_384
 ) -> DataFrame:
     """The unchanged rows in which :func:`find_leaks` finds nothing."""
-    return docs.filter(F.size(_leaks(benchmark, rule, block_passages)) == 0)
+    return _search(docs, benchmark, rule, block_passages).filter("size(leaks) = 0").select("row.*")
 
 
-def _leaks(benchmark: DataFrame, rule: LeakRule, block_passages: int) -> Column:
+def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_size: int) -> DataFrame:
+    """Each ``row`` of the documents with its ``leaks``."""
     passage = F.explode(text_function(rule.passages, "array<string>")("text")).alias("passage")
     items = benchmark.filter(F.col("item_id").isNotNull())
     passages = spooled(items.select(F.col("item_id").cast("long"), passage).distinct())
-    blocks = math.ceil(passages.count() / block_passages)
-    found = [F.array().cast(_LEAKS_SQL)]
-    for number in range(blocks):
+    blocks = max(1, math.ceil(passages.count() / block_size))
+
+    def leaks_of(number: int) -> Column:
         block = passages.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).toArrow()
-        if len(block):
-            found.append(_leaks_of_block(block, rule.error_rate))
-    return F.sort_array(F.concat(*found))
+        return _leaks_of_block(block, rule.error_rate) if len(block) else F.array().cast(_LEAKS_SQL)
+
+    searched = docs.select(F.struct("*").alias("row"), leaks_of(0).alias("leaks"))
+    if blocks > 1:
+        # Each further block is searched and its few hits stored before the next one is fetched.
+        hits = [
+            spooled(docs.select(F.md5("text").alias("digest"), F.explode(leaks_of(number))))
+            for number in range(1, blocks)
+        ]
+        by_text = reduce(DataFrame.union, hits).groupBy("digest")
+        more = by_text.agg(F.collect_set("col").alias("more"))
+        searched = searched.withColumn("digest", F.md5("row.text"))
+        searched = join_lookup(searched, spooled(more), ["digest"], "left")
+        searched = searched.withColumn("leaks", F.coalesce(F.concat("leaks", "more"), "leaks"))
+    return searched.select("row", F.sort_array("leaks").alias("leaks"))
 
 
 def _leaks_of_block(block: pa.Table, error_rate: float) -> Column:
