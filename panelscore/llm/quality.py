@@ -78,8 +78,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the ``statistics`` column of texts known to be good, and of any web texts.
 
-    The weights are fitted on at most ``sample_rows`` distinct rows of either table, chosen by
-    hash, each weighted by its copies. Unless it is given, the ``prior`` share of good web text is
+    The weights are fitted on at most ``sample_rows`` distinct rows of either table, drawn by
+    hash and weighted by their copies. Unless it is given, the ``prior`` share of good web text is
     estimated from all rows. Both tables are read twice, so they should be stored.
     """
     good, good_mass, good_half = _sample(trusted, sample_rows)
@@ -194,11 +194,25 @@ def _half() -> Column:
 
 
 def _sample(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to ``limit`` distinct statistics, weights that add up to 1, and the half each is in."""
-    distinct = rows.filter(F.col("statistics").isNotNull()).groupBy("statistics").count()
-    sample = distinct.orderBy(F.xxhash64("statistics")).limit(limit).withColumn("half", _half())
-    statistics, copies, halves = (column.combine_chunks() for column in sample.toArrow().columns)
-    return _matrix(statistics), copies.to_numpy() / copies.to_numpy().sum(), halves.to_numpy()
+    """Up to ``limit`` distinct statistics, weights that add up to 1, and the half each is in.
+
+    It is a priority sample (Duffield et al., 2007), so a text with very many copies is sure to be
+    in it, and weighs what it does in the table.
+    """
+    draw = (F.pmod(F.xxhash64("statistics"), F.lit(2**52)) + 1) / 2**52
+    sample = (
+        rows.filter(F.col("statistics").isNotNull())
+        .groupBy("statistics")
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"priority": F.col("copies") / draw, "half": _half()})
+        .orderBy(F.desc("priority"))
+        .limit(limit + 1)
+        .toArrow()
+    )
+    sample, cutoff = sample[:limit], sum(sample["priority"][limit:].to_pylist())
+    mass = np.maximum(sample["copies"].to_numpy(), cutoff)
+    statistics = _matrix(sample["statistics"].combine_chunks())
+    return statistics, mass / mass.sum(), sample["half"].to_numpy()
 
 
 def _histogram(rows: DataFrame, score: Column) -> np.ndarray:

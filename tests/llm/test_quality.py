@@ -70,6 +70,16 @@ def test_it_learns_without_negatives_from_a_web_that_is_mostly_junk(spark):
     assert scores[None] == scores[""] == scores[" \n"] == 0
 
 
+def test_a_flood_of_copies_does_not_distort_the_sample(spark):
+    trusted = [prose(seed, 70) for seed in range(200)] + [prose(0, 70)] * 200
+    web = [prose(seed, 70) for seed in range(1000)] + [prose(0, 70)] * 1000
+    web += map(junk, range(500))
+    model = fit_quality_model(measured(spark, trusted), measured(spark, web), sample_rows=300)
+    unseen = [*map(junk, range(6000, 6030)), *(prose(seed, 70) for seed in range(6030, 6060))]
+    scored = score_quality(documents(spark, enumerate(unseen)), model).collect()
+    assert all((row.score >= 0.3) == (row.doc_id >= 30) for row in scored)
+
+
 def test_empty_tables(spark):
     model = fit_quality_model(measured(spark, []), measured(spark, ["some words"]))
     scored = score_quality(documents(spark, [(1, "some words"), (2, None)]), model)
