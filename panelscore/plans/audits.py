@@ -1,4 +1,7 @@
-"""Jobs that find faults in the data and the rules before they reach a published score."""
+"""Jobs that find faults in the data and the rules before they reach a published score.
+
+Given a ``location``, they examine the panel or the scores stored there instead of the observations.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +11,8 @@ from panelscore.functions.rounding import as_points
 from panelscore.operators import audits, breakdown, catalog, profiling
 from panelscore.operators.sampling import stratified_sample
 from panelscore.operators.scale import baseline_values
-from panelscore.operators.scoring import shown
-from panelscore.plans.common import input_directions, input_release, score_observations, scores_for
+from panelscore.operators.scoring import ScoredPanel, shown
+from panelscore.plans.common import input_directions, input_release, inputs_for, scores_for
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.schemas import CELL
 
@@ -27,16 +30,16 @@ __all__ = [
 
 
 def key_violations(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Find the null and repeated keys that would break a keyed table or count twice."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_for(spark, data_dir, location)
     return audits.broken_keys(inputs.read("observations"), inputs.read("series_meta"), config)
 
 
-def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_codes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Find codes that one table uses and its counterpart lacks, with the likely spelling."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_for(spark, data_dir, location)
     panel, countries = inputs.read("observations"), inputs.read("countries")
     observed, listed = panel.select("indicator_code"), countries.select("country_code")
     described = inputs.read("series_meta").select("series_code")
@@ -56,14 +59,16 @@ def cell_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.cell_kinds(input_release(Inputs(spark, data_dir)))
 
 
-def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_outliers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Flag values far from the rest of their own series, such as misplaced decimal points."""
-    return audits.series_outliers(Inputs(spark, data_dir).read("observations"))
+    return audits.series_outliers(inputs_for(spark, data_dir, location).read("observations"))
 
 
-def bound_setters(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT) -> DataFrame:
+def bound_setters(
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
+) -> DataFrame:
     """Name the area behind each end of each scale, and how much of the range rests on it."""
-    values = baseline_values(Inputs(spark, data_dir).read("observations"), config)
+    values = baseline_values(inputs_for(spark, data_dir, location).read("observations"), config)
     return audits.extreme_areas(values)
 
 
@@ -77,20 +82,21 @@ def override_audit(
 
 
 def direction_evidence(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Test each direction against its indicator's correlation with income."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_for(spark, data_dir, location)
     panel, countries = inputs.read("observations"), inputs.read("countries")
     directions = input_directions(inputs, config)
     return breakdown.directions_against_income(panel, directions, countries, config)
 
 
 def score_range_audit(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Explain, by indicator, why rows got no score or one outside 0 to 100."""
-    return audits.score_outcomes(score_observations(spark, data_dir, config).rows())
+    inputs = inputs_for(spark, data_dir, location)
+    return audits.score_outcomes(ScoredPanel.from_inputs(inputs, config).rows())
 
 
 def audit_sample(

@@ -1,5 +1,7 @@
 """The starting points that many jobs share."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import ScoringConfig
@@ -11,6 +13,23 @@ from panelscore.sources.warehouse import Warehouse
 from panelscore.stages.building import stored_scale
 
 
+@dataclass(frozen=True)
+class _InputsWithPanel(Inputs):
+    """The input tables, with another panel in place of the observations."""
+
+    panel: DataFrame
+
+    def read(self, name: str) -> DataFrame:
+        return self.panel if name == "observations" else super().read(name)
+
+
+def inputs_for(spark: SparkSession, data_dir: str, location: str | None) -> Inputs:
+    """The inputs. Given a ``location``, its stored long panel stands in for the observations."""
+    if location is None:
+        return Inputs(spark, data_dir)
+    return _InputsWithPanel(spark, data_dir, Warehouse(spark, location).read(tables.LONG_PANEL))
+
+
 def score_observations(spark: SparkSession, data_dir: str, config: ScoringConfig) -> ScoredPanel:
     """The observations on their own scale, for jobs that need no stored tables on the way."""
     return ScoredPanel.from_inputs(Inputs(spark, data_dir), config)

@@ -1,4 +1,7 @@
-"""Jobs that vary the scoring method, to show how much the results depend on it."""
+"""Jobs that vary the scoring method, to show how much the results depend on it.
+
+Given a ``location``, they start from the panel or the scores stored there, not the observations.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -12,8 +15,7 @@ from panelscore.operators import comparisons
 from panelscore.operators.scale import cell_coverage
 from panelscore.operators.scoring import ScoredPanel, latest_value_tiers
 from panelscore.operators.sensitivity import leave_one_out
-from panelscore.plans.common import input_directions, score_observations, scores_for
-from panelscore.sources.inputs import Inputs
+from panelscore.plans.common import input_directions, inputs_for, scores_for
 
 __all__ = [
     "grid_coverage",
@@ -38,13 +40,15 @@ SCENARIOS = {
 }
 
 
-def grid_coverage(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT) -> DataFrame:
+def grid_coverage(
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
+) -> DataFrame:
     """Measure coverage against all countries and scored years, so absent rows count as missing."""
-    return cell_coverage(Inputs(spark, data_dir).read("observations"), config)
+    return cell_coverage(inputs_for(spark, data_dir, location).read("observations"), config)
 
 
 def scores_as_documented(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Score with grid coverage, within 0 to 100, and without a penalty for missing pillars."""
     strict = replace(
@@ -54,14 +58,14 @@ def scores_as_documented(
         clamp=True,
         missing_pillar="skip",
     )
-    return score_observations(spark, data_dir, strict).final()
+    return ScoredPanel.from_inputs(inputs_for(spark, data_dir, location), strict).final()
 
 
 def sovereign_scores(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Score and tier countries only, so that other areas affect neither bounds nor tiers."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_for(spark, data_dir, location)
     panel = inputs.read("observations").where(in_used_years(config)).drop("indicator_name")
     panel = comparisons.sovereign_rows(panel, inputs.read("countries"))
     return ScoredPanel.from_inputs(inputs, config, panel).final()
@@ -75,11 +79,11 @@ def latest_value_scores(
 
 
 def winsorized_scores(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Score between the 5th and 95th baseline percentiles, so extremes don't squeeze the rest."""
     robust = replace(config, bound_percentiles=config.bound_percentiles or (5, 95), clamp=True)
-    return score_observations(spark, data_dir, robust).final()
+    return ScoredPanel.from_inputs(inputs_for(spark, data_dir, location), robust).final()
 
 
 def weight_scenarios(
@@ -95,10 +99,10 @@ def weight_scenarios(
 
 
 def yearly_standardization(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Express each value as a z-score and a percentile among those of its indicator and year."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_for(spark, data_dir, location)
     directions = input_directions(inputs, config)
     return comparisons.standardized(inputs.read("observations"), directions, config)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.operators import catalog, profiling, releases, reshape, timeseries
-from panelscore.plans.common import input_release
+from panelscore.plans.common import input_release, inputs_for
 from panelscore.session import concurrently
 from panelscore.sources import csv_files, tables
 from panelscore.sources.inputs import Inputs
@@ -150,6 +150,9 @@ def footnoted_observations(
     return catalog.with_footnotes(inputs.read("observations").select(*CELL, "value"), notes)
 
 
-def gap_fill(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT) -> DataFrame:
+def gap_fill(
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
+) -> DataFrame:
     """Make series continuous by interpolating missing years and carrying the last value on."""
-    return timeseries.fill_gaps(Inputs(spark, data_dir).read("observations"), *config.grid_years)
+    inputs = inputs_for(spark, data_dir, location)
+    return timeseries.fill_gaps(inputs.read("observations"), *config.grid_years)

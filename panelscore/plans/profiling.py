@@ -8,7 +8,7 @@ from panelscore.operators import profiling, reshape
 from panelscore.operators.catalog import classify_topics
 from panelscore.operators.ranking import first_rows
 from panelscore.operators.scale import baseline_values
-from panelscore.plans.common import input_release
+from panelscore.plans.common import input_release, inputs_for
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.schemas import RELEASE_YEARS
 
@@ -64,14 +64,16 @@ def topic_list(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAU
     return classified.groupBy("topic", "esg_category").agg(F.count("*").alias("series_rows"))
 
 
-def approx_reporter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporter_counts(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Estimate how many countries report each indicator, by year and overall."""
-    return profiling.estimate_reporters(Inputs(spark, data_dir).read("observations"))
+    return profiling.estimate_reporters(inputs_for(spark, data_dir, location).read("observations"))
 
 
 def approx_value_quantiles(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, location: str | None = None, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Estimate each indicator's baseline distribution, to see if extremes distort its scale."""
-    values = baseline_values(Inputs(spark, data_dir).read("observations"), config)
+    values = baseline_values(inputs_for(spark, data_dir, location).read("observations"), config)
     return profiling.estimate_quantiles(values, [1, 5, 25, 50, 75, 95, 99])

@@ -141,6 +141,8 @@ def test_checks_reports_and_analyses_only_read_what_is_published(spark, warehous
     scores = ["country_code", "year", "esg_score"]
     published = warehouse.read(tables.FINAL_SCORES).select(scores)
     assert bag(run(analysis.score_movement).select(scores)) == bag(published)
+    bounds = warehouse.read(tables.BASELINE).dropna()
+    assert bag(run(scoring.baseline_bounds)) == bag(bounds)
     assert files() == before
 
 
