@@ -1,9 +1,12 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
 import json
+import os
+import re
+import string
 from array import array
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -19,19 +22,19 @@ from panelscore.llm.texts import decoded, text_chunks
 TOKEN_ID = np.dtype("<u4")
 
 _CHUNK_BYTES = 2**21
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 4096
+# A worker remembers this many words at most, of this many characters each.
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 300_000, 32
 
-# Steps that treat a word the same whatever stands beyond the white space around it.
+# Steps that treat a word the same whatever stands beyond the white space around it, and that
+# part its letters from the punctuation after them.
+_LOWERCASE = {"type": "Lowercase"}
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    _LOWERCASE,
 ]
-_SPACE_DROPPING_SPLITTERS = [
+_WORDWISE_SPLITTERS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "BertPreTokenizer"},
     {
         "type": "Split",
@@ -40,34 +43,38 @@ _SPACE_DROPPING_SPLITTERS = [
         "invert": True,
     },
 ]
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = '!"#$%&)*,.:;?'
+_PLAIN_WORD = f"^[{_LETTERS}]{{1,{_REMEMBERED_LENGTH}}}[{_PUNCTUATION}]*$"
 
 
 def encodes_wordwise(definition: dict) -> bool:
-    """Whether a tokenizer is known to give a text the ids of its words, one after the other."""
-    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    """Whether a tokenizer ignores case, and is known to encode each word of a text on its own."""
+    normalizer, splitter = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
+    normalizers = normalizer.get("normalizers", [normalizer])
     first, *later = splitter.get("pretokenizers") or [splitter]
-    added = [token["content"] for token in definition["added_tokens"]]
+    confusable = re.compile(rf"\s|^[{_LETTERS}{_PUNCTUATION}]*$")
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-        and first in _SPACE_DROPPING_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(token.split() == [token] for token in added)
+        _LOWERCASE in normalizers
+        and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
+        and first in _WORDWISE_SPLITTERS
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
+        and not any(confusable.search(token["content"]) for token in definition["added_tokens"])
     )
 
 
 class TextEncoder:
     """Encodes texts in tasks, without special tokens, and closes each with ``end_id``.
 
-    Only the submitting process reads ``tokenizer_file``. If the tokenizer drops white space, each
-    worker encodes a word once and remembers its ids, which gives the same ids several times
-    faster. A null or empty text is just the end id. Nothing is ever truncated or padded.
+    Only the submitting process reads ``tokenizer_file``. Where the tokenizer allows it, a worker
+    encodes each word once and remembers its ids, which gives the same ids several times faster.
+    A null or empty text is just the end id. Nothing is ever truncated or padded.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._end_id = end_id
-        self._wordwise = encodes_wordwise(json.loads(definition))
+        self._strategy = _ByWord if encodes_wordwise(json.loads(definition)) else _ByText
         # A worker keeps its copy of a broadcast between tasks, and with it what is added below.
         self._worker_state = spark.sparkContext.broadcast({"definition": definition})
 
@@ -76,38 +83,71 @@ class TextEncoder:
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """For each chunk of rows: the rows, the ids of their ``text`` and the texts' offsets."""
         state = self._worker_state.value
-        if "tokenizer" not in state:
-            tokenizer = Tokenizer.from_str(state["definition"])
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            state.update(tokenizer=tokenizer, known={})
+        if "encoder" not in state:
+            state["encoder"] = self._strategy(state["definition"])
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            texts = decoded(chunk["text"])
-            if self._wordwise:
-                ids, offsets = _encode_by_word(state["tokenizer"], state["known"], texts)
-            else:
-                ids, offsets = flat_values(pa.array(_encode(state["tokenizer"], texts)), TOKEN_ID)
+            ids, offsets = state["encoder"].encode(decoded(chunk["text"]))
             closed = np.insert(ids, offsets[1:], self._end_id)
             yield chunk, closed, offsets + np.arange(len(offsets))
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-
-def _encode_by_word(
-    tokenizer: Tokenizer, known: dict[str, bytes], texts: list[str]
-) -> tuple[np.ndarray, np.ndarray]:
-    split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-    words = split.flatten().dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    unknown = iter([word for word in distinct if word not in known])
-    while some := list(islice(unknown, _WORDS_PER_CALL)):
-        known.update(zip(some, _encode(tokenizer, some)))
-    encoded = pa.array([known[word] for word in distinct], pa.large_binary())
-    # Frequent words turn up early, so the latest arrivals are the ones to forget.
-    while len(known) > _REMEMBERED_WORDS:
-        known.popitem()
-    ids, word_offsets = flat_values(encoded.take(words.indices), TOKEN_ID)
-    return ids, word_offsets[split.offsets.to_numpy()]
+class _ByText:
+    """Hands each text to the tokenizer."""
+
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core, so more threads would only contend.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._ids = partial(_text_ids, self._tokenizer)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the texts' offsets."""
+        return flat_values(pa.array(map(self._ids, texts), pa.large_binary()), TOKEN_ID)
+
+
+class _ByWord(_ByText):
+    """Hands each new word to the tokenizer.
+
+    Most words are Latin letters with perhaps some punctuation after them. The steps before the
+    tokenizer's model only respell such letters one by one, so these go straight to the model.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        steps, tokenize = self._tokenizer.pre_tokenizer, self._tokenizer.model.tokenize
+        spelling = {ord(letter): steps.pre_tokenize_str(letter)[0][0] for letter in _LETTERS}
+
+        @lru_cache(_REMEMBERED_WORDS)
+        def letter_ids(letters: str) -> bytes:
+            return array("I", [part.id for part in tokenize(letters.translate(spelling))]).tobytes()
+
+        self._letter_ids, self._short_ids = letter_ids, lru_cache(_REMEMBERED_WORDS)(self._ids)
+
+    def _other_ids(self, word: str) -> bytes:
+        return self._short_ids(word) if len(word) <= _REMEMBERED_LENGTH else self._ids(word)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the texts' offsets."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary
+        plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        letters = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _PUNCTUATION)), "")
+        others = pc.if_else(plain, pc.utf8_ltrim(distinct, _LETTERS), distinct)
+        parts = _map_distinct(self._letter_ids, letters), _map_distinct(self._other_ids, others)
+        encoded = pc.binary_join_element_wise(*parts, b"").cast(pa.large_binary())
+        ids, word_offsets = flat_values(encoded.take(words.indices), TOKEN_ID)
+        return ids, word_offsets[split.offsets.to_numpy()]
+
+
+def _text_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return array("I", encoding.ids).tobytes()
+
+
+def _map_distinct(function: Callable[[str], bytes], strings: pa.Array) -> pa.Array:
+    coded = strings.dictionary_encode()
+    results = list(map(function, coded.dictionary.to_numpy(zero_copy_only=False)))
+    return pa.array(results, pa.binary()).take(coded.indices)

@@ -3,8 +3,10 @@
 import os
 import zlib
 from itertools import pairwise
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -82,6 +84,15 @@ def test_odd_documents(spark, as_if_large, tmp_path, name):
         assert ids.tolist() == expected[6][start:end].tolist()
 
 
+def test_encoding_by_word_agrees_with_the_tokenizer_on_jumbled_text(spark):
+    # This jumbled text is made up for the test.
+    rng, odd = Random(0), ["'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "\u030c", "\u2003", "Σ"]
+    pieces = [*map(chr, range(0x140)), *(odd + list("  aJ.!ßÿÉ")) * 12]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(20_000)]
+    ((_, ids, offsets),) = jobs.standard_encoder(spark).encode([pa.record_batch({"text": texts})])
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == list(map(list, plain_ids(texts)))
+
+
 def test_an_empty_table_is_an_empty_stream(spark, tmp_path):
     write_token_files(documents(spark, []), jobs.standard_encoder(spark), str(tmp_path / "none"))
     assert read_token_files(spark, str(tmp_path / "none")).isEmpty()
