@@ -25,6 +25,7 @@ from panelscore.sources.scratch import scratch_path, spooled
 
 log = logging.getLogger(__name__)
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SURROGATE_KEY_SETTING = "spark.panelscore.surrogateSecret"
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -40,8 +41,19 @@ URL_RULES = (
 )
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches of a few megabytes, unless the session says otherwise.
+
+    Spark's default suits narrow rows. With whole texts it costs every task several hundred
+    megabytes outside the heap. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder, to be processed in small batches."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
