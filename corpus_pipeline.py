@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.llm.decontamination import drop_contaminated
-from panelscore.llm.jobs import packing_plan, read_table, surrogate_key
+from panelscore.llm.jobs import packing_plan, prefer_small_batches, read_table, surrogate_key
 from panelscore.llm.language import fit_language_filters, keep_known_languages
 from panelscore.llm.near_duplicates import drop_near_duplicates
 from panelscore.llm.pseudonyms import pseudonymize
@@ -22,6 +22,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and letterless texts go. A document without a label is judged by its text like any other,
     but if no document has a label, no language is known and all go.
     """
+    prefer_small_batches(spark)
     return keep_known_languages(docs, fit_language_filters(docs))
 
 
@@ -30,6 +31,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts resemble nothing, and stay.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,6 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and update ``n_chars``. All rows stay."""
+    prefer_small_batches(spark)
     replaced = pseudonymize(docs, surrogate_key(spark), count_column=None)
     if "n_chars" not in docs.columns:
         return replaced
@@ -49,6 +52,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a training sequence. A null text is just the end id."""
+    prefer_small_batches(spark)
     return packing_plan(docs)
 
 
