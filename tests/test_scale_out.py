@@ -2,11 +2,12 @@
 
 import re
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT
@@ -51,7 +52,10 @@ def recorded_stages(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # In a long session, Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(stage))
 
 
 def scans(spark, stages, table):
@@ -199,7 +203,7 @@ def test_copies_of_a_common_vector_are_dropped_before_the_shuffle(spark, as_if_l
     )
     with recorded_stages(spark) as stages:
         assert len(without_surplus_copies(vectors, 5).collect()) == 3 * 6
-    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 100
 
 
 def test_scratch_goes_to_the_shared_folder(spark):
