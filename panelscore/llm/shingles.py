@@ -6,7 +6,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelscore.llm.arrays import (
     GOLDEN,
@@ -19,12 +18,14 @@ from panelscore.llm.arrays import (
     piece_sums,
     ranges,
     run_offsets,
+    whole_groups,
     window_hashes,
 )
 from panelscore.llm.texts import CHUNK_BYTES, hashed_words, text_chunks
 
 _FEWEST_BUCKETS = 256
 _SHINGLES_PER_BUCKET = 2**19
+_PARCEL = "bucket long, size long, owners binary, values binary"
 
 
 def sorted_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -78,29 +79,40 @@ def count_private_shingles(
             seen = np.flatnonzero(shingles >> 32 < int(domain_share * 2**32))
             # Two holders prove a shingle common, so no more of a hot one leave the chunk.
             seen = np.sort(seen[_first_two(shingles[seen])])
-            bucket = (shingles[seen] >> 32).view(np.int64) % buckets
-            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-            seen, bucket = seen[order], bucket[order]
-            owners = np.repeat(chunk["owner"].to_numpy(), np.diff(offsets))
-            parcels = run_offsets(bucket)
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[parcels[:-1]],
-                    "tails": binary_array(shingles[seen].astype(np.uint32), parcels),
-                    "owners": binary_array(owners[seen], parcels),
-                }
-            )
-
-    return (
-        texts.mapInArrow(scatter, "bucket long, tails binary, owners binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_count_single_holders, "owner long, private long")
-        .groupBy("owner")
-        .agg(F.sum("private").alias("private"))
+            owners = np.repeat(chunk["owner"].to_numpy(), np.diff(offsets))[seen]
+            heads, tails = (shingles[seen] >> 32).view(np.int64), shingles[seen].astype(np.uint32)
+            yield _parcels(heads % buckets, owners, tails)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for alone in _single_holders(batches):
+            owners, counts = np.unique(alone, return_counts=True)
+            yield _parcels(mix64(owners).view(np.int64) % buckets, owners, counts.astype(np.uint32))
+
+    def by_bucket(parcels: DataFrame) -> DataFrame:
+        return parcels.repartition("bucket").sortWithinPartitions("bucket")
+
+    counted = by_bucket(texts.mapInArrow(scatter, _PARCEL)).mapInArrow(count, _PARCEL)
+    return by_bucket(counted).mapInArrow(_add_up, "owner long, private long")
+
+
+def _parcels(buckets: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket, with its owners and their 32-bit values as packed arrays."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    offsets = run_offsets(buckets[order])
+    return pa.record_batch(
+        {
+            "bucket": buckets[order[offsets[:-1]]],
+            "size": np.diff(offsets),
+            "owners": binary_array(owners[order], offsets),
+            "values": binary_array(values[order], offsets),
+        }
     )
 
 
+def _unpacked(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return flat_values(parcels["owners"], np.int64)[0], flat_values(parcels["values"], np.uint32)[0]
+
+
 def _first_two(keys: np.ndarray) -> np.ndarray:
     """The positions of at most two of each key, in the order of the keys."""
     order = np.argsort(keys)
@@ -108,26 +120,32 @@ def _first_two(keys: np.ndarray) -> np.ndarray:
     return np.append(order[:2], order[2:][keys[2:] != keys[:-2]])
 
 
-def _count_single_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count by owner the shingles that occur once, from parcels that are sorted by bucket."""
+def _single_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The owner of each shingle that occurs once, from parcels that are sorted by bucket."""
 
-    def counted(keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    def alone(keys: np.ndarray) -> np.ndarray:
         runs = run_offsets(keys)
-        alone = owners[runs[:-1][np.diff(runs) == 1]]
-        return pa.record_batch([*np.unique(alone, return_counts=True)], ["owner", "private"])
+        return runs[:-1][np.diff(runs) == 1]
 
     keys = owners = np.empty(0, np.int64)
     for batch in batches:
-        tails, offsets = flat_values(batch["tails"], np.uint32)
-        for first, end in chunk_bounds(np.diff(offsets), _SHINGLES_PER_BUCKET):
+        for first, end in chunk_bounds(batch["size"].to_numpy(), _SHINGLES_PER_BUCKET):
             parcels = batch[first:end]
-            heads = np.repeat(parcels["bucket"].to_numpy() << 32, np.diff(offsets[first : end + 1]))
-            keys = np.append(keys, heads | tails[offsets[first] : offsets[end]])
-            owners = np.append(owners, flat_values(parcels["owners"], np.int64)[0])
+            arrived, tails = _unpacked(parcels)
+            heads = np.repeat(parcels["bucket"].to_numpy() << 32, parcels["size"].to_numpy())
+            keys, owners = np.append(keys, heads | tails), np.append(owners, arrived)
             kept = _first_two(keys)
             keys, owners = keys[kept], owners[kept]
             # The last bucket may go on in the next rows.
             finished = keys.searchsorted(heads[-1])
-            yield counted(keys[:finished], owners[:finished])
+            yield owners[alone(keys[:finished])]
             keys, owners = keys[finished:], owners[finished:]
-    yield counted(keys, owners)
+    yield owners[alone(keys)]
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcels in whole_groups(batches, "bucket", "size", _SHINGLES_PER_BUCKET):
+        owners, counts = _unpacked(parcels)
+        owners, numbers = np.unique(owners, return_inverse=True)
+        totals = np.bincount(numbers, counts).astype(np.int64)
+        yield pa.record_batch({"owner": owners, "private": totals})
