@@ -35,10 +35,11 @@ from panelscore.llm.arrays import (
 from panelscore.llm.components import connected_components
 from panelscore.llm.partenum import PartEnum
 from panelscore.llm.shingles import count_private_shingles, shingled_chunks
-from panelscore.operators.joins import join_lookup, join_salted
+from panelscore.operators.joins import join_lookup, join_salted, shuffle_tasks
 from panelscore.sources.scratch import spooled
 
 _SHINGLES_PER_CHUNK = 2**16
+_SMALLEST_BLOCK = 2**13
 # A set weighs this much more than its size in a tile, which also bounds the number of sets there.
 _SET_OVERHEAD = 100
 
@@ -53,7 +54,7 @@ def near_duplicate_components(
     lower case. A text with too few words is one shingle. A null text, or one without words, has
     none and links with nothing. Every row is a document, whether its id is null or repeated; a
     null id names a component only if it has no other. Other columns are ignored. A task compares
-    two blocks of about ``block_shingles`` at a time, which doesn't affect the result.
+    two blocks of up to ``block_shingles`` at a time, which doesn't affect the result.
     """
     grouped = _with_keepers(docs, threshold, shingle_words, block_shingles)
     return grouped.select("doc.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"))
@@ -147,48 +148,61 @@ def _loners(texts: DataFrame, measured: DataFrame, scheme: PartEnum, width: int)
     return rows.join(private, "owner").filter(too_private)
 
 
-def _link(sets: DataFrame, scheme: PartEnum, block_weight: int) -> DataFrame:
+def _link(sets: DataFrame, scheme: PartEnum, largest_block: int) -> DataFrame:
     """A ``label`` for each ``node`` that has candidates, shared by all sets that links connect."""
     clusters = connected_components(_candidate_edges(sets, scheme)).toDF("node", "cluster")
     members = join_lookup(sets, clusters, ["node"]).withColumns(
         {"weight": F.col("n_shingles") + _SET_OVERHEAD, "label": F.col("node")}
     )
-    blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
+    # A tile of two blocks is no more than a task's fair share.
+    fair_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_tasks(sets)
+    block = min(largest_block, max(_SMALLEST_BLOCK, fair_share // 2))
+    blocks = F.ceil(F.sum("weight") / block).alias("blocks")
     large = spooled(members.groupBy("cluster").agg(blocks).filter("blocks > 2"))
 
+    tiled = _meeting_first_block(join_lookup(members, large, ["cluster"], "left"))
+    members = _relabel(members, _verify(tiled, scheme, block))
+    if not large.isEmpty():
+        in_large = join_lookup(members, large, ["cluster"], "left_semi")
+        tiled = _meeting_outsiders(in_large, block, largest_block)
+        members = _relabel(members, _verify(tiled, scheme, block))
+    return members.select("node", "label")
+
+
+def _meeting_first_block(members: DataFrame) -> DataFrame:
+    """Tiles in which each of a cluster's ``blocks`` meets the first. Null blocks are one tile."""
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     first_meets_all = F.when(block == 0, F.sequence(F.lit(1), F.col("blocks") - 1))
-    tiles = first_meets_all.otherwise(F.array(block))
-    tiled = join_lookup(members, large, ["cluster"], "left").withColumn("tile", F.explode(tiles))
-    members = _relabel(members, _verify(tiled, scheme, block_weight))
-    if large.isEmpty():
-        return members.select("node", "label")
+    return members.withColumn("tile", F.explode(first_meets_all.otherwise(F.array(block))))
 
+
+def _meeting_outsiders(members: DataFrame, smallest_block: int, largest_block: int) -> DataFrame:
+    """Tiles in which the sets outside a cluster's main group meet that group and each other."""
+    inside, total = F.max("weight"), F.sum("weight")
+    # Larger blocks are copied less often, so they are as large as still gives every task work.
+    spreading = F.sqrt((total - inside) / shuffle_tasks(members) * total / 2)
+    size = F.least(F.greatest(spreading, F.lit(smallest_block)), F.lit(largest_block))
     unsettled = spooled(
-        join_lookup(members, large, ["cluster"], "left_semi")
-        .groupBy("cluster", "label")
+        members.groupBy("cluster", "label")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("cluster")
         .agg(
             F.max_by("label", "weight").alias("main"),
-            F.ceil(F.max("weight") / block_weight).alias("main_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("other_blocks"),
+            F.ceil(inside / size).alias("main_blocks"),
+            F.ceil((total - inside) / size).alias("other_blocks"),
         )
         .filter("other_blocks > 0")
     )
-    if unsettled.isEmpty():
-        return members.select("node", "label")
     in_main, others = F.col("label") == F.col("main"), F.col("other_blocks")
     drawn = F.pmod(F.xxhash64("node"), F.when(in_main, F.col("main_blocks")).otherwise(others))
     block = drawn + F.when(in_main, others).otherwise(0)
     partners = others + F.when(in_main, 0).otherwise(F.col("main_blocks"))
-    tiled = (
+    return (
         join_lookup(members, unsettled, ["cluster"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .filter(block != F.col("partner"))
         .withColumn("tile", F.sort_array(F.array(block, "partner")))
     )
-    return _relabel(members, _verify(tiled, scheme, block_weight)).select("node", "label")
 
 
 def _candidate_edges(sets: DataFrame, scheme: PartEnum) -> DataFrame:
