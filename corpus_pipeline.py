@@ -9,9 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.llm.decontamination import drop_contaminated
-from panelscore.llm.jobs import packing_plan, prefer_small_batches, read_table, surrogate_key
+from panelscore.llm.jobs import (
+    SEQUENCE_TOKENS,
+    prefer_small_batches,
+    read_table,
+    standard_encoder,
+    surrogate_key,
+)
 from panelscore.llm.language import fit_language_filters, keep_known_languages
 from panelscore.llm.near_duplicates import drop_near_duplicates
+from panelscore.llm.packing import cut_documents, pack_pieces
 from panelscore.llm.pseudonyms import pseudonymize
 from panelscore.sources.scratch import spooled
 
@@ -51,9 +58,14 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A null text is just the end id."""
+    """Every piece of every row, with its token ids and its place in a training sequence.
+
+    A null or empty text is just the end id. Repeated rows are packed again, and columns other than
+    the id and the text are left behind.
+    """
     prefer_small_batches(spark)
-    return packing_plan(docs)
+    pieces = cut_documents(docs, standard_encoder(spark), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [
