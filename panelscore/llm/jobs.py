@@ -133,18 +133,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in the training sequences, with its checksum."""
-    encoder = standard_encoder(docs.sparkSession, tokenizer_dir)
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into few training sequences, and list each piece's place and checksum."""
+    docs, encoder = read_table(spark, folder, "documents"), standard_encoder(spark, tokenizer_dir)
     pieces = cut_documents(docs, encoder, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into as few training sequences as possible."""
-    return packing_plan(read_table(spark, folder, "documents"))
-
-
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Find the five nearest of all embeddings for every fiftieth one."""
     vectors = read_table(spark, folder, "embeddings")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelscore.llm.arrays import binary_array, offsets_of, owners_of, ranges
 from panelscore.llm.tokenizing import TextEncoder
+from panelscore.operators.joins import join_lookup
 from panelscore.sources.scratch import spooled
 
 
@@ -57,11 +58,11 @@ def pack_pieces(
     A sequence is filled from 0 without gaps, to ``capacity`` at most. All rows stay, repeated
     ones too, with all their columns; earlier ones of these two names are replaced. A null length
     takes no room, and one beyond ``capacity`` is an error. A task holds about ``shard_pieces``
-    rows, and sharding wastes less than one sequence for each shard. ``sweeps`` bounds how often
+    lengths, and sharding wastes about one sequence for each shard. ``sweeps`` bounds how often
     the search visits each sequence.
     """
 
-    def place(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+    def place(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("number")
         lengths = shard["length"].to_numpy()
         if lengths.min() < 0 or lengths.max() > capacity:
@@ -71,14 +72,8 @@ def pack_pieces(
         order, counts = np.concatenate(bins), [len(members) for members in bins]
         opener = np.repeat(offsets_of(counts)[:-1], counts)
         before = offsets_of(lengths[order])
-        placed = shard.take(order)
-        return pa.table(
-            {
-                "row": placed["row"],
-                "sequence_id": placed["number"].take(opener),
-                "offset": before[:-1] - before[opener],
-            }
-        )
+        numbers, offsets = shard["number"].to_numpy()[order], before[:-1] - before[opener]
+        return pa.table({"number": numbers, "sequence_id": numbers[opener], "offset": offsets})
 
     # The numbers are fixed once written, so a task that runs again gets the same shard.
     numbered = spooled(
@@ -89,13 +84,12 @@ def pack_pieces(
         )
     )
     shards = max(1, math.ceil(numbered.count() / shard_pieces))
-    schema = numbered.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    return (
-        numbered.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)))
+    places = spooled(
+        numbered.select("number", "length", F.pmod(F.hash("number"), F.lit(shards)).alias("shard"))
         .groupBy("shard")
-        .applyInArrow(place, schema)
-        .select("row.*", "sequence_id", "offset")
+        .applyInArrow(place, "number long, sequence_id long, offset long")
     )
+    return join_lookup(numbered, places, ["number"]).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
