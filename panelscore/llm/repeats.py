@@ -8,8 +8,8 @@ No machine can index a whole corpus, so it is split in a way that never parts tw
 2. The bytes of the other segments are fetched, each distinct segment once, and sorted by anchor.
    Tasks build a run-length index over a few hundred kilobytes of whole anchors at a time, and mark
    the bytes where the matching statistics reach the minimum length.
-3. An anchor with too many distinct segments for one index, such as a line of boilerplate in ever
-   new surroundings, is split by going through these steps again with longer substrings.
+3. An anchor with too many distinct segments for one index or task, such as a line of boilerplate in
+   ever new surroundings, is split by going through these steps again with longer substrings.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,7 @@ from panelscore.llm.arrays import (
 )
 from panelscore.llm.run_index import MAX_SYMBOLS, RunLengthIndex
 from panelscore.llm.texts import text_chunks
-from panelscore.operators.joins import join_lookup, join_salted
+from panelscore.operators.joins import join_lookup, join_salted, shuffle_tasks
 from panelscore.sources.scratch import spooled
 
 # Two numbers name a text: at first a document's id and the hash of its text, which tells apart
@@ -81,9 +81,11 @@ def _repeated_spans(texts: DataFrame, window: int, slack: int, index_bytes: int)
     occurrences = spooled(join_lookup(segments, shared_anchors, ["anchor"], "left_semi"))
     distinct = spooled(_fetch_distinct(occurrences, texts))
 
-    # Without slack, the anchor is the window itself and has just one distinct segment.
+    fair_share = (distinct.agg(F.sum("length")).first()[0] or 0) // shuffle_tasks(texts)
+    most = min(index_bytes, max(index_bytes // 4, fair_share))
     loads = distinct.groupBy("anchor").agg(F.sum("length").alias("load"))
-    crowded = spooled(loads.filter((F.col("load") > index_bytes) & F.lit(slack > 0)))
+    # Without slack, the anchor is the window itself and has just one distinct segment.
+    crowded = spooled(loads.filter((F.col("load") > most) & F.lit(slack > 0)))
     if crowded.isEmpty():
         marks = _long_matches(distinct, window, index_bytes)
     else:
