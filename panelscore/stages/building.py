@@ -102,7 +102,8 @@ def store_directions(
 
 def store_coverage(draft: Draft, panel: DataFrame, config: ScoringConfig) -> None:
     """Store each indicator's coverage and bounds, and the rows that name no indicator."""
-    by_year = checkpointed(year_tallies(panel, config))
+    # One row for each indicator and year is too little to be worth any further shuffle.
+    by_year = checkpointed(year_tallies(panel, config)).coalesce(1)
 
     def store_measures() -> None:
         measures = checkpointed(measure_indicators(panel, config, by_year))
@@ -129,7 +130,7 @@ def store_normalized(draft: Draft, panel: DataFrame, config: ScoringConfig) -> N
 
     The panel is read once: the stored tallies size the files and tell what went missing.
     """
-    by_year = draft.read(tables.YEAR_TALLIES)
+    by_year = draft.read(tables.YEAR_TALLIES).coalesce(1)
     count_years = by_year.groupBy("year").sum("total_records").collect
     scale, sizes = concurrently(draft.spark, partial(stored_scale, draft), count_years)
     rows = tables.NORMALIZED.arrange(ScoredPanel(panel, scale, config).rows(), dict(sizes))
