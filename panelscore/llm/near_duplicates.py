@@ -201,7 +201,7 @@ def _meeting_outsiders(members: DataFrame, smallest_block: int, largest_block: i
         join_lookup(members, unsettled, ["cluster"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .filter(block != F.col("partner"))
-        .withColumn("tile", F.sort_array(F.array(block, "partner")))
+        .withColumn("tile", F.greatest(block, "partner") * others + F.least(block, "partner"))
     )
 
 
@@ -256,9 +256,12 @@ def _verify(tiled: DataFrame, scheme: PartEnum, block_weight: int) -> DataFrame:
             after = scheme.connect(*flat_values(tiles["shingles"], np.uint64), before)
             yield pa.record_batch({"a": before, "b": after}).filter(before != after)
 
+    # The tiles of a cluster get consecutive numbers, so they go to different tasks.
+    number = F.shiftrightunsigned(F.xxhash64("cluster"), 2) + F.zeroifnull("tile")
+    tasks = shuffle_tasks(tiled)
     return (
-        tiled.select(F.xxhash64("cluster", "tile").alias("tile"), "label", "weight", "shingles")
-        .repartition("tile")
+        tiled.select(number.alias("tile"), "label", "weight", "shingles")
+        .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
         .sortWithinPartitions("tile")
         .mapInArrow(connect, "a long, b long")
     )
