@@ -21,9 +21,9 @@ from panelscore.llm.texts import decoded, text_chunks
 # Binary columns of ids hold little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 # A worker remembers this many words at most, of this many characters each.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 300_000, 32
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 150_000, 32
 
 # Steps that treat a word the same whatever stands beyond the white space around it, and that
 # part its letters from the punctuation after them.
