@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelscore.llm.arrays import binary_array, offsets_of, owners_of, ranges
 from panelscore.llm.tokenizing import TextEncoder
-from panelscore.operators.joins import join_lookup
+from panelscore.operators.joins import join_lookup, shuffle_tasks
 from panelscore.sources.scratch import spooled
 
 
@@ -86,6 +86,7 @@ def pack_pieces(
     shards = max(1, math.ceil(numbered.count() / shard_pieces))
     places = spooled(
         numbered.select("number", "length", F.pmod(F.hash("number"), F.lit(shards)).alias("shard"))
+        .repartitionById(min(shards, shuffle_tasks(pieces)), "shard")
         .groupBy("shard")
         .applyInArrow(place, "number long, sequence_id long, offset long")
     )
