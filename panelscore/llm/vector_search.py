@@ -6,22 +6,38 @@ their points on the original vectors, and stops once that law makes it unlikely
 further out beats the neighbours found so far (Sun et al., "SRS: solving c-approximate nearest
 neighbor queries in high dimensional Euclidean space with a tiny index", 2014).
 
-Vectors are dealt into shards by id, so crowded regions spread evenly. Every shard has its own
-tree and meets the queries in blocks, and only the best few of each meeting are shuffled.
+The top levels of the tree partition the table into *cells*, and tasks grow the levels below. A
+crowded cell is dealt into *shards* by id, and a shard that many queries visit meets them in
+*blocks*. A query first searches one shard of its nearest cell. The stopping test, applied to what
+it found there, then tells which other cells it must visit, and it is sent to no others.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from panelscore.llm.arrays import list_array, offsets_of
+from panelscore.llm.projection_tree import (
+    FOUND,
+    Projection,
+    ShardTree,
+    TreeTop,
+    Vectors,
+    box_distances,
+)
+from panelscore.operators.joins import join_lookup
+from panelscore.sources.scratch import spooled
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_LEAF_POINTS = 64
 _QUERIES_AT_ONCE = 256
-_ROUNDING_SLACK = 1e-12
+_SAMPLED_PER_CELL = 64
+_SHARD = ["cell", "shard", "dimensions"]
 
 
 def nearest_neighbours(
@@ -32,13 +48,16 @@ def nearest_neighbours(
     projections: int = 12,
     block_rows: int = 8192,
     seed: int = 0,
+    sample_rows: int = 2**19,
 ) -> DataFrame:
     """The ``k`` vectors found to have the largest cosine with each query, itself left out.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` (from 1, ties to the smaller id), ``vec_id`` and the exact cosine as ``score``. Each
     true neighbour is found with a probability of at least ``confidence``. A task holds about
-    ``block_rows`` rows of either table.
+    ``block_rows`` rows of either table. The cuts between cells are fitted on the projections of at
+    most ``sample_rows`` vectors, and all vectors are indexed. They are read several times, so they
+    should be stored.
 
     Rows take no part if their id is null, or their vector is null, zero, or has a null or
     non-finite component. Only vectors of equal length are compared. Rows that share an id count
@@ -46,33 +65,10 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("k must be positive, and confidence between 0 and 1")
-    stretch = chi_square_quantile(confidence, projections)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        tree = _ProjectionTree(_Vectors.of(shard).without_surplus_copies(k + 1), projections, seed)
-        asked = _Vectors.of(block)
-        parts = range(0, len(block), _QUERIES_AT_ONCE)
-        return pa.concat_tables(
-            tree.search(asked[first : first + _QUERIES_AT_ONCE], k, stretch) for first in parts
-        )
-
-    shards, blocks = (max(1, math.ceil(rows.count() / block_rows)) for rows in (vectors, queries))
-    indexed = _usable(vectors).select("*", _own(shards).alias("shard"), _all(blocks).alias("block"))
-    asking = _usable(queries).select("*", _all(shards).alias("shard"), _own(blocks).alias("block"))
-    meeting = "shard", "block", "dimensions"
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        indexed.groupBy(*meeting)
-        .cogroup(asking.groupBy(*meeting))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-        .repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .filter(F.col("rank") <= k)
-    )
+    projection = Projection(projections, chi_square_quantile(confidence, projections), seed)
+    index = VectorIndex.build(vectors, k, projection, block_rows, sample_rows)
+    nearby, further_visits = index.probe(queries)
+    return _ranked(nearby.unionByName(index.search(further_visits)), k)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -90,6 +86,97 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """The vectors that can be among a query's ``k`` nearest, each with its cell and shard.
+
+    ``cells`` has each cell's number of shards and its bounding box. There are fewer cells than
+    sampled rows, however large the table.
+    """
+
+    rows: DataFrame
+    cells: pa.Table
+    k: int
+    projection: Projection
+    block_rows: int
+
+    @classmethod
+    def build(
+        cls, vectors: DataFrame, k: int, projection: Projection, block_rows: int, sample_rows: int
+    ) -> "VectorIndex":
+        """Cut the projected space into cells of up to about ``block_rows``, and measure them."""
+        top = _fit_top(vectors, projection, block_rows, sample_rows)
+        # One of the copies may be the query itself.
+        located = _located(_usable(vectors), projection, top, copies=k + 1)
+        coordinates = [F.col("point")[axis] for axis in range(projection.axes)]
+        measures = (
+            F.ceil(F.count("*") / block_rows).alias("shards"),
+            F.array(*map(F.min, coordinates)).alias("low"),
+            F.array(*map(F.max, coordinates)).alias("high"),
+        )
+        cells = located.groupBy("cell").agg(*measures).toArrow().sort_by("cell")
+        rows = _with_shard_counts(located, cells).withColumn("shard", _own_shard())
+        return cls(rows.select(*_SHARD, "vec_id", "embedding"), cells, k, projection, block_rows)
+
+    def probe(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What each query finds in its home shard, and the visits it must still pay to others."""
+        queries = spooled(_usable(queries).distinct())
+        at_home = (F.col("cell") == F.col("home")) & (F.col("shard") == _own_shard())
+        # No box is within the reach of an infinite floor, which leaves only the home cell.
+        homes = self._visits(queries.withColumn("floor", F.lit(math.inf))).filter(at_home)
+        nearby = spooled(_ranked(self.search(homes.withColumn("floor", F.lit(-math.inf))), self.k))
+        last = nearby.filter(F.col("rank") == self.k)
+        floors = last.selectExpr("query_id as vec_id", "score as floor")
+        informed = join_lookup(queries, floors, ["vec_id"], "left").fillna({"floor": -math.inf})
+        return nearby.drop("rank"), self._visits(informed).filter(~at_home)
+
+    def search(self, visits: DataFrame) -> DataFrame:
+        """For each visit of a query to a shard, the best matches there that reach its floor."""
+        k, projection = self.k, self.projection
+
+        def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(shard) or not len(block):
+                return FOUND.empty_table()
+            held = Vectors.of(shard)
+            tree = ShardTree(held[held.first_copies(k + 1)], projection)
+            return pa.concat_tables(
+                tree.search(Vectors.of(part), part["floor"].to_numpy(), k) for part in _parts(block)
+            )
+
+        blocks = F.ceil(F.count("*") / self.block_rows).alias("blocks")
+        demand = spooled(visits.groupBy(*_SHARD).agg(blocks))
+        own_block = F.pmod(F.xxhash64("vec_id", "embedding"), F.col("blocks"))
+        visited = join_lookup(self.rows, demand, _SHARD).withColumn("block", _each_of("blocks"))
+        asking = join_lookup(visits, demand, _SHARD).withColumn("block", own_block)
+        meeting = [*_SHARD, "block"]
+        return (
+            visited.select(*meeting, "vec_id", "embedding")
+            .groupBy(*meeting)
+            .cogroup(asking.select(*meeting, "vec_id", "embedding", "floor").groupBy(*meeting))
+            .applyInArrow(meet, "query_id long, vec_id long, score double")
+        )
+
+    def _visits(self, queries: DataFrame) -> DataFrame:
+        """Each query with every shard of its ``home`` cell and of the cells its floor reaches."""
+        projection, numbers = self.projection, self.cells["cell"].to_numpy()
+        lows, highs = (_matrix(self.cells[side], projection.axes) for side in ("low", "high"))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for alike in _by_length(batches):
+                for part in _parts(alike) if len(numbers) else ():
+                    distances = box_distances(projection.points(Vectors.of(part)), lows, highs)
+                    homes = distances.argmin(axis=1)
+                    near = distances <= projection.reach(part["floor"].to_numpy())[:, None]
+                    near[np.arange(len(part)), homes] = True
+                    cells = list_array(numbers[near.nonzero()[1]], offsets_of(near.sum(axis=1)))
+                    routed = part.append_column("home", pa.array(numbers[homes]))
+                    yield from routed.append_column("cells", cells).to_batches()
+
+        routes = queries.mapInArrow(route, _widened(queries, "home long, cells array<long>"))
+        by_cell = routes.withColumn("cell", F.explode("cells")).drop("cells")
+        return _with_shard_counts(by_cell, self.cells).withColumn("shard", _each_of("shards"))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     return rows.filter(
         "vec_id is not null and exists(embedding, x -> x != 0) "
@@ -97,112 +184,73 @@ def _usable(rows: DataFrame) -> DataFrame:
     ).selectExpr("bigint(vec_id) as vec_id", "embedding", "size(embedding) as dimensions")
 
 
-def _own(parts: int) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(parts))
+def _fit_top(vectors: DataFrame, projection: Projection, cell_rows: int, limit: int) -> TreeTop:
+    """As many levels as the table needs and a sample of at most ``limit`` rows can place."""
+    total = vectors.count()
+    needed = (max(total - 1, 0) // cell_rows).bit_length()
+    depth = min(needed, max(limit // _SAMPLED_PER_CELL, 1).bit_length() - 1)
+    uncut = TreeTop.fit(np.empty((0, projection.axes)), 0)
+    if not depth:
+        return uncut
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(total))
+    drawn = _usable(vectors.filter(draw < _SAMPLED_PER_CELL * 2**depth))
+    points = _located(drawn, projection, uncut, copies=1).select("point")
+    sample = points.orderBy(F.xxhash64("point")).limit(limit).toArrow()
+    return TreeTop.fit(_matrix(sample["point"], projection.axes), depth)
 
 
-def _all(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _located(vectors: DataFrame, projection: Projection, top: TreeTop, copies: int) -> DataFrame:
+    """Add ``point`` and ``cell``. Of equal vectors, a batch hands on the first ``copies`` ids."""
 
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for alike in _by_length(batches):
+            held = Vectors.of(alike)
+            kept = held.first_copies(copies)
+            points = projection.points(held[kept])
+            listed = list_array(points.ravel(), projection.axes * np.arange(len(kept) + 1))
+            located = alike.take(kept).append_column("point", listed)
+            yield from located.append_column("cell", pa.array(top.cells(points))).to_batches()
 
-@dataclass(frozen=True)
-class _Vectors:
-    """Vectors of one length in id order, in double precision."""
+    return vectors.mapInArrow(locate, _widened(vectors, "point array<float>, cell long"))
 
-    ids: np.ndarray
-    values: np.ndarray
-    norms: np.ndarray
 
-    @classmethod
-    def of(cls, rows: pa.Table) -> "_Vectors":
-        rows = rows.sort_by("vec_id")
-        flat = rows["embedding"].combine_chunks().flatten().to_numpy()
-        values = flat.reshape(len(rows), -1).astype(np.float64)
-        # Scaling by a power of two changes no cosine, and keeps the squares from overflowing.
-        values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        return cls(rows["vec_id"].to_numpy(), values, np.linalg.norm(values, axis=1))
-
-    def __getitem__(self, chosen: np.ndarray | slice) -> "_Vectors":
-        return _Vectors(self.ids[chosen], self.values[chosen], self.norms[chosen])
-
-    def without_surplus_copies(self, limit: int) -> "_Vectors":
-        """Of equal vectors only those with the ``limit`` smallest ids, as ties go to them."""
-        holders: dict[bytes, dict[int, int]] = {}
-        for row, (vec_id, vector) in enumerate(zip(self.ids.tolist(), self.values)):
-            rows_by_id = holders.setdefault(vector.tobytes(), {})
-            if len(rows_by_id) < limit:
-                rows_by_id[vec_id] = row
-        return self[np.sort([row for rows in holders.values() for row in rows.values()])]
-
-
-class _ProjectionTree:
-    """A kd-tree over the projections of vectors that are scaled to unit length."""
-
-    def __init__(self, vectors: _Vectors, projections: int, seed: int):
-        self._vectors = vectors
-        self._axes = np.random.default_rng(seed).normal(size=(vectors.values.shape[1], projections))
-        points = self._project(vectors)
-        leaves = self._split(points, np.arange(len(points)))
-        self._members = np.array([np.resize(leaf, _LEAF_POINTS) for leaf in leaves])
-        self._filled = np.arange(_LEAF_POINTS) < np.array([[len(leaf)] for leaf in leaves])
-        self._points = points[self._members]
-        self._lows, self._highs = self._points.min(axis=1), self._points.max(axis=1)
-
-    def _project(self, vectors: _Vectors) -> np.ndarray:
-        return vectors.values @ self._axes / vectors.norms[:, None]
-
-    def _split(self, points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-        """The leaves under a node, which is halved at the median of its widest axis."""
-        if len(rows) <= _LEAF_POINTS:
-            return [rows]
-        axis, half = np.ptp(points[rows], axis=0).argmax(), len(rows) // 2
-        rows = rows[np.argpartition(points[rows, axis], half)]
-        return self._split(points, rows[:half]) + self._split(points, rows[half:])
-
-    def search(self, queries: _Vectors, k: int, stretch: float) -> pa.Table:
-        """Step all queries through their leaves together, nearest box first.
-
-        A query stops when the next box is further, in projection, than ``stretch`` times the
-        squared distance of its ``k``-th neighbour.
-        """
-        centres = self._project(queries)[:, None]
-        box_distances = np.square(centres - np.clip(centres, self._lows, self._highs)).sum(axis=2)
-        active = np.arange(len(centres))
-        scores, ids = np.full((len(active), k), -np.inf), np.zeros((len(active), k), np.int64)
-        for leaves in np.argsort(box_distances, axis=1).T:
-            reach = stretch * (2 - 2 * scores[:, -1] + _ROUNDING_SLACK)
-            active = active[box_distances[active, leaves[active]] <= reach[active]]
-            if not len(active):
-                break
-            leaves = leaves[active]
-            gaps, rows = self._points[leaves] - centres[active], self._members[leaves]
-            near = np.einsum("qpd,qpd->qp", gaps, gaps) <= reach[active, None]
-            near &= self._filled[leaves] & (self._vectors.ids[rows] != queries.ids[active, None])
-            cosines = self._verify(queries[active], rows, near)
-            better = np.flatnonzero(cosines.max(axis=1) >= scores[active, -1])
-            at = active[better]
-            scores[at], ids[at] = _best(
-                np.hstack([scores[at], cosines[better]]),
-                np.hstack([ids[at], self._vectors.ids[rows[better]]]),
-                k,
-            )
-        found = np.isfinite(scores)
-        return pa.table([queries.ids[found.nonzero()[0]], ids[found], scores[found]], _FOUND.names)
-
-    def _verify(self, queries: _Vectors, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The cosine of each query with each of its wanted rows; minus infinity elsewhere."""
-        left, right = queries[wanted.nonzero()[0]], self._vectors[rows[wanted]]
-        cosines = np.full(rows.shape, -np.inf)
-        products = np.einsum("pd,pd->p", left.values, right.values)
-        cosines[wanted] = products / (left.norms * right.norms)
-        return cosines
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """In each row, the ``k`` distinct ids with the highest scores; ties go to the smaller id."""
-    rows = np.arange(len(ids))[:, None]
-    by_id = np.lexsort((-scores, ids))
-    scores, ids = scores[rows, by_id], ids[rows, by_id]
-    scores[:, 1:][ids[:, 1:] == ids[:, :-1]] = -np.inf
-    top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    return scores[rows, top], ids[rows, top]
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        found.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        .filter(F.col("rank") <= k)
+    )
+
+
+def _with_shard_counts(rows: DataFrame, cells: pa.Table) -> DataFrame:
+    counts = rows.sparkSession.createDataFrame(cells.select(["cell", "shards"]))
+    return rows.join(F.broadcast(counts), "cell")
+
+
+def _own_shard() -> Column:
+    return F.pmod(F.hash("vec_id"), F.col("shards"))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _widened(rows: DataFrame, added: str) -> StructType:
+    return StructType([*rows.schema.fields, *StructType.fromDDL(added).fields])
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each batch, one vector length at a time."""
+    for batch in batches:
+        for length in batch["dimensions"].unique():
+            yield pa.table(batch.filter(pc.equal(batch["dimensions"], length)))
+
+
+def _parts(queries: pa.Table) -> Iterator[pa.Table]:
+    return (queries.slice(at, _QUERIES_AT_ONCE) for at in range(0, len(queries), _QUERIES_AT_ONCE))
+
+
+def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)

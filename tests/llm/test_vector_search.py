@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 
 from panelscore.llm import jobs
-from panelscore.llm.vector_search import chi_square_quantile, nearest_neighbours
+from panelscore.llm.projection_tree import Projection
+from panelscore.llm.vector_search import VectorIndex, chi_square_quantile, nearest_neighbours
 from tests.llm.corpus import sample_rows
 from tests.support import bag, frame, sample_folder
 
 VECTORS = "vec_id long, embedding array<double>, score string, shard string"
+PROJECTION = Projection(12, chi_square_quantile(0.97, 12), seed=0)
 
 
 def recall(found, vectors, queries, k=5):
@@ -47,6 +49,32 @@ def test_clustered_vectors_in_many_shards_and_blocks(spark):
     assert recall(found, vectors, range(0, 1200, 2)) >= 0.95
 
 
+def test_a_query_among_clustered_vectors_visits_few_cells(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(200, 24)).repeat(32, axis=0) + 0.02 * rng.normal(size=(6400, 24))
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    queries = table.filter("vec_id % 50 = 0")
+    index = VectorIndex.build(table, 5, PROJECTION, block_rows=150, sample_rows=6400)
+    _, visits = index.probe(queries)
+    assert index.rows.count() == 6400 and len(index.cells) == 64
+    assert visits.count() < 0.1 * 64 * queries.count()
+    found = nearest_neighbours(table, queries, block_rows=150).collect()
+    assert recall(found, vectors, range(0, 6400, 50)) >= 0.95
+
+
+def test_cells_that_the_sample_cannot_resolve_are_dealt_into_shards(spark, as_if_large):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1500, 8))
+    vectors[::3] = vectors[0] + 1e-3 * rng.normal(size=(500, 8))
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    index = VectorIndex.build(table, 5, PROJECTION, block_rows=100, sample_rows=128)
+    sizes = [row["count"] for row in index.rows.groupBy("cell", "shard").count().collect()]
+    assert len(index.cells) == 2 and sum(sizes) == 1500 and max(sizes) < 140
+    queries = table.filter("vec_id % 4 = 0")
+    found = nearest_neighbours(table, queries, block_rows=100, sample_rows=128).collect()
+    assert recall(found, vectors, range(0, 1500, 4)) >= 0.95
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     table = frame(spark, VECTORS, [(n, [0.3, -1.7, 2.9]) for n in range(600)])
     found = nearest_neighbours(table, table.filter("vec_id in (1, 599)"), k=3, block_rows=200)
