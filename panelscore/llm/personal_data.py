@@ -1,6 +1,7 @@
 """Finding mentions of personal data in a text."""
 
 import re
+from datetime import date
 from typing import NamedTuple
 
 import regex
@@ -20,10 +21,18 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης",
 }
-# Forms of address that announce a surname.
+# Forms of address that announce a name.
 TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora"
-# Endings that show a surname's gender. They stay, so a family keeps one surrogate stem.
-GENDERED_ENDINGS = "ova ska ski ев ева ин ина ов ова ская ский ας ης ος ου"
+# Phrases with which people introduce themselves.
+INTRODUCTIONS = ("ich heiße", "je m'appelle", "me llamo", "my name is", "меня зовут")
+# Endings that show a name's gender. They stay, so a family keeps one surrogate stem.
+GENDERED_ENDINGS = "a e i o ova ska ski u а ев ева ий ин ина ов ова ская ский я α ας η ης ος ου"
+# Words for a street, by where they stand: after its name, before it, or joined to its end.
+STREET_WORDS = {
+    "after": "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street",
+    "before": "Avenida avenue boulevard Calle Plaza rue",
+    "joined": "allee gasse platz strasse straße weg",
+}
 
 # Kinds whose spaces and punctuation are only formatting.
 COMPACT_KINDS = frozenset({"iban", "ssn", "card", "phone"})
@@ -31,7 +40,17 @@ COMPACT_KINDS = frozenset({"iban", "ssn", "card", "phone"})
 _SECRET_LABEL = r"(?i:token|secret|passwd|password|(?:api|access|secret)[_-]?key)[\"']? ?[:=]"
 _SECRET_PREFIX = r"(?:AKIA|ghp_|sk-|xoxb-)"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-# The group in each pattern names the kind and marks what is replaced. Earlier patterns win.
+_HEX = "[0-9A-Fa-f]"
+_HEXTETS = rf"{_HEX}{{1,4}}(?::{_HEX}{{1,4}})"
+_BIRTH_LABEL = "(?i:born(?: on)?|date of birth|dob|geboren am|nacid[ao] el|née? le)"
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}"
+_NAME = r"(?:\p{Lu}['’]|Mc)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_PARTICLES = "(?:(?:da|de|del|der|des|di|du|la|van|von) ){0,2}"
+_AFTER, _BEFORE, _JOINED = ("|".join(words.split()) for words in STREET_WORDS.values())
+_HOUSE = "[1-9][0-9]{0,4}"
+# A house number is not the start of an e-mail or IP address, or of a phone or card number.
+_ENDS = r"\b(?![.@-]\w| [0-9]{4,6} [0-9])"
+# The group in each pattern names the kind and marks what is replaced.
 _FORMATS = (
     rf"{_SECRET_LABEL} ?[\"']?(?P<secret>(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{{8,}})",
     rf"\b{_SECRET_PREFIX}(?P<secret>(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{{16,}})",
@@ -40,24 +59,37 @@ _FORMATS = (
     r"\b(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
     r"\b(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})\b",
     rf"\b(?<![0-9]\.)(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})\b(?!\.[0-9])",
+    rf"\b(?P<hex_address>{_HEXTETS}{{7}}|{_HEXTETS}{{1,5}}::{_HEXTETS}{{0,4}})\b",
+    rf"\b(?P<hex_address>{_HEX}{{2}}(?::{_HEX}{{2}}){{5}})\b",
+    rf"\b{_BIRTH_LABEL}:? (?P<birth_date>{_DATE})\b",
     r"(?P<phone>(?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b",
     r"\+(?:[17]|[0-9]{2,3}?)[ .-]?(?P<phone>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})\b(?!\.[0-9])",
+    rf"\b(?P<street>{_HOUSE} (?:{_NAME} ){{1,3}}(?:{_AFTER}))\b",
+    rf"\b(?P<street>{_HOUSE},? (?:{_BEFORE}) {_PARTICLES}{_NAME}(?: {_NAME})?)\b",
+    rf"\b(?P<street>(?:{_BEFORE}) {_PARTICLES}{_NAME}(?: {_NAME})?,? {_HOUSE}){_ENDS}",
+    rf"\b(?P<street>\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_JOINED}) {_HOUSE}){_ENDS}",
 )
-_FORMATTED = regex.compile("|".join(_FORMATS))
+# Each on its own can skip ahead to its first character, which one alternation could not.
+_FORMATTED = [regex.compile(pattern) for pattern in _FORMATS]
 
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _TITLE = "|".join(TITLES.split())
-_SURNAME = r"(?:\p{Lu}['’]|Mc)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
+_INITIALS = r"(?:\p{Lu}\. ){0,3}"
+# A given name that isn't listed can't be told from a surname, so it is replaced like one.
+_SURNAME = rf"{_INITIALS}{_PARTICLES}(?!(?:{_TITLE})\b)(?P<surname>{_NAME})\b"
 _PERSON = regex.compile(
-    rf"\b(?:(?:{_TITLE})\.? |(?P<given_name>{_GIVEN}) ){{1,5}}(?:\p{{Lu}}\. ){{0,3}}"
-    rf"(?!(?:{_TITLE})\b)(?P<surname>{_SURNAME})\b"
+    rf"\b(?:(?P<given_name>{_GIVEN}) ){{1,3}}{_SURNAME}"
+    rf"|\b(?:(?:{_TITLE})\.?|{_INTRODUCTION}) (?:(?P<given_name>{_GIVEN}) ){{0,3}}"
+    rf"{_SURNAME}(?: {_SURNAME})?"
 )
 _STEM = re.compile(rf".{{3,}}?(?=(?:{'|'.join(GENDERED_ENDINGS.split())})$)|.*", re.IGNORECASE)
 
 # Every text with a mention matches this pattern, which a finite automaton can check at once.
 SCREEN = (
     rf"@|[0-9](?:[ .)-]{{0,2}}[0-9]){{3}}|{_SECRET_LABEL}|{_SECRET_PREFIX}"
-    rf"|(?:{_GIVEN}|{_TITLE})\.? [^a-z]"
+    rf"|:{_HEX}{{0,4}}:|{_INTRODUCTION}|(?:{_GIVEN}|{_TITLE}|{_BEFORE})\.? {_PARTICLES}[^a-z]"
+    rf"|[0-9] (?:\S+ ){{1,3}}(?:{_AFTER})|(?:{_JOINED}) [0-9]"
 )
 
 
@@ -71,15 +103,18 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """The mentions in a text, in order and without overlaps.
+    """The mentions in a text, in order. Of two that overlap, the first or else the longer wins.
 
-    Secrets, e-mail and IP addresses, and bank, card, social security and phone numbers are known
-    by their format. A person is known by a title or a listed given name before a surname, and is
-    then also found wherever the text has one of those names alone.
+    Secrets, labelled dates of birth, e-mail, IP, hardware and street addresses, and bank, card,
+    social security and phone numbers are known by their format. A person is known by a title, an
+    introduction or a listed given name, and is then also found wherever the text has one of those
+    names alone.
     """
     mentions = [
         _mention(text, *match.span(match.lastgroup), match.lastgroup)
-        for match in _FORMATTED.finditer(text)
+        for pattern in _FORMATTED
+        for match in pattern.finditer(text)
+        if match.lastgroup != "birth_date" or _read_date(match["birth_date"])
     ]
     kinds = {
         spelling: kind
@@ -91,7 +126,7 @@ def find_mentions(text: str) -> list[Mention]:
     if kinds:
         for match in regex.finditer(r"\b\L<names>\b", text, names=list(kinds)):
             kind = kinds[match[0]]
-            length = len(_STEM.match(match[0])[0] if kind == "surname" else match[0])
+            length = len(name_stem(match[0]) if kind == "surname" else match[0])
             mentions.append(_mention(text, match.start(), match.start() + length, kind))
 
     separate: list[Mention] = []
@@ -106,8 +141,35 @@ def lower_case(text: str) -> str:
     return "".join(character.lower()[0] for character in text).replace("ς", "σ")
 
 
+def name_stem(name: str) -> str:
+    """A name without the ending that shows its gender."""
+    return _STEM.match(name)[0]
+
+
+def date_fields(written: str) -> dict[str, str]:
+    """The ``year``, ``month`` and ``day`` of a numeric date, in the order in which it has them.
+
+    Between slashes the month comes first, unless that number is too large for a month.
+    """
+    numbers = re.findall("[0-9]+", written)
+    if len(numbers[0]) == 4:
+        return dict(zip(("year", "month", "day"), numbers))
+    if "/" in written and int(numbers[0]) <= 12:
+        return dict(zip(("month", "day", "year"), numbers))
+    return dict(zip(("day", "month", "year"), numbers))
+
+
+def _read_date(written: str) -> date | None:
+    try:
+        return date(**{field: int(digits) for field, digits in date_fields(written).items()})
+    except ValueError:
+        return None
+
+
 def _mention(text: str, start: int, end: int, kind: str) -> Mention:
     value = lower_case(text[start:end])
     if kind in COMPACT_KINDS:
         value = "".join(filter(str.isalnum, value))
+    elif kind == "birth_date":
+        value = _read_date(value).isoformat()
     return Mention(start, end, kind, value)

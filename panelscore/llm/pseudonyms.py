@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.llm.personal_data import SCREEN, find_mentions
-from panelscore.llm.surrogates import propose, render
+from panelscore.llm.surrogates import CYCLED_KINDS, propose, render
 from panelscore.llm.texts import decoded
 from panelscore.operators.joins import join_lookup
 from panelscore.sources.scratch import spooled
@@ -66,10 +66,10 @@ def pseudonymize(docs: DataFrame, key: bytes, count_column: str | None = "n_repl
 def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     """A ``surrogate`` for each distinct ``kind`` and ``value``, unlike any other of its kind.
 
-    It also differs from every real value, except among given names, which trade places.
+    It also differs from every real value, except that given names and birthdays trade places.
     """
     waiting = entities = spooled(mentions.select(*_ENTITY).distinct())
-    taken = entities.filter("kind != 'given_name'").withColumnRenamed("value", "surrogate")
+    taken = entities.filter(~F.col("kind").isin(*CYCLED_KINDS)).toDF("kind", "surrogate")
     rounds = []
     for attempt in count():
         claims = waiting.withColumn("surrogate", _proposal(key, attempt))

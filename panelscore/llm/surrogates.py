@@ -1,18 +1,33 @@
 """Keyed stand-ins that look like the personal data they replace.
 
 A proposal depends only on the key, the entity and the number of the attempt. Without the key it
-tells nothing of the entity but its kind and shape.
+tells nothing of the entity but its kind and shape, a name's gendered ending and a birth's year.
 """
 
 import hmac
+import re
 import string
 import unicodedata
+from datetime import date
 from random import Random
 
-from panelscore.llm.personal_data import COMPACT_KINDS, GIVEN_NAMES, lower_case
+from panelscore.llm.personal_data import (
+    COMPACT_KINDS,
+    GIVEN_NAMES,
+    STREET_WORDS,
+    date_fields,
+    lower_case,
+    name_stem,
+)
 
 # From this attempt on, a shape counts as used up and each proposal is a character longer.
 SAME_SHAPE_ATTEMPTS = 6
+# Kinds with so few values that a corpus may hold them all. Their values trade places.
+CYCLED_KINDS = ("birth_date", "given_name")
+
+_LISTED_NAMES = frozenset(lower_case(" ".join(GIVEN_NAMES.values())).split())
+_LETTERS = re.compile(r"([^\W\d_]+)")
+_STREET_WORD = re.compile(rf"({'|'.join(' '.join(STREET_WORDS.values()).lower().split())})\b")
 
 # A character is replaced by another of its class: digits, and each script's vowels and consonants.
 _CLASSES = (
@@ -30,6 +45,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     """A surrogate for an entity, in the same canonical form as its ``value``."""
     if kind == "given_name":
         return _next_given_name(key, value)
+    if kind == "birth_date":
+        return _next_birthday(key, date.fromisoformat(value)).isoformat()
     draws = _draws(key, kind, value, attempt)
     extra = max(attempt + 1 - SAME_SHAPE_ATTEMPTS, 0)
     if kind == "email":
@@ -37,7 +54,10 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
         site, top_level = domain.rsplit(".", 1)
         # The domain is drawn on its own, so colleagues still share one.
         site = _scramble(site, _draws(key, "domain", domain))
-        return f"{_scramble(user + '0' * extra, draws)}@{site}.{top_level}"
+        user = _scramble(user + "0" * extra, draws) if attempt else _mailbox(key, user, draws)
+        return f"{user}@{site}.{top_level}"
+    if kind == "street":
+        return _street(value, draws, extra)
     if kind == "ip":
         return _ip_address(value, draws, extra)
     if kind == "card":
@@ -48,17 +68,30 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
         number = int("".join(str(int(character, 36)) for character in f"{account}{country}00"))
         return f"{country}{98 - number % 97:02}{account}"
     shape = value + (value * extra)[:extra]
-    if kind == "secret" and set(value) <= set(string.hexdigits):
-        return "".join(draws.choice("abcdef" if c.isalpha() else string.digits) for c in shape)
+    if kind == "hex_address" or (kind == "secret" and set(value) <= set(string.hexdigits)):
+        return "".join(draws.choice("abcdef" if c.isalpha() else _alike(c)) for c in shape)
     return _scramble(shape, draws)
 
 
 def render(written: str, kind: str, surrogate: str) -> str:
     """A surrogate with the capitals, spaces and punctuation of the mention that it replaces."""
+    if kind == "birth_date":
+        new, old = date.fromisoformat(surrogate), date_fields(written)
+        numbers = (str(getattr(new, field)).zfill(len(digits)) for field, digits in old.items())
+        return re.sub("[0-9]+", lambda _: next(numbers), written)
+    if kind in ("email", "street"):
+        # A word may change its length, so each takes its capitals from its own model.
+        models, words = _LETTERS.split(written), _LETTERS.split(surrogate)
+        if len(models) == len(words):
+            return "".join(map(_styled, models, words))
+    return _styled(written, surrogate, compact=kind in COMPACT_KINDS)
+
+
+def _styled(written: str, surrogate: str, compact: bool = False) -> str:
     remaining, shouted = iter(surrogate), written.isupper()
     characters = []
     for model in written:
-        if kind in COMPACT_KINDS and not model.isalnum():
+        if compact and not model.isalnum():
             characters.append(model)
         else:
             character = next(remaining, "")
@@ -82,6 +115,43 @@ def _next_given_name(key: bytes, value: str) -> str:
     raise ValueError("only listed given names have surrogates")
 
 
+def _next_birthday(key: bytes, born: date) -> date:
+    """The next day in a keyed cycle through the same year.
+
+    Days that could be read as a month have their own cycle, so no date changes its order of fields.
+    """
+    first, last = date(born.year, 1, 1).toordinal(), date(born.year, 12, 31).toordinal()
+    year = map(date.fromordinal, range(first, last + 1))
+    days = [day for day in year if (day.day <= 12) == (born.day <= 12)]
+    _draws(key, "birth_date", born.year).shuffle(days)
+    return days[days.index(born) - 1]
+
+
+def _mailbox(key: bytes, user: str, draws: Random) -> str:
+    """Each word becomes its first proposal as a name, so an address still matches its owner."""
+
+    def renamed(word: str) -> str:
+        if word in _LISTED_NAMES:
+            return _next_given_name(key, word)
+        stem = name_stem(word)
+        return propose(key, "surname", stem, 0) + word[len(stem) :]
+
+    parts = enumerate(_LETTERS.split(user))
+    return "".join(renamed(part) if place % 2 else _scramble(part, draws) for place, part in parts)
+
+
+def _street(value: str, draws: Random, extra: int) -> str:
+    """Another name and house number around the same word for a street."""
+
+    def house(number: re.Match) -> str:
+        digits = len(number[0]) + extra
+        return str(draws.randrange(10 ** (digits - 1), 10**digits))
+
+    parts = enumerate(_STREET_WORD.split(value))
+    renamed = "".join(part if place % 2 else _scramble(part, draws) for place, part in parts)
+    return re.sub("[0-9]+", house, renamed)
+
+
 def _alike(character: str) -> str:
     """The characters that may stand in for this one."""
     if not character.isalnum():

@@ -2,6 +2,7 @@
 
 import re
 import string
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,6 +42,18 @@ def replaced(text, key=KEY):
         ("Prof. Dr. O'Blimp", ["surname"], r"Prof\. Dr\. [AEIOU]'[A-Z][a-z]{4}"),
         ("Ольга Выдумова", ["given_name", "surname"], r"[А-Я][а-я]+[ая] [А-Я][а-я]{4}ова"),
         ("Νίκος Φανταστικος", ["given_name", "surname"], r"\w+ς [Α-Ω][α-ω]{8}ος"),
+        ("Mrs. Zorka Quibb", ["surname"] * 2, r"Mrs\. (?!Zork)[A-Z][a-z]{3}a (?!Quibb)[A-Z]\w{4}"),
+        ("Me llamo Zorko de Blimp", ["surname"] * 2, r"Me llamo [A-Z][a-z]{3}o de [A-Z][a-z]{4}"),
+        ("Herr von Blimp", ["surname"], r"Herr von [A-Z][a-z]{4}"),
+        ("2001:db8::8A2E:370", ["hex_address"], r"\d{4}:[a-f]{2}\d::\d[A-F]\d[A-F]:\d{3}"),
+        ("00:00:5e:00:53:af", ["hex_address"], r"(\d\d:){2}\d[a-f](:\d\d){2}:[a-f]{2}"),
+        ("DOB: 1984-03-27", ["birth_date"], r"DOB: 1984-[01]\d-[123]\d"),
+        ("geboren am 7.3.1984", ["birth_date"], r"geboren am 1?\d\.1?\d\.1984"),
+        ("221 Old Blimp Street", ["street"], r"[1-9]\d\d [A-Z][a-z]{2} [A-Z][a-z]{4} Street"),
+        ("12, rue Blimp", ["street"], r"[1-9]\d, rue [A-Z][a-z]{4}"),
+        ("Calle Blimp 5", ["street"], r"Calle [A-Z][a-z]{4} [1-9]"),
+        ("Blimpstraße 17", ["street"], r"[A-Z][a-z]{4}straße [1-9]\d"),
+        ("Blimpweg 192.0.2.17", ["ip"], r"Blimpweg \d{3}\.\d\.\d\.\d\d"),
     ],
 )
 def test_a_surrogate_has_the_format_of_its_entity_and_depends_on_the_key(text, kinds, shape):
@@ -59,12 +72,35 @@ def test_check_digits_stay_valid():
 
 @pytest.mark.parametrize(
     "text",
-    ["Apache License, Version 2.0.", "1.2.3.4.5 or 300.1.1.1", "in 1999-2001", "password: unknown"],
+    [
+        "Apache License, Version 2.0.",
+        "1.2.3.4.5 or 300.1.1.1",
+        "in 1999-2001",
+        "password: unknown",
+        "at 12:30:45, call Face::add",
+        "released 1984-03-27, born 1984-13-45",
+        "Wall Street fell 3 points",
+        "my name is not important",
+    ],
 )
 def test_lookalikes_are_left_alone(text):
     assert find_mentions(text) == []
 
 
+def test_an_email_address_follows_the_name_of_its_owner():
+    given, surname, address = replaced("Anna Quibble Anna.Quibble7@example.org").split()
+    assert given != "Anna" and surname != "Quibble"
+    assert re.fullmatch(rf"{given}\.{surname}\d@[a-z]{{7}}\.org", address)
+
+
+def test_birthdays_stay_distinct_and_agree_across_formats(spark):
+    days = [date(1984, 1, 1) + timedelta(number) for number in range(366)]
+    spelled = "born {0} DOB {0:%m/%d/%Y} geboren am {0:%d.%m.%Y}".format
+    rows = pseudonymize(documents(spark, enumerate(map(spelled, days))), KEY).collect()
+    assert sorted(row.text for row in rows) == list(map(spelled, days))
+    assert all(row.text != spelled(days[row.doc_id]) for row in rows)
+
+
 def test_entities_keep_one_surrogate_across_spellings_and_documents(spark, as_if_large):
     rows = [
         (1, "Anna Quibble met Peter Quibble and then Anna left . QUIBBLE stayed"),
