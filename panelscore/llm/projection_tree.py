@@ -1,10 +1,13 @@
 """The parts of a kd-tree over random projections: its top levels, and the subtree of one shard."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+from panelscore.llm.arrays import run_offsets
+
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 _LEAF_POINTS = 64
@@ -95,13 +98,12 @@ class ShardTree:
     """A kd-tree over the projections of the vectors that one task holds."""
 
     def __init__(self, vectors: Vectors, projection: Projection):
-        self._vectors, self._projection = vectors, projection
+        self._projection = projection
         points = projection.points(vectors)
         leaves = self._split(points, np.arange(len(points)))
-        self._members = np.array([np.resize(leaf, _LEAF_POINTS) for leaf in leaves])
-        self._filled = np.arange(_LEAF_POINTS) < np.array([[len(leaf)] for leaf in leaves])
-        self._points = points[self._members]
-        self._lows, self._highs = self._points.min(axis=1), self._points.max(axis=1)
+        self._leaves = [vectors[rows] for rows in leaves]
+        self._lows = np.array([points[rows].min(axis=0) for rows in leaves])
+        self._highs = np.array([points[rows].max(axis=0) for rows in leaves])
 
     def _split(self, points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
         """The leaves under a node, which is halved at the median of its widest axis."""
@@ -114,41 +116,32 @@ class ShardTree:
     def search(self, queries: Vectors, floors: np.ndarray, k: int) -> pa.Table:
         """Step all queries through their leaves together, nearest box first.
 
-        A query stops when the next box is out of the reach of its ``k``-th best cosine. Its floor
-        is such a cosine from another shard, and nothing below that is returned.
+        Each round takes twice as many leaves as the one before, and the queries that take the same
+        leaf verify it together. A query stops when the next box is out of the reach of its ``k``-th
+        best cosine. Its floor is such a cosine from another shard; nothing below it is returned.
         """
-        centres = self._projection.points(queries)
-        distances = box_distances(centres, self._lows, self._highs)
-        active = np.arange(len(centres))
-        scores, ids = np.full((len(active), k), -np.inf), np.zeros((len(active), k), np.int64)
-        for leaves in np.argsort(distances, axis=1).T:
-            reach = self._projection.reach(np.maximum(scores[:, -1], floors))
-            active = active[distances[active, leaves[active]] <= reach[active]]
-            if not len(active):
+        distances = box_distances(self._projection.points(queries), self._lows, self._highs)
+        scores, ids = np.full((len(floors), k), -np.inf), np.zeros((len(floors), k), np.int64)
+        round_ends = 2 ** np.arange(1, len(self._leaves).bit_length()) - 1
+        for leaves in np.split(np.argsort(distances, axis=1), round_ends, axis=1):
+            bars = np.maximum(scores[:, -1], floors)
+            reach = self._projection.reach(bars)[:, None]
+            near = np.take_along_axis(distances, leaves, axis=1) <= reach
+            if not near.any():
                 break
-            leaves = leaves[active]
-            gaps, rows = self._points[leaves] - centres[active, None], self._members[leaves]
-            near = np.einsum("qpd,qpd->qp", gaps, gaps) <= reach[active, None]
-            near &= self._filled[leaves] & (self._vectors.ids[rows] != queries.ids[active, None])
-            cosines = self._verify(queries[active], rows, near)
-            better = np.flatnonzero(cosines.max(axis=1) >= scores[active, -1])
-            at = active[better]
-            scores[at], ids[at] = _best(
-                np.hstack([scores[at], cosines[better]]),
-                np.hstack([ids[at], self._vectors.ids[rows[better]]]),
-                k,
-            )
+            by_leaf = np.argsort(leaves[near])
+            asking, leaves = near.nonzero()[0][by_leaf], leaves[near][by_leaf]
+            for first, end in pairwise(run_offsets(leaves)):
+                at, leaf = asking[first:end], self._leaves[leaves[first]]
+                at = at[_best_cosines(queries[at], leaf) >= bars[at] - _ROUNDING_SLACK]
+                scores[at], ids[at] = _best(
+                    np.hstack([scores[at], _cosines(queries[at], leaf)]),
+                    np.hstack([ids[at], np.tile(leaf.ids, (len(at), 1))]),
+                    k,
+                )
         found = scores > floors[:, None] - _ROUNDING_SLACK
         return pa.table([queries.ids[found.nonzero()[0]], ids[found], scores[found]], FOUND.names)
 
-    def _verify(self, queries: Vectors, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The cosine of each query with each of its wanted rows; minus infinity elsewhere."""
-        left, right = queries[wanted.nonzero()[0]], self._vectors[rows[wanted]]
-        cosines = np.full(rows.shape, -np.inf)
-        products = np.einsum("pd,pd->p", left.values, right.values)
-        cosines[wanted] = products / (left.norms * right.norms)
-        return cosines
-
 
 def box_distances(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     """The squared distance from each point to each box."""
@@ -158,6 +151,18 @@ def box_distances(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np
     return distances
 
 
+def _best_cosines(queries: Vectors, leaf: Vectors) -> np.ndarray:
+    """Each query's largest cosine in the leaf, by a fast product whose last bits may vary."""
+    return (queries.values @ leaf.values.T / leaf.norms).max(axis=1) / queries.norms
+
+
+def _cosines(queries: Vectors, leaf: Vectors) -> np.ndarray:
+    """Cosines that are added up in one order, so equal vectors tie. A query's own id gets none."""
+    products = np.einsum("qd,pd->qp", queries.values, leaf.values)
+    cosines = products / np.outer(queries.norms, leaf.norms)
+    return np.where(queries.ids[:, None] == leaf.ids, -np.inf, cosines)
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """In each row, the ``k`` distinct ids with the highest scores; ties go to the smaller id."""
     rows = np.arange(len(ids))[:, None]

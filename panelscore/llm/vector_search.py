@@ -139,9 +139,7 @@ class VectorIndex:
                 return FOUND.empty_table()
             held = Vectors.of(shard)
             tree = ShardTree(held[held.first_copies(k + 1)], projection)
-            return pa.concat_tables(
-                tree.search(Vectors.of(part), part["floor"].to_numpy(), k) for part in _parts(block)
-            )
+            return tree.search(Vectors.of(block), block["floor"].to_numpy(), k)
 
         blocks = F.ceil(F.count("*") / self.block_rows).alias("blocks")
         demand = spooled(visits.groupBy(*_SHARD).agg(blocks))
