@@ -240,7 +240,7 @@ def _candidate_edges(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     tallies = F.count("*").alias("holders"), F.min("node").alias("first")
     shared = spooled(signed.groupBy("signature").agg(*tallies).filter("holders > 1"))
     return (
-        signed.join(shared.hint("merge"), "signature")
+        join_salted(signed, shared, ["signature"])
         .groupBy("node", "n_shingles")
         .agg(F.collect_list(F.struct("slot", "holders", "first")).alias("shared"))
         .mapInArrow(choose, "a long, b long")

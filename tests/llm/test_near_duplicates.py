@@ -63,6 +63,12 @@ def test_a_large_loose_group_loses_no_link_between_its_blocks(spark, as_if_large
     assert bag(components) == bag(expected)
 
 
+def test_short_texts_that_crowd_a_few_signatures(spark):
+    texts = [f"{prose(seed % 2, 10 + seed % 3)} x{seed}" for seed in range(300)]
+    rows = list(enumerate(texts))
+    assert bag(near_duplicate_components(documents(spark, rows))) == bag(brute_force(rows))
+
+
 def test_odd_documents(spark):
     long = prose(0, 60_000)
     texts = [None, None, "", " \n", "a b", "A\t b\r", "a b c", "É", "é", "a\xa0b", "x " * 5]
