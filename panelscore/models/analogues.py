@@ -1,10 +1,10 @@
-"""Approximate nearest neighbours among full indicator profiles.
+"""Exact nearest neighbours among full indicator profiles.
 
 Profiles are filed in lists of a fixed size under two levels of k-means centroids, both fitted on
-all profiles. The upper level, the *regions*, is broadcast and sends each profile to its few nearest
-regions. The lower level exists only in the task that holds a region, where a profile is compared
-with the members of its few nearest lists. So a profile is shuffled and compared a fixed number of
-times, and only the centroids that it meets grow, with the square root of the profiles.
+all profiles. The upper level, the *regions*, is broadcast. The lower level exists only in the task
+that holds a region. A profile searches its few nearest regions and lists first, and then every
+other one whose radius leaves room for a match as close as its last. The less the profiles
+cluster, the less that rules out; at worst all pairs are compared.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from panelscore.sources.schemas import COUNTRY_YEAR
 from panelscore.sources.scratch import checkpointed
 
 _PROFILE = "country_code string, year int"
+_VECTORS = f"{_PROFILE}, vector array<int>"
 _MATCHES = f"{_PROFILE}, match_code string, match_year int, squared double"
 _CLOSEST_FIRST = ["squared", "match_code", "match_year"]
 
@@ -37,6 +38,8 @@ _NEUTRAL_SCORE = 50_00
 _KMEANS_STEPS = 4
 # Distances are computed in blocks of this many numbers, which is 32 MB.
 _MAX_NUMBERS = 2**22
+# Radii are widened by a hundredth of a point, so that rounding never rules out a match.
+_SLACK = 1.0
 
 
 class _Search(NamedTuple):
@@ -49,9 +52,10 @@ class _Search(NamedTuple):
 
 
 class _Index(NamedTuple):
-    """The regions' centroids, and the profiles that can be found, each with its ``region``."""
+    """The regions' centroids and radii, and the profiles that can be found, by ``region``."""
 
     centroids: Broadcast
+    radii: np.ndarray
     members: DataFrame
 
 
@@ -70,7 +74,10 @@ def _distance_blocks(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[s
     norms, step = np.square(others).sum(axis=1), max(1, _MAX_NUMBERS // len(others))
     for start in range(0, len(points), step):
         block = points[rows := slice(start, start + step)]
-        yield rows, np.square(block).sum(axis=1, keepdims=True) - 2 * block @ others.T + norms
+        distances = block @ (-2 * others.T)
+        distances += norms
+        distances += np.einsum("ij,ij->i", block, block)[:, None]
+        yield rows, distances
 
 
 def _nearest_centroids(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
@@ -92,48 +99,95 @@ def _cut_into_lists(points: np.ndarray, list_rows: int) -> tuple[np.ndarray, np.
     return centroids, filed
 
 
+def _in_reach(to_centroid: np.ndarray, radius: np.ndarray | float, limit: np.ndarray) -> np.ndarray:
+    """Whether a ball may hold a point within ``limit``. All but the radius are squared."""
+    return to_centroid <= np.square(np.sqrt(limit) + radius + _SLACK)
+
+
+def _probes(
+    wanted: np.ndarray, points: np.ndarray, limits: np.ndarray, search: _Search
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The seekers that must search each list, and its points. The nearest lists come first.
+
+    The caller lowers the ``limits`` in place as it finds matches, which rules out later lists.
+    """
+    centroids, filed = _cut_into_lists(points, search.list_rows)
+    nearest = _nearest_centroids(wanted, centroids, min(search.width, len(centroids)))
+    norms = np.square(wanted).sum(axis=1)
+    for first in (True, False):
+        for number in np.unique(filed):
+            listed, centroid = np.flatnonzero(filed == number), centroids[number]
+            radius = np.linalg.norm(points[listed] - centroid, axis=1).max()
+            to_centroid = norms - 2 * (wanted @ centroid) + centroid @ centroid
+            due = (nearest == number).any(axis=1) == first
+            yield np.flatnonzero(due & _in_reach(to_centroid, radius, limits)), listed
+
+
 def _closest(seekers: pa.Table, members: pa.Table, search: _Search) -> pa.Table:
-    """For each seeker, the closest members of other countries in its nearest lists."""
-    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    """For each seeker, the closest members of other countries within its squared ``limit``."""
+    squared = np.full((seekers.num_rows, search.count), np.inf)
+    matches = np.zeros(squared.shape, int)
     if seekers.num_rows and members.num_rows:
         members = members.sort_by([(key, "ascending") for key in COUNTRY_YEAR])
         codes = np.concatenate([np.asarray(side["country_code"]) for side in (seekers, members)])
         own, theirs = np.split(np.unique(codes, return_inverse=True)[1], [seekers.num_rows])
         wanted, points = _matrix(seekers), _matrix(members)
-        centroids, filed = _cut_into_lists(points, search.list_rows)
-        probed = _nearest_centroids(wanted, centroids, min(search.width, len(centroids)))
-        for number in np.unique(filed):
-            asking, listed = np.nonzero(probed == number)[0], np.flatnonzero(filed == number)
-            count = min(search.count, len(listed))
+        limits = seekers["limit"].to_numpy().copy()
+        for asking, listed in _probes(wanted, points, limits, search):
             for rows, distances in _distance_blocks(wanted[asking], points[listed]):
-                distances[own[asking[rows], None] == theirs[listed]] = np.inf
-                best = np.argpartition(distances, count - 1, axis=1)[:, :count]
-                squared = np.take_along_axis(distances, best, axis=1)
-                foreign = np.nonzero(np.isfinite(squared))
-                found.append((asking[rows][foreign[0]], listed[best[foreign]], squared[foreign]))
-    seeker, member, squared = map(np.concatenate, zip(*found))
-    order = np.lexsort((squared, seeker))
-    best = order[np.arange(len(order)) - seeker[order].searchsorted(seeker[order]) < search.count]
+                close = distances.min(axis=1) <= limits[asking[rows]]
+                who, distances = asking[rows][close], distances[close]
+                unfit = (own[who, None] == theirs[listed]) | (distances > limits[who, None])
+                distances = np.hstack([squared[who], np.where(unfit, np.inf, distances)])
+                met = np.hstack([matches[who], np.broadcast_to(listed, unfit.shape)])
+                best = np.lexsort((met, distances))[:, : search.count]
+                squared[who] = np.take_along_axis(distances, best, axis=1)
+                matches[who] = np.take_along_axis(met, best, axis=1)
+                limits[who] = np.minimum(limits[who], squared[who, -1])
+    found = np.isfinite(squared)
     return pa.table(
         {
-            **{key: seekers[key].take(seeker[best]) for key in COUNTRY_YEAR},
-            "match_code": members["country_code"].take(member[best]),
-            "match_year": members["year"].take(member[best]),
-            "squared": squared[best],
+            **{key: seekers[key].take(np.nonzero(found)[0]) for key in COUNTRY_YEAR},
+            "match_code": members["country_code"].take(matches[found]),
+            "match_year": members["year"].take(matches[found]),
+            "squared": squared[found],
         }
     )
 
 
-def _in_regions(vectors: DataFrame, centroids: Broadcast, count: int) -> DataFrame:
-    """Each vector once for each ``region`` among its nearest few."""
+def _with_regions(vectors: DataFrame, centroids: Broadcast, count: int) -> DataFrame:
+    """Add each vector's few nearest ``regions``, and its ``gap`` to the first one's centroid."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _matrix(batch)
+            nearest = _nearest_centroids(points, centroids.value, count)
+            gaps = pa.array(np.linalg.norm(points - centroids.value[nearest[:, 0]], axis=1))
+            yield batch.append_column("regions", _as_lists(nearest)).append_column("gap", gaps)
+
+    return checkpointed(vectors.mapInArrow(assign, f"{_VECTORS}, regions array<int>, gap double"))
+
+
+def _with_further_regions(seekers: DataFrame, centroids: Broadcast, radii: np.ndarray) -> DataFrame:
+    """Replace the ``regions`` already searched by all others in reach of the seeker's ``limit``."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = _nearest_centroids(_matrix(batch), centroids.value, count)
-            yield batch.append_column("regions", _as_lists(nearest))
+            for rows, distances in _distance_blocks(_matrix(batch), centroids.value):
+                block = batch[rows]
+                due = _in_reach(distances, radii, np.asarray(block["limit"])[:, None])
+                searched = np.asarray(block["regions"].flatten()).reshape(len(block), -1)
+                np.put_along_axis(due, searched, False, axis=1)
+                offsets = np.append(0, due.sum(axis=1).cumsum()).astype(np.int32)
+                regions = pa.ListArray.from_arrays(offsets, np.nonzero(due)[1].astype(np.int32))
+                yield block.drop_columns("regions").append_column("regions", regions)
 
-    assigned = vectors.mapInArrow(assign, f"{_PROFILE}, vector array<int>, regions array<int>")
-    return checkpointed(assigned).withColumn("region", F.explode("regions"))
+    seekers = seekers.select(*COUNTRY_YEAR, "vector", "limit", "regions")
+    return seekers.mapInArrow(assign, f"{_VECTORS}, limit double, regions array<int>")
+
+
+def _by_region(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("region", F.explode("regions")).drop("regions")
 
 
 def _shuffled() -> Column:
@@ -161,7 +215,10 @@ def _build_index(vectors: DataFrame, search: _Search) -> _Index:
         candidates.select(array_to_vector(F.col("vector")).alias("features"))
     )
     centroids = vectors.sparkSession.sparkContext.broadcast(np.array(model.clusterCenters()))
-    return _Index(centroids, _in_regions(candidates, centroids, 1))
+    members = _by_region(_with_regions(candidates, centroids, 1))
+    widest = dict(members.groupBy("region").agg(F.max("gap")).collect())
+    radii = np.array([widest.get(region, 0.0) for region in range(len(centroids.value))])
+    return _Index(centroids, radii, members.drop("gap"))
 
 
 def _match(seekers: DataFrame, members: DataFrame, search: _Search) -> DataFrame:
@@ -176,7 +233,7 @@ def _match(seekers: DataFrame, members: DataFrame, search: _Search) -> DataFrame
             .join(shards, "region")
             .withColumn(f"{side}_shard", F.pmod(_shuffled(), f"{side}_shards"))
             .withColumn(f"{other}_shard", F.explode(F.expr(f"sequence(0, {other}_shards - 1)")))
-            .select(*COUNTRY_YEAR, "vector", "region", "seeker_shard", "member_shard")
+            .select(*sides[side].columns, "seeker_shard", "member_shard")
             .groupBy("region", "seeker_shard", "member_shard")
         )
 
@@ -184,18 +241,24 @@ def _match(seekers: DataFrame, members: DataFrame, search: _Search) -> DataFrame
     return pairs.applyInArrow(lambda left, right: _closest(left, right, search), _MATCHES)
 
 
-def _search_until_answered(seekers: DataFrame, index: _Index, search: _Search) -> DataFrame:
-    """Search, and search more widely for the seekers that find too few other countries."""
-    regions = min(search.width, len(index.centroids.value))
-    found = _match(_in_regions(seekers, index.centroids, regions), index.members, search)
-    best = checkpointed(first_per_group(found, COUNTRY_YEAR, _CLOSEST_FIRST, search.count))
-    answered = best.where(F.col("position") == search.count).select(*COUNTRY_YEAR)
-    short = checkpointed(seekers.select(*COUNTRY_YEAR).join(answered, COUNTRY_YEAR, "left_anti"))
-    if short.isEmpty() or search.width >= 2 + index.members.count() / search.list_rows:
+def _search(seekers: DataFrame, index: _Index, search: _Search) -> DataFrame:
+    """Search the nearest regions, then all others that could hold as close a match as the last."""
+
+    def best_of(found: DataFrame) -> DataFrame:
+        return first_per_group(found, COUNTRY_YEAR, _CLOSEST_FIRST, search.count)
+
+    regions, unlimited = min(search.width, len(index.radii)), F.lit(math.inf)
+    seekers = _with_regions(seekers, index.centroids, regions).drop("gap")
+    near = _by_region(seekers.withColumn("limit", unlimited))
+    best = checkpointed(best_of(_match(near, index.members, search)))
+    if regions == len(index.radii):
         return best
-    short, wider = broadcast_if_small(short), search._replace(width=4 * search.width)
-    again = _search_until_answered(seekers.join(short, COUNTRY_YEAR, "left_semi"), index, wider)
-    return best.join(short, COUNTRY_YEAR, "left_anti").unionByName(again)
+    last = best.where(F.col("position") == search.count).select(*COUNTRY_YEAR, "squared")
+    seekers = seekers.join(broadcast_if_small(last), COUNTRY_YEAR, "left")
+    seekers = seekers.withColumn("limit", F.coalesce("squared", unlimited))
+    further = checkpointed(_with_further_regions(seekers, index.centroids, index.radii))
+    more = _match(_by_region(further), index.members, search)
+    return checkpointed(best_of(best.drop("position").unionByName(more)))
 
 
 def nearest_vectors(
@@ -207,15 +270,15 @@ def nearest_vectors(
 ) -> DataFrame:
     """For each country-year's ``vector`` of hundredths, the nearest ones of other countries.
 
-    Each searches ``width`` lists of about ``list_rows`` profiles in each of ``width`` regions;
-    a greater width finds more of the true neighbours. A task holds about ``shard_rows`` seekers
-    and as many members at most.
+    Each starts with ``width`` lists of about ``list_rows`` profiles in each of ``width`` regions.
+    A task holds about ``shard_rows`` seekers and as many members at most. These three affect only
+    the speed. Ties go to the lower country code and year.
     """
     vectors, search = checkpointed(vectors), _Search(count, width, list_rows, shard_rows)
     if vectors.isEmpty():
         best = vectors.sparkSession.createDataFrame([], f"{_MATCHES}, position int")
     else:
-        best = _search_until_answered(vectors, _build_index(vectors, search), search)
+        best = _search(vectors, _build_index(vectors, search), search)
     distance = (F.sqrt("squared") / 100).alias("distance")
     return best.select(*COUNTRY_YEAR, "position", "match_code", "match_year", distance)
 
@@ -231,4 +294,4 @@ def similar_profiles(scored: ScoredPanel, count: int = 5, min_cells: int = 60) -
             yield batch.select(COUNTRY_YEAR).append_column("vector", filled)
 
     profiles = gather(scored, axes).where(F.size("cells") >= min_cells)
-    return nearest_vectors(profiles.mapInArrow(densify, f"{_PROFILE}, vector array<int>"), count)
+    return nearest_vectors(profiles.mapInArrow(densify, _VECTORS), count)

@@ -81,3 +81,18 @@ def test_analogues_among_copies_and_isolated_countries(spark, countries):
     vectors = frame(spark, "country_code string, year int, vector array<int>", rows)
     matches = nearest_vectors(vectors, width=3, list_rows=16, shard_rows=25)
     assert recall_of(matches, list(profiles), np.array(list(profiles.values())) / 100) > 0.75
+
+
+@pytest.mark.parametrize("dimensions, levels", [(24, 10_000), (2, 10_000), (6, 3)])
+def test_analogues_are_exact_however_narrow_the_first_search(spark, dimensions, levels):
+    points = np.random.default_rng(0).integers(0, levels, (600, dimensions))
+    keys = [(f"C{n // 4:03d}", 2020 + n % 4) for n in range(len(points))]
+    rows = [(*key, point.tolist()) for key, point in zip(keys, points)]
+    vectors = frame(spark, "country_code string, year int, vector array<int>", rows)
+    expected = []
+    for key, point in zip(keys, points):
+        ranked = sorted(zip(np.square(points - point).sum(axis=1).tolist(), keys))
+        foreign = [match for _, match in ranked if match[0] != key[0]]
+        expected += [(*key, position, *match) for position, match in enumerate(foreign[:5], 1)]
+    matches = nearest_vectors(vectors, width=1, list_rows=8, shard_rows=200)
+    assert sorted(map(tuple, matches.drop("distance").collect())) == expected
