@@ -1,9 +1,10 @@
 """Finding documents that contain benchmark items, even reformatted, edited or in part.
 
 Texts are compared on their lower-cased letters and digits, with everything else as single spaces.
-Items are cut into overlapping passages, and a document leaks an item if it holds any of them
-within the edit budget. The passages go to the documents in blocks of a fixed size. The corpus is
-read once for each block, and with a single block it isn't shuffled.
+A document leaks an item if it holds a long enough stretch of it, from any offset, within the edit
+budget. Items are cut into passages that overlap so far that each such stretch lies whole in one.
+The passages go to the documents in blocks of a fixed size. The corpus is read once for each block,
+and with a single block it isn't shuffled.
 """
 
 import math
@@ -30,10 +31,10 @@ _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 class LeakRule:
     """What counts as a leak.
 
-    Passages have ``passage_length`` characters and overlap by half, so every copied stretch of one
-    and a half times that length holds one. A shorter item is one passage, unless it has fewer than
-    ``min_length`` characters: so short a phrase turns up by chance, and is no evidence. A match
-    may have ``error_rate`` edits for each character of its passage.
+    Any stretch of ``passage_length`` characters of an item counts, wherever it starts. A shorter
+    item counts as a whole, unless it has fewer than ``min_length`` characters: so short a phrase
+    turns up by chance, and is no evidence. A match may have ``error_rate`` edits for each
+    character of its stretch.
     """
 
     passage_length: int = 96
@@ -54,15 +55,15 @@ class LeakRule:
     def _cut(self, text: str) -> list[str]:
         if len(text) < self.min_length:
             return []
-        last = max(len(text) - self.passage_length, 0)
-        starts = [*range(0, last, self.passage_length // 2), last]
-        return [text[start : start + self.passage_length] for start in starts]
+        length = self.passage_length
+        starts = range(0, max(len(text) - length, 0) + 1, length)
+        return [text[start : start + 2 * length - 1] for start in starts]
 
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_passages: int = 16_384
 ) -> DataFrame:
-    """Add ``leaks``: each ``item_id`` found in the row's ``text``, with its best passage's edits.
+    """Add ``leaks``: each ``item_id`` found in the row's ``text``, with its best stretch's edits.
 
     ``benchmark`` has ``item_id`` and ``text``; items without either are left out, and repeated
     ones count once. Null and empty texts leak nothing, and nothing does if there is no item. All
@@ -89,7 +90,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_size: i
 
     def leaks_of(number: int) -> Column:
         block = passages.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).toArrow()
-        return _leaks_of_block(block, rule.error_rate) if len(block) else F.array().cast(_LEAKS_SQL)
+        return _leaks_of_block(block, rule) if len(block) else F.array().cast(_LEAKS_SQL)
 
     searched = docs.select(F.struct("*").alias("row"), leaks_of(0).alias("leaks"))
     if blocks > 1:
@@ -106,10 +107,10 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_size: i
     return searched.select("row", F.sort_array("leaks").alias("leaks"))
 
 
-def _leaks_of_block(block: pa.Table, error_rate: float) -> Column:
+def _leaks_of_block(block: pa.Table, rule: LeakRule) -> Column:
     @F.arrow_udf(_LEAKS_SQL)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = PassageIndex(block["passage"].to_pylist(), error_rate)
+        index = PassageIndex(block["passage"].to_pylist(), rule.error_rate, rule.passage_length)
         item_ids = block["item_id"].to_pylist()
 
         def leaks_in(texts: pa.Array) -> pa.Array:

@@ -5,29 +5,37 @@ by one diagonal at most. So a match with ``k`` edits leaves ``m + 1 - q * (k + 1
 within ``k + 1`` neighbouring diagonals. Shared q-grams are counted in bands of diagonals that
 overlap by ``k``, and only bands that reach this bound are aligned. No match is lost (Rasmussen et
 al., "Efficient q-gram filters for finding all epsilon-matches over a given length", 2006).
+
+Where any window of a passage may match, ``m`` is the window's length. The window then slides along
+each such band, and is aligned wherever the q-grams under it allow a better match than is known.
 """
 
 import numpy as np
 
-from panelscore.llm.arrays import owners_of, ranges, window_hashes
+from panelscore.llm.arrays import owners_of, ranges, sliding, window_hashes
 from panelscore.llm.texts import code_points
 
 _LONGEST_GRAM = 8
 _BAND_DIAGONALS = 32
 # Text positions times passages in one round of counting, which bounds the hits held at once.
 _CELLS_PER_ROUND = 2**26
-_BANDS_AT_ONCE = 4096
+_BANDS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 4096
 
 
 class PassageIndex:
-    """The q-grams of some passages, each of which may have ``error_rate`` edits per character."""
+    """The q-grams of some passages, each of which may have ``error_rate`` edits per character.
+
+    With a ``window``, a longer passage is found by any stretch of so many of its characters.
+    """
 
-    def __init__(self, passages: list[str], error_rate: float):
+    def __init__(self, passages: list[str], error_rate: float, window: int | None = None):
         symbols, offsets = code_points(passages)
         self._lengths = lengths = np.diff(offsets)
-        self._budgets = budgets = (lengths * error_rate + 1e-9).astype(np.int64)
-        self._q = int(min(_LONGEST_GRAM, (lengths // (budgets + 1)).min()))
-        self._needed = lengths + 1 - self._q * (budgets + 1)
+        self._windows = windows = lengths if window is None else np.minimum(lengths, window)
+        self._budgets = budgets = (windows * error_rate + 1e-9).astype(np.int64)
+        self._q = int(min(_LONGEST_GRAM, (windows // (budgets + 1)).min()))
+        self._needed = windows + 1 - self._q * (budgets + 1)
         self._longest, self._overlap = int(lengths.max()), int(budgets.max())
         self._step = max(_BAND_DIAGONALS, self._overlap)
         self._symbols = symbols.take(offsets[:-1, None] + np.arange(self._longest), mode="clip")
@@ -51,8 +59,8 @@ class PassageIndex:
         found = [np.empty((0, 3), np.int64)]
         for first in range(0, len(passages), _BANDS_AT_ONCE):
             some = slice(first, first + _BANDS_AT_ONCE)
-            edits, ends = self._align(text, passages[some], diagonals[some])
-            middles = ends - self._lengths[passages[some]] // 2 - 1
+            edits, ends = self._best_fits(text, passages[some], diagonals[some])
+            middles = ends - self._windows[passages[some]] // 2 - 1
             owners = starts.searchsorted(middles, "right") - 1
             rows = np.column_stack([owners, passages[some], edits])
             found.append(rows[edits <= self._budgets[passages[some]]])
@@ -84,18 +92,53 @@ class PassageIndex:
             diagonals.append(origin - lead + band.astype(np.int64) * self._step)
         return np.concatenate(passages), np.concatenate(diagonals)
 
-    def _align(
+    def _least_edits(
+        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """A lower bound on the edits, by window start and band, from the q-grams a band lacks."""
+        width, wanted = self._step + self._overlap, self._symbols[passages].T.copy()
+        region = text.take(np.arange(width + self._longest)[:, None] + diagonals, mode="clip")
+        shared = np.zeros((self._longest + 1 - self._q, len(passages)), bool)
+        for shift in range(width):
+            equal = region[shift : shift + self._longest] == wanted
+            shared |= sliding(equal, self._q, np.logical_and)
+        lacking = np.pad(np.cumsum(~shared, axis=0), ((1, 0), (0, 0)))
+        stops = np.arange((self._lengths - self._windows)[passages].max() + 1)[:, None]
+        stops = stops + self._windows[passages]
+        to_stop = np.take_along_axis(lacking, np.minimum(stops + 1 - self._q, len(shared)), axis=0)
+        least = (to_stop - lacking[: len(stops)] + self._q - 1) // self._q
+        return np.where(stops <= self._lengths[passages], least, self._longest + 1)
+
+    def _best_fits(
         self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that fit each whole passage into its band, and where that fit ends."""
-        width = self._step + self._overlap
+        """The fewest edits of a window in each band, or one over budget, and where the fit ends."""
+        least = self._least_edits(text, passages, diagonals)
+        edits, ends = self._budgets[passages] + 1, np.zeros(len(passages), np.int64)
+        # The likeliest window goes first, since a verbatim one rules out all the others.
+        likeliest = np.arange(len(least))[:, None] == least.argmin(axis=0)
+        for due in (likeliest, ~likeliest):
+            starts, bands = np.nonzero(due & (least < edits))
+            for first in range(0, len(bands), _WINDOWS_AT_ONCE):
+                band = bands[some := slice(first, first + _WINDOWS_AT_ONCE)]
+                costs, stops = self._align(text, passages[band], diagonals[band], starts[some])
+                np.minimum.at(edits, band, costs)
+                best = costs == edits[band]
+                ends[band[best]] = stops[best]
+        return edits, ends
+
+    def _align(
+        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, starts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The fewest edits that fit each whole window into its band, and where that fit ends."""
+        width, lengths = self._step + self._overlap, self._windows[passages]
+        origins, rows = diagonals + starts, lengths.max()
         across = np.arange(width, dtype=np.int16)[:, None]
-        region = text.take(np.arange(width + self._longest)[:, None] + diagonals, mode="clip")
-        lengths = self._lengths[passages]
+        region = text.take(np.arange(width + rows)[:, None] + origins, mode="clip")
         costs = np.zeros((width, len(passages)), np.int16)
-        for row, wanted in enumerate(self._symbols[passages].T):
+        for row, wanted in enumerate(self._symbols[passages, np.arange(rows)[:, None] + starts]):
             advanced = costs + (region[row : row + width] != wanted)
             advanced[:-1] = np.minimum(advanced[:-1], costs[1:] + 1)
             advanced = np.minimum.accumulate(advanced - across) + across
             costs = np.where(row < lengths, advanced, costs)
-        return costs.min(axis=0), diagonals + costs.argmin(axis=0) + lengths
+        return costs.min(axis=0), origins + costs.argmin(axis=0) + lengths

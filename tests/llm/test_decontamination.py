@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from panelscore.llm import jobs
-from panelscore.llm.decontamination import drop_contaminated, find_leaks
+from panelscore.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from panelscore.llm.qgram_filter import PassageIndex
 from panelscore.llm.texts import code_points
 from tests.llm.corpus import documents, prose, sample_rows
@@ -58,6 +58,44 @@ def test_the_filter_loses_no_match_within_the_budget(error_rate):
     }
 
 
+@pytest.mark.parametrize("error_rate", [0.0, 0.1, 0.25])
+def test_a_sliding_window_finds_the_best_stretch_of_each_passage(error_rate):
+    rng, window = Random(5), 32
+    passages = [prose(seed, 30)[:size] for seed, size in enumerate([20, 32, 45, 63])] + ["ab" * 20]
+    texts = [
+        prose(100 + n, rng.choice([0, 5]))
+        + garbled(rng.choice(passages)[rng.randint(0, 12) :][:38], rng.randint(0, 6), rng)
+        for n in range(60)
+    ]
+    index, found = PassageIndex(passages, error_rate, window), {}
+    for text, passage, edits in index.find(*code_points(texts)):
+        found[text, passage] = min(edits, found.get((text, passage), edits))
+    expected = {}
+    for p, passage in enumerate(passages):
+        size = min(window, len(passage))
+        stretches = {passage[at : at + size] for at in range(len(passage) + 1 - size)}
+        for t, text in enumerate(texts):
+            if (edits := min(fewest_edits(part, text) for part in stretches)) <= size * error_rate:
+                expected[t, p] = edits
+    assert found == expected != {}
+
+
+def test_a_partial_quote_is_found_at_every_offset(spark):
+    # A random item, and quotes of it with and without nine typos, made up for the test.
+    item = "".join(Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=400))
+    quotes = [item[start : start + 96] for start in range(len(item) - 95)]
+    typos = ["".join("0" if n % 10 == 9 else c for n, c in enumerate(quote)) for quote in quotes]
+    docs, items = documents(spark, enumerate(quotes + typos)), frame(spark, ITEMS, [(1, item)])
+    found = [row.leaks for row in find_leaks(docs, items).orderBy("doc_id").collect()]
+    assert found == [[(1, 0)]] * len(quotes) + [[(1, 9)]] * len(typos)
+    assert drop_contaminated(docs, items).isEmpty()
+
+
+def test_the_rule_can_count_short_items(spark):
+    docs, items = documents(spark, [(1, "Well, yes.")]), frame(spark, ITEMS, [(4, "yes")])
+    assert find_leaks(docs, items, LeakRule(min_length=2)).first().leaks == [(4, 0)]
+
+
 def test_the_job_flags_exactly_the_documents_that_quote_an_item(spark):
     items = sample_rows("benchmark")
     expected = {
