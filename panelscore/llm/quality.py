@@ -5,11 +5,16 @@ text in it is estimated, and the loss that this share would cause is subtracted
 loss as negatives. What remains estimates the loss on bad text without bias, and is kept from
 going below zero (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator",
 2017). The model is additive over statistics of the whole text that don't depend on its language.
+
+The web's loss is summed over all its rows in Spark, with its gradient and curvature. The weights
+descend on that expansion, which is taken anew until it holds at the weights that it leads to.
 """
 
+import logging
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +24,9 @@ from pyspark.sql import functions as F
 from panelscore.llm.arrays import list_array, opens_run, owners_of, piece_sums, run_offsets
 from panelscore.llm.shingles import shingle_sets, sorted_within
 from panelscore.llm.texts import code_points, decoded, hashed_words, map_characters, text_function
+from panelscore.session import concurrently
+
+log = logging.getLogger(__name__)
 
 _CHARACTER_KINDS = "lower", "upper", "digit", "space", "line_break", "punctuation", "symbol"
 STATISTICS = (
@@ -36,7 +44,13 @@ STATISTICS = (
 _KNOTS = np.array([0.0, 1.0])
 _FARTHEST = 4.0
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 300, 0.05, 2e-3
+_MAX_PASSES, _TOLERANCE = 50, 1e-4
 _SCORE_BINS = 1000
+# Averages are rounded, so that the order in which tasks add up doesn't steer the descent.
+_DECIMALS = 8
+
+# A loss and its gradient.
+_Risk = tuple[float, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -78,41 +92,43 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the ``statistics`` column of texts known to be good, and of any web texts.
 
-    The weights are fitted on at most ``sample_rows`` distinct rows of either table, drawn by
-    hash and weighted by their copies. Unless it is given, the ``prior`` share of good web text is
-    estimated from all rows. Both tables are read twice, so they should be stored.
+    All unlabelled rows are learned from, and at most ``sample_rows`` distinct trusted ones, drawn
+    by hash and weighted by their copies. Unless it is given, the ``prior`` share of good web text
+    is estimated from all rows. Both tables are read repeatedly, so they should be stored.
     """
+    web = unlabelled.select("statistics").filter(F.col("statistics").isNotNull())
     good, good_mass, good_half = _sample(trusted, sample_rows)
-    web, web_mass, web_half = _sample(unlabelled, sample_rows)
-    if not len(good) or not len(web):
+    web_rows, mean, spread = _moments(web)
+    if not len(good) or not web_rows:
         return QualityModel(np.zeros(len(STATISTICS)), np.ones(len(STATISTICS)))
-    model = QualityModel(web.mean(axis=0), web.std(axis=0) + 1e-3)
-    good, web = model.terms(good), model.terms(web)
+    model = QualityModel(mean, spread + 1e-3)
+    good = model.terms(good)
+    model = replace(model, weights=np.zeros(good.shape[1]))
 
     def ranker_for(half: int) -> QualityModel:
         """Tells trusted from web texts, without having seen the half that it is to rank."""
-        sides = (good, good_mass, good_half != half, 1), (web, web_mass, web_half != half, -1)
-        seen = [(terms[rows], mass[rows], label) for terms, mass, rows, label in sides]
+        terms, mass = good[good_half != half], good_mass[good_half != half]
 
-        def gradient(weights: np.ndarray) -> np.ndarray:
-            return sum(_risk(terms, mass, weights, label)[1] for terms, mass, label in seen)
+        def gradient(web_loss: _Risk, weights: np.ndarray) -> np.ndarray:
+            return _risk(terms, mass, weights, 1)[1] + web_loss[1]
 
-        return replace(model, weights=_descend(gradient, good.shape[1]))
+        return _fit(model, gradient, web.filter(_half() != half), web_rows)
 
     if prior is None:
-        first, second = (ranker_for(half).score("statistics") for half in (0, 1))
+        rankers = concurrently(web.sparkSession, partial(ranker_for, 0), partial(ranker_for, 1))
+        first, second = (ranker.score("statistics") for ranker in rankers)
         rank = F.when(_half() == 0, first).otherwise(second)
-        prior = estimate_prior(_histogram(trusted, rank), _histogram(unlabelled, rank))
+        prior = estimate_prior(_histogram(trusted, rank), _histogram(web, rank))
 
-    def non_negative_gradient(weights: np.ndarray) -> np.ndarray:
-        web_risk, web_slope = _risk(web, web_mass, weights, -1)
+    def non_negative_gradient(web_loss: _Risk, weights: np.ndarray) -> np.ndarray:
+        web_risk, web_slope = web_loss
         hidden_risk, hidden_slope = _risk(good, prior * good_mass, weights, -1)
         if web_risk < hidden_risk:
             # A negative loss on bad text can only come from overfitting, so it is undone.
             return hidden_slope - web_slope
         return _risk(good, prior * good_mass, weights, 1)[1] + web_slope - hidden_slope
 
-    return replace(model, weights=_descend(non_negative_gradient, good.shape[1]), prior=prior)
+    return replace(_fit(model, non_negative_gradient, web, web_rows), prior=prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -215,6 +231,14 @@ def _sample(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return statistics, mass / mass.sum(), sample["half"].to_numpy()
 
 
+def _moments(rows: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of rows, and each statistic's mean and standard deviation."""
+    columns = [F.col("statistics")[place] for place in range(len(STATISTICS))]
+    moments = [F.array(*map(moment, columns)) for moment in (F.avg, F.stddev_pop)]
+    count, *found = rows.agg(F.count("*"), *moments).first()
+    return count, *np.array(found, float).round(_DECIMALS)
+
+
 def _histogram(rows: DataFrame, score: Column) -> np.ndarray:
     scored = rows.filter(F.col("statistics").isNotNull()).select(score.alias("score"))
     counts = dict(scored.groupBy(F.floor(F.col("score") * _SCORE_BINS)).count().collect())
@@ -225,19 +249,66 @@ def _sigmoid(margins: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _risk(
-    terms: np.ndarray, mass: np.ndarray, weights: np.ndarray, label: int
-) -> tuple[float, np.ndarray]:
+def _risk(terms: np.ndarray, mass: np.ndarray, weights: np.ndarray, label: int) -> _Risk:
     """The weighted logistic loss of calling all rows ``label``, 1 or -1, and its gradient."""
     wrong = _sigmoid(-label * (terms @ weights))
     return -mass @ np.log(np.maximum(1 - wrong, 1e-15)), -label * (mass * wrong) @ terms
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+def _web_loss(model: QualityModel, web: DataFrame, web_rows: int) -> Callable[[np.ndarray], _Risk]:
+    """The loss of calling every row bad, over ``web_rows``, to second order around the model."""
+    size = len(model.weights)
+    places = 1 + size + size**2
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(places)
+        for batch in batches:
+            terms = model.terms(_matrix(batch["statistics"]))
+            margins = terms @ model.weights
+            wrong = _sigmoid(margins)
+            curvature = (terms.T * (wrong * (1 - wrong))) @ terms
+            sums += np.hstack([np.logaddexp(0, margins).sum(), wrong @ terms, curvature.ravel()])
+        yield pa.record_batch({"place": np.arange(places), "part": sums})
+
+    parts = web.mapInArrow(add_up, "place long, part double")
+    totals = dict(parts.groupBy("place").sum("part").collect())
+    means = np.array([totals.get(place, 0) / web_rows for place in range(places)]).round(_DECIMALS)
+    risk, slope, curvature = means[0], means[1 : 1 + size], means[1 + size :].reshape(size, size)
+
+    def expansion(weights: np.ndarray) -> _Risk:
+        bend = curvature @ (move := weights - model.weights)
+        return risk + (slope + bend / 2) @ move, slope + bend
+
+    return expansion
+
+
+def _fit(
+    model: QualityModel,
+    gradient: Callable[[_Risk, np.ndarray], np.ndarray],
+    web: DataFrame,
+    web_rows: int,
+) -> QualityModel:
+    """Descend until a pass over the web confirms the loss and gradient that the descent assumed."""
+    web_loss = _web_loss(model, web, web_rows)
+    for _ in range(_MAX_PASSES):
+        model = replace(model, weights=_descend(gradient, web_loss, model.weights))
+        assumed, web_loss = np.hstack(web_loss(model.weights)), _web_loss(model, web, web_rows)
+        error = np.abs(np.hstack(web_loss(model.weights)) - assumed).max()
+        if error <= _TOLERANCE:
+            return model
+    log.warning("the quality model has not settled; its loss or gradient is off by %.2g", error)
+    return model
+
+
+def _descend(
+    gradient: Callable[[_Risk, np.ndarray], np.ndarray],
+    web_loss: Callable[[np.ndarray], _Risk],
+    weights: np.ndarray,
+) -> np.ndarray:
     """Minimize with Adam, with a falling step size and decay on all weights but the constant."""
-    weights, momentum, energy = np.zeros((3, size))
+    momentum, energy = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
-        slope = gradient(weights)
+        slope = gradient(web_loss(weights), weights)
         slope[1:] += _WEIGHT_DECAY * weights[1:]
         momentum = 0.9 * momentum + 0.1 * slope
         energy = 0.99 * energy + 0.01 * slope**2
