@@ -72,7 +72,8 @@ def join_salted(
     A pass over the keys finds the hot ones. Their rows are dealt out over all tasks, each of
     which gets a copy of the lookup's rows for them.
     """
-    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    types = dict(rows.dtypes)
+    key = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in keys])
     salts = shuffle_tasks(rows)
     hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
     # The partition that a row comes from stays the same when a lost task runs again.

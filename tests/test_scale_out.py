@@ -1,13 +1,10 @@
 """What the jobs rely on at scale: even tasks, measured broadcasts, pruned scans, safe scratch."""
 
 import re
-import uuid
-from contextlib import contextmanager, suppress
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT
@@ -25,7 +22,15 @@ from panelscore.sources.inputs import Inputs
 from panelscore.sources.scratch import scratch_path, shared_folder
 from panelscore.sources.warehouse import Warehouse
 from panelscore.stages import upkeep
-from tests.support import assert_same_rows, bag, frame, run_sql, sample_folder, settings
+from tests.support import (
+    assert_same_rows,
+    bag,
+    frame,
+    recorded_stages,
+    run_sql,
+    sample_folder,
+    settings,
+)
 
 
 @pytest.fixture
@@ -42,22 +47,6 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@contextmanager
-def recorded_stages(spark):
-    """Collects the metrics of the stages that run within the block."""
-    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
-    context.setLocalProperty("spark.jobGroup.id", group)
-    yield stages
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        # In a long session, Spark soon forgets the stages that it skipped.
-        with suppress(Py4JJavaError):
-            stages.append(store.lastStageAttempt(stage))
-
-
 def scans(spark, stages, table):
     """How many stages read as many rows as a sample table has."""
     rows = Inputs(spark, sample_folder("sf0.01")).read(table).count()
