@@ -1,7 +1,7 @@
 """Each corpus operator applied to a folder of tables, with production parameters.
 
-The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as
-``<name>.parquet``. A job reads only those that it needs.
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings``, ``benchmark`` and
+``conversations`` as ``<name>.parquet``. A job reads only those that it needs.
 """
 
 import logging
@@ -10,7 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelscore.llm.collocations import frequent_phrases, score_collocations, top_collocations
+from panelscore.llm.conversations import repair_conversations
 from panelscore.llm.decontamination import find_leaks
+from panelscore.llm.exact_duplicates import exact_duplicate_groups
 from panelscore.llm.language import fit_language_filters, identify_languages
 from panelscore.llm.near_duplicates import near_duplicate_components
 from panelscore.llm.packing import cut_documents, pack_pieces
@@ -31,6 +34,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
 QUALITY_THRESHOLD = 0.3
+COLLOCATIONS_PER_LANGUAGE = 2000
 # Host, path and verdict.
 URL_RULES = (
     ("org", "/", "allow"),
@@ -169,3 +173,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("held_out", _fold(3) == 1)
     filters = fit_language_filters(docs.filter(~F.col("held_out")))
     return identify_languages(docs, filters).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank each language's best collocations of two to four words that occur 30 times or more."""
+    frequent = frequent_phrases(read_table(spark, folder, "documents"), min_count=30, max_words=4)
+    return top_collocations(score_collocations(frequent), COLLOCATIONS_PER_LANGUAGE)
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every conversation alternating roles and usable turns, with an audit of the edits."""
+    return repair_conversations(read_table(spark, folder, "conversations"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Name for every document the one that stays of those with its text, white space aside."""
+    return exact_duplicate_groups(read_table(spark, folder, "documents"))

@@ -48,3 +48,51 @@ WITH RECURSIVE split AS (
 SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), places AS (
+    SELECT lang, words, generate_subscripts(words, 1) AS place
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+), counts AS MATERIALIZED (
+    SELECT lang, words[place:place + size - 1] AS words, count(*) AS f
+    FROM places JOIN range(1, 5) sizes(size) ON place + size - 1 <= len(words)
+    GROUP BY ALL HAVING f >= 30
+), cuts AS (
+    SELECT c.lang, c.words, c.f AS a, x.f AS l, y.f AS r,
+           (2000000 * c.f::HUGEINT // (x.f + y.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) c
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+), contained AS (
+    SELECT lang, words[first:last] AS inner_words, max(f) AS longer
+    FROM counts JOIN (VALUES (1, 2), (2, 3), (3, 4), (1, 3), (2, 4)) spans(first, last)
+        ON last <= len(words) AND last - first + 1 < len(words)
+    GROUP BY ALL
+), standing AS (
+    SELECT cuts.*, array_to_string(words, ' ') AS phrase
+    FROM cuts LEFT JOIN contained ON cuts.lang = contained.lang AND words = inner_words
+    WHERE 100 * coalesce(longer, 0) < 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM standing JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+EXACT_DUPLICATES_SQL = r"""
+WITH bare AS (
+    SELECT doc_id, length(coalesce(text, '')) AS characters,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS text
+    FROM documents
+)
+SELECT doc_id, first(doc_id) OVER (PARTITION BY text ORDER BY characters DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY text) AS group_size, doc_id = keep_id AS kept,
+       sha256(text) AS text_sha256
+FROM bare
+"""
