@@ -20,6 +20,8 @@ MAX_PARTITIONS = 100_000
 _MIN_ROWS_PER_FILE = 100_000
 # Parts are hashed to tasks, which evens out only if each task gets several.
 _PARTS_PER_TASK = 4
+# A longer list of areas would let the Parquet reader skip too little to be worth testing.
+_MAX_LISTED_AREAS = 1000
 
 
 def range_sorted(rows: DataFrame, order: Order) -> DataFrame:
@@ -32,6 +34,21 @@ def range_sorted(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
+def clustered_by(
+    rows: DataFrame, column: str | None, keys: Sequence[str], sizes: Mapping[int, int] | None = None
+) -> DataFrame:
+    """Arrange rows so that each file of a partition ``column`` holds its own range of ``keys``.
+
+    A read by key then opens a file or two and skips the rest by their statistics. Only a key with
+    more rows than a task should have is spread further. If the expected ``sizes`` show that every
+    partition fits one file, no ranges are needed, nor the pass that samples them.
+    """
+    order = [name for name in (column, *keys) if name]
+    if sizes is None or max(sizes.values(), default=0) > _MIN_ROWS_PER_FILE:
+        return range_sorted(rows, order)
+    return rows.hint("rebalance", column).sortWithinPartitions(*order)
+
+
 def partition_sizes(rows: DataFrame, column: str) -> dict[int, int]:
     """The rows for each value of a column that a table has a folder per value of."""
     sizes = rows.groupBy(column).count().orderBy(column).take(MAX_PARTITIONS + 1)
@@ -54,6 +71,12 @@ def same_parts(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(" and ".join(tests)) if all(found) else F.lit(False)
 
 
+def around(stored: DataFrame) -> Column:
+    """A filter for the years of some rows, and for their areas too unless those are many."""
+    areas = stored.select("country_code").distinct().limit(_MAX_LISTED_AREAS + 1).count()
+    return same_parts(stored, ["year"] if areas > _MAX_LISTED_AREAS else ["year", "country_code"])
+
+
 def gathered_by(rows: DataFrame, column: str, sizes: Mapping[int, int]) -> DataFrame:
     """Bring together the rows of each value, in as many parts as its expected size calls for."""
     parts_in_all = _PARTS_PER_TASK * shuffle_tasks(rows)
