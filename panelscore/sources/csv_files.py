@@ -1,5 +1,6 @@
 """Releases and metadata as publishers ship them: UTF-8 CSV with doubled quotes."""
 
+import logging
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -13,11 +14,21 @@ from panelscore.operators.joins import join_lookup
 from panelscore.sources.schemas import LINE_KEY, RELEASE_FIELDS, SCHEMAS
 from panelscore.sources.scratch import checkpointed, spooled
 
+MALFORMED_SHARE_SETTING = "spark.panelscore.maxMalformedShare"
+DEFAULT_MALFORMED_SHARE = 0.5
+
+_BLOCK = ["file_path", "file_block_start"]
 _DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 # A field is either quoted, with inner quotes doubled, or holds neither quote nor comma.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
+log = logging.getLogger(__name__)
+
+
+class UnreadableReleaseError(ValueError):
+    """So many lines of a release are malformed that the rest can't stand for it."""
+
 
 def _without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -54,33 +65,69 @@ def read_metadata_csv(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Text files in the shape of ``release_lines``. A large file is read in many blocks."""
-    block = ["file_path", "file_block_start"]
-    lines = spooled(
-        spark.read.text([_without_wildcards(path) for path in paths], lineSep="\n").select(
-            *[f"_metadata.{name}" for name in (*block, "file_name")],
-            F.col("value").alias("line_text"),
-            F.monotonically_increasing_id().alias("row"),
-        )
+def _lines_in_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line with its block of a file, and a ``row`` number that is consecutive in the block."""
+    exact = [_without_wildcards(path) for path in paths]
+    return spark.read.text(exact, lineSep="\n", recursiveFileLookup=True).select(
+        *[f"_metadata.{name}" for name in _BLOCK],
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name"),
+        F.col("value").alias("line_text"),
+        F.monotonically_increasing_id().alias("row"),
     )
+
+
+def _numbered(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Number some lines. ``runs`` covers whole blocks, with counts of ``lines`` up to a ``row``."""
     so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     shifts = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-        .select(*block, (so_far - F.col("last_row")).alias("shift"))
+        runs.groupBy(*_BLOCK)
+        .agg(F.sum("lines").alias("lines"), F.max("row").alias("last_row"))
+        .select(*_BLOCK, (so_far - F.col("last_row")).alias("shift"))
     )
-    numbered = join_lookup(lines, checkpointed(shifts), block)
+    numbered = join_lookup(lines, checkpointed(shifts), _BLOCK)
     return numbered.selectExpr("file_name", "row + shift as line_no", "line_text")
 
 
+def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Text files in the shape of ``release_lines``. A large file is read in many blocks."""
+    lines = spooled(_lines_in_blocks(spark, paths))
+    return _numbered(lines, lines.withColumn("lines", F.lit(1)))
+
+
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Wide files by position, header lines included, in the shape of ``wide_import``.
+    """The well-formed lines of wide files, headers included, in the shape of ``wide_import``.
 
-    Reading fails on a line of another length. To set such lines aside instead, keep the files
-    as numbered lines and use :func:`parse_lines`.
+    :func:`find_malformed_lines` gives the others.
     """
-    return spark.read.schema(SCHEMAS["wide_import"]).options(**_DIALECT).csv(path, mode="FAILFAST")
+    return _fields(_lines_in_blocks(spark, [path]).select("line_text"))
+
+
+def find_malformed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of wide files that :func:`read_wide_csv` leaves out, as :func:`malformed_lines`.
+
+    One pass finds them. The other lines are only counted, block by block, so nothing of the size
+    of the files is stored or shuffled. Raises :class:`UnreadableReleaseError` if their share of
+    the lines that aren't empty exceeds ``spark.panelscore.maxMalformedShare``: files of another
+    layout must not replace a panel by next to nothing.
+    """
+    lines = _with_record(_lines_in_blocks(spark, [path]))
+    own_run = F.when(~F.col("whole"), F.struct("row", "line_text")).alias("bad")
+    runs = spooled(
+        lines.groupBy(*_BLOCK, "file_name", own_run).agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("record") != "").alias("filled"),
+            F.max("row").alias("row"),
+        )
+    )
+    is_bad = F.col("bad").isNotNull()
+    bad, filled = runs.agg(F.sum(F.when(is_bad, F.col("filled"))), F.sum("filled")).first()
+    limit = float(spark.conf.get(MALFORMED_SHARE_SETTING, str(DEFAULT_MALFORMED_SHARE)))
+    if bad and bad > limit * filled:
+        raise UnreadableReleaseError(f"{bad} of the {filled} lines of {path} are malformed")
+    if bad:
+        log.warning("%d of the %d lines of %s are malformed and left out", bad, filled, path)
+    bad_lines = runs.where(is_bad).select(*_BLOCK, "file_name", "bad.*")
+    return malformed_lines(_numbered(bad_lines, runs))
 
 
 def _with_record(lines: DataFrame) -> DataFrame:
@@ -90,11 +137,15 @@ def _with_record(lines: DataFrame) -> DataFrame:
     return lines.withColumn("record", record).withColumn("whole", F.col("record").rlike(whole))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The well-formed lines of a wide release: ``file_name``, ``line_no`` and their fields."""
+def _fields(lines: DataFrame, *kept: str) -> DataFrame:
     fields = F.from_csv("record", SCHEMAS["wide_import"], _DIALECT)
     # A generator keeps later filters from parsing the line again for each field they test.
-    return _with_record(lines).where("whole").select(*LINE_KEY, F.inline(F.array(fields)))
+    return _with_record(lines).where("whole").select(*kept, F.inline(F.array(fields)))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The well-formed lines of a wide release: ``file_name``, ``line_no`` and their fields."""
+    return _fields(lines, *LINE_KEY)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

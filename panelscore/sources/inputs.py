@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import STANDARD_OVERRIDES
 from panelscore.operators.catalog import override_table
-from panelscore.sources.csv_files import read_headed_csv, read_metadata_csv, read_wide_csv
+from panelscore.sources import csv_files
 from panelscore.sources.files import Folder
 from panelscore.sources.schemas import RELEASE_FIELDS, SCHEMAS
 
+_CSV_IMPORT = "wide_import.csv"
+
 log = logging.getLogger(__name__)
 
 
@@ -48,15 +50,22 @@ class Inputs:
         if name == "wide_import":
             return self._read_release(path)
         if entry == "series_meta.csv":
-            return read_metadata_csv(self.spark, path)
+            return csv_files.read_metadata_csv(self.spark, path)
         if path.endswith(".csv"):
-            return read_headed_csv(self.spark, path, SCHEMAS[name])
+            return csv_files.read_headed_csv(self.spark, path, SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    @cached_property
+    def malformed_import_lines(self) -> DataFrame | None:
+        """The lines that reading the wide import leaves out; ``None`` unless it is CSV files."""
+        if self._entry("wide_import") != _CSV_IMPORT:
+            return None
+        return csv_files.find_malformed_lines(self.spark, f"{self._folder.location}/{_CSV_IMPORT}")
+
     def _read_release(self, path: str) -> DataFrame:
-        """A release whose columns are named by year keeps those names, for reshaping to check."""
-        if path.endswith(".csv"):
-            return read_wide_csv(self.spark, path)
+        """CSV files are vetted first. Columns named by year keep their names, for reshaping."""
+        if self.malformed_import_lines is not None:
+            return csv_files.read_wide_csv(self.spark, path)
         release = self.spark.read.parquet(path)
         if release.dtypes != [(field, "string") for field in RELEASE_FIELDS]:
             return release
