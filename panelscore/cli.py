@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or start a stream."""
+"""The command line: list the jobs, run one, maintain a warehouse, or start a stream."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.plans import (
     analysis,
     audits,
+    maintenance,
     methods,
     modelling,
     preparation,
@@ -27,7 +28,9 @@ from panelscore.plans import (
 )
 from panelscore.session import build_session
 from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import SCHEMAS
 from panelscore.sources.warehouse import Warehouse
+from panelscore.stages.publishing import published_method
 from panelscore.streaming import corrections, releases
 from panelscore.streaming.runner import arriving, arriving_paths
 
@@ -45,6 +48,7 @@ _GROUPS = (
     modelling,
 )
 JOBS = {name: getattr(group, name) for group in _GROUPS for name in group.__all__}
+TASKS = {name: getattr(maintenance, name) for name in maintenance.__all__}
 
 # Jobs that are run for the tables and views that they leave behind.
 _PUBLISHING_JOBS = {
@@ -56,7 +60,7 @@ _PUBLISHING_JOBS = {
     "incremental_rescore",
 }
 # The parameter that takes each option.
-_PARAMETERS = {"warehouse": "location", "database": "database", "set": "config"}
+_PARAMETERS = {"warehouse": "location", "database": "database", "set": "config", "batch": "batch"}
 
 STREAMS = {
     "ingest_lines": releases.ingest_files,
@@ -65,17 +69,18 @@ STREAMS = {
     "track_daily_activity": corrections.track_daily_activity,
     "track_indicator_stats": corrections.track_indicator_stats,
     "track_scores": corrections.track_scores,
+    "publish_corrections": corrections.publish_corrections,
 }
 
 
-def parse_config(assignments: Sequence[str]) -> ScoringConfig:
-    """The default method with changes such as ``clamp=True`` or ``baseline_years=2015,2020``."""
+def parse_config(assignments: Sequence[str], method: ScoringConfig = DEFAULT) -> ScoringConfig:
+    """A method with changes such as ``clamp=True`` or ``baseline_years=2015,2020``."""
     changes = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         is_text = isinstance(getattr(DEFAULT, name, ""), str)
         changes[name] = text if is_text else ast.literal_eval(text)
-    return replace(DEFAULT, **changes)
+    return replace(method, **changes)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,8 +98,14 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run a batch job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--warehouse", help="the folder of stored tables to write or report on")
-    run.add_argument("--database", help="a catalog database in which to keep the views")
-    run.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+
+    maintain = commands.add_parser("maintain", parents=[shared], help="work on what is published")
+    maintain.add_argument("job", choices=TASKS, metavar="TASK")
+    maintain.add_argument("--warehouse", required=True, help="the folder of stored tables")
+    maintain.add_argument("--batch", help="a Parquet file or folder of revisions")
+    for command in (run, maintain):
+        command.add_argument("--database", help="a catalog database in which to keep the views")
+        command.add_argument("--output", help="a new folder for the result; else rows are shown")
 
     stream = commands.add_parser("stream", parents=[shared], help="process arriving files")
     stream.add_argument("stream", choices=STREAMS, metavar="STREAM")
@@ -118,11 +129,15 @@ def _accepted(function: Callable, **options: object) -> dict[str, object]:
 
 def _misuse(args: argparse.Namespace) -> str | None:
     """Why the options don't suit the job or stream, if they don't."""
-    name = args.job if args.command == "run" else args.stream
-    parameters = inspect.signature({**JOBS, **STREAMS}[name]).parameters
+    name = args.stream if args.command == "stream" else args.job
+    parameters = inspect.signature({**JOBS, **TASKS, **STREAMS}[name]).parameters
     for option, parameter in _PARAMETERS.items():
         if getattr(args, option, None) and not {option, parameter} & parameters.keys():
             return f"{name} has no use for --{option}"
+    if name in TASKS and args.data:
+        return f"{name} has no use for --data"
+    if "batch" in parameters and not args.batch:
+        return f"{name} needs --batch"
     if name in _PUBLISHING_JOBS and not args.warehouse:
         return f"{name} needs --warehouse, or nobody could find what it stores"
     reads_warehouse_alone = name in reports.__all__ and args.warehouse
@@ -134,9 +149,20 @@ def _misuse(args: argparse.Namespace) -> str | None:
 def _run(spark: SparkSession, args: argparse.Namespace, config: ScoringConfig) -> None:
     job = JOBS[args.job]
     options = _accepted(job, location=args.warehouse, database=args.database, config=config)
-    result = job(spark, args.data, **options)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(job(spark, args.data, **options), args.output)
+
+
+def _maintain(spark: SparkSession, args: argparse.Namespace, _: ScoringConfig) -> None:
+    task = TASKS[args.job]
+    config = parse_config(args.set, published_method(Warehouse(spark, args.warehouse)))
+    batch = args.batch and spark.read.schema(SCHEMAS["revisions"]).parquet(args.batch)
+    options = _accepted(task, database=args.database, config=config, batch=batch)
+    _deliver(task(spark, args.warehouse, **options), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -159,6 +185,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for group in _GROUPS:
             _describe(group.__name__.rpartition(".")[2], {n: JOBS[n] for n in group.__all__})
+        _describe("maintenance", TASKS)
         _describe("streams", STREAMS)
         return
     if misuse := _misuse(args):
@@ -169,5 +196,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"--set: {error}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("panelscore").setLevel(logging.INFO)
-    command = _run if args.command == "run" else _stream
+    command = {"run": _run, "maintain": _maintain, "stream": _stream}[args.command]
     command(build_session(args.local), args, config)

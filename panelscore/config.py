@@ -170,6 +170,17 @@ class ScoringConfig:
         if broken:
             raise ValueError("; ".join(broken))
 
+    @classmethod
+    def from_dict(cls, fields: dict) -> ScoringConfig:
+        """A method that went through ``dataclasses.asdict`` and JSON."""
+
+        def restored(value: object) -> object:
+            if isinstance(value, dict):
+                return Rules(**{name: restored(part) for name, part in value.items()})
+            return tuple(map(restored, value)) if isinstance(value, list) else value
+
+        return cls(**{name: restored(value) for name, value in fields.items()})
+
     @property
     def grid_years(self) -> tuple[int, int]:
         """The first and last year in which every area is expected to report."""

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.config import ScoringConfig
-from panelscore.functions.scores import in_baseline_years, in_scored_years
+from panelscore.functions.scores import in_baseline_years, in_scored_years, in_used_years
 from panelscore.operators.composite import COUNTS, TOTALS, added_up, pillar_sums
 from panelscore.operators.joins import join_lookup
 from panelscore.operators.layout import same_parts
 from panelscore.operators.revisions import is_upsert, overlay, winning_revisions
-from panelscore.operators.scale import BOUNDS, indicator_bounds
+from panelscore.operators.scale import BOUNDS, indicator_bounds, year_tallies
 from panelscore.operators.scoring import ScoredPanel
 from panelscore.sources.schemas import CELL, COUNTRY_YEAR
 from panelscore.sources.scratch import checkpointed
@@ -105,6 +105,55 @@ def updated_tallies(tallies: DataFrame, batch: Batch, config: ScoringConfig) ->
     return moved.drop("stale")
 
 
+def updated_year_tallies(
+    by_year: DataFrame,
+    departed: DataFrame,
+    arrived: DataFrame,
+    panel: DataFrame,
+    config: ScoringConfig,
+) -> DataFrame:
+    """Yearly tallies, less the tallies of ``departed`` rows and with the ``arrived`` rows.
+
+    Only an indicator and year that lost one of its extremes is measured again, on the new
+    ``panel``.
+    """
+    records = ["total_records", "non_null_records"]
+    losses = departed.where(in_used_years(config)).selectExpr(
+        "indicator_code",
+        "year",
+        *[f"-{name} as {name}" for name in records],
+        *[f"{bound} as lost_{bound}" for bound in BOUNDS],
+    )
+    low, high = F.min("min_value"), F.max("max_value")
+    stale = (F.min("lost_min_value") <= low) | (F.max("lost_max_value") >= high)
+    moved = checkpointed(
+        by_year.unionByName(year_tallies(arrived, config))
+        .unionByName(losses, allowMissingColumns=True)
+        .groupBy("indicator_code", "year")
+        .agg(
+            *added_up(records),
+            low.alias("min_value"),
+            high.alias("max_value"),
+            stale.alias("stale"),
+        )
+        .where("total_records > 0")
+    )
+    remeasured = same_parts(moved.where("stale"), ["indicator_code", "year"])
+    sound = moved.where(~remeasured.eqNullSafe(True)).drop("stale")
+    return sound.unionByName(year_tallies(panel.where(remeasured), config))
+
+
+def scale_changes(old_scale: DataFrame, new_scale: DataFrame) -> DataFrame:
+    """The rows that only one of two scales has, with a ``weight`` of -1 if old and 1 if new."""
+    return (
+        old_scale.withColumn("weight", F.lit(-1))
+        .unionByName(new_scale.withColumn("weight", F.lit(1)))
+        .groupBy(*old_scale.columns)
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("weight") != 0)
+    )
+
+
 def with_rescore_flag(measures: DataFrame, published: DataFrame) -> DataFrame:
     """Add ``rescore_due``: whether eligibility or bounds differ from the ``published`` measures."""
     basis = F.struct("meets_threshold", *BOUNDS)
@@ -125,13 +174,7 @@ def rescored_rows(
     eligibility moved have all their rows taken off the old scale and put on the new.
     """
     revised = ScoredPanel(batch.signed_rows, old_scale, config).rows()
-    swaps = checkpointed(
-        old_scale.withColumn("weight", F.lit(-1))
-        .unionByName(new_scale.withColumn("weight", F.lit(1)))
-        .groupBy(*old_scale.columns)
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") != 0)
-    )
+    swaps = checkpointed(scale_changes(old_scale, new_scale))
     if swaps.isEmpty():
         return revised
     moved = batch.revised_rows(swaps, in_scored_years(config))

@@ -1,6 +1,6 @@
 """Each indicator's scale: whether it is reported well enough to score, and between what bounds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT, ScoringConfig
@@ -21,18 +21,19 @@ def _with_coverage(counts: DataFrame, filled: str, due: str, config: ScoringConf
     )
 
 
+def tally() -> list[Column]:
+    """Aggregates for some rows of a panel: their number, that of their values, and the extremes."""
+    return [
+        F.count("*").alias("total_records"),
+        F.count("value").alias("non_null_records"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    ]
+
+
 def year_tallies(panel: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
     """Per indicator code, null included, and year in use: rows, values and extremes."""
-    return (
-        panel.where(in_used_years(config))
-        .groupBy("indicator_code", "year")
-        .agg(
-            F.count("*").alias("total_records"),
-            F.count("value").alias("non_null_records"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
+    return panel.where(in_used_years(config)).groupBy("indicator_code", "year").agg(*tally())
 
 
 def _over_all_years(by_year: DataFrame, config: ScoringConfig) -> DataFrame:

@@ -4,10 +4,18 @@ Their columns are Spark SQL text, which serves both a DataFrame and a view in a
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT, PILLARS, ScoringConfig
-from panelscore.operators.composite import COUNTS, PILLAR_SCORES
+from panelscore.functions.rounding import as_hundredths
+from panelscore.operators.composite import (
+    COUNTS,
+    PILLAR_SCORES,
+    pillar_totals,
+    with_composite_and_tier,
+)
 from panelscore.operators.joins import join_lookup
+from panelscore.sources.schemas import COUNTRY_YEAR
 
 EXPLANATION = ["indicator_code", "unit", "rationale"]
 
@@ -47,3 +55,36 @@ def drilldown(
     """Every indicator score with its raw value, its bounds, and the unit and reason behind it."""
     explained = join_lookup(normalized, directions.select(*EXPLANATION), ["indicator_code"], "left")
     return explained.selectExpr(*drilldown_columns(config))
+
+
+def side_by_side(main: DataFrame, details: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Each score, tier and count of the main view, beside what the drill-down's rows alone give.
+
+    A side that lacks a country-year has nulls for it.
+    """
+    count = " + ".join(COUNTS)
+    shown = main.selectExpr(*COUNTRY_YEAR, "esg_score", "esg_tier", f"{count} as score_count")
+    totals = pillar_totals(details.withColumn("score", as_hundredths("normalized_score")))
+    recomputed = with_composite_and_tier(totals, config).selectExpr(
+        *COUNTRY_YEAR,
+        "esg_score as detail_score",
+        "esg_tier as detail_tier",
+        f"{count} as detail_count",
+    )
+    return shown.join(recomputed, COUNTRY_YEAR, "full")
+
+
+def disagreements(compared: DataFrame) -> DataFrame:
+    """The rows of :func:`side_by_side` whose sides differ."""
+    return compared.where(
+        "not (esg_score <=> detail_score and esg_tier <=> detail_tier"
+        " and score_count <=> detail_count)"
+    )
+
+
+def with_detail_totals(main: DataFrame, details: DataFrame) -> DataFrame:
+    """Add each country-year's number of drill-down rows, and the sum of their scores."""
+    totals = details.groupBy(*COUNTRY_YEAR).agg(
+        F.count("*").alias("detail_rows"), F.sum("normalized_score").alias("detail_score_sum")
+    )
+    return main.join(totals, COUNTRY_YEAR, "left").fillna({"detail_rows": 0})

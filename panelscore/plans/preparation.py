@@ -56,8 +56,10 @@ def wide_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_panel_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Unpivot the wide import into a long table stored by year, with one row per number."""
+    inputs = Inputs(spark, data_dir)
     with Warehouse(spark, location).draft() as draft:
-        building.store_long_panel(draft, Inputs(spark, data_dir).read("wide_import"))
+        building.quarantine_import_lines(draft, inputs)
+        building.store_long_panel(draft, inputs.read("wide_import"))
     return draft.read(tables.LONG_PANEL)
 
 
@@ -94,8 +96,8 @@ def observations_categorized(
             lambda: building.store_categories(draft, inputs.read("series_meta"), config),
         )
         categories = draft.read(tables.CATEGORIES)
-        categorized = catalog.with_category(draft.read(tables.LONG_PANEL), categories)
-        draft.replace(tables.CATEGORIZED_PANEL, categorized, arranged=True)
+        categorized = catalog.with_category(draft.read(tables.UPDATED_PANEL), categories)
+        draft.replace(tables.UPDATED_PANEL, categorized, arranged=True)
     return draft.read(tables.CATEGORIZED_PANEL)
 
 
@@ -106,8 +108,7 @@ def clustered_layout(
     inputs = Inputs(spark, data_dir)
     with Warehouse(spark, location).draft() as draft:
         building.store_categories(draft, inputs.read("series_meta"), config)
-        panel = catalog.with_category(inputs.read("observations"), draft.read(tables.CATEGORIES))
-        draft.replace(tables.CLUSTERED_PANEL, panel)
+        building.store_clustered_panel(draft, inputs.read("observations"))
     return profiling.by_year_and_category(draft.read(tables.CLUSTERED_PANEL))
 
 
@@ -134,8 +135,10 @@ def direction_table(
     """
     inputs = Inputs(spark, data_dir)
     overrides = inputs.read("direction_overrides") if overrides is None else overrides
+    metadata = inputs.read("series_meta")
     with Warehouse(spark, location).draft() as draft:
-        building.store_directions(draft, inputs.read("series_meta"), overrides, config)
+        building.store_inferred_directions(draft, tables.DIRECTIONS, metadata, config)
+        building.merge_overrides(draft, overrides)
     return draft.read(tables.DIRECTIONS)
 
 

@@ -23,6 +23,7 @@ from panelscore.sources.schemas import HEADER_MARKER, IDENTIFIERS
 from panelscore.sources.scratch import checkpointed
 from panelscore.sources.warehouse import Draft, Warehouse
 from panelscore.stages import building, publishing
+from panelscore.stages.ledger import forget_corrections
 
 __all__ = ["full_refresh", "refresh_reconciliation", "published_reports"]
 
@@ -34,10 +35,11 @@ log = logging.getLogger(__name__)
 
 def _stages(draft: Draft, inputs: Inputs, config: ScoringConfig) -> dict[str, Callable[[], object]]:
     """The stages in order. Each reads only the inputs and the tables of earlier stages."""
-    raw, metadata, overrides = map(inputs.read, _SOURCES)
+    metadata, overrides = inputs.read("series_meta"), inputs.read("direction_overrides")
 
-    def panel() -> DataFrame:
-        return draft.read(tables.LONG_PANEL)
+    def load_release() -> None:
+        building.quarantine_import_lines(draft, inputs)
+        building.store_long_panel(draft, inputs.read("wide_import"), draft.read(tables.CATEGORIES))
 
     return {
         "indicators": lambda: concurrently(
@@ -45,15 +47,20 @@ def _stages(draft: Draft, inputs: Inputs, config: ScoringConfig) -> dict[str, Ca
             lambda: building.store_categories(draft, metadata, config),
             lambda: building.store_directions(draft, metadata, overrides, config),
         ),
-        "long_panel": lambda: building.store_long_panel(draft, raw, draft.read(tables.CATEGORIES)),
-        "coverage": lambda: building.store_coverage(draft, panel(), config),
-        "normalized": lambda: building.store_normalized(draft, panel(), config),
+        "long_panel": load_release,
+        "coverage": lambda: building.store_coverage(draft, tables.LONG_PANEL, config),
+        "normalized": lambda: building.store_normalized(draft, tables.LONG_PANEL, config),
         "final_scores": lambda: building.store_final_scores(draft, config),
         "reports": lambda: building.store_reports(draft, config),
     }
 
 
-def run_refresh(inputs: Inputs, warehouse: Warehouse, config: ScoringConfig = DEFAULT) -> list[str]:
+def run_refresh(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    config: ScoringConfig = DEFAULT,
+    database: str | None = None,
+) -> list[str]:
     """Rebuild the warehouse and publish both views. Returns the stages that had to run.
 
     Each stage records its tables when it finishes, but all are published together at the end,
@@ -63,11 +70,13 @@ def run_refresh(inputs: Inputs, warehouse: Warehouse, config: ScoringConfig = DE
     fingerprint = inputs.fingerprint(_SOURCES, config)
     progress = warehouse.mark(PROGRESS_MARK)
     if not progress or progress["fingerprint"] != fingerprint:
-        progress = {"fingerprint": fingerprint, "finished": [], "tables": {}}
+        progress = {"fingerprint": fingerprint, "finished": [], "tables": {}, "marks": {}}
 
     reused, ran = progress["finished"], []
-    with warehouse.draft() as draft:
-        draft.tables.update(progress["tables"])
+    with publishing.publication(warehouse, config, database) as draft:
+        draft.tables, draft.marks = dict(progress["tables"]), progress["marks"] | draft.marks
+        # Corrections may have reached the earlier panel since the stop.
+        forget_corrections(draft)
         for name, stage in _stages(draft, inputs, config).items():
             if name in reused:
                 log.info("reusing stage %s", name)
@@ -75,11 +84,10 @@ def run_refresh(inputs: Inputs, warehouse: Warehouse, config: ScoringConfig = DE
             log.info("running stage %s", name)
             stage()
             ran.append(name)
-            progress = {**progress, "finished": reused + ran, "tables": draft.tables}
-            warehouse.commit(tables={}, marks={PROGRESS_MARK: progress})
+            so_far = {"finished": reused + ran, "tables": draft.tables, "marks": draft.marks}
+            warehouse.commit(tables={}, marks={PROGRESS_MARK: progress | so_far})
         draft.marks[PROGRESS_MARK] = None
     publishing.publish_dashboard(warehouse, config)
-    publishing.publish_drilldown(warehouse, config)
     return ran
 
 
@@ -94,10 +102,7 @@ def full_refresh(
 
     The views belong to this session. With ``database`` they are kept there as well.
     """
-    warehouse = Warehouse(spark, location)
-    run_refresh(Inputs(spark, data_dir), warehouse, config)
-    if database:
-        publishing.publish_to_catalog(warehouse, database, config)
+    run_refresh(Inputs(spark, data_dir), Warehouse(spark, location), config, database)
     return spark.table(publishing.DASHBOARD_VIEW)
 
 

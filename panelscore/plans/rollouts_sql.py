@@ -13,7 +13,7 @@ from panelscore.plans.scoring_sql import (
     final_scores_sql,
     normalized_sql,
 )
-from panelscore.plans.updates_sql import CELL, greatest_values_sql, revised_sql
+from panelscore.plans.updates_sql import CELL, RELOADED_PANEL_SQL, greatest_values_sql, revised_sql
 
 _ALL_RELEASED = f"{LONG_PANEL_SQL} UNION ALL BY NAME {numbers_sql(PARSED_LINES_SQL)}"
 
@@ -41,3 +41,31 @@ OVERRIDE_ROLLOUT_SQL = f"""
            new_lower_rows
     FROM ({_state_sql("old", INFERRED_DIRECTIONS_SQL)})
     JOIN ({_state_sql("new", DIRECTIONS_SQL)}) USING (country_code, year)"""
+
+
+def _corrected_state_sql(batch_no: int, known: str) -> str:
+    return f"""(
+    WITH long AS (SELECT *, '' AS country_name FROM ({revised_sql(known)})),
+         scored AS ({normalized_sql("FROM long")})
+    SELECT {batch_no} AS batch_no, country_code, year, esg_score, esg_tier, e_score, s_score,
+           g_score, COLUMNS('_indicator_count$'), data_quality, detail_rows, detail_score_sum
+    FROM ({dashboard_sql(final_scores_sql("FROM scored"))})
+    JOIN (SELECT country_code, year, count(*) AS detail_rows,
+                 sum(normalized_score)::DECIMAL(18, 2) AS detail_score_sum
+          FROM scored GROUP BY ALL) USING (country_code, year))"""
+
+
+_KNOWN_AFTER_EACH_BATCH = (
+    "false",
+    "received_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'",
+    "received_at < TIMESTAMPTZ '2026-11-01 00:00:00+00'",
+    "true",
+)
+
+CORRECTED_STATES_SQL = " UNION ALL ".join(
+    _corrected_state_sql(*state) for state in enumerate(_KNOWN_AFTER_EACH_BATCH)
+)
+
+RELOADED_DASHBOARD_SQL = f"""
+    WITH long AS ({RELOADED_PANEL_SQL})
+    {dashboard_sql(final_scores_sql(normalized_sql("FROM long")))}"""

@@ -10,7 +10,8 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         root = self._hadoop_path(str(location))
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location = self._files.makeQualified(root).toString()
@@ -28,6 +29,10 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._files.listStatus(self._path(name)))
 
+    def count(self, name: str, pattern: str) -> int:
+        """How many names in a subfolder match a pattern such as ``*.csv``."""
+        return len(self._files.listStatus(self._path(name), self._hadoop.GlobFilter(pattern)))
+
     def stamp(self, name: str) -> list[tuple[str, int, int]]:
         """The path, bytes and modification time of each data file at or under a name.
 

@@ -15,6 +15,7 @@ _SCORES = (
     " g_score decimal(5,2), esg_score decimal(5,2), esg_tier string, e_indicator_count bigint,"
     " s_indicator_count bigint, g_indicator_count bigint"
 )
+_TOTALS = "e_total bigint, s_total bigint, g_total bigint"
 _BY_INDICATOR = ("indicator_code",)
 _BY_COUNTRY_YEAR = ("country_code", "year")
 
@@ -23,14 +24,15 @@ WIDE_RELEASE = Table(
     ", ".join([_LINE, IDENTIFIER_SCHEMA, *[f"y{year} string" for year in RELEASE_YEARS]]),
 )
 
-# The long panel. Its later forms add a column, which reads as null from files that lack it.
+# The one long panel, in several forms. A column reads as null from files that lack it.
 LONG_PANEL = Table("long_panel", SCHEMAS["observations"], partition_by="year")
 CATEGORIZED_PANEL = replace(LONG_PANEL, schema=f"{LONG_PANEL.schema}, esg_category string")
 CLUSTERED_PANEL = replace(CATEGORIZED_PANEL, cluster_by=("esg_category", "country_code"))
-MERGED_PANEL = Table("merged_panel", f"{_CELL}, value double, origin string")
-REVISED_PANEL = Table(
-    "revised_panel", f"{_CELL}, value double, revision_id bigint", partition_by="year"
+# Updates write all columns. These two tell which rows came from a release or a correction.
+UPDATED_PANEL = replace(
+    CLUSTERED_PANEL, schema=f"{CLUSTERED_PANEL.schema}, origin string, revision_id bigint"
 )
+REVISED_PANEL = replace(LONG_PANEL, schema=f"{_CELL}, value double, revision_id bigint")
 INGESTED_PANEL = Table("ingested_panel", f"{_LINE}, {LONG_PANEL.schema}")
 
 # One row per indicator.
@@ -59,6 +61,8 @@ NORMALIZED = Table(
     cluster_by=("esg_category", "country_code"),
 )
 FINAL_SCORES = Table("final_scores", f"country_name string, {_SCORES}", _BY_COUNTRY_YEAR)
+# Its files also hold the exact sums, so that tiers can be cut again without the rows behind them.
+FINAL_TOTALS = replace(FINAL_SCORES, schema=f"{FINAL_SCORES.schema}, name_count bigint, {_TOTALS}")
 
 # What is kept current under corrections.
 _BY_INDICATOR_AND_BUCKET = ("indicator_code", "bucket")
@@ -72,8 +76,14 @@ LATEST_VALUES_LEDGER = Table(
     " bucket int",
     cluster_by=_BY_INDICATOR_AND_BUCKET,
 )
-REVISED_PANEL_LEDGER = replace(LATEST_VALUES_LEDGER, name="revised_panel_ledger")
+PANEL_LEDGER = replace(LATEST_VALUES_LEDGER, name="long_panel_ledger")
 UPKEEP_LEDGER = replace(LATEST_VALUES_LEDGER, name="upkeep_ledger")
+APPLIED_BATCHES = Table(
+    "applied_batches",
+    "batch_no int, digest string, revision_count bigint, changed_cells bigint,"
+    " rescaled_indicators bigint",
+    ("digest",),
+)
 HISTORY = Table(
     "revision_history",
     f"revision_id bigint, {_CELL}, value double, valid_from timestamp_ltz, valid_to timestamp_ltz,"
@@ -87,11 +97,7 @@ SCORED_REVISIONS = Table(
 TALLIES = Table("indicator_tallies", f"{_RECORDS}, {_BOUNDS}")
 PUBLISHED_TALLIES = replace(TALLIES, name="published_tallies")
 INDICATOR_STATS = Table("indicator_stats", f"{_COVERAGE}, {_BOUNDS}, rescore_due boolean")
-LIVE_SCORES = Table(
-    "live_scores",
-    f"{_SCORES}, row_count bigint, e_total bigint, s_total bigint, g_total bigint",
-    partition_by="year",
-)
+LIVE_SCORES = Table("live_scores", f"{_SCORES}, row_count bigint, {_TOTALS}", partition_by="year")
 DAILY_ACTIVITY = Table(
     "daily_activity",
     "published_on date, esg_category string, revision_count bigint, upsert_count bigint,"
@@ -100,6 +106,7 @@ DAILY_ACTIVITY = Table(
 
 # Quarantine: input that could not be used, kept for inspection.
 BAD_LINES = Table("quarantine_lines", f"{SCHEMAS['release_lines']}, reason string", sparse=True)
+BAD_IMPORT_LINES = replace(BAD_LINES, name="quarantine_import_lines")
 BAD_CELLS = Table(
     "quarantine_cells", f"{IDENTIFIER_SCHEMA}, year int, cell_text string", sparse=True
 )
@@ -118,6 +125,13 @@ ROLLOUT_REPORT = Table(
     "country_code string, year int, old_score decimal(5,2), old_tier string,"
     " new_score decimal(5,2), new_tier string, old_lower_rows bigint, new_lower_rows bigint",
 )
+CORRECTION_REPORT = Table(
+    "report_corrections",
+    "batch_no int, country_code string, year int, esg_score decimal(5,2), esg_tier string,"
+    " e_score decimal(5,2), s_score decimal(5,2), g_score decimal(5,2), e_indicator_count bigint,"
+    " s_indicator_count bigint, g_indicator_count bigint, data_quality string, detail_rows bigint,"
+    " detail_score_sum decimal(18,2)",
+)
 OVERFLOW_REPORT = Table(
     "report_overflows",
     "indicator_code string, column_name string, row_count bigint, first_year int, last_year int",

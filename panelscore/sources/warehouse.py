@@ -8,15 +8,18 @@ that make up each table::
 
 Readers follow the latest commit, so they never see a half-written table, and a job may read
 the table that it is replacing. Nothing is overwritten or deleted. One job writes at a time.
+
+A commit that concerns lasting views is followed by their switch in the catalog, and that by a
+receipt. Whoever opens the warehouse and finds the receipt missing finishes the publication.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import re
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any
@@ -25,12 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelscore.operators.keys import require_key
-from panelscore.operators.layout import gathered_by, partition_sizes, range_sorted
+from panelscore.operators.layout import clustered_by, gathered_by, partition_sizes
 from panelscore.session import concurrently
+from panelscore.sources import catalog_views, lineage
 from panelscore.sources.files import Folder
 from panelscore.sources.scratch import scratch_path
 
-_VIEWS_MARK = "catalog_views"
+# Among a table's subfolders, this sign marks a file in one of them that no longer counts.
+RETIRED = "-"
+# The column that can be read with a table to tell each row's file.
+FILE = "stored_in"
+
+_VIEWS_MARK = "lasting_views"
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +70,17 @@ class Table:
         """Each column's type, by name."""
         return {f.name: f.dataType.simpleString() for f in StructType.fromDDL(self.schema)}
 
+    @property
+    def file_sql(self) -> str:
+        """SQL for the file that a row is read from, relative to the table's folder."""
+        return f"substring_index(_metadata.file_path, '/', {-3 if self.partition_by else -2})"
+
+    def live_parts(self, folders: list[str]) -> tuple[list[str], str]:
+        """The subfolders to read, and an SQL condition that leaves out their retired files."""
+        retired = [f"'{name[1:]}'" for name in folders if name.startswith(RETIRED)]
+        condition = f"{self.file_sql} not in ({', '.join(retired)})" if retired else "true"
+        return [name for name in folders if not name.startswith(RETIRED)], condition
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of the rows, in the declared order and types."""
         return rows.selectExpr(*[f"cast({c} as {kind}) as {c}" for c, kind in self.types.items()])
@@ -70,11 +90,8 @@ class Table:
 
         ``sizes`` are the rows expected per partition, which saves a pass to count or sample.
         """
-        order = [column for column in (self.partition_by, *self.cluster_by) if column]
-        if self.cluster_by and sizes is None:
-            return range_sorted(rows, order)
         if self.cluster_by:
-            return gathered_by(rows, self.partition_by, sizes).sortWithinPartitions(*order)
+            return clustered_by(rows, self.partition_by, self.cluster_by, sizes)
         if self.partition_by:
             sizes = partition_sizes(rows, self.partition_by) if sizes is None else sizes
             return gathered_by(rows, self.partition_by, sizes)
@@ -88,17 +105,31 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, location or scratch_path(spark, "warehouse"))
         self.location = self._folder.location
+        self._commit = self._latest_commit()
+        recovered = self._finish_publication()
+        # If its writer was only slow and has gone on since, the views must not stay set back.
+        while recovered and (latest := self._latest_commit()) != self._commit:
+            self._commit = latest
+            for database in recovered:
+                self.switch_views(database)
+
+    def _latest_commit(self) -> dict[str, Any]:
         commits = [name for name in self._folder.names("_commits") if name.endswith(".json")]
-        self._commit = {"number": 0, "tables": {}, "marks": {}}
-        if commits:
-            self._commit = json.loads(self._folder.read_text(f"_commits/{commits[-1]}"))
+        if not commits:
+            return {"number": 0, "tables": {}, "marks": {}}
+        return json.loads(self._folder.read_text(f"_commits/{commits[-1]}"))
 
     def has(self, table: Table) -> bool:
         """Whether the table has been published."""
         return table.name in self._commit["tables"]
 
+    def require(self, *tables: Table) -> None:
+        """Raise :class:`LookupError` unless all these tables have been published."""
+        if missing := [table.name for table in tables if not self.has(table)]:
+            raise LookupError(f"{self.location} has no published table {', '.join(missing)}")
+
     def folders(self, table: Table) -> list[str]:
-        """The subfolders that make up the published table."""
+        """The subfolders that make up the published table, and any retired files in them."""
         return self._commit["tables"].get(table.name, [])
 
     def mark(self, name: str, default: Any = None) -> Any:
@@ -107,10 +138,20 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """A published table."""
-        if not self.has(table):
-            raise LookupError(f"{self.location} has no published table {table.name}")
+        self.require(table)
         return self.read_folders(table, self.folders(table))
 
+    def links(self) -> list[lineage.Link]:
+        """What each derived table was made from."""
+        links = lineage.links(self._commit["tables"], self._commit["marks"])
+        return [link for link in links if link.table_name != link.source_name]
+
+    def require_replaceable(self, *tables: Table) -> None:
+        """Refuse before any work is done if these tables can't be replaced without others."""
+        names = {table.name for table in tables}
+        outside = (link for link in self.links() if link.table_name not in names)
+        lineage.refuse_to_break(link for link in outside if link.source_name in names)
+
     def draft(self) -> Draft:
         """Begin a set of changes. Used in a ``with`` block, it is published on success."""
         return Draft(self)
@@ -130,7 +171,8 @@ class Warehouse:
     def writes(self, table: Table) -> set[str]:
         """The paths of the writes that the published table draws on."""
         root = f"{self.location}/{table.name}"
-        return {f"{root}/{folder.split('/')[0]}" for folder in self.folders(table)}
+        folders, _ = table.live_parts(self.folders(table))
+        return {f"{root}/{folder.split('/')[0]}" for folder in folders}
 
     def unused_writes(self, table: Table) -> set[str]:
         """The paths of a table's other writes, for a retention job to expire.
@@ -140,14 +182,17 @@ class Warehouse:
         root = f"{self.location}/{table.name}"
         return {f"{root}/{name}" for name in self._folder.names(table.name)} - self.writes(table)
 
-    def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        """The rows in some of a table's subfolders."""
+    def read_folders(self, table: Table, folders: list[str], with_file: bool = False) -> DataFrame:
+        """The rows in some of a table's subfolders, and if wanted the ``FILE`` of each."""
+        folders, is_live = table.live_parts(folders)
         if not folders:
             nulls = self.spark.range(0).selectExpr(*[f"null as {name}" for name in table.types])
-            return table.conform(nulls).limit(0)
-        root = f"{self.location}/{table.name}"
-        reader = self.spark.read.schema(table.schema).option("basePath", root)
-        return reader.parquet(*[f"{root}/{name}" for name in folders]).selectExpr(*table.types)
+            rows, file = table.conform(nulls).limit(0), "string(null)"
+        else:
+            root = f"{self.location}/{table.name}"
+            reader = self.spark.read.schema(table.schema).option("basePath", root)
+            rows, file = reader.parquet(*[f"{root}/{name}" for name in folders]), table.file_sql
+        return rows.where(is_live).selectExpr(*table.types, *[f"{file} as {FILE}"] * with_file)
 
     def write_folders(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the new subfolders."""
@@ -158,38 +203,62 @@ class Warehouse:
             return [write]
         return [f"{write}/{name}" for name in self._folder.names(path) if "=" in name]
 
+    def file_count(self, table: Table, folder: str) -> int:
+        """How many files were written to one of a table's subfolders."""
+        return self._folder.count(f"{table.name}/{folder}", "*.parquet")
+
     def commit(self, tables: Mapping[str, list[str]], marks: Mapping[str, Any]) -> None:
-        """Point tables at new subfolders and set marks, in one step."""
+        """Point tables at new subfolders and set marks in one step, then switch lasting views.
+
+        It is refused if it would part a table from one that it is bound to.
+        """
         commit = {
             "number": self._commit["number"] + 1,
             "tables": {**self._commit["tables"], **tables},
             "marks": {**self._commit["marks"], **marks},
         }
+        links = lineage.links(commit["tables"], commit["marks"])
+        lineage.refuse_to_break(link for link in links if not link.is_current)
+        views = commit["marks"].get(_VIEWS_MARK)
+        if views and (_VIEWS_MARK in marks or tables.keys() & views["tables"].keys()):
+            commit["marks"][_VIEWS_MARK] = {**views, "commit": commit["number"]}
         text = json.dumps(commit)
         self._folder.create_text(f"_commits/{commit['number']:010d}.json", text)
         self._commit = json.loads(text)
-        if tables or _VIEWS_MARK in marks:
-            self._repoint_views()
-
-    def define_views(self, queries: Mapping[str, str]) -> None:
-        """Create catalog views that follow their tables from now on, whichever job replaces them.
-
-        A query names a table as ``{name}``. It must be one that is always replaced as a whole.
-        """
-        self.commit({}, {_VIEWS_MARK: {**self.mark(_VIEWS_MARK, {}), **queries}})
-
-    def _repoint_views(self) -> None:
-        def files(placeholder: re.Match) -> str:
-            (write,) = self.writes(Table(placeholder[1], schema=""))
-            return f"parquet.`{write.replace('`', '``')}`"
-
-        for name, query in self.mark(_VIEWS_MARK, {}).items():
-            # A session with another catalog may write here too, and has no such view to keep.
-            if self.spark.catalog.databaseExists(name.rpartition(".")[0]):
-                definition = re.sub(r"\{(\w+)\}", files, query)
-                self.spark.sql(f"create or replace view {name} as {definition}")
-            else:
-                log.warning("the view %s is not in this catalog, and was not updated", name)
+        self._finish_publication()
+
+    @property
+    def databases(self) -> list[str]:
+        """The databases in which the warehouse keeps lasting views."""
+        return self.mark(_VIEWS_MARK, {}).get("databases", [])
+
+    def _finish_publication(self) -> list[str]:
+        """Switch the views in each database that lacks its receipt, and return those."""
+        switched = []
+        for database in self.databases:
+            receipt = f"_commits/{self.mark(_VIEWS_MARK)['commit']:010d}.{database}.published"
+            if self._folder.has(receipt):
+                continue
+            if not self.spark.catalog.databaseExists(database):
+                log.warning("the views in %s wait for a job whose catalog has them", database)
+                continue
+            self.switch_views(database)
+            switched.append(database)
+            with suppress(FileExistsError):
+                self._folder.create_text(receipt, "")
+        return switched
+
+    def switch_views(self, database: str) -> None:
+        """Point the lasting views of one database at the committed tables."""
+        views, selections = self.mark(_VIEWS_MARK), {}
+        for name, (schema, partition_by) in views["tables"].items():
+            table = Table(name, schema, partition_by=partition_by)
+            folders, is_live = table.live_parts(self.folders(table))
+            files = catalog_views.registered_folders(
+                self.spark, database, f"{self.location}/{name}", schema, partition_by, folders
+            )
+            selections[name] = f"select {', '.join(table.types)} from {files} and {is_live}"
+        catalog_views.switch_views(self.spark, database, views["queries"], selections)
 
 
 class Draft:
@@ -205,10 +274,11 @@ class Draft:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error_type is None:
+        if error_type is None and (self.tables or self.marks):
             self.warehouse.commit(self.tables, self.marks)
 
-    def _folders(self, table: Table) -> list[str]:
+    def folders(self, table: Table) -> list[str]:
+        """A table's subfolders and retired files, with the changes made so far."""
         return self.tables.get(table.name, self.warehouse.folders(table))
 
     def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> list[str]:
@@ -217,9 +287,35 @@ class Draft:
             require_key(rows, table.key, table.name)
         return self.warehouse.write_folders(table, rows if arranged else table.arrange(rows))
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, with_file: bool = False) -> DataFrame:
         """A table with the changes made so far; empty if it has never been written."""
-        return self.warehouse.read_folders(table, self._folders(table))
+        return self.warehouse.read_folders(table, self.folders(table), with_file)
+
+    def trace(
+        self, table: Table, bound_to: Iterable[Table] = (), based_on: Iterable[Table] = ()
+    ) -> None:
+        """Record that a table, as it is now, was derived from others as they are now.
+
+        No later commit may change it, or those that it is ``bound_to``, without tracing it anew.
+        """
+        bound, loose = (
+            {source.name: self.folders(source) for source in sources}
+            for sources in ([table, *bound_to], based_on)
+        )
+        self.marks.update(lineage.origin_mark(table.name, bound, loose))
+
+    def define_views(
+        self, databases: Iterable[str], queries: Mapping[str, str], tables: Iterable[Table]
+    ) -> None:
+        """Keep views in databases, which follow their tables whichever job changes those.
+
+        A query names each of the ``tables`` as ``{name}``.
+        """
+        self.marks[_VIEWS_MARK] = {
+            "databases": sorted(databases),
+            "queries": dict(queries),
+            "tables": {table.name: [table.schema, table.partition_by] for table in tables},
+        }
 
     def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         """Replace a table. ``arranged`` saves the shuffle for rows already in its layout."""
@@ -233,15 +329,15 @@ class Draft:
         self, table: Table, rows: DataFrame, values: Iterable[int], arranged: bool = False
     ) -> None:
         """Replace the partitions with these values, and leave the others' files untouched."""
-        replaced = tuple(f"/{table.partition_by}={value}" for value in values)
+        replaced = {f"{table.partition_by}={value}" for value in values}
         written = self._write(table, rows, arranged)
-        if strays := [folder for folder in written if not folder.endswith(replaced)]:
+        if strays := [folder for folder in written if folder.split("/")[1] not in replaced]:
             raise ValueError(f"rows for {table.name} fall outside the partitions named: {strays}")
-        kept = [folder for folder in self._folders(table) if not folder.endswith(replaced)]
+        kept = [folder for folder in self.folders(table) if folder.split("/")[1] not in replaced]
         self.tables[table.name] = kept + written
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that has no key."""
         if table.key:
             raise ValueError(f"appending could break the key of {table.name}")
-        self.tables[table.name] = self._folders(table) + self._write(table, rows)
+        self.tables[table.name] = self.folders(table) + self._write(table, rows)

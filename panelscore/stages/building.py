@@ -1,5 +1,9 @@
-"""The stages of a refresh. Each reads earlier tables from a draft and writes its own to it."""
+"""The stages of a refresh. Each reads earlier tables from a draft and writes its own to it.
 
+Each also traces what it stores to the tables that it read, so that no later job can part them.
+"""
+
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -15,8 +19,13 @@ from panelscore.operators.scale import build_scale, measure_indicators, year_tal
 from panelscore.operators.scoring import ScoredPanel, as_normalized, stored_totals
 from panelscore.session import concurrently
 from panelscore.sources import tables
+from panelscore.sources.inputs import Inputs
 from panelscore.sources.scratch import checkpointed
 from panelscore.sources.warehouse import Draft, Table, Warehouse
+from panelscore.stages.ledger import forget_corrections
+
+# What is scored: the stored long panel, or rows that the warehouse doesn't keep.
+Panel = Table | DataFrame
 
 # No column of a release can be named for this year.
 _UNREADABLE_YEAR = -1
@@ -26,11 +35,28 @@ class ImbalanceError(RuntimeError):
     """Rows were lost or doubled between two stages."""
 
 
+def _rows_of(draft: Draft, panel: Panel) -> DataFrame:
+    return draft.read(panel) if isinstance(panel, Table) else panel
+
+
+def _tables_of(panel: Panel) -> list[Table]:
+    return [panel] if isinstance(panel, Table) else []
+
+
+def quarantine_import_lines(draft: Draft, inputs: Inputs) -> None:
+    """Set aside the malformed lines of the wide import, in place of those of an earlier one."""
+    if inputs.malformed_import_lines is not None:
+        draft.replace(tables.BAD_IMPORT_LINES, inputs.malformed_import_lines)
+    elif draft.warehouse.has(tables.BAD_IMPORT_LINES):
+        draft.tables[tables.BAD_IMPORT_LINES.name] = []
+
+
 def store_long_panel(draft: Draft, raw: DataFrame, categories: DataFrame | None = None) -> None:
     """Unpivot a release, set its unreadable cells aside and check that no number went missing.
 
     Given ``categories``, each row gets its category in the same write.
     """
+    forget_corrections(draft)
     wide, seen = reshape.release_rows(raw), Observation()
     cells = reshape.filled_cells(wide).observe(seen, F.count("value").alias("numbers"))
     table = tables.LONG_PANEL
@@ -64,6 +90,13 @@ def store_long_panel(draft: Draft, raw: DataFrame, categories: DataFrame | None
     concurrently(draft.spark, quarantine, verify)
 
 
+def store_clustered_panel(draft: Draft, rows: DataFrame) -> None:
+    """Replace the long panel by these rows, categorized by the stored lookup."""
+    forget_corrections(draft)
+    categorized = catalog.with_category(rows, draft.read(tables.CATEGORIES))
+    draft.replace(tables.CLUSTERED_PANEL, categorized)
+
+
 def store_categories(draft: Draft, metadata: DataFrame, config: ScoringConfig) -> None:
     """Store the category lookup, and the metadata rows that would break its key."""
     categories = checkpointed(catalog.indicator_categories(metadata, config))
@@ -80,42 +113,54 @@ def store_inferred_directions(
     draft.replace_all({table: directions, tables.BAD_UNITS: rejected})
 
 
+def _overridden(directions: DataFrame, overrides: catalog.Overrides) -> dict[Table, DataFrame]:
+    overrides = catalog.override_table(directions.sparkSession, overrides)
+    return {
+        tables.DIRECTIONS: catalog.apply_overrides(directions, overrides),
+        tables.OVERRIDE_REPORT: catalog.matched_overrides(directions, overrides),
+    }
+
+
 def merge_overrides(draft: Draft, overrides: catalog.Overrides) -> None:
     """Update the stored directions from a table or list of overrides, and report the matches."""
-    overrides = catalog.override_table(draft.spark, overrides)
-    directions = draft.read(tables.DIRECTIONS)
-    draft.replace_all(
-        {
-            tables.DIRECTIONS: catalog.apply_overrides(directions, overrides),
-            tables.OVERRIDE_REPORT: catalog.matched_overrides(directions, overrides),
-        }
-    )
+    draft.replace_all(_overridden(draft.read(tables.DIRECTIONS), overrides))
 
 
 def store_directions(
     draft: Draft, metadata: DataFrame, overrides: catalog.Overrides, config: ScoringConfig
 ) -> None:
-    """Store each indicator's direction and rationale, corrected by the overrides."""
-    store_inferred_directions(draft, tables.DIRECTIONS, metadata, config)
-    merge_overrides(draft, overrides)
+    """Store each indicator's direction and rationale, corrected by the overrides, in one write."""
+    inferred = checkpointed(catalog.infer_directions(metadata, config))
+    rejected = catalog.unkeyed_metadata(metadata, inferred)
+    draft.replace_all({**_overridden(inferred, overrides), tables.BAD_UNITS: rejected})
 
 
-def store_coverage(draft: Draft, panel: DataFrame, config: ScoringConfig) -> None:
-    """Store each indicator's coverage and bounds, and the rows that name no indicator."""
-    # One row for each indicator and year is too little to be worth any further shuffle.
-    by_year = checkpointed(year_tallies(panel, config)).coalesce(1)
+def store_measures(draft: Draft, panel: Panel, by_year: DataFrame, config: ScoringConfig) -> None:
+    """Store a panel's computed yearly tallies, and the coverage and bounds that follow."""
 
-    def store_measures() -> None:
-        measures = checkpointed(measure_indicators(panel, config, by_year))
+    def store_indicators() -> None:
+        measures = checkpointed(measure_indicators(_rows_of(draft, panel), config, by_year))
         draft.replace_all({tables.COVERAGE: measures, tables.BASELINE: measures})
 
+    store_tallies = partial(draft.replace, tables.YEAR_TALLIES, by_year)
+    concurrently(draft.spark, store_indicators, store_tallies)
+    draft.trace(tables.YEAR_TALLIES, based_on=_tables_of(panel))
+    for table in (tables.COVERAGE, tables.BASELINE):
+        draft.trace(table, bound_to=[tables.YEAR_TALLIES])
+
+
+def store_coverage(draft: Draft, panel: Panel, config: ScoringConfig) -> None:
+    """Store each indicator's coverage and bounds, and the rows that name no indicator."""
+    rows = _rows_of(draft, panel)
+    # One row for each indicator and year is too little to be worth any further shuffle.
+    by_year = checkpointed(year_tallies(rows, config)).coalesce(1)
+
     def store_unnamed() -> None:
         unnamed = in_scored_years(config) & F.col("indicator_code").isNull()
         years = [year for (year,) in by_year.where(unnamed).select("year").collect()]
-        draft.replace(tables.NO_INDICATOR, panel.where(unnamed & F.col("year").isin(years)))
+        draft.replace(tables.NO_INDICATOR, rows.where(unnamed & F.col("year").isin(years)))
 
-    store_tallies = partial(draft.replace, tables.YEAR_TALLIES, by_year)
-    concurrently(draft.spark, store_measures, store_unnamed, store_tallies)
+    concurrently(draft.spark, partial(store_measures, draft, panel, by_year, config), store_unnamed)
 
 
 def stored_scale(source: Draft | Warehouse) -> DataFrame:
@@ -125,37 +170,56 @@ def stored_scale(source: Draft | Warehouse) -> DataFrame:
     return checkpointed(build_scale(measures, categories, directions))
 
 
-def store_normalized(draft: Draft, panel: DataFrame, config: ScoringConfig) -> None:
+def trace_normalized(draft: Draft, panel: Panel) -> None:
+    """Record that the normalized table scores this panel on the stored indicator tables."""
+    rules = [tables.CATEGORIES, tables.DIRECTIONS]
+    draft.trace(tables.NORMALIZED, [tables.COVERAGE, tables.BASELINE], _tables_of(panel) + rules)
+
+
+def store_overflows(draft: Draft, overflows: DataFrame, config: ScoringConfig) -> None:
+    """Report the numbers that were too large to store, or fail if the method says so."""
+    draft.replace(tables.OVERFLOW_REPORT, overflows)
+    if config.on_overflow == "error" and (examples := draft.read(tables.OVERFLOW_REPORT).take(3)):
+        raise OverflowError(f"numbers too large to store: {[row.asDict() for row in examples]}")
+
+
+def store_normalized(
+    draft: Draft, panel: Panel, config: ScoringConfig, *then: Callable[[], None]
+) -> None:
     """Score the panel on the stored indicator tables, and report numbers too large to store.
 
-    The panel is read once: the stored tallies size the files and tell what went missing.
+    The stored tallies size the files and tell what went missing. The steps that follow ``then``
+    run beside the report.
     """
     by_year = draft.read(tables.YEAR_TALLIES).coalesce(1)
     count_years = by_year.groupBy("year").sum("total_records").collect
     scale, sizes = concurrently(draft.spark, partial(stored_scale, draft), count_years)
-    rows = tables.NORMALIZED.arrange(ScoredPanel(panel, scale, config).rows(), dict(sizes))
-    draft.replace(tables.NORMALIZED, as_normalized(rows), arranged=True)
-    overflows = oversized_numbers(draft.read(tables.NORMALIZED), by_year, scale)
-    draft.replace(tables.OVERFLOW_REPORT, overflows)
-    if config.on_overflow == "error" and (examples := draft.read(tables.OVERFLOW_REPORT).take(3)):
-        raise OverflowError(f"numbers too large to store: {[row.asDict() for row in examples]}")
+    scored = ScoredPanel(_rows_of(draft, panel), scale, config).rows()
+    rows = as_normalized(tables.NORMALIZED.arrange(scored, dict(sizes)))
+    draft.replace(tables.NORMALIZED, rows, arranged=True)
+    trace_normalized(draft, panel)
 
+    def report() -> None:
+        overflows = oversized_numbers(draft.read(tables.NORMALIZED), by_year, scale)
+        store_overflows(draft, overflows, config)
 
-def store_through_normalized(
+    concurrently(draft.spark, report, *then)
+
+
+def store_indicators(
     draft: Draft,
-    panel: DataFrame,
+    panel: Panel,
     metadata: DataFrame,
     overrides: catalog.Overrides,
     config: ScoringConfig,
 ) -> None:
-    """Store the indicator tables of a panel, and its normalized scores."""
+    """Store the coverage, bounds, category and direction of a panel's indicators."""
     concurrently(
         draft.spark,
         lambda: store_coverage(draft, panel, config),
         lambda: store_categories(draft, metadata, config),
         lambda: store_directions(draft, metadata, overrides, config),
     )
-    store_normalized(draft, panel, config)
 
 
 def store_final_scores(draft: Draft, config: ScoringConfig) -> None:
@@ -165,13 +229,14 @@ def store_final_scores(draft: Draft, config: ScoringConfig) -> None:
     """
     normalized = draft.read(tables.NORMALIZED)
 
-    def store_scores() -> None:
+    def store_tiered() -> None:
         scores = with_composite_and_tier(stored_totals(normalized), config)
         several_names = scores.where(F.col("name_count") > 1)
-        draft.replace_all({tables.FINAL_SCORES: scores, tables.NAME_REPORT: several_names})
+        draft.replace_all({tables.FINAL_TOTALS: scores, tables.NAME_REPORT: several_names})
 
     no_country = normalized.where(F.col("country_code").isNull())
-    concurrently(draft.spark, store_scores, lambda: draft.replace(tables.NO_COUNTRY, no_country))
+    concurrently(draft.spark, store_tiered, lambda: draft.replace(tables.NO_COUNTRY, no_country))
+    draft.trace(tables.FINAL_SCORES, bound_to=[tables.NORMALIZED])
 
 
 def store_reports(draft: Draft, config: ScoringConfig) -> None:
@@ -186,3 +251,25 @@ def store_reports(draft: Draft, config: ScoringConfig) -> None:
             tables.TIER_REPORT: summaries.scores_by_tier(scores, config.report_year),
         }
     )
+    draft.trace(tables.COVERAGE_REPORT, bound_to=[tables.COVERAGE], based_on=[tables.CATEGORIES])
+    draft.trace(tables.DIRECTION_REPORT, based_on=[tables.DIRECTIONS])
+    for report in (tables.TOP_REPORT, tables.TIER_REPORT):
+        draft.trace(report, bound_to=[tables.FINAL_SCORES])
+
+
+def renew_reports(draft: Draft, config: ScoringConfig) -> None:
+    """Store the reports again, if the warehouse keeps them."""
+    if draft.warehouse.has(tables.TOP_REPORT):
+        store_reports(draft, config)
+
+
+def store_scores(draft: Draft, panel: Panel, config: ScoringConfig) -> None:
+    """Store the normalized table, on the stored indicator tables, and from it the final one."""
+    store_normalized(draft, panel, config, partial(store_final_scores, draft, config))
+
+
+def rescore_stored_panel(draft: Draft, config: ScoringConfig) -> None:
+    """Rebuild all that derives from the stored long panel, lookup and directions."""
+    store_coverage(draft, tables.LONG_PANEL, config)
+    store_scores(draft, tables.LONG_PANEL, config)
+    renew_reports(draft, config)

@@ -35,9 +35,16 @@ def quarantine_revisions(draft: Draft, feed: DataFrame) -> None:
     draft.append(tables.BAD_REVISIONS, unseen)
 
 
+def forget_corrections(draft: Draft) -> None:
+    """Clear the record of what was applied to the long panel, which is being replaced whole."""
+    for record in filter(draft.warehouse.has, (tables.PANEL_LEDGER, tables.APPLIED_BATCHES)):
+        draft.tables[record.name] = []
+
+
 def _append_run(draft: Draft, ledger: Table, changes: DataFrame) -> None:
     mark = f"run_sizes:{ledger.name}"
-    runs, sizes = draft.warehouse.folders(ledger), list(draft.warehouse.mark(mark, []))
+    runs = draft.folders(ledger)
+    sizes = draft.warehouse.mark(mark, [])[: len(runs)]
     size = changes.count()
     if not size and runs:
         return

@@ -1,47 +1,92 @@
-"""Pointing the dashboard's named views at the published tables."""
+"""Pointing the dashboard's two named views at the published tables, always both together."""
 
-from pyspark.sql import DataFrame
+import hashlib
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.operators import views
 from panelscore.sources import tables
-from panelscore.sources.warehouse import Table, Warehouse
+from panelscore.sources.catalog_views import sql_text
+from panelscore.sources.warehouse import Draft, Table, Warehouse
 
 DASHBOARD_VIEW = "scores_dashboard"
 DRILLDOWN_VIEW = "drilldown_detail"
 
+_METHOD_MARK = "method"
+_SHOWN_TABLES = (tables.FINAL_SCORES, tables.NORMALIZED, tables.DIRECTIONS)
 
-def _publish(rows: DataFrame, name: str) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
 
+def publication(warehouse: Warehouse, config: ScoringConfig, database: str | None = None) -> Draft:
+    """Begin a draft that publishes scores, and with them the method that they were made by.
 
-def publish_dashboard(warehouse: Warehouse, config: ScoringConfig = DEFAULT) -> DataFrame:
-    """Replace this session's main view, and return the rows read through it."""
-    return _publish(views.dashboard(warehouse.read(tables.FINAL_SCORES), config), DASHBOARD_VIEW)
+    Both views are kept in ``database``, which must exist, and in those named by earlier jobs.
+    Other sessions and BI tools find them there.
+    """
+    if database and not warehouse.spark.catalog.databaseExists(database):
+        raise LookupError(f"the catalog has no database {database}")
+    draft = warehouse.draft()
+    draft.marks[_METHOD_MARK] = asdict(config)
+    if databases := {*warehouse.databases, *filter(None, [database])}:
+        draft.define_views(databases, _view_queries(config), _SHOWN_TABLES)
+    return draft
 
 
-def publish_drilldown(warehouse: Warehouse, config: ScoringConfig = DEFAULT) -> DataFrame:
-    """Replace this session's drill-down view, and return the rows read through it."""
-    normalized, directions = warehouse.read(tables.NORMALIZED), warehouse.read(tables.DIRECTIONS)
-    return _publish(views.drilldown(normalized, directions, config), DRILLDOWN_VIEW)
+def _view_queries(config: ScoringConfig) -> dict[str, str]:
+    def select(columns: list[str], table: Table) -> str:
+        return f"select {', '.join(columns)} from {{{table.name}}}"
 
+    return {
+        DASHBOARD_VIEW: select(views.dashboard_columns(config), tables.FINAL_SCORES),
+        DRILLDOWN_VIEW: (
+            f"{select(views.drilldown_columns(config), tables.NORMALIZED)}"
+            f" left join ({select(views.EXPLANATION, tables.DIRECTIONS)}) using (indicator_code)"
+        ),
+    }
 
-def publish_to_catalog(
-    warehouse: Warehouse, database: str, config: ScoringConfig = DEFAULT
-) -> None:
-    """Keep both views in an existing database, where other sessions and BI tools find them."""
-    if not warehouse.spark.catalog.databaseExists(database):
-        raise LookupError(f"the catalog has no database {database}")
 
-    def select(columns: list[str], table: Table) -> str:
-        return f"select {', '.join(columns)} from {{{table.name}}}"
+def published_method(warehouse: Warehouse) -> ScoringConfig:
+    """The method of the published scores; the default one if there are none."""
+    return ScoringConfig.from_dict(warehouse.mark(_METHOD_MARK, {}))
+
 
-    dashboard = select(views.dashboard_columns(config), tables.FINAL_SCORES)
-    drilldown = (
-        f"{select(views.drilldown_columns(config), tables.NORMALIZED)}"
-        f" left join ({select(views.EXPLANATION, tables.DIRECTIONS)}) using (indicator_code)"
-    )
-    warehouse.define_views(
-        {f"{database}.{DASHBOARD_VIEW}": dashboard, f"{database}.{DRILLDOWN_VIEW}": drilldown}
-    )
+def own_database(warehouse: Warehouse) -> str:
+    """A database that is named after the warehouse and lies inside it."""
+    name = f"panelscore_{hashlib.sha256(warehouse.location.encode()).hexdigest()[:12]}"
+    folder = sql_text(f"{warehouse.location}/_catalog")
+    warehouse.spark.sql(f"create database if not exists {name} location {folder}")
+    return name
+
+
+def lasting_views(reader: SparkSession, database: str) -> tuple[DataFrame, DataFrame]:
+    """The main view and the drill-down, as a session that knows only their names finds them."""
+    return tuple(reader.table(f"{database}.{name}") for name in (DASHBOARD_VIEW, DRILLDOWN_VIEW))
+
+
+def _publish_to_session(warehouse: Warehouse, config: ScoringConfig) -> None:
+    """A view that the warehouse has no table for is withdrawn, lest it show another panel."""
+    read, catalog = warehouse.read, warehouse.spark.catalog
+    if warehouse.has(tables.NORMALIZED):
+        details = views.drilldown(read(tables.NORMALIZED), read(tables.DIRECTIONS), config)
+        details.createOrReplaceTempView(DRILLDOWN_VIEW)
+    else:
+        catalog.dropTempView(DRILLDOWN_VIEW)
+    if warehouse.has(tables.FINAL_SCORES):
+        views.dashboard(read(tables.FINAL_SCORES), config).createOrReplaceTempView(DASHBOARD_VIEW)
+    else:
+        catalog.dropTempView(DASHBOARD_VIEW)
+
+
+def publish_dashboard(warehouse: Warehouse, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Replace this session's views, and return the rows read through the main one."""
+    warehouse.require(tables.FINAL_SCORES)
+    _publish_to_session(warehouse, config)
+    return warehouse.spark.table(DASHBOARD_VIEW)
+
+
+def publish_drilldown(warehouse: Warehouse, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Replace this session's views, and return the rows read through the drill-down."""
+    warehouse.require(tables.NORMALIZED)
+    _publish_to_session(warehouse, config)
+    return warehouse.spark.table(DRILLDOWN_VIEW)

@@ -28,6 +28,12 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 5,
 }
+# Settings under which a table of some 100,000 rows has dozens of files.
+SMALL_FILES = {
+    "spark.sql.shuffle.partitions": 48,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+}
 PILLAR_POINTS = (
     "country_code string, e_score decimal(5,2), s_score decimal(5,2), g_score decimal(5,2)"
 )

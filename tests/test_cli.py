@@ -16,7 +16,7 @@ def shared_session(spark, monkeypatch):
 
 def test_every_job_and_stream_is_listed(capsys):
     cli.main(["list"])
-    assert {*cli.JOBS, *cli.STREAMS} <= set(capsys.readouterr().out.split())
+    assert {*cli.JOBS, *cli.TASKS, *cli.STREAMS} <= set(capsys.readouterr().out.split())
 
 
 def test_constants_are_parsed_by_their_type():
@@ -39,6 +39,9 @@ def test_a_bad_constant_is_a_usage_error(assignment):
         ("stream ingest_lines --arrivals a --warehouse w --set clamp=True", "no use for --set"),
         ("run full_refresh --data d", "needs --warehouse"),
         ("run top_countries", "needs --data"),
+        ("maintain rescore --warehouse w --data d", "no use for --data"),
+        ("maintain recover --warehouse w --batch b", "no use for --batch"),
+        ("maintain apply_corrections --warehouse w", "needs --batch"),
     ],
 )
 def test_options_that_do_not_suit_the_job_are_a_usage_error(capsys, arguments, complaint):

@@ -19,10 +19,13 @@ from panelscore.plans.audits_sql import VALUE_OUTLIERS_SQL
 from panelscore.plans.common import score_observations
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import SCHEMAS
 from panelscore.sources.scratch import scratch_path, shared_folder
 from panelscore.sources.warehouse import Warehouse
 from panelscore.stages import upkeep
 from tests.support import (
+    SMALL_FILES,
+    arrow_table,
     assert_same_rows,
     bag,
     frame,
@@ -135,6 +138,28 @@ def test_clustered_tables_let_reads_skip(spark, awkward_folder, tmp_path, plan,
     assert re.search(r"PartitionFilters: .*= 2020", plan(one_year))
 
 
+def test_a_large_year_keeps_each_area_in_few_files_and_spreads_a_hot_one(spark, tmp_path):
+    metadata = [(str(n), ("Environment", "Social", "Governance")[n % 3]) for n in range(60)]
+    pq.write_table(arrow_table(SCHEMAS["series_meta"], metadata), tmp_path / "series_meta.parquet")
+    spark.range(0, 360_000, 1, 24).selectExpr(
+        "if(id % 3 = 0, 'HOT', string(id div 3 % 2000)) as country_code",
+        "if(id % 3 = 0, '0', string(id div 6000)) as indicator_code",
+        "2025 as year",
+        "double(id % 97) as value",
+    ).write.parquet(str(tmp_path / "observations.parquet"))
+    with settings(spark, SMALL_FILES):
+        scoring.normalized_scores(spark, str(tmp_path), str(tmp_path))
+
+    files = [pq.read_table(file).to_pandas() for file in tmp_path.glob("normalized/*/*/*.parquet")]
+    assert len(files) > 30 and max(map(len, files)) < 40_000
+
+    def opened(column, value):
+        return sum(rows[column].min() <= value <= rows[column].max() for rows in files)
+
+    assert max(opened("country_code", str(area)) for area in range(0, 2000, 97)) <= 8
+    assert opened("esg_category", "S") < len(files) / 3
+
+
 def test_scoring_reads_the_observations_three_times_at_most(spark):
     with recorded_stages(spark) as stages:
         scoring.country_year_scores(spark, sample_folder("sf0.01"))
