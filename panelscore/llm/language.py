@@ -4,6 +4,9 @@ Every language has a Bloom filter of the n-grams that are typical of it. The fil
 hash functions and lie side by side, a bit per language in every cell, so the AND of an n-gram's
 three cells is the mask of all languages that contain it. A text goes to the language with the
 most hits, after subtracting those that the filter's false positives would have scored anyway.
+
+How many hits a text should get depends on its language: one with a large alphabet has more n-grams
+than any filter keeps. So a text is rejected only against what its language's own texts achieve.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscore.llm.arrays import mix64, piece_sums, window_hashes
-from panelscore.llm.texts import decoded, folded, text_chunks, text_function
+from panelscore.llm.texts import SPACE, decoded, folded, text_chunks, text_function
 from panelscore.operators.joins import join_lookup
 from panelscore.sources.scratch import spooled
 
@@ -24,76 +27,141 @@ UNDETERMINED = "und"
 
 _PROBES = 3
 _LETTERS_AND_MARKS = "LM"
+_CELLS_PER_NGRAM = 12
+_USUAL_CELL_BITS, _MOST_CELL_BITS = 20, 24
+_ROOMY_BYTES = 2**26
+# So many standard deviations short of the expected hits may still be chance.
+_DEVIATIONS = 4
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
     """The filters of all languages, most common language first.
 
-    Bit ``i`` of ``cells[plane, cell]`` belongs to language ``8 * plane + i``.
+    Bit ``i`` of ``cells[plane, cell]`` belongs to language ``8 * plane + i``. The filters also hold
+    single letters. The ``usual`` shares are those of its letters and of its n-grams that a new text
+    of each language can expect to find there.
     """
 
     languages: tuple[str, ...]
     orders: tuple[int, ...]
     cells: np.ndarray
     false_positive_rates: np.ndarray
+    usual_letter_shares: np.ndarray
+    usual_ngram_shares: np.ndarray
 
-    def hit_shares(self, texts: pa.Array) -> np.ndarray:
-        """By text and language, the estimated share of its n-grams that the language contains."""
-        symbols, offsets = folded(texts, _LETTERS_AND_MARKS)
+    def _shares(
+        self, symbols: np.ndarray, offsets: np.ndarray, orders: tuple[int, ...]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By text and language, the corrected share of hits, and how many n-grams each text has."""
         size = self.cells.shape[1]
-        cell_bits = size.bit_length() - 1
-        hits, tried = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
-        for hashes, whole in _ngrams(symbols, offsets, self.orders):
-            probes = [hashes >> (probe * cell_bits) & (size - 1) for probe in range(_PROBES)]
+        hits = np.zeros((len(offsets) - 1, len(self.languages)))
+        tried = np.zeros((len(hits), 1))
+        for hashes, whole in _ngrams(symbols, offsets, orders):
+            probes = [hashes >> shift & (size - 1) for shift in _shifts(size.bit_length() - 1)]
             masks = np.bitwise_and.reduce([self.cells.take(at, axis=1) for at in probes]) * whole
             tried[:, 0] += piece_sums(whole, offsets)
             for number in range(len(self.languages)):
                 hits[:, number] += piece_sums(masks[number // 8] >> number % 8 & 1, offsets)
-        chance = self.false_positive_rates
-        return np.clip((hits / np.maximum(tried, 1) - chance) / (1 - chance), 0, 1)
+        chance, tried = self.false_positive_rates, np.maximum(tried, 1)
+        return np.clip((hits / tried - chance) / (1 - chance), 0, 1), tried
+
+    def hit_shares(self, texts: pa.Array) -> np.ndarray:
+        """By text and language, the estimated share of its n-grams that the language contains."""
+        return self._shares(*folded(texts, _LETTERS_AND_MARKS), self.orders)[0]
+
+    def recognizes(self, texts: pa.Array, min_score: float) -> pa.Array:
+        """Whether each text has ``min_score`` of the usual letters and n-grams of some language."""
+        text = folded(texts, _LETTERS_AND_MARKS)
+        letters, _ = self._shares(*text, (1,))
+        shares, tried = self._shares(*text, self.orders)
+        usual, chance = self.usual_ngram_shares, self.false_positive_rates
+        deviation = np.sqrt((usual * (1 - usual) + chance / (1 - chance)) / tried)
+        enough = np.minimum(min_score * usual, usual - _DEVIATIONS * deviation)
+        in_script = letters > min_score * self.usual_letter_shares
+        return pa.array((in_script & (shares >= enough)).any(axis=1) & has_letters(texts))
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The ``lang_pred`` and ``score`` of each text."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            lettered = np.array([any(map(str.isalpha, text)) for text in decoded(texts)])
+            lettered = has_letters(texts)
             shares = self.hit_shares(texts)[lettered]
             names[lettered] = np.array(self.languages, object)[shares.argmax(axis=1)]
             scores[lettered] = shares.max(axis=1)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
+def has_letters(texts: pa.Array) -> np.ndarray:
+    """Whether each text has a letter."""
+    return np.array([any(map(str.isalpha, text)) for text in decoded(texts)])
+
+
+def _shifts(cell_bits: int) -> list[int]:
+    """Where in an n-gram's hash the number of each of its cells starts."""
+    return [probe * min(cell_bits, _USUAL_CELL_BITS) for probe in range(_PROBES)]
+
+
+def _cell_bits_for(ngrams: int, planes: int) -> int:
+    """Room for the fullest filter, as long as all of them together stay small."""
+    wanted = (ngrams * _CELLS_PER_NGRAM).bit_length()
+    affordable = (_ROOMY_BYTES // max(planes, 1)).bit_length() - 1
+    return max(_USUAL_CELL_BITS, min(wanted, affordable, _MOST_CELL_BITS))
+
+
 def fit_language_filters(
     examples: DataFrame,
     orders: tuple[int, ...] = (2, 4),
     min_share: float = 2e-6,
     min_ratio: float = 0.1,
-    cell_bits: int = 20,
+    cell_bits: int | None = None,
 ) -> LanguageFilters:
     """Build filters from the ``text`` and ``lang`` of all examples. Null labels are left out.
 
     N-grams of the given ``orders`` are taken from lower-cased letters and word boundaries. One is
     typical of a language if it makes up ``min_share`` of that language's n-grams, which bounds
     the load of a filter, and is at least ``min_ratio`` as frequent there as anywhere else, which
-    keeps out quotations and mislabelled texts. A filter has ``2 ** cell_bits`` bits, and only
-    those bits are gathered. Repeated examples count again.
+    keeps out quotations and mislabelled texts. A filter has ``2 ** cell_bits`` bits, or else a size
+    that suits its load, and only those bits are gathered. Repeated examples count again.
     """
-    if not 6 <= cell_bits <= 64 // _PROBES:
-        raise ValueError(f"cell_bits must be from 6 to {64 // _PROBES}")
+    if cell_bits is not None and not 6 <= cell_bits <= _MOST_CELL_BITS:
+        raise ValueError(f"cell_bits must be from 6 to {_MOST_CELL_BITS}")
+    kind = ["lang", "is_letter"]
     counts = spooled(_count_ngrams(examples, orders))
-    totals = spooled(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-    languages = [row.lang for row in sorted(totals.collect(), key=lambda r: (-r.total, r.lang))]
-
-    probes = [F.shiftright("ngram", probe * cell_bits) for probe in range(_PROBES)]
-    cells = F.array(*[probe.bitwiseAND(2**cell_bits - 1) for probe in probes])
-    filled = (
-        join_lookup(counts, totals, ["lang"])
+    totals = spooled(counts.groupBy(*kind).agg(F.sum("count").alias("total")))
+    sizes = totals.filter("not is_letter").collect()
+    languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.total, row.lang))]
+    typical = spooled(
+        join_lookup(counts, totals, kind)
         .withColumn("share", F.col("count") / F.col("total"))
         .filter(F.col("share") >= min_share)
         .withColumn("top_share", F.max("share").over(Window.partitionBy("ngram")))
         .filter(F.col("share") >= min_ratio * F.col("top_share"))
-        .select("lang", F.explode(cells).alias("cell"))
+    )
+
+    # An occurrence stands for one in a new text if its n-gram would have been kept without it.
+    kept_anyway = (F.col("count") - 1) / F.col("total") >= min_share
+    usual_share = F.sum(F.when(kept_anyway, F.col("share")).otherwise(0)).alias("usual")
+    loads = typical.groupBy(*kind).agg(usual_share, F.count("*").alias("load")).collect()
+    usual, planes = np.zeros((2, len(languages))), -(-len(languages) // 8)
+    for row in loads:
+        usual[int(not row.is_letter), languages.index(row.lang)] = min(row.usual, 1)
+    cell_bits = cell_bits or _cell_bits_for(max((row.load for row in loads), default=0), planes)
+
+    cells, filled = np.zeros((planes, 2**cell_bits), np.uint8), np.zeros(len(languages))
+    for number, words in enumerate(_filter_words(typical, languages, cell_bits)):
+        bits = np.unpackbits(words.view(np.uint8), bitorder="little")
+        cells[number // 8] |= bits << number % 8
+        filled[number] = bits.mean()
+    return LanguageFilters(tuple(languages), orders, cells, filled**_PROBES, *usual)
+
+
+def _filter_words(typical: DataFrame, languages: list[str], cell_bits: int) -> np.ndarray:
+    """Each language's filter, in 64-bit words."""
+    probes = [F.shiftright("ngram", shift) for shift in _shifts(cell_bits)]
+    cells = F.array(*[probe.bitwiseAND(2**cell_bits - 1) for probe in probes])
+    filled = (
+        typical.select("lang", F.explode(cells).alias("cell"))
         .groupBy("lang", F.shiftright("cell", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(cell % 64)))").alias("bits"))
         .toArrow()
@@ -101,17 +169,16 @@ def fit_language_filters(
     words = np.zeros((len(languages), 2**cell_bits // 64), "<i8")
     numbers = pc.index_in(filled["lang"], pa.array(languages, pa.string()))
     words[numbers.to_numpy(), filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    bits = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")
-    sliced = np.packbits(bits, axis=0, bitorder="little")
-    return LanguageFilters(tuple(languages), orders, sliced, bits.mean(axis=1) ** _PROBES)
+    return words
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred``, and as ``score`` the share of the text's n-grams typical of it.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the
-    filters know no language. Ties go to the language with the most training text. All rows stay,
-    with all their columns; earlier ones of these two names are replaced. Nothing is shuffled.
+    filters know no language. A text of any length is judged whole, and ties go to the language with
+    the most training text. All rows stay, with all their columns; earlier ones of these two names
+    are replaced. Nothing is shuffled.
     """
     predicted = text_function(filters.predict, "lang_pred string, score double")("text")
     return docs.withColumns({"lang_pred": predicted["lang_pred"], "score": predicted["score"]})
@@ -120,11 +187,17 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def keep_known_languages(
     docs: DataFrame, filters: LanguageFilters, min_score: float = 0.4
 ) -> DataFrame:
-    """The unchanged rows whose text has a learned language, with at least ``min_score``."""
+    """The unchanged rows whose text is in a learned language.
+
+    Such a text has ``min_score`` of the share of typical letters that is usual for the language.
+    It has that of typical n-grams too, or is too short to tell. Null and letterless texts go. If
+    no language was learned, there is nothing to judge by and all other texts stay.
+    """
 
     def accepted(texts: pa.Array) -> pa.Array:
-        names, scores = filters.predict(texts).flatten()
-        return pc.and_(pc.not_equal(names, UNDETERMINED), pc.greater_equal(scores, min_score))
+        if not filters.languages:
+            return pa.array(has_letters(texts))
+        return filters.recognizes(texts, min_score)
 
     return docs.filter(text_function(accepted, "boolean")("text"))
 
@@ -135,29 +208,38 @@ def _ngrams(
     """For each order: the hash of the n-gram at each position, and whether it lies in one text."""
     for order in orders:
         hashes = mix64(window_hashes(np.pad(symbols, (0, order - 1)), order))
-        whole = np.ones(len(symbols), bool)
+        whole = (symbols != SPACE) | (order > 1)
         whole[np.maximum(offsets[1:, None] - np.arange(1, order), 0)] = False
         yield hashes.view(np.int64), whole
 
 
 def _count_ngrams(examples: DataFrame, orders: tuple[int, ...]) -> DataFrame:
+    def tally(hashes: np.ndarray, counts: np.ndarray, is_letter: bool) -> pa.RecordBatch:
+        kinds = pa.repeat(is_letter, len(hashes))
+        return pa.record_batch({"is_letter": kinds, "ngram": hashes, "n": counts})
+
     def count_chunk(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for hashes, whole in _ngrams(*folded(chunk["text"], _LETTERS_AND_MARKS), orders):
-            yield pa.record_batch([*np.unique(hashes[whole], return_counts=True)], ["ngram", "n"])
+        symbols, offsets = folded(chunk["text"], _LETTERS_AND_MARKS)
+        for hashes, whole in _ngrams(symbols, offsets, orders):
+            yield tally(*np.unique(hashes[whole], return_counts=True), is_letter=False)
+        alphabet, counts = np.unique(symbols, return_counts=True)
+        for hashes, whole in _ngrams(alphabet, np.array([0, len(alphabet)]), (1,)):
+            yield tally(hashes[whole], counts[whole], is_letter=True)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique():
                 chunks = text_chunks([batch.filter(pc.equal(batch["lang"], lang))])
                 parts = pa.Table.from_batches([part for c in chunks for part in count_chunk(c)])
-                summed = parts.group_by("ngram", use_threads=False).aggregate([("n", "sum")])
+                grouped = parts.group_by(["is_letter", "ngram"], use_threads=False)
+                summed = grouped.aggregate([("n", "sum")])
                 labelled = summed.append_column("lang", pa.repeat(lang, len(summed)))
-                yield from labelled.select(["lang", "ngram", "n_sum"]).to_batches()
+                yield from labelled.select(["lang", "is_letter", "ngram", "n_sum"]).to_batches()
 
     return (
         examples.select(F.col("lang").cast("string"), "text")
         .dropna()
-        .mapInArrow(count, "lang string, ngram long, n_sum long")
-        .groupBy("lang", "ngram")
+        .mapInArrow(count, "lang string, is_letter boolean, ngram long, n_sum long")
+        .groupBy("lang", "is_letter", "ngram")
         .agg(F.sum("n_sum").alias("count"))
     )

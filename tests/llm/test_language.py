@@ -1,9 +1,11 @@
 """Language identification, measured on held-out texts."""
 
 import zlib
+from itertools import accumulate
 from random import Random
 
 import pyarrow as pa
+import pytest
 
 from panelscore.llm import jobs
 from panelscore.llm.language import fit_language_filters, identify_languages, keep_known_languages
@@ -38,6 +40,32 @@ def test_false_positives_of_a_crowded_filter_win_no_texts(spark):
     assert filters.hit_shares(pa.array([prose(2, 3000, pairs)]))[0, crowded] < 0.25
 
 
+def test_shares_are_those_of_exact_sets_of_ngrams(spark):
+    def ngrams(text):
+        return [f" {text} "[at : at + n] for n in (2, 4) for at in range(len(text) + 3 - n)]
+
+    examples = {"aa": prose(0, 400), "bb": prose(1, 300, ["ba", "di", "ku", "zo", "xe"])}
+    filters = fit_language_filters(frame(spark, EXAMPLES, examples.items()), min_ratio=0)
+    texts = [prose(2, 50), prose(3, 50, ["zo", "xe", "la"]), "x"]
+    known = [set(ngrams(examples[lang])) for lang in filters.languages]
+    exact = [sum(g in own for g in ngrams(t)) / len(ngrams(t)) for t in texts for own in known]
+    assert filters.hit_shares(pa.array(texts)).ravel() == pytest.approx(exact, abs=1e-6)
+
+
+@pytest.mark.parametrize("size", [1000, 20_000])
+@pytest.mark.parametrize("skew", [0, 1], ids=["even letters", "some letters common"])
+def test_a_language_with_a_large_alphabet_is_kept_at_any_size(spark, size, skew):
+    # Random characters of a large script, made up for the test.
+    rng, alphabet = Random(0), [chr(0x4E00 + n) for n in range(3500)]
+    weights = list(accumulate(1 / (n + 1) ** skew for n in range(3500)))
+    texts = ["".join(rng.choices(alphabet, cum_weights=weights, k=100)) for _ in range(size)]
+    rows = [("zh" if n % 50 else None, text) for n, text in enumerate(texts)]
+    foreign = [prose(1, 80, CYRILLIC), prose(2, 80, ["ist", "erk", "ond", "ult", "ams"])]
+    docs = frame(spark, EXAMPLES, [*rows, ("aa", prose(0, 4000)), *((None, t) for t in foreign)])
+    kept = keep_known_languages(docs, fit_language_filters(docs))
+    assert {row.text for row in kept.collect()} == {*texts, prose(0, 4000)}
+
+
 def test_odd_documents(spark):
     examples = [("aa", prose(0, 4000)), ("bb", prose(0, 2000, CYRILLIC))]
     examples += [(None, "αβγ δεζ"), ("cc", None), ("cc", "")]
@@ -57,3 +85,5 @@ def test_empty_tables(spark):
     identified = identify_languages(documents(spark, [(1, "some words")]), filters)
     assert bag(identified) == bag([(1, "some words", "und", 0.0)])
     assert identify_languages(documents(spark, []), filters).isEmpty()
+    unjudged = keep_known_languages(documents(spark, [(1, "some words"), (2, "12")]), filters)
+    assert bag(unjudged) == bag([(1, "some words")])
