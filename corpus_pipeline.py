@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given, extra ones inc
 table passes through all of them, and no stage cuts a long text short.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +24,20 @@ from panelscore.llm.packing import cut_documents, pack_pieces
 from panelscore.llm.pseudonyms import pseudonymize
 from panelscore.sources.scratch import spooled
 
+log = logging.getLogger(__name__)
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are written in one of the languages that the corpus is labelled with.
 
-    Null and letterless texts go. A document without a label is judged by its text like any other,
-    but if no document has a label, no language is known and all go.
+    Null and letterless texts go. A document without a label is judged by its text like any other.
+    If no document has a label, the stage warns and keeps every text that has a letter.
     """
     prefer_small_batches(spark)
-    return keep_known_languages(docs, fit_language_filters(docs))
+    filters = fit_language_filters(docs)
+    if not filters.languages:
+        log.warning("no document is labelled with a language, so none is rejected as foreign")
+    return keep_known_languages(docs, filters)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
