@@ -3,14 +3,16 @@
 Texts are compared on their lower-cased letters and digits, with everything else as single spaces.
 A document leaks an item if it holds a long enough stretch of it, from any offset, within the edit
 budget. Items are cut into passages that overlap so far that each such stretch lies whole in one.
-The passages go to the documents in blocks of a fixed size. The corpus is read once for each block,
-and with a single block it isn't shuffled.
+
+The passages go to the documents, which are read once and not shuffled. A task indexes one block of
+passages at a time, and takes the texts that it holds through every block. Only a benchmark that is
+too large to send at once is sent in several shipments, with a pass over the corpus for each.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import pairwise
 
 import pyarrow as pa
@@ -18,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.llm.qgram_filter import PassageIndex
-from panelscore.llm.texts import folded, in_chunks, text_function
+from panelscore.llm.texts import folded, text_chunks, text_function
 from panelscore.operators.joins import join_lookup
 from panelscore.sources.scratch import spooled
 
 _COMPARED_CATEGORIES = "LMN"
+# Enough text to make up for building the index of a block again.
+_HELD_BYTES = 2**24
 _LEAKS_SQL = "array<struct<item_id: long, edits: int>>"
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 
@@ -61,66 +65,102 @@ class LeakRule:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_passages: int = 16_384
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    block_passages: int = 16_384,
+    shipment_bytes: int = 2**26,
 ) -> DataFrame:
     """Add ``leaks``: each ``item_id`` found in the row's ``text``, with its best stretch's edits.
 
     ``benchmark`` has ``item_id`` and ``text``; items without either are left out, and repeated
-    ones count once. Null and empty texts leak nothing, and nothing does if there is no item. All
-    rows stay, with all their columns but an earlier ``leaks``. One index holds about
-    ``block_passages`` passages.
+    ones count once. Null and empty texts leak nothing, and nothing does if there is no item. A text
+    is searched whole, however long or repetitive. All rows stay, with all their columns but an
+    earlier ``leaks``. A task is sent about ``shipment_bytes`` of passages at most, and indexes
+    ``block_passages`` of them at a time.
     """
-    searched = _search(docs.drop("leaks"), benchmark, rule, block_passages)
+    searched = _search(docs.drop("leaks"), benchmark, rule, block_passages, shipment_bytes)
     return searched.select("row.*", "leaks")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_passages: int = 16_384
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    block_passages: int = 16_384,
+    shipment_bytes: int = 2**26,
 ) -> DataFrame:
     """The unchanged rows in which :func:`find_leaks` finds nothing."""
-    return _search(docs, benchmark, rule, block_passages).filter("size(leaks) = 0").select("row.*")
+    searched = _search(docs, benchmark, rule, block_passages, shipment_bytes)
+    return searched.filter("size(leaks) = 0").select("row.*")
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_size: int) -> DataFrame:
+def _search(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_size: int, shipment_bytes: int
+) -> DataFrame:
     """Each ``row`` of the documents with its ``leaks``."""
     passage = F.explode(text_function(rule.passages, "array<string>")("text")).alias("passage")
     items = benchmark.filter(F.col("item_id").isNotNull())
     passages = spooled(items.select(F.col("item_id").cast("long"), passage).distinct())
-    blocks = max(1, math.ceil(passages.count() / block_size))
+    size = passages.agg(F.sum(F.octet_length("passage") + 12)).first()[0] or 0
+    shipments = max(1, math.ceil(size / shipment_bytes))
 
     def leaks_of(number: int) -> Column:
-        block = passages.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).toArrow()
-        return _leaks_of_block(block, rule) if len(block) else F.array().cast(_LEAKS_SQL)
+        own = F.pmod(F.xxhash64("item_id", "passage"), F.lit(shipments)) == number
+        shipment = passages.filter(own).toArrow()
+        if not len(shipment):
+            return F.array().cast(_LEAKS_SQL)
+        return _leaks_of_shipment(shipment, rule, block_size)
 
     searched = docs.select(F.struct("*").alias("row"), leaks_of(0).alias("leaks"))
-    if blocks > 1:
-        # Each further block is searched and its few hits stored before the next one is fetched.
-        hits = [
-            spooled(docs.select(F.md5("text").alias("digest"), F.explode(leaks_of(number))))
-            for number in range(1, blocks)
-        ]
-        by_text = reduce(DataFrame.union, hits).groupBy("digest")
-        more = by_text.agg(F.collect_set("col").alias("more"))
-        searched = searched.withColumn("digest", F.md5("row.text"))
-        searched = join_lookup(searched, spooled(more), ["digest"], "left")
-        searched = searched.withColumn("leaks", F.coalesce(F.concat("leaks", "more"), "leaks"))
-    return searched.select("row", F.sort_array("leaks").alias("leaks"))
-
-
-def _leaks_of_block(block: pa.Table, rule: LeakRule) -> Column:
+    if shipments == 1:
+        return searched
+
+    # Each further shipment is searched and its few hits stored before the next one is fetched.
+    hits = [
+        spooled(docs.select(F.md5("text").alias("digest"), F.explode(leaks_of(number))))
+        for number in range(1, shipments)
+    ]
+    more = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_set("col").alias("more"))
+    searched = searched.withColumn("digest", F.md5("row.text"))
+    best_of_item = "(leak, at) -> leak.item_id is distinct from get(leaks, at - 1).item_id"
+    return (
+        join_lookup(searched, spooled(more), ["digest"], "left")
+        .withColumn("leaks", F.sort_array(F.coalesce(F.concat("leaks", "more"), "leaks")))
+        .select("row", F.expr(f"filter(leaks, {best_of_item}) as leaks"))
+    )
+
+
+def _gathered(batches: Iterator[pa.Array], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive chunks of the texts, in lists that just exceed ``limit`` bytes."""
+    held, size = [], 0
+    for chunk in text_chunks(pa.record_batch({"text": texts}) for texts in batches):
+        held.append(chunk)
+        size += chunk.nbytes
+        if size > limit:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _leaks_of_shipment(shipment: pa.Table, rule: LeakRule, block_size: int) -> Column:
     @F.arrow_udf(_LEAKS_SQL)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = PassageIndex(block["passage"].to_pylist(), rule.error_rate, rule.passage_length)
-        item_ids = block["item_id"].to_pylist()
-
-        def leaks_in(texts: pa.Array) -> pa.Array:
-            best: list[dict[int, int]] = [{} for _ in range(len(texts))]
-            for text, passage, edits in index.find(*folded(texts, _COMPARED_CATEGORIES)).tolist():
-                item = item_ids[passage]
-                best[text][item] = min(edits, best[text].get(item, edits))
-            return pa.array([list(items.items()) for items in best], _LEAKS)
-
-        for texts in batches:
-            yield in_chunks(leaks_in, texts)
+        @lru_cache(maxsize=1)
+        def indexed(first: int) -> tuple[PassageIndex, list[int]]:
+            block = shipment.slice(first, block_size).to_pydict()
+            index = PassageIndex(block["passage"], rule.error_rate, rule.passage_length)
+            return index, block["item_id"]
+
+        for chunks in _gathered(batches, _HELD_BYTES if len(shipment) > block_size else 0):
+            texts = [folded(chunk["text"], _COMPARED_CATEGORIES) for chunk in chunks]
+            found = [[{} for _ in range(len(chunk))] for chunk in chunks]
+            for index, item_ids in map(indexed, range(0, len(shipment), block_size)):
+                for chunk, best in zip(texts, found):
+                    for text, passage, edits in index.find(*chunk).tolist():
+                        item = item_ids[passage]
+                        best[text][item] = min(edits, best[text].get(item, edits))
+            yield pa.array([sorted(items.items()) for best in found for items in best], _LEAKS)
 
     return search("text")

@@ -10,15 +10,26 @@ Where any window of a passage may match, ``m`` is the window's length. The windo
 each such band, and is aligned wherever the q-grams under it allow a better match than is known.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from panelscore.llm.arrays import owners_of, ranges, sliding, window_hashes
+from panelscore.llm.arrays import (
+    chunk_bounds,
+    mix64,
+    opens_run,
+    owners_of,
+    ranges,
+    sliding,
+    window_hashes,
+)
 from panelscore.llm.texts import code_points
 
 _LONGEST_GRAM = 8
 _BAND_DIAGONALS = 32
-# Text positions times passages in one round of counting, which bounds the hits held at once.
+# Text positions times passages in one round of counting, which bounds the counts held at once.
 _CELLS_PER_ROUND = 2**26
+_HITS_AT_ONCE = 2**19
 _BANDS_AT_ONCE = 1024
 _WINDOWS_AT_ONCE = 4096
 
@@ -50,47 +61,83 @@ class PassageIndex:
         self._slot_used = self._slot_sizes > 0
 
     def find(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Rows of text number, passage number and edits, for each band that holds a match."""
+        """Rows of text number, passage number and fewest edits, for each passage in a text."""
         # More filler lies between two texts than any budget can bridge.
         gap = self._overlap + 1
         text = np.insert(symbols, np.repeat(offsets, gap), 0)
         starts = offsets + gap * np.arange(1, len(offsets) + 1)
-        passages, diagonals = self._promising_bands(text)
-        found = [np.empty((0, 3), np.int64)]
-        for first in range(0, len(passages), _BANDS_AT_ONCE):
-            some = slice(first, first + _BANDS_AT_ONCE)
-            edits, ends = self._best_fits(text, passages[some], diagonals[some])
-            middles = ends - self._windows[passages[some]] // 2 - 1
-            owners = starts.searchsorted(middles, "right") - 1
-            rows = np.column_stack([owners, passages[some], edits])
-            found.append(rows[edits <= self._budgets[passages[some]]])
-        return np.concatenate(found)
+        found = np.empty((0, 3), np.int64)
+        for passages, diagonals in self._promising_bands(text, starts):
+            rows = [found]
+            for first in range(0, len(passages), _BANDS_AT_ONCE):
+                some = slice(first, first + _BANDS_AT_ONCE)
+                edits, ends = self._best_fits(text, passages[some], diagonals[some])
+                middles = ends - self._windows[passages[some]] // 2 - 1
+                owners = starts.searchsorted(middles, "right") - 1
+                fits = np.column_stack([owners, passages[some], edits])
+                rows.append(fits[edits <= self._budgets[passages[some]]])
+            found = np.unique(np.concatenate(rows), axis=0)
+            found = found[opens_run(found[:, 0], found[:, 1])]
+        return found
 
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         """The table slot of each q-gram. Q-grams that collide can only raise a count."""
         return (window_hashes(symbols, self._q) >> (64 - self._slot_bits)).view(np.int64)
 
-    def _promising_bands(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the lowest diagonal of each band that has enough shared q-grams."""
+    def _promising_bands(
+        self, text: np.ndarray, starts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passage and the lowest diagonal of the bands with enough shared q-grams, in lots."""
         reach = self._longest + self._overlap
         stride = int(np.clip(_CELLS_PER_ROUND // len(self._lengths), 2**12, 2**16))
         lead = reach + self._step
         bands = (lead + stride + reach) // self._step + 1
-        passages, diagonals = [], []
+        passages, diagonals, novel = [], [], None
         for origin in range(0, len(text), stride):
             slots = self._slots(text[origin : origin + stride + reach])
             at = np.flatnonzero(self._slot_used.take(slots))
-            hits = self._slot_sizes[slots[at]]
-            grams = ranges(self._slot_starts[slots[at]], hits)
-            diagonal = np.repeat(at + lead, hits) - self._gram_places[grams]
-            band = diagonal // self._step
-            cells = (self._gram_passages[grams] * bands + band).astype(np.int32)
-            in_overlap = cells[diagonal - band * self._step < self._overlap]
-            cells, counts = np.unique(np.append(cells, in_overlap - 1), return_counts=True)
+            if self._slot_sizes[slots[at]].sum() > 2 * _HITS_AT_ONCE:
+                novel = self._in_novel_stretch(text, starts) if novel is None else novel
+                at = at[novel[origin + at]]
+            cells, counts = self._band_counts(slots[at], at + lead, bands)
             passage, band = np.divmod(cells[counts >= self._needed[cells // bands]], bands)
             passages.append(passage)
             diagonals.append(origin - lead + band.astype(np.int64) * self._step)
-        return np.concatenate(passages), np.concatenate(diagonals)
+            if sum(map(len, passages)) >= _BANDS_AT_ONCE or origin + stride >= len(text):
+                yield np.concatenate(passages), np.concatenate(diagonals)
+                passages, diagonals = [], []
+
+    def _in_novel_stretch(self, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether each position lies in a stretch as long as any match that is new to its text.
+
+        A match anywhere else repeats an earlier one, so a row of zeros is searched only once.
+        """
+        width = int(self._windows.max()) + self._overlap
+        owners = starts.searchsorted(np.arange(len(text)), "right")
+        stretches = window_hashes(mix64(np.pad(text, (0, width - 1))), width) + mix64(owners)
+        is_first = np.zeros(len(text), bool)
+        is_first[np.unique(stretches, return_index=True)[1]] = True
+        return sliding(np.pad(is_first, (width - 1, 0)), width, np.logical_or)
+
+    def _band_counts(
+        self, slots: np.ndarray, places: np.ndarray, bands: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The cells, of a passage and one of its ``bands``, that q-grams hit, and how often."""
+        sizes = self._slot_sizes[slots]
+
+        def cells_hit(first: int, end: int) -> np.ndarray:
+            grams = ranges(self._slot_starts[slots[first:end]], sizes[first:end])
+            diagonal = np.repeat(places[first:end], sizes[first:end]) - self._gram_places[grams]
+            band = diagonal // self._step
+            cells = (self._gram_passages[grams] * bands + band).astype(np.int32)
+            return np.append(cells, cells[diagonal - band * self._step < self._overlap] - 1)
+
+        if sizes.sum() <= _HITS_AT_ONCE:
+            return np.unique(cells_hit(0, len(slots)), return_counts=True)
+        counts = np.zeros(len(self._lengths) * bands, np.int32)
+        for first, end in chunk_bounds(sizes, _HITS_AT_ONCE):
+            np.add.at(counts, cells_hit(first, end), np.int32(1))
+        return np.flatnonzero(counts), counts[counts > 0]
 
     def _least_edits(
         self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray

@@ -1,5 +1,6 @@
 """Benchmark leaks, against a full edit-distance table."""
 
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -10,7 +11,7 @@ from panelscore.llm.decontamination import LeakRule, drop_contaminated, find_lea
 from panelscore.llm.qgram_filter import PassageIndex
 from panelscore.llm.texts import code_points
 from tests.llm.corpus import documents, prose, sample_rows
-from tests.support import bag, frame, sample_folder
+from tests.support import bag, frame, recorded_stages, sample_folder
 
 ITEMS = "item_id long, text string"
 
@@ -107,7 +108,29 @@ def test_the_job_flags_exactly_the_documents_that_quote_an_item(spark):
     assert sum(row.contaminated for row in rows) == sum(map(bool, expected.values())) > 0
 
 
-def test_odd_documents_and_items_in_several_blocks(spark):
+def test_a_repetitive_text_takes_little_memory_and_loses_no_match():
+    passages = [f"table {n} is {'0 ' * 95}"[:191] for n in range(100)] + ["0 " * 40 + "7 " * 8]
+    texts = ["0 " * 500_000, "0 " * 50_000 + "7 " * 7]
+    index = PassageIndex(passages, 0.1, 96)
+    tracemalloc.start()
+    found = index.find(*code_points(texts)).tolist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    ends = [[text, 100, fewest_edits(passages[100], texts[text][-300:])] for text in range(2)]
+    assert found == sorted([[text, n, 0] for text in range(2) for n in range(100)] + ends)
+    assert peak < 150 * 2**20
+
+
+def test_the_corpus_is_read_once_for_all_blocks(spark):
+    docs = jobs.read_table(spark, sample_folder("sf0.01"), "documents")
+    items = frame(spark, ITEMS, [(n, prose(n, 20)) for n in range(40)])
+    with recorded_stages(spark) as stages:
+        kept = drop_contaminated(docs, items, block_passages=4).count()
+    assert sum(stage.inputRecords() >= kept for stage in stages) == 1
+
+
+@pytest.mark.parametrize("shipment_bytes", [2**20, 400])
+def test_odd_documents_and_items_in_several_blocks(spark, shipment_bytes):
     long, short = prose(1, 100), prose(2, 30)[:60]
     items = [(1, long), (2, short), (2, short), (3, None), (4, "yes"), (None, prose(3, 50))]
     cases = [
@@ -119,7 +142,7 @@ def test_odd_documents_and_items_in_several_blocks(spark):
         (f"{long} {short[:20]}xyz{short[20:]}", [(1, 0), (2, 3)]),
     ] * 2
     docs = documents(spark, [(None, text) for text, _ in cases], "leaks", "passage")
-    found = find_leaks(docs, frame(spark, ITEMS, items), block_passages=4).collect()
+    found = find_leaks(docs, frame(spark, ITEMS, items), LeakRule(), 4, shipment_bytes).collect()
     assert bag((row.text, *row.leaks) for row in found) == bag((t, *leaks) for t, leaks in cases)
     kept = drop_contaminated(docs, frame(spark, ITEMS, items))
     assert bag(kept) == bag((None, text, "extra", "extra") for text, leaks in cases if not leaks)
