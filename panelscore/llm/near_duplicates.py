@@ -7,13 +7,17 @@
 3. Tasks verify the candidates within *tiles* of a bounded size, and report only which groups merge.
    A small cluster is one tile. A large one is cut into blocks, which each meet the first block;
    that connects a flood of near copies in linear time. Whatever is still outside the cluster's
-   largest group then meets every block, so no link is lost.
+   largest group then meets every block that it could link with, so no link is lost.
+4. Pages on one template form a large cluster without being similar. A set's private shingles limit
+   the size of any partner, its *reach*. Two sets that both exceed their own reach can't link, so
+   such *aloof* sets never meet each other.
 
 Shingles are compared by their 64-bit hashes, and whole sets by 128-bit ones.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
+from panelscore.functions.rounding import div
 from panelscore.llm.arrays import (
     binary_array,
     chunk_bounds,
@@ -34,7 +39,7 @@ from panelscore.llm.arrays import (
 )
 from panelscore.llm.components import connected_components
 from panelscore.llm.partenum import PartEnum
-from panelscore.llm.shingles import count_private_shingles, shingled_chunks
+from panelscore.llm.shingles import count_private_shingles, shingled_chunks, stored_chunks
 from panelscore.operators.joins import join_lookup, join_salted, shuffle_tasks
 from panelscore.sources.scratch import spooled
 
@@ -143,7 +148,8 @@ def _loners(texts: DataFrame, measured: DataFrame, scheme: PartEnum, width: int)
     total = measured.agg(F.sum("n_shingles")).first()[0] or 0
     # Half as much again of the domain as a proof needs settles most texts that resemble no other.
     domain_share = min(1.0, 1.5 * float(1 - scheme.threshold))
-    private = count_private_shingles(texts.select("owner", "text"), width, domain_share, total)
+    chunks = partial(shingled_chunks, width=width)
+    private = count_private_shingles(texts.select("owner", "text"), chunks, domain_share, total)
     too_private = f"rows = 1 and {whole} * private > {whole - shared} * n"
     return rows.join(private, "owner").filter(too_private)
 
@@ -159,6 +165,7 @@ def _link(sets: DataFrame, scheme: PartEnum, largest_block: int) -> DataFrame:
     block = min(largest_block, max(_SMALLEST_BLOCK, fair_share // 2))
     blocks = F.ceil(F.sum("weight") / block).alias("blocks")
     large = spooled(members.groupBy("cluster").agg(blocks).filter("blocks > 2"))
+    members = _with_reach(members, large, scheme, block)
 
     tiled = _meeting_first_block(join_lookup(members, large, ["cluster"], "left"))
     members = _relabel(members, _verify(tiled, scheme, block))
@@ -169,6 +176,24 @@ def _link(sets: DataFrame, scheme: PartEnum, largest_block: int) -> DataFrame:
     return members.select("node", "label")
 
 
+def _with_reach(members: DataFrame, large: DataFrame, scheme: PartEnum, block: int) -> DataFrame:
+    """Add ``reach``, the size of the largest set that could link with each.
+
+    A link needs an overlap in proportion to both sizes, and private shingles are no part of it.
+    Those are counted within the ``large`` clusters, and taken to be none in the others.
+    """
+    shared, whole = scheme.threshold.as_integer_ratio()
+    shareable = F.col("n_shingles")
+    if blocks := large.agg(F.sum("blocks")).first()[0]:
+        sets = join_lookup(members, large, ["cluster"], "left_semi")
+        sets = sets.select(F.col("node").alias("owner"), "shingles")
+        private = spooled(count_private_shingles(sets, stored_chunks, 1.0, blocks * block))
+        members = join_lookup(members, private.withColumnRenamed("owner", "node"), ["node"], "left")
+        shareable -= F.zeroifnull("private")
+    both_sizes = div(shareable * (whole + shared), shared)
+    return members.withColumn("reach", both_sizes - F.col("n_shingles")).drop("private")
+
+
 def _meeting_first_block(members: DataFrame) -> DataFrame:
     """Tiles in which each of a cluster's ``blocks`` meets the first. Null blocks are one tile."""
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -177,29 +202,53 @@ def _meeting_first_block(members: DataFrame) -> DataFrame:
 
 
 def _meeting_outsiders(members: DataFrame, smallest_block: int, largest_block: int) -> DataFrame:
-    """Tiles in which the sets outside a cluster's main group meet that group and each other."""
-    inside, total = F.max("weight"), F.sum("weight")
+    """Tiles in which the sets outside a cluster's main group meet that group and each other.
+
+    A cluster's blocks are numbered through: the open outsiders, the aloof ones, the main group.
+    """
+    is_aloof = F.col("n_shingles") > F.col("reach")
+    main = F.max(F.struct("weight", "label", "aloof"))
+    inside, total, aloof = main["weight"], F.sum("weight"), F.sum("aloof") - main["aloof"]
     # Larger blocks are copied less often, so they are as large as still gives every task work.
     spreading = F.sqrt((total - inside) / shuffle_tasks(members) * total / 2)
     size = F.least(F.greatest(spreading, F.lit(smallest_block)), F.lit(largest_block))
     unsettled = spooled(
         members.groupBy("cluster", "label")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.sum(F.when(is_aloof, F.col("weight")).otherwise(0)).alias("aloof"),
+        )
         .groupBy("cluster")
         .agg(
-            F.max_by("label", "weight").alias("main"),
+            main["label"].alias("main"),
+            F.ceil((total - inside - aloof) / size).alias("open_blocks"),
+            F.ceil(aloof / size).alias("aloof_blocks"),
             F.ceil(inside / size).alias("main_blocks"),
-            F.ceil((total - inside) / size).alias("other_blocks"),
         )
-        .filter("other_blocks > 0")
+        .filter("open_blocks + aloof_blocks > 0")
+    )
+    in_main, opens = F.col("label") == F.col("main"), F.col("open_blocks")
+    others = opens + F.col("aloof_blocks")
+    last = others + F.col("main_blocks") - 1
+
+    def drawn(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+    block = (
+        F.when(in_main, others + drawn("main_blocks"))
+        .when(is_aloof, opens + drawn("aloof_blocks"))
+        .otherwise(drawn("open_blocks"))
+    )
+    # Counting on from the last block leads round to the open ones.
+    partners = (
+        F.when(in_main, F.sequence(F.lit(0), others - 1))
+        .when(is_aloof, F.sequence(others, last + opens))
+        .otherwise(F.sequence(F.lit(0), last))
     )
-    in_main, others = F.col("label") == F.col("main"), F.col("other_blocks")
-    drawn = F.pmod(F.xxhash64("node"), F.when(in_main, F.col("main_blocks")).otherwise(others))
-    block = drawn + F.when(in_main, others).otherwise(0)
-    partners = others + F.when(in_main, 0).otherwise(F.col("main_blocks"))
     return (
         join_lookup(members, unsettled, ["cluster"])
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("partner", F.explode(partners))
+        .withColumn("partner", F.col("partner") % (last + 1))
         .filter(block != F.col("partner"))
         .withColumn("tile", F.greatest(block, "partner") * others + F.least(block, "partner"))
     )
@@ -253,14 +302,15 @@ def _verify(tiled: DataFrame, scheme: PartEnum, block_weight: int) -> DataFrame:
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile", "weight", block_weight // 4 + 1):
             before = tiles["label"].to_numpy()
-            after = scheme.connect(*flat_values(tiles["shingles"], np.uint64), before)
+            sets = flat_values(tiles["shingles"], np.uint64)
+            after = scheme.connect(*sets, before, tiles["reach"].to_numpy())
             yield pa.record_batch({"a": before, "b": after}).filter(before != after)
 
     # The tiles of a cluster get consecutive numbers, so they go to different tasks.
     number = F.shiftrightunsigned(F.xxhash64("cluster"), 2) + F.zeroifnull("tile")
     tasks = shuffle_tasks(tiled)
     return (
-        tiled.select(number.alias("tile"), "label", "weight", "shingles")
+        tiled.select(number.alias("tile"), "label", "weight", "reach", "shingles")
         .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
         .sortWithinPartitions("tile")
         .mapInArrow(connect, "a long, b long")

@@ -84,11 +84,14 @@ class PartEnum:
         proven_before = proven[turns] - proven[offsets_of(placed.parts)][placement]
         return (proven_before <= placed.budgets[placement]) & (holders > 1)
 
-    def connect(self, elements: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def connect(
+        self, elements: np.ndarray, offsets: np.ndarray, labels: np.ndarray, reach: np.ndarray
+    ) -> np.ndarray:
         """Merge the labels of all similar sets into the least of them.
 
         Sets that share a telling signature are verified on their elements, unless they are
-        connected already. So a group of near copies costs about one check for each member.
+        connected already, or one is larger than the other's ``reach``. So a group of near copies
+        costs about one check for each member.
         """
         shared, whole = self.threshold.as_integer_ratio()
         sizes, labels = np.diff(offsets), labels.copy()
@@ -106,10 +109,13 @@ class PartEnum:
         for probe in np.unique(sets):
             if (labels[probe:] == labels[probe]).all():
                 break
+            possible = (labels != labels[probe]) & (sizes <= reach[probe]) & (reach >= sizes[probe])
+            if not possible[probe:].any():
+                continue
             own = signatures[set_starts[probe] : set_starts[probe + 1]]
             sharers = postings[ranges(posting_starts[own], posting_sizes[own])]
             met = np.flatnonzero(np.bincount(sharers))
-            met = met[(met > probe) & (labels[met] != labels[probe])]
+            met = met[(met > probe) & possible[met]]
             if not len(met):
                 continue
             held_by[elements[offsets[probe] : offsets[probe + 1]]] = probe

@@ -1,10 +1,11 @@
 """Sets of word shingles, as sorted 64-bit hashes."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from panelscore.llm.arrays import (
@@ -63,19 +64,29 @@ def shingled_chunks(
         yield chunk, *shingle_sets(words, offsets, width)
 
 
+def stored_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Like :func:`shingled_chunks`, for rows that hold their sets as ``shingles``."""
+    for batch in batches:
+        for first, end in chunk_bounds(pc.binary_length(batch["shingles"]).to_numpy(), limit):
+            yield batch[first:end], *flat_values(batch["shingles"][first:end], np.uint64)
+
+
 def count_private_shingles(
-    texts: DataFrame, width: int, domain_share: float, total_shingles: int
+    rows: DataFrame, chunks: Callable[..., Iterator], domain_share: float, total_shingles: int
 ) -> DataFrame:
-    """For each ``owner``, a lower bound on the shingles that no other text has, as ``private``.
+    """For each ``owner``, a lower bound on the shingles that no other row has, as ``private``.
 
-    Only ``domain_share`` of the hash domain is looked at, and shingles are shortened to a bucket
-    and 32 bits. Both can only lower the counts. They are shuffled in packed arrays, which takes a
-    fraction of the time and space of one row each.
+    ``chunks`` gives the rows' sets, as :func:`stored_chunks` does. Only ``domain_share`` of the
+    hash domain is looked at, and shingles are shortened to a bucket and 32 bits. Both can only
+    lower the counts. They are shuffled in packed arrays, which takes a fraction of the time and
+    space of one row each.
     """
     buckets = max(_FEWEST_BUCKETS, int(total_shingles * domain_share) // _SHINGLES_PER_BUCKET)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, shingles, offsets in shingled_chunks(batches, width, 4 * CHUNK_BYTES):
+        for chunk, shingles, offsets in chunks(batches, limit=4 * CHUNK_BYTES):
             seen = np.flatnonzero(shingles >> 32 < int(domain_share * 2**32))
             # Two holders prove a shingle common, so no more of a hot one leave the chunk.
             seen = np.sort(seen[_first_two(shingles[seen])])
@@ -91,7 +102,7 @@ def count_private_shingles(
     def by_bucket(parcels: DataFrame) -> DataFrame:
         return parcels.repartition("bucket").sortWithinPartitions("bucket")
 
-    counted = by_bucket(texts.mapInArrow(scatter, _PARCEL)).mapInArrow(count, _PARCEL)
+    counted = by_bucket(rows.mapInArrow(scatter, _PARCEL)).mapInArrow(count, _PARCEL)
     return by_bucket(counted).mapInArrow(_add_up, "owner long, private long")
 
 

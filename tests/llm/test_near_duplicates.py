@@ -13,7 +13,7 @@ from panelscore.llm.components import connected_components
 from panelscore.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 from panelscore.llm.partenum import PartEnum
 from tests.llm.corpus import documents, prose, reworded, sample_sql
-from tests.support import assert_same_rows, bag, frame, sample_folder
+from tests.support import assert_same_rows, bag, frame, recorded_stages, sample_folder
 
 
 def brute_force(rows):
@@ -63,6 +63,27 @@ def test_a_large_loose_group_loses_no_link_between_its_blocks(spark, as_if_large
     assert bag(components) == bag(expected)
 
 
+def test_links_among_pages_on_one_template_are_all_found(spark):
+    template = prose(0, 100)
+    texts = [f"{template} {prose(seed, 17 + seed % 14)}" for seed in range(1, 250)]
+    texts += [reworded(text, 1, 0) for text in texts[:40:4]] + [f"{template} {prose(999, 14)}"]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows)
+    assert 150 < len({component for *_, component in expected}) < 230
+    components = near_duplicate_components(documents(spark, rows), block_shingles=2000)
+    assert bag(components) == bag(expected)
+
+
+def test_pages_on_one_template_are_not_copied_to_every_block(spark):
+    template = prose(0, 400)
+    docs = documents(spark, [(n, f"{template} {prose(n, 75)}") for n in range(1, 3001)])
+    with recorded_stages(spark) as stages:
+        groups = near_duplicate_components(docs, block_shingles=2**14)
+        assert groups.where("doc_id = component_id").count() == 3000
+    all_sets = 3000 * 471 * 8
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 3 * all_sets
+
+
 def test_short_texts_that_crowd_a_few_signatures(spark):
     texts = [f"{prose(seed % 2, 10 + seed % 3)} x{seed}" for seed in range(300)]
     rows = list(enumerate(texts))
