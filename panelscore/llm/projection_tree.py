@@ -1,16 +1,19 @@
 """The parts of a kd-tree over random projections: its top levels, and the subtree of one shard."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from panelscore.llm.arrays import run_offsets
+from panelscore.llm.arrays import offsets_of
 
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 _LEAF_POINTS = 64
+_QUERIES_AT_ONCE = 256
+_MOST_POINTS_PER_STEP = 64
 _ROUNDING_SLACK = 1e-12
 
 
@@ -95,15 +98,21 @@ class TreeTop:
 
 
 class ShardTree:
-    """A kd-tree over the projections of the vectors that one task holds."""
+    """A kd-tree over the projections of the vectors that one task holds.
+
+    ``verified`` counts the cosines that its searches have computed on the original vectors.
+    """
 
     def __init__(self, vectors: Vectors, projection: Projection):
         self._projection = projection
         points = projection.points(vectors)
         leaves = self._split(points, np.arange(len(points)))
-        self._leaves = [vectors[rows] for rows in leaves]
+        in_order = np.concatenate(leaves)
+        self._vectors, self._points = vectors[in_order], points[in_order].astype(np.float64)
+        self._leaves = [slice(*ends) for ends in pairwise(offsets_of(list(map(len, leaves))))]
         self._lows = np.array([points[rows].min(axis=0) for rows in leaves])
         self._highs = np.array([points[rows].max(axis=0) for rows in leaves])
+        self.verified = 0
 
     def _split(self, points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
         """The leaves under a node, which is halved at the median of its widest axis."""
@@ -114,34 +123,57 @@ class ShardTree:
         return self._split(points, rows[:half]) + self._split(points, rows[half:])
 
     def search(self, queries: Vectors, floors: np.ndarray, k: int) -> pa.Table:
-        """Step all queries through their leaves together, nearest box first.
+        """Verify points in order of projected distance, until the next is out of a query's reach.
 
-        Each round takes twice as many leaves as the one before, and the queries that take the same
-        leaf verify it together. A query stops when the next box is out of the reach of its ``k``-th
-        best cosine. Its floor is such a cosine from another shard; nothing below it is returned.
+        The reach is that of its ``k``-th best cosine so far. Its floor is such a cosine from
+        another shard; nothing below it is returned.
         """
-        distances = box_distances(self._projection.points(queries), self._lows, self._highs)
+        parts = [slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(floors), _QUERIES_AT_ONCE)]
+        return pa.concat_tables([self._search(queries[part], floors[part], k) for part in parts])
+
+    def _search(self, queries: Vectors, floors: np.ndarray, k: int) -> pa.Table:
+        points = self._projection.points(queries)
+        boxes = box_distances(points, self._lows, self._highs)
         scores, ids = np.full((len(floors), k), -np.inf), np.zeros((len(floors), k), np.int64)
-        round_ends = 2 ** np.arange(1, len(self._leaves).bit_length()) - 1
-        for leaves in np.split(np.argsort(distances, axis=1), round_ends, axis=1):
-            bars = np.maximum(scores[:, -1], floors)
-            reach = self._projection.reach(bars)[:, None]
-            near = np.take_along_axis(distances, leaves, axis=1) <= reach
-            if not near.any():
-                break
-            by_leaf = np.argsort(leaves[near])
-            asking, leaves = near.nonzero()[0][by_leaf], leaves[near][by_leaf]
-            for first, end in pairwise(run_offsets(leaves)):
-                at, leaf = asking[first:end], self._leaves[leaves[first]]
-                at = at[_best_cosines(queries[at], leaf) >= bars[at] - _ROUNDING_SLACK]
-                scores[at], ids[at] = _best(
-                    np.hstack([scores[at], _cosines(queries[at], leaf)]),
-                    np.hstack([ids[at], np.tile(leaf.ids, (len(at), 1))]),
-                    k,
-                )
+
+        def bars() -> np.ndarray:
+            return np.maximum(scores[:, -1], floors)[:, None]
+
+        # The nearest leaf gives a first reach, which decides what other leaves are opened.
+        nearest = np.arange(len(self._leaves)) == boxes.argmin(axis=1)[:, None]
+        for leaves in (nearest, ~nearest):
+            opened = leaves & (boxes <= self._projection.reach(bars()))
+            for rows, distances in self._nearest_first(points, opened, k):
+                due = np.isfinite(distances) & (distances <= self._projection.reach(bars()))
+                if not due.any():
+                    break
+                self.verified += int(due.sum())
+                cosines = np.full(due.shape, -np.inf)
+                cosines[due] = _cosines(queries[due.nonzero()[0]], self._vectors[rows[due]])
+                at = (cosines >= bars() - _ROUNDING_SLACK).any(axis=1)
+                rivals = np.hstack([ids[at], self._vectors.ids[rows[at]]])
+                scores[at], ids[at] = _best(np.hstack([scores[at], cosines[at]]), rivals, k)
         found = scores > floors[:, None] - _ROUNDING_SLACK
         return pa.table([queries.ids[found.nonzero()[0]], ids[found], scores[found]], FOUND.names)
 
+    def _nearest_first(
+        self, points: np.ndarray, opened: np.ndarray, step: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the rows of its opened leaves and their squared distances, in steps."""
+        distances = np.full((len(points), len(self._points)), np.inf, np.float32)
+        for number in np.flatnonzero(opened.any(axis=0)):
+            asking, leaf = np.flatnonzero(opened[:, number]), self._leaves[number]
+            # Measuring from a point of the leaf keeps the distances between near copies exact.
+            origin = self._points[leaf.start]
+            ours, theirs = points[asking] - origin, self._points[leaf] - origin
+            squares = np.square(ours).sum(axis=1)[:, None] + np.square(theirs).sum(axis=1)
+            distances[asking, leaf] = squares - 2 * ours @ theirs.T
+        order, done = np.argsort(distances, axis=1), 0
+        while done < len(self._points):
+            rows = order[:, done : done + step]
+            yield rows, np.take_along_axis(distances, rows, axis=1)
+            done, step = done + step, min(2 * step, _MOST_POINTS_PER_STEP)
+
 
 def box_distances(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     """The squared distance from each point to each box."""
@@ -151,16 +183,11 @@ def box_distances(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np
     return distances
 
 
-def _best_cosines(queries: Vectors, leaf: Vectors) -> np.ndarray:
-    """Each query's largest cosine in the leaf, by a fast product whose last bits may vary."""
-    return (queries.values @ leaf.values.T / leaf.norms).max(axis=1) / queries.norms
-
-
-def _cosines(queries: Vectors, leaf: Vectors) -> np.ndarray:
-    """Cosines that are added up in one order, so equal vectors tie. A query's own id gets none."""
-    products = np.einsum("qd,pd->qp", queries.values, leaf.values)
-    cosines = products / np.outer(queries.norms, leaf.norms)
-    return np.where(queries.ids[:, None] == leaf.ids, -np.inf, cosines)
+def _cosines(queries: Vectors, partners: Vectors) -> np.ndarray:
+    """Row by row, added up in one order so that equal vectors tie. A query's own id gets none."""
+    products = np.einsum("pd,pd->p", queries.values, partners.values)
+    cosines = products / (queries.norms * partners.norms)
+    return np.where(queries.ids == partners.ids, -np.inf, cosines)
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours through a kd-tree of low-dimensional random projections.
 
 Gaussian projections are 2-stable: a projected squared distance, divided by the true one, follows
-a chi-square law. A search takes the leaves of the tree in order of projected distance, verifies
-their points on the original vectors, and stops once that law makes it unlikely that anything
+a chi-square law. A search takes the points of the tree in order of projected distance, verifies
+each on the original vectors, and stops once that law makes it unlikely that anything
 further out beats the neighbours found so far (Sun et al., "SRS: solving c-approximate nearest
 neighbor queries in high dimensional Euclidean space with a tiny index", 2014).
 
@@ -45,7 +45,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 5,
     confidence: float = 0.97,
-    projections: int = 12,
+    projections: int = 32,
     block_rows: int = 8192,
     seed: int = 0,
     sample_rows: int = 2**19,
@@ -56,8 +56,8 @@ def nearest_neighbours(
     ``rank`` (from 1, ties to the smaller id), ``vec_id`` and the exact cosine as ``score``. Each
     true neighbour is found with a probability of at least ``confidence``. A task holds about
     ``block_rows`` rows of either table. The cuts between cells are fitted on the projections of at
-    most ``sample_rows`` vectors, and all vectors are indexed. They are read several times, so they
-    should be stored.
+    most ``sample_rows`` vectors, and all vectors are indexed. More ``projections`` sharpen the
+    stopping test, so that fewer vectors are verified.
 
     Rows take no part if their id is null, or their vector is null, zero, or has a null or
     non-finite component. Only vectors of equal length are compared. Rows that share an id count
@@ -107,7 +107,7 @@ class VectorIndex:
         """Cut the projected space into cells of up to about ``block_rows``, and measure them."""
         top = _fit_top(vectors, projection, block_rows, sample_rows)
         # One of the copies may be the query itself.
-        located = _located(_usable(vectors), projection, top, copies=k + 1)
+        located = spooled(_located(_usable(vectors), projection, top, copies=k + 1))
         coordinates = [F.col("point")[axis] for axis in range(projection.axes)]
         measures = (
             F.ceil(F.count("*") / block_rows).alias("shards"),

@@ -1,10 +1,11 @@
 """Nearest neighbours, against brute force."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from panelscore.llm import jobs
-from panelscore.llm.projection_tree import Projection
+from panelscore.llm.projection_tree import Projection, ShardTree, Vectors
 from panelscore.llm.vector_search import VectorIndex, chi_square_quantile, nearest_neighbours
 from tests.llm.corpus import sample_rows
 from tests.support import bag, frame, sample_folder
@@ -40,6 +41,16 @@ def test_the_job_finds_nine_in_ten_true_neighbours(spark):
     assert recall(found, vectors, range(0, len(rows), 50)) >= 0.9
 
 
+def test_the_stopping_test_spares_many_pairs_even_of_evenly_spread_vectors():
+    held = Vectors.of(pq.read_table(f"{sample_folder('sf0.1')}/embeddings.parquet"))
+    queries, tree = held[::50], ShardTree(held, Projection(32, chi_square_quantile(0.97, 32), 0))
+    found = tree.search(queries, np.full(len(queries.ids), -np.inf), 5)
+    cosines = queries.values @ held.values.T / np.outer(queries.norms, held.norms)
+    fifth_best = np.sort(cosines)[:, -6].repeat(5)
+    assert (found["score"].to_numpy() >= fifth_best - 1e-12).mean() >= 0.95
+    assert tree.verified < 0.65 * cosines.size
+
+
 def test_clustered_vectors_in_many_shards_and_blocks(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(20, 24)).repeat(60, axis=0) + 0.2 * rng.normal(size=(1200, 24))
