@@ -5,12 +5,12 @@ All bits of a key lie in one 64-bit word, so a test costs a single read from mem
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.llm.arrays import mix64
@@ -67,3 +67,12 @@ class BloomFilter:
         """Whether each key may be in the set."""
         places, masks = _probes(keys, len(self.words))
         return self.words.take(places) & masks == masks
+
+    def as_function(self, spark: SparkSession) -> Callable[..., Column]:
+        """:meth:`may_contain` for a column of keys that has no nulls."""
+        shared = spark.sparkContext.broadcast(self)
+
+        def test(keys: pa.Array) -> pa.Array:
+            return pa.array(shared.value.may_contain(keys.to_numpy()))
+
+        return F.arrow_udf(test, "boolean")

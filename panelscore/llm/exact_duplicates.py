@@ -94,13 +94,7 @@ def _possibly_repeated(digests: DataFrame, filter_bytes: int) -> Column:
     shard_bits = min(_BITS_PER_SHARD, filter_bits // shuffle_tasks(digests) + 1)
     twice = spooled(_bits_set_twice(digests.select(bit.alias("bit")), shard_bits))
     repeats = BloomFilter.of(twice, twice.count(), filter_bytes)
-    shared = digests.sparkSession.sparkContext.broadcast(repeats)
-
-    @F.arrow_udf("boolean")
-    def may_repeat(bits: pa.Array) -> pa.Array:
-        return pa.array(shared.value.may_contain(bits.to_numpy()))
-
-    return may_repeat(bit)
+    return repeats.as_function(digests.sparkSession)(bit)
 
 
 def _bits_set_twice(bits: DataFrame, shard_bits: int) -> DataFrame:

@@ -1,6 +1,8 @@
 """Finding mentions of personal data in a text."""
 
 import re
+import unicodedata
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 from typing import NamedTuple
 
@@ -9,22 +11,34 @@ import regex
 # Common given names, by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): (
-        "Alice Anna Barbara Camille Carmen Charlotte Claire Elizabeth Emily Emma Isabel Jane "
-        "Jennifer Julia Laura Linda Lucia Maria Marie Mary Olivia Patricia Sarah Sophie Susan"
+        "Alice Amanda Angela Anna Ashley Barbara Brigitte Camille Carmen Catherine Charlotte "
+        "Christine Claire Claudia Cristina Deborah Dorothy Elizabeth Emily Emma Fatima Francesca "
+        "Giulia Helen Helga Ingrid Isabel Isabelle Jane Jennifer Jessica Julia Karen Kimberly "
+        "Laura Linda Lisa Lucia Margaret Maria Marie Marta Mary Melissa Michelle Monika Nancy "
+        "Nathalie Nicole Olivia Patricia Priya Rebecca Sabine Sandra Sarah Sophie Stephanie Susan "
+        "Ursula"
     ),
     ("latin", "male"): (
-        "Antonio Carlos Charles Daniel David George Hans Henry Jacques James John Joseph Juan "
-        "Klaus Lucas Michael Miguel Oliver Paul Peter Pierre Richard Robert Thomas William"
+        "Ahmed Alejandro Andreas Andrew Anthony Antonio Brian Carlos Charles Christopher Daniel "
+        "David Donald Edward Francisco George Giovanni Giuseppe Hans Henry Jacob Jacques James "
+        "Jason Javier Jeffrey John Jonathan Joseph Joshua Juan Kenneth Kevin Klaus Lucas Manuel "
+        "Matthew Michael Michel Miguel Mohammed Nicolas Oliver Pablo Patrick Paul Peter Philippe "
+        "Pierre Rahul Richard Robert Ronald Ryan Stefan Steven Thomas Timothy William Wolfgang"
     ),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
     ("greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης",
 }
-# Forms of address that announce a name.
-TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora"
+GENDERS, UNKNOWN_GENDER = ("female", "male"), "unknown"
+# Forms of address that announce a name, by the gender that they show.
+TITLES = {
+    "female": "Frau Madame Mme Mrs Ms Señora",
+    "male": "Herr Monsieur Mr Señor",
+    UNKNOWN_GENDER: "Dr Prof",
+}
 # Phrases with which people introduce themselves.
-INTRODUCTIONS = ("ich heiße", "je m'appelle", "me llamo", "my name is", "меня зовут")
+INTRODUCTIONS = ("ich heiße", "je m'appelle", "me llamo", "my name is", "меня зовут", "我叫")
 # Endings that show a name's gender. They stay, so a family keeps one surrogate stem.
 GENDERED_ENDINGS = "a e i o ova ska ski u а ев ева ий ин ина ов ова ская ский я α ας η ης ος ου"
 # Words for a street, by where they stand: after its name, before it, or joined to its end.
@@ -37,7 +51,16 @@ STREET_WORDS = {
 # Kinds whose spaces and punctuation are only formatting.
 COMPACT_KINDS = frozenset({"iban", "ssn", "card", "phone"})
 
-_SECRET_LABEL = r"(?i:token|secret|passwd|password|(?:api|access|secret)[_-]?key)[\"']? ?[:=]"
+LISTED_GENDERS = {
+    name.lower().replace("ς", "σ"): gender
+    for (_, gender), names in GIVEN_NAMES.items()
+    for name in names.split()
+}
+_TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
+
+_SECRET_LABEL = r"(?i:token|secret|(?:api|access|secret)[_-]?key)[\"']? ?[:=]"
+_PASSWORD_LABEL = r"(?i:passwd|password)[\"']? ?[:=]"
+_CARD_LABEL = regex.compile(r"(?i:card|carte|karte|tarjeta|visa|amex)\D{0,12}\Z")
 _SECRET_PREFIX = r"(?:AKIA|ghp_|sk-|xoxb-)"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEX = "[0-9A-Fa-f]"
@@ -53,6 +76,7 @@ _ENDS = r"\b(?![.@-]\w| [0-9]{4,6} [0-9])"
 # The group in each pattern names the kind and marks what is replaced.
 _FORMATS = (
     rf"{_SECRET_LABEL} ?[\"']?(?P<secret>(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{{8,}})",
+    rf"{_PASSWORD_LABEL} ?[\"']?(?P<secret>(?=[^\s\"',;0-9]*+[0-9])[^\s\"',;]{{7,128}}\w)",
     rf"\b{_SECRET_PREFIX}(?P<secret>(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{{16,}})",
     r"\b(?P<email>\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24})",
     r"\b(?P<iban>[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?)\b",
@@ -73,22 +97,32 @@ _FORMATS = (
 _FORMATTED = [regex.compile(pattern) for pattern in _FORMATS]
 
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
-_TITLE = "|".join(TITLES.split())
+_TITLE = "|".join(_TITLE_GENDERS)
 _INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
 _INITIALS = r"(?:\p{Lu}\. ){0,3}"
-# A given name that isn't listed can't be told from a surname, so it is replaced like one.
-_SURNAME = rf"{_INITIALS}{_PARTICLES}(?!(?:{_TITLE})\b)(?P<surname>{_NAME})\b"
+_NAME_PART = rf"{_INITIALS}{_PARTICLES}(?!(?:{_TITLE})\b)(?P<name>{_NAME})\b"
+_CASELESS_NAME = r"(?P<name>\p{Han}{2,3}|(?!\p{Han})\p{Lo}[\p{Lo}\p{Lm}\p{M}]{1,20})"
 _PERSON = regex.compile(
-    rf"\b(?:(?P<given_name>{_GIVEN}) ){{1,3}}{_SURNAME}"
-    rf"|\b(?:(?:{_TITLE})\.?|{_INTRODUCTION}) (?:(?P<given_name>{_GIVEN}) ){{0,3}}"
-    rf"{_SURNAME}(?: {_SURNAME})?"
+    rf"\b(?:(?P<name>{_GIVEN}) ){{1,3}}{_NAME_PART}(?: {_NAME_PART})?"
+    rf"|\b(?:(?P<title>{_TITLE})\.? |{_INTRODUCTION}(?: |(?=\p{{Han}})))"
+    rf"(?:{_NAME_PART}(?: {_NAME_PART}){{0,3}}|{_CASELESS_NAME})"
 )
+# These forms fit other words too, as in a shouted sentence or in "Later, John left".
+_PERHAPS_A_PERSON = regex.compile(
+    rf"\b(?P<name>{_GIVEN.upper()}) (?P<name>\p{{Lu}}{{2,}})\b"
+    rf"|\b(?P<name>{_NAME}), (?P<name>{_GIVEN})\b(?! \p{{Lu}}\p{{Ll}})"
+)
+NEXT_NAME = regex.compile(f" {_NAME_PART}")
 _STEM = re.compile(rf".{{3,}}?(?=(?:{'|'.join(GENDERED_ENDINGS.split())})$)|.*", re.IGNORECASE)
 
-# Every text with a mention matches this pattern, which a finite automaton can check at once.
+# A finite automaton can check these at once. Every text that announces a name matches the first,
+# and every text with a mention the second.
+NAME_SCREEN = (
+    rf"{_INTRODUCTION}|(?:{_GIVEN}|{_GIVEN.upper()}|{_TITLE})\.? {_PARTICLES}[^a-z]|, (?:{_GIVEN})"
+)
 SCREEN = (
-    rf"@|[0-9](?:[ .)-]{{0,2}}[0-9]){{3}}|{_SECRET_LABEL}|{_SECRET_PREFIX}"
-    rf"|:{_HEX}{{0,4}}:|{_INTRODUCTION}|(?:{_GIVEN}|{_TITLE}|{_BEFORE})\.? {_PARTICLES}[^a-z]"
+    rf"@|[0-9](?:[ .)-]{{0,2}}[0-9]){{3}}|{_SECRET_LABEL}|{_PASSWORD_LABEL}|{_SECRET_PREFIX}"
+    rf"|:{_HEX}{{0,4}}:|{NAME_SCREEN}|(?:{_BEFORE}) {_PARTICLES}[^a-z]"
     rf"|[0-9] (?:\S+ ){{1,3}}(?:{_AFTER})|(?:{_JOINED}) [0-9]"
 )
 
@@ -102,33 +136,72 @@ class Mention(NamedTuple):
     value: str
 
 
+class Announcement(NamedTuple):
+    """How a text brings in a name: beyond doubt or not, and if as a given name, of what gender."""
+
+    is_sure: bool
+    gender: str | None
+
+
 def find_mentions(text: str) -> list[Mention]:
-    """The mentions in a text, in order. Of two that overlap, the first or else the longer wins.
+    """The mentions that a text shows on its own, in order."""
+    names = (name_mention(*found) for found in occurrences(text, announced_names(text)))
+    return without_overlaps([*formatted_mentions(text), *names])
+
 
-    Secrets, labelled dates of birth, e-mail, IP, hardware and street addresses, and bank, card,
-    social security and phone numbers are known by their format. A person is known by a title, an
-    introduction or a listed given name, and is then also found wherever the text has one of those
-    names alone.
+def formatted_mentions(text: str) -> Iterator[Mention]:
+    """What is known by its format, overlapping or not.
+
+    That is secrets, labelled dates of birth, e-mail, IP, hardware and street addresses, and bank,
+    card, social security and phone numbers.
     """
-    mentions = [
-        _mention(text, *match.span(match.lastgroup), match.lastgroup)
-        for pattern in _FORMATTED
-        for match in pattern.finditer(text)
-        if match.lastgroup != "birth_date" or _read_date(match["birth_date"])
-    ]
-    kinds = {
-        spelling: kind
-        for match in _PERSON.finditer(text)
-        for kind in ("given_name", "surname")
-        for name in match.captures(kind)
-        for spelling in (name, name.upper())
-    }
-    if kinds:
-        for match in regex.finditer(r"\b\L<names>\b", text, names=list(kinds)):
-            kind = kinds[match[0]]
-            length = len(name_stem(match[0]) if kind == "surname" else match[0])
-            mentions.append(_mention(text, match.start(), match.start() + length, kind))
+    for pattern in _FORMATTED:
+        for match in pattern.finditer(text):
+            kind = match.lastgroup
+            (start, end), value = match.span(kind), lower_case(match[kind])
+            if kind == "birth_date":
+                value = (born := _read_date(value)) and born.isoformat()
+            elif kind == "card" and not _is_card(value, text[max(start - 20, 0) : start]):
+                value = None
+            elif kind in COMPACT_KINDS:
+                value = "".join(filter(str.isalnum, value))
+            if value:
+                yield Mention(start, end, kind, value)
+
+
+def announced_names(text: str) -> dict[str, Announcement]:
+    """Each spelling of the names that follow a title, an introduction or a listed given name."""
+    announced = {}
+    for pattern in (_PERHAPS_A_PERSON, _PERSON):
+        for match in pattern.finditer(text):
+            names, is_sure = match.captures("name"), pattern is _PERSON
+            for place, name in enumerate(names):
+                gender = LISTED_GENDERS.get(lower_case(name))
+                if is_sure and not gender and place == 0 and len(names) > 1:
+                    gender = _TITLE_GENDERS.get(match["title"], UNKNOWN_GENDER)
+                if name in announced:
+                    gender = gender or announced[name].gender
+                announced |= dict.fromkeys((name, name.upper()), Announcement(is_sure, gender))
+    return announced
 
+
+def occurrences(text: str, names: Collection[str]) -> Iterator[tuple[int, str]]:
+    """Where each of the names starts in a text. Scripts without capitals need no word break."""
+    if names:
+        pattern = r"(?<![\p{LC}\d_])\L<names>(?![\p{LC}\p{M}\d_])"
+        for match in regex.finditer(pattern, text, names=list(names)):
+            yield match.start(), match[0]
+
+
+def name_mention(start: int, name: str) -> Mention:
+    """A listed given name whole, and any other name as a surname, without its gendered ending."""
+    is_listed = lower_case(name) in LISTED_GENDERS
+    kind, part = ("given_name", name) if is_listed else ("surname", name_stem(name))
+    return Mention(start, start + len(part), kind, lower_case(part))
+
+
+def without_overlaps(mentions: Iterable[Mention]) -> list[Mention]:
+    """The mentions in order. Of two that overlap, the first or else the longer wins."""
     separate: list[Mention] = []
     for mention in sorted(mentions, key=lambda mention: (mention.start, -mention.end)):
         if not separate or separate[-1].end <= mention.start:
@@ -136,6 +209,18 @@ def find_mentions(text: str) -> list[Mention]:
     return separate
 
 
+def script_of(name: str) -> str | None:
+    """The script of a name, if there are listed given names in it."""
+    script = unicodedata.name(name[0], "").partition(" ")[0].lower()
+    return script if (script, GENDERS[0]) in GIVEN_NAMES else None
+
+
+def luhn(digits: str) -> int:
+    """The Luhn checksum, which is 0 for a valid card number."""
+    weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
+    return sum(sum(divmod(product, 10)) for product in weighted) % 10
+
+
 def lower_case(text: str) -> str:
     """Lower case with one letter for each letter, and the same for a word and its capitals."""
     return "".join(character.lower()[0] for character in text).replace("ς", "σ")
@@ -166,10 +251,11 @@ def _read_date(written: str) -> date | None:
         return None
 
 
-def _mention(text: str, start: int, end: int, kind: str) -> Mention:
-    value = lower_case(text[start:end])
-    if kind in COMPACT_KINDS:
-        value = "".join(filter(str.isalnum, value))
-    elif kind == "birth_date":
-        value = _read_date(value).isoformat()
-    return Mention(start, end, kind, value)
+def _is_card(written: str, before: str) -> bool:
+    """Grouped digits and runs of the usual 16 count. Timestamps and ISBNs are other runs.
+
+    Those need a label, or the first digit of an issuer and a valid check digit.
+    """
+    if len(written) == 16 or not written.isdigit():
+        return True
+    return bool(_CARD_LABEL.search(before)) or (written[0] in "23456" and luhn(written) == 0)

@@ -1,61 +1,65 @@
 """Replacing the personal data in a corpus by surrogates that are distinct and consistent.
 
-The entities of the whole corpus claim their surrogates in rounds. A claim fails if it equals a
-real entity, a surrogate given earlier or the claim of a lesser entity, and those who fail try
-again. So no two entities merge, no real one reappears, and each keeps one surrogate throughout.
-Only documents with mentions are stored and joined; the others pass straight through.
+The mentions of the whole corpus are found, each entity is given a surrogate, and the texts are then
+edited. So no two entities merge, no real one reappears, and each keeps one surrogate throughout.
+Only documents that may have edits are joined with them; the others pass straight through.
+
+The scratch folder gets no text and no real value. What remains there are hashes of the texts, the
+places of mentions, keyed digests of the entities and their surrogates. Whoever has the key can
+still test guesses against those.
 """
 
-from functools import reduce
-from itertools import count
+from __future__ import annotations
 
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelscore.llm.personal_data import SCREEN, find_mentions
-from panelscore.llm.surrogates import CYCLED_KINDS, propose, render
+from panelscore.llm.bloom import BloomFilter
+from panelscore.llm.mentions import TEXT_ID, corpus_mentions, text_id
+from panelscore.llm.personal_data import Mention, without_overlaps
+from panelscore.llm.surrogate_claims import assign_surrogates
+from panelscore.llm.surrogates import render
 from panelscore.llm.texts import decoded
 from panelscore.operators.joins import join_lookup
 from panelscore.sources.scratch import spooled
 
-_ENTITY = ["kind", "value"]
-_MENTIONS_SQL = "array<struct<start: int, end: int, kind: string, value: string>>"
-_MENTIONS = pa.list_(
-    pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "value": pa.string()})
-)
-
 
-def pseudonymize(docs: DataFrame, key: bytes, count_column: str | None = "n_replaced") -> DataFrame:
+def pseudonymize(
+    docs: DataFrame,
+    key: bytes,
+    count_column: str | None = "n_replaced",
+    given_names: DataFrame | None = None,
+) -> DataFrame:
     """Replace the personal data in each ``text``, and count the replacements in ``count_column``.
 
     A surrogate has the kind, format and script of its entity, and for names the gender. It is the
     same in every document, however the entity is capitalized or punctuated there, and the same in
-    every run over this corpus with this ``key``. Texts without a mention, null and empty ones
-    included, stay as they are. All rows stay, repeated ones too, and need no id. So do all other
-    columns, except an earlier one named ``count_column``; with ``None``, no count is added.
+    every run over this corpus with this ``key``. ``given_names`` may list further ones to look for,
+    as ``name`` and a ``gender`` that is ``female``, ``male`` or null.
+
+    A text of any length is searched whole. Texts without a mention, null and empty ones included,
+    stay as they are; in one that is edited, bytes that aren't valid UTF-8 become the replacement
+    character. All rows stay, repeated ones too, and need no id. So do all other columns, except an
+    earlier one named ``count_column``; with ``None``, no count is added.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    # Unless marked, the search would run once for the filter and again for the column.
-    mentions = F.arrow_udf(_find_all, _MENTIONS_SQL).asNondeterministic()("text")
-    searched = docs.select(F.struct("*").alias("row"), mentions.alias("mentions"))
-    clean = searched.filter("size(mentions) = 0").select("row", F.lit(0).alias("replaced"))
-    personal = spooled(
-        searched.filter("size(mentions) > 0").withColumn("number", F.monotonically_increasing_id())
+    mentions = corpus_mentions(docs, key, given_names)
+    edits = spooled(
+        join_lookup(mentions, assign_surrogates(mentions, key), ["entity"])
+        .groupBy(*TEXT_ID)
+        .agg(F.collect_set(F.struct("start", "end", "kind", "surrogate")).alias("edits"))
     )
 
-    mentioned = personal.select("number", F.inline("mentions"))
-    edits = (
-        join_lookup(mentioned, assign_surrogates(mentioned, key), _ENTITY)
-        .groupBy("number")
-        .agg(F.collect_list(F.struct("start", "end", "kind", "surrogate")).alias("edits"))
-    )
-    text = F.arrow_udf(_rewrite, "string")("row.text", F.sort_array("edits"))
-    rewritten = personal.join(edits, "number").select(
-        F.col("row").withField("text", text).alias("row"), F.size("edits").alias("replaced")
+    edited = BloomFilter.of(edits.selectExpr("text_hash as key"), edits.count())
+    may_be_edited = edited.as_function(docs.sparkSession)("text_hash")
+    rows = docs.select(F.struct("*").alias("row"), *text_id())
+    clean = rows.filter(~may_be_edited).select("row", F.lit(0).alias("replaced"))
+    new = F.arrow_udf(_rewrite, "text string, replaced int")("row.text", F.sort_array("edits"))
+    text = F.when(new["replaced"] > 0, new["text"]).otherwise(F.col("row.text"))
+    rewritten = join_lookup(rows.filter(may_be_edited), edits, TEXT_ID, "left").select(
+        F.col("row").withField("text", text).alias("row"), new["replaced"].alias("replaced")
     )
     rows = clean.unionByName(rewritten)
     if count_column:
@@ -63,52 +67,13 @@ def pseudonymize(docs: DataFrame, key: bytes, count_column: str | None = "n_repl
     return rows.select("row.*")
 
 
-def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
-    """A ``surrogate`` for each distinct ``kind`` and ``value``, unlike any other of its kind.
-
-    It also differs from every real value, except that given names and birthdays trade places.
-    """
-    waiting = entities = spooled(mentions.select(*_ENTITY).distinct())
-    taken = entities.filter(~F.col("kind").isin(*CYCLED_KINDS)).toDF("kind", "surrogate")
-    rounds = []
-    for attempt in count():
-        claims = waiting.withColumn("surrogate", _proposal(key, attempt))
-        granted = spooled(
-            claims.unionByName(taken, allowMissingColumns=True)
-            .groupBy("kind", "surrogate")
-            .agg(F.min("value").alias("value"), F.every(F.isnotnull("value")).alias("free"))
-            .filter("free")
-            .drop("free")
-        )
-        rounds.append(granted)
-        taken = taken.unionByName(granted.drop("value"))
-        waiting = spooled(waiting.join(granted, _ENTITY, "left_anti"))
-        if waiting.isEmpty():
-            return reduce(DataFrame.unionByName, rounds)
-
-
-def _find_all(texts: pa.Array) -> pa.Array:
-    mentions = [[]] * len(texts)
-    suspects = pc.indices_nonzero(pc.match_substring_regex(texts, SCREEN))
-    for number, text in zip(suspects.to_pylist(), decoded(texts.take(suspects))):
-        mentions[number] = [tuple(mention) for mention in find_mentions(text)]
-    return pa.array(mentions, _MENTIONS)
-
-
-def _proposal(key: bytes, attempt: int) -> Column:
-    @F.pandas_udf("string")
-    def proposal(kinds: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series([propose(key, *entity, attempt) for entity in zip(kinds, values)])
-
-    return proposal(*_ENTITY)
-
-
 def _rewrite(texts: pa.Array, edit_lists: pa.Array) -> pa.Array:
     rewritten = []
     for text, edits in zip(decoded(texts), edit_lists.to_pylist()):
         parts, done = [], 0
-        for start, end, kind, surrogate in (edit.values() for edit in edits):
+        separate = without_overlaps(Mention(*edit.values()) for edit in edits or ())
+        for start, end, kind, surrogate in separate:
             parts += text[done:start], render(text[start:end], kind, surrogate)
             done = end
-        rewritten.append("".join([*parts, text[done:]]))
-    return pa.array(rewritten, pa.string())
+        rewritten.append(("".join([*parts, text[done:]]), len(separate)))
+    return pa.array(rewritten, pa.struct({"text": pa.string(), "replaced": pa.int32()}))

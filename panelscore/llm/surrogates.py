@@ -1,31 +1,38 @@
 """Keyed stand-ins that look like the personal data they replace.
 
-A proposal depends only on the key, the entity and the number of the attempt. Without the key it
-tells nothing of the entity but its kind and shape, a name's gendered ending and a birth's year.
+A stand-in depends only on the key and the entity. Without the key it tells nothing of the entity
+but its kind and shape, a name's gender and a birth's year. A *shape* is all the values that look
+like a model: it is what a series of choices, such as of a digit or of a vowel, can produce.
 """
 
 import hmac
+import math
 import re
 import string
 import unicodedata
+from collections.abc import Sequence
 from datetime import date
+from functools import lru_cache
 from random import Random
 
 from panelscore.llm.personal_data import (
     COMPACT_KINDS,
     GIVEN_NAMES,
+    LISTED_GENDERS,
     STREET_WORDS,
     date_fields,
     lower_case,
+    luhn,
     name_stem,
 )
 
-# From this attempt on, a shape counts as used up and each proposal is a character longer.
-SAME_SHAPE_ATTEMPTS = 6
 # Kinds with so few values that a corpus may hold them all. Their values trade places.
 CYCLED_KINDS = ("birth_date", "given_name")
+# A given name that isn't listed. Its model names the script and gender of those that it draws on.
+LEARNED_NAME = "learned_name"
 
-_LISTED_NAMES = frozenset(lower_case(" ".join(GIVEN_NAMES.values())).split())
+# No walk gets further through a shape than this.
+_MOST_VALUES = 2**62
 _LETTERS = re.compile(r"([^\W\d_]+)")
 _STREET_WORD = re.compile(rf"({'|'.join(' '.join(STREET_WORDS.values()).lower().split())})\b")
 
@@ -41,34 +48,95 @@ _CLASSES = (
 )
 
 
-def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """A surrogate for an entity, in the same canonical form as its ``value``."""
+class _Counted:
+    """Makes choices by the digits of a number, and counts how many outcomes they could have had."""
+
+    def __init__(self, number: int):
+        self._number, self.capacity = number, 1
+
+    def choice(self, options: Sequence):
+        self._number, digit = divmod(self._number, len(options))
+        self.capacity *= len(options)
+        return options[digit]
+
+
+_Draws = Random | _Counted
+
+
+def digest(key: bytes, kind: str, value: str) -> bytes:
+    """What stands for a value, real or not, where it must be compared but not shown."""
+    family = "given_name" if kind == LEARNED_NAME else kind
+    return hmac.digest(key, f"digest\0{family}\0{lower_case(value)}".encode(), "sha256")[:16]
+
+
+def propose(key: bytes, kind: str, value: str) -> str:
+    """The first surrogate for an entity, in the same canonical form as its ``value``."""
     if kind == "given_name":
         return _next_given_name(key, value)
     if kind == "birth_date":
         return _next_birthday(key, date.fromisoformat(value)).isoformat()
-    draws = _draws(key, kind, value, attempt)
-    extra = max(attempt + 1 - SAME_SHAPE_ATTEMPTS, 0)
+    draws = _draws(key, kind, value, 0)
+    if kind != "email":
+        return _lookalike(kind, value, draws)
+    user, domain = value.rsplit("@", 1)
+    site, top_level = domain.rsplit(".", 1)
+    # The domain is drawn on its own, so colleagues still share one.
+    site = _scramble(site, _draws(key, "domain", domain))
+    return f"{_mailbox(key, user, draws)}@{site}.{top_level}"
+
+
+def drawn_claim(key: bytes, attempt: int, kind: str, model: str, entity: bytes) -> tuple:
+    """An entity's surrogate in one attempt, the first being its model, and that one's digest."""
+    if attempt or kind == LEARNED_NAME:
+        model = _lookalike(kind, model, _draws(key, entity.hex(), attempt))
+    return model, digest(key, kind, model)
+
+
+@lru_cache(maxsize=1024)
+def _shape(key: bytes, kind: str, model: str, extra: int) -> tuple[bytes, int]:
+    counted = _Counted(0)
+    first = _lookalike(kind, model, counted, extra)
+    return digest(key, kind, f"{first} {extra} {counted.capacity:x}"), counted.capacity
+
+
+def shape_of(key: bytes, kind: str, model: str, extra: int) -> tuple[bytes, int]:
+    """A name for a model's shape, once widened ``extra`` times, and how many values that has."""
+    name, capacity = _shape(key, kind, model, extra)
+    return name, min(capacity, _MOST_VALUES)
+
+
+def walked_claim(key: bytes, kind: str, model: str, extra: int, step: int) -> tuple[str, bytes]:
+    """The value at one step of a keyed walk that meets each of a shape's once, and its digest."""
+    name, capacity = _shape(key, kind, model, extra)
+    draws = _draws(key, name.hex())
+    start, stride = draws.randrange(capacity), draws.randrange(capacity)
+    while math.gcd(stride, capacity) != 1:
+        stride += 1
+    value = _lookalike(kind, model, _Counted((start + step * stride) % capacity), extra)
+    return value, digest(key, kind, value)
+
+
+def _lookalike(kind: str, model: str, draws: _Draws, extra: int = 0) -> str:
+    """A value of the model's shape. Each ``extra`` widens it, mostly by a character."""
+    if kind == LEARNED_NAME:
+        pool = GIVEN_NAMES[tuple(model.split())].lower().split()
+        return "-".join(draws.choice(pool) for _ in range(1 + extra))
     if kind == "email":
-        user, domain = value.rsplit("@", 1)
-        site, top_level = domain.rsplit(".", 1)
-        # The domain is drawn on its own, so colleagues still share one.
-        site = _scramble(site, _draws(key, "domain", domain))
-        user = _scramble(user + "0" * extra, draws) if attempt else _mailbox(key, user, draws)
-        return f"{user}@{site}.{top_level}"
+        user, domain = model.rsplit("@", 1)
+        return f"{_scramble(user + '0' * extra, draws)}@{domain}"
     if kind == "street":
-        return _street(value, draws, extra)
+        return _street(model, draws, extra)
     if kind == "ip":
-        return _ip_address(value, draws, extra)
+        return _ip_address(model, draws, extra)
     if kind == "card":
-        body = value[0] + _scramble(value[1:-1] + "0" * extra, draws)
-        return next(body + last for last in string.digits if _luhn(body + last) == _luhn(value))
+        body = model[0] + _scramble(model[1:-1] + "0" * extra, draws)
+        return next(body + last for last in string.digits if luhn(body + last) == luhn(model))
     if kind == "iban":
-        country, account = value[:2], _scramble(value[4:] + "0" * extra, draws)
+        country, account = model[:2], _scramble(model[4:] + "0" * extra, draws)
         number = int("".join(str(int(character, 36)) for character in f"{account}{country}00"))
         return f"{country}{98 - number % 97:02}{account}"
-    shape = value + (value * extra)[:extra]
-    if kind == "hex_address" or (kind == "secret" and set(value) <= set(string.hexdigits)):
+    shape = model + (model * extra)[:extra]
+    if kind == "hex_address" or (kind == "secret" and set(model) <= set(string.hexdigits)):
         return "".join(draws.choice("abcdef" if c.isalpha() else _alike(c)) for c in shape)
     return _scramble(shape, draws)
 
@@ -79,6 +147,8 @@ def render(written: str, kind: str, surrogate: str) -> str:
         new, old = date.fromisoformat(surrogate), date_fields(written)
         numbers = (str(getattr(new, field)).zfill(len(digits)) for field, digits in old.items())
         return re.sub("[0-9]+", lambda _: next(numbers), written)
+    if kind == LEARNED_NAME:
+        return surrogate.upper() if written.isupper() else surrogate.title()
     if kind in ("email", "street"):
         # A word may change its length, so each takes its capitals from its own model.
         models, words = _LETTERS.split(written), _LETTERS.split(surrogate)
@@ -104,6 +174,7 @@ def _draws(key: bytes, *subject: object) -> Random:
     return Random(hmac.digest(key, "\0".join(map(str, subject)).encode(), "sha256"))
 
 
+@lru_cache(maxsize=1024)
 def _next_given_name(key: bytes, value: str) -> str:
     """The next name in a keyed cycle through those of its script and gender."""
     for group, listed in GIVEN_NAMES.items():
@@ -131,21 +202,21 @@ def _mailbox(key: bytes, user: str, draws: Random) -> str:
     """Each word becomes its first proposal as a name, so an address still matches its owner."""
 
     def renamed(word: str) -> str:
-        if word in _LISTED_NAMES:
+        if word in LISTED_GENDERS:
             return _next_given_name(key, word)
         stem = name_stem(word)
-        return propose(key, "surname", stem, 0) + word[len(stem) :]
+        return propose(key, "surname", stem) + word[len(stem) :]
 
     parts = enumerate(_LETTERS.split(user))
     return "".join(renamed(part) if place % 2 else _scramble(part, draws) for place, part in parts)
 
 
-def _street(value: str, draws: Random, extra: int) -> str:
+def _street(value: str, draws: _Draws, extra: int) -> str:
     """Another name and house number around the same word for a street."""
 
     def house(number: re.Match) -> str:
         digits = len(number[0]) + extra
-        return str(draws.randrange(10 ** (digits - 1), 10**digits))
+        return str(draws.choice(range(10 ** (digits - 1), 10**digits)))
 
     parts = enumerate(_STREET_WORD.split(value))
     renamed = "".join(part if place % 2 else _scramble(part, draws) for place, part in parts)
@@ -165,19 +236,17 @@ def _alike(character: str) -> str:
     return "".join(other for other in nearby if unicodedata.category(other) == category)
 
 
-def _scramble(value: str, draws: Random) -> str:
+def _scramble(value: str, draws: _Draws) -> str:
     return "".join(draws.choice(_alike(character)) for character in value)
 
 
-def _ip_address(value: str, draws: Random, extra: int) -> str:
-    """As many digits in each octet; once those are used up, an IPv6 documentation address."""
-    if extra:
-        return "2001:db8:" + ":".join(f"{draws.getrandbits(16):x}" for _ in range(6))
-    octets = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
-    return ".".join(str(draws.choice(octets[len(octet)])) for octet in value.split("."))
-
+def _ip_address(value: str, draws: _Draws, extra: int) -> str:
+    """As many digits in each octet, but any number of them in the last ``extra``.
 
-def _luhn(digits: str) -> int:
-    """The Luhn checksum, which is 0 for a valid card number."""
-    weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
-    return sum(sum(divmod(product, 10)) for product in weighted) % 10
+    Only when all of IPv4 is used up is it an IPv6 documentation address.
+    """
+    if extra > 4:
+        return "2001:db8:" + ":".join(f"{draws.choice(range(2**16)):x}" for _ in range(6))
+    octets = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+    kept = [octets[len(octet)] for octet in value.split(".")[: 4 - extra]]
+    return ".".join(str(draws.choice(options)) for options in kept + [range(256)] * extra)

@@ -3,15 +3,18 @@
 import re
 import string
 from datetime import date, timedelta
+from ipaddress import IPv4Address
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from panelscore.llm import jobs
 from panelscore.llm.personal_data import GIVEN_NAMES, SCREEN, find_mentions
-from panelscore.llm.pseudonyms import assign_surrogates, pseudonymize
-from panelscore.llm.surrogates import propose, render
+from panelscore.llm.pseudonyms import pseudonymize
+from panelscore.llm.surrogate_claims import assign_surrogates
+from panelscore.llm.surrogates import digest, propose, render
 from tests.llm.corpus import documents, prose, sample_rows
 from tests.support import bag, frame, sample_folder
 
@@ -20,11 +23,18 @@ KEY = b"made-up key"
 
 def replaced(text, key=KEY):
     for start, end, kind, value in reversed(find_mentions(text)):
-        surrogate = render(text[start:end], kind, propose(key, kind, value, 0))
+        surrogate = render(text[start:end], kind, propose(key, kind, value))
         text = text[:start] + surrogate + text[end:]
     return text
 
 
+def surrogates_for(spark, kind, values):
+    rows = [(kind, digest(KEY, kind, value), propose(KEY, kind, value)) for value in values]
+    mentions = frame(spark, "kind string, entity binary, model string", rows)
+    assigned = {bytes(e): surrogate for e, surrogate in assign_surrogates(mentions, KEY).collect()}
+    return {value: assigned[digest(KEY, kind, value)] for value in values}
+
+
 @pytest.mark.parametrize(
     "text, kinds, shape",
     [
@@ -44,6 +54,14 @@ def replaced(text, key=KEY):
         ("Νίκος Φανταστικος", ["given_name", "surname"], r"\w+ς [Α-Ω][α-ω]{8}ος"),
         ("Mrs. Zorka Quibb", ["surname"] * 2, r"Mrs\. (?!Zork)[A-Z][a-z]{3}a (?!Quibb)[A-Z]\w{4}"),
         ("Me llamo Zorko de Blimp", ["surname"] * 2, r"Me llamo [A-Z][a-z]{3}o de [A-Z][a-z]{4}"),
+        ("Kevin Quibble", ["given_name", "surname"], r"[A-Z][a-z]+ (?!Quibb)[A-Z][a-z]{5}e"),
+        ("JOHN QUIBBLE", ["given_name", "surname"], r"[A-Z]+ (?!QUIBB)[A-Z]{6}E"),
+        ("Quibble, John", ["surname", "given_name"], r"(?!Quibb)[A-Z][a-z]{5}e, [A-Z][a-z]+"),
+        ("Maria Lopez Garcia", ["given_name", *["surname"] * 2], r"\w+ \w{5} (?!Garc)\w{5}a"),
+        ("My name is 王伟", ["surname"], r"My name is [一-鿿]{2}"),
+        ("password: Tr0ub4dor&3xyz!", ["secret"], r"password: \w{9}&(?!3xyz)\d[a-z]{3}!"),
+        ("378282246310005", ["card"], r"3\d{14}"),
+        ("card no. 1234567890123", ["card"], r"card no\. 1\d{12}"),
         ("Herr von Blimp", ["surname"], r"Herr von [A-Z][a-z]{4}"),
         ("2001:db8::8A2E:370", ["hex_address"], r"\d{4}:[a-f]{2}\d::\d[A-F]\d[A-F]:\d{3}"),
         ("00:00:5e:00:53:af", ["hex_address"], r"(\d\d:){2}\d[a-f](:\d\d){2}:[a-f]{2}"),
@@ -81,6 +99,7 @@ def test_check_digits_stay_valid():
         "released 1984-03-27, born 1984-13-45",
         "Wall Street fell 3 points",
         "my name is not important",
+        "ISBN 9780306406157, at 1700000000004 ms",
     ],
 )
 def test_lookalikes_are_left_alone(text):
@@ -119,10 +138,47 @@ def test_entities_keep_one_surrogate_across_spellings_and_documents(spark, as_if
 
 def test_surrogates_stay_distinct_when_a_format_runs_out_of_values(spark):
     values = list(string.ascii_lowercase[:16])
-    mentions = frame(spark, "kind string, value string", [("surname", v) for v in values * 3])
-    assigned = assign_surrogates(mentions, KEY).collect()
-    assert sorted(row.value for row in assigned) == values
-    assert len({row.surrogate for row in assigned} - set(values)) == len(values)
+    assigned = surrogates_for(spark, "surname", values * 3)
+    assert sorted(assigned) == values
+    assert len(set(assigned.values()) - set(values)) == len(values)
+    assert set(assigned.values()) > set(string.ascii_lowercase[16:])
+
+
+@pytest.mark.parametrize("addresses, in_shape", [(3000, 3000), (6000, 4000)])
+def test_a_crowded_shape_is_used_up_before_it_widens_within_its_type(spark, addresses, in_shape):
+    values = [".".join(f"{number:04}") for number in range(addresses)]
+    fresh = set(surrogates_for(spark, "ip", values).values()) - set(values)
+    assert len(fresh) == addresses and all(IPv4Address(address) for address in fresh)
+    assert sum(len(address) == 7 for address in fresh) == in_shape
+
+
+def test_names_are_learned_from_the_whole_corpus(spark, as_if_large):
+    texts = [
+        "Mrs. Zorka Quibble joined us",
+        "Later Quibble was fired",
+        "then ZORKA and Zorka Blimp left",
+        "ask Mr. Vlork Green",
+        "Green leaves are green and grass is green",
+        "Xandor O'Zump and Выдумка waved",
+        "Sooner, John said , and sooner is sooner",
+    ]
+    known = frame(spark, "name string, gender string", [("Xandor", "male"), ("выдумка", "female")])
+    result = pseudonymize(documents(spark, enumerate(texts)), KEY, given_names=known)
+    rows = result.orderBy("doc_id").collect()
+    assert [row.n_replaced for row in rows] == [2, 1, 3, 2, 0, 3, 1]
+    joined, fired, left, asked, _, waved, _ = (row.text.split() for row in rows)
+    assert "Quibble" != joined[2] == fired[1]
+    assert joined[1] == left[1].title() == left[3] in GIVEN_NAMES["latin", "female"].split()
+    assert len({asked[2], waved[0]} & set(GIVEN_NAMES["latin", "male"].split())) == 2
+    assert waved[3] in GIVEN_NAMES["cyrillic", "female"].split()
+
+
+def test_the_scratch_folder_gets_no_text_and_no_real_value(spark, tmp_path, monkeypatch):
+    text = "Anna Quibble wrote from someone.real@example.org"
+    monkeypatch.setattr("panelscore.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    assert pseudonymize(documents(spark, [(1, text)]), KEY).first().text == replaced(text)
+    stored = str([pq.read_table(file).to_pylist() for file in tmp_path.rglob("*.parquet")])
+    assert "surrogate" in stored and not re.search("(?i)anna|quibbl|wrote|someone|example", stored)
 
 
 def test_the_job_removes_all_personal_data_and_touches_nothing_else(spark):
