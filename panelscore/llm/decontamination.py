@@ -9,6 +9,7 @@ passages at a time, and takes the texts that it holds through every block. Only
 too large to send at once is sent in several shipments, with a pass over the corpus for each.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +25,11 @@ from panelscore.llm.texts import folded, text_chunks, text_function
 from panelscore.operators.joins import join_lookup
 from panelscore.sources.scratch import spooled
 
+log = logging.getLogger(__name__)
+
 _COMPARED_CATEGORIES = "LMN"
+# The bytes of an id and an offset.
+_PASSAGE_OVERHEAD = 12
 # Enough text to make up for building the index of a block again.
 _HELD_BYTES = 2**24
 _LEAKS_SQL = "array<struct<item_id: long, edits: int>>"
@@ -99,11 +104,14 @@ def _search(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_size: int, shipment_bytes: int
 ) -> DataFrame:
     """Each ``row`` of the documents with its ``leaks``."""
-    passage = F.explode(text_function(rule.passages, "array<string>")("text")).alias("passage")
+    passage = F.explode_outer(text_function(rule.passages, "array<string>")("text"))
     items = benchmark.filter(F.col("item_id").isNotNull())
-    passages = spooled(items.select(F.col("item_id").cast("long"), passage).distinct())
-    size = passages.agg(F.sum(F.octet_length("passage") + 12)).first()[0] or 0
-    shipments = max(1, math.ceil(size / shipment_bytes))
+    cut = spooled(items.select(F.col("item_id").cast("long"), passage.alias("passage")).distinct())
+    sizes = F.octet_length("passage") + _PASSAGE_OVERHEAD
+    size, too_short = cut.agg(F.zeroifnull(F.sum(sizes)), F.count_if(F.isnull("passage"))).first()
+    if too_short:
+        log.warning("%d items are too short to be evidence of a leak", too_short)
+    passages, shipments = cut.dropna(), max(1, math.ceil(size / shipment_bytes))
 
     def leaks_of(number: int) -> Column:
         own = F.pmod(F.xxhash64("item_id", "passage"), F.lit(shipments)) == number
