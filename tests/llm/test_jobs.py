@@ -1,12 +1,14 @@
-"""Every job gives each row a result, even if there is nothing but nulls or broken bytes."""
+"""Jobs give each row a result, even of nulls or broken bytes, and learn nothing held out."""
+
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from panelscore.llm import jobs
-from tests.llm.corpus import prose
-from tests.support import arrow_table
+from tests.llm.corpus import prose, sample_rows
+from tests.support import arrow_table, assert_same_rows, sample_folder
 
 # These bytes are deliberately not valid UTF-8, and made up for the test.
 BROKEN = [b"\xff\xfe caf\xe9 " * 60, b"\xc3", b"cut \xe2\x82 192.0.2.1 \x80" * 30]
@@ -21,6 +23,7 @@ JOBS = [
     jobs.near_duplicate_groups,
     jobs.benchmark_leaks,
     jobs.document_languages,
+    jobs.exact_duplicates,
 ]
 
 
@@ -42,3 +45,17 @@ def folder(request, tmp_path_factory):
 def test_every_row_gets_a_result(spark, folder, job):
     result = job(spark, folder).toArrow()
     assert sorted(result.column(0).to_pylist()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.quality_scores, jobs.document_languages], ids=lambda job: job.__name__
+)
+def test_held_out_labels_change_no_result(spark, tmp_path, job):
+    def fold(row, folds):
+        return zlib.crc32(b"%d" % row["doc_id"]) % folds
+
+    docs = [row | {"lang": "xx"} if fold(row, 3) == 1 else row for row in sample_rows("documents")]
+    labels = [row | {"quality": 1} if fold(row, 5) == 0 else row for row in sample_rows("labels")]
+    for name, rows in {"documents": docs, "labels": labels}.items():
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, sample_folder("sf0.01")).toArrow())

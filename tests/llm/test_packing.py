@@ -41,6 +41,19 @@ def test_swaps_empty_a_bin_that_best_fit_needs():
     assert [sorted(sizes[item] for item in members) for members in improved] == [[3, 3, 4]] * 2
 
 
+def test_packing_needs_no_more_sequences_than_an_exact_packer(spark):
+    def fewest(sizes, fills=()):
+        if not sizes:
+            return len(fills)
+        grown = [(*fills[:n], fill + sizes[0], *fills[n + 1 :]) for n, fill in enumerate(fills)]
+        ways = [way for way in grown if max(way) <= 10] + [(*fills, sizes[0])]
+        return min(fewest(sizes[1:], way) for way in ways)
+
+    sizes = [5, 5, 4, 4, 3, 3, 3, 3]
+    placed = pack_pieces(frame(spark, "length long", [(size,) for size in sizes]), 10).collect()
+    assert len(sequence_fills(placed, 10)) == fewest(sizes) < len(best_fit(sizes, 10))
+
+
 def test_swaps_save_bins_when_all_pieces_are_of_middling_length():
     sizes = Random(0).choices(range(800, 2000), k=600)
     bins = best_fit(sizes, 4096)

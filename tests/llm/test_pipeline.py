@@ -43,5 +43,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert max(piece.offset + piece.length for piece in pieces) == 4096
 
 
+def test_a_whole_run_without_language_labels(spark, tmp_path, caplog):
+    item = prose(9, 40)
+    rows = [(1, prose(1, 200)), (2, prose(1, 200)), (3, "12 34"), (4, item), (5, prose(5, 50))]
+    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, [(1, item)]))
+    assert sorted(piece.doc_id for piece in pieces.collect()) == [1, 5]
+    assert "no document is labelled" in caplog.text
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).isEmpty()

@@ -83,7 +83,7 @@ def test_a_flood_of_copies_does_not_distort_the_sample(spark):
 def test_every_unlabelled_row_is_learned_from(spark):
     trusted = measured(spark, [prose(seed, 60 + seed) for seed in range(40)])
     texts = [prose(seed, 60 + seed % 40) for seed in range(100, 300)]
-    web = measured(spark, texts + [*map(junk, range(100))] + [junk(0)] * 50).localCheckpoint()
+    web = measured(spark, texts + [*map(junk, range(100))] + [junk(0)] * 50).checkpoint()
     narrow, wide = (fit_quality_model(trusted, web, rows, prior=0.5) for rows in (40, 1000))
     values = np.array([row.statistics for row in web.collect()])
     assert narrow.mean == pytest.approx(values.mean(axis=0), abs=1e-6)
