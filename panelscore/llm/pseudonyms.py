@@ -21,7 +21,7 @@ from panelscore.llm.personal_data import Mention, without_overlaps
 from panelscore.llm.surrogate_claims import assign_surrogates
 from panelscore.llm.surrogates import render
 from panelscore.llm.texts import decoded
-from panelscore.operators.joins import join_lookup
+from panelscore.operators.joins import fits_broadcast, join_lookup, join_salted
 from panelscore.sources.scratch import spooled
 
 
@@ -52,21 +52,31 @@ def pseudonymize(
         .agg(F.collect_set(F.struct("start", "end", "kind", "surrogate")).alias("edits"))
     )
 
-    edited = BloomFilter.of(edits.selectExpr("text_hash as key"), edits.count())
-    may_be_edited = edited.as_function(docs.sparkSession)("text_hash")
-    rows = docs.select(F.struct("*").alias("row"), *text_id())
-    clean = rows.filter(~may_be_edited).select("row", F.lit(0).alias("replaced"))
+    clean, suspects = _parted(docs.select(F.struct("*").alias("row"), *text_id()), edits)
     new = F.arrow_udf(_rewrite, "text string, replaced int")("row.text", F.sort_array("edits"))
     text = F.when(new["replaced"] > 0, new["text"]).otherwise(F.col("row.text"))
-    rewritten = join_lookup(rows.filter(may_be_edited), edits, TEXT_ID, "left").select(
+    rewritten = suspects.select(
         F.col("row").withField("text", text).alias("row"), new["replaced"].alias("replaced")
     )
-    rows = clean.unionByName(rewritten)
+    rows = clean.select("row", F.lit(0).alias("replaced")).unionByName(rewritten)
     if count_column:
         rows = rows.withColumn("row", F.col("row").withField(count_column, F.col("replaced")))
     return rows.select("row.*")
 
 
+def _parted(rows: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that certainly have no edits, and the others with any ``edits`` that they have.
+
+    If the edits are too many to broadcast, a filter of their texts picks the rows to shuffle.
+    """
+    if fits_broadcast(edits):
+        clean = rows.join(F.broadcast(edits.select(TEXT_ID)), TEXT_ID, "left_anti")
+        return clean, rows.join(F.broadcast(edits), TEXT_ID)
+    edited = BloomFilter.of(edits.selectExpr("text_hash as key"), edits.count())
+    is_suspect = edited.as_function(rows.sparkSession)("text_hash")
+    return rows.filter(~is_suspect), join_salted(rows.filter(is_suspect), edits, TEXT_ID, "left")
+
+
 def _rewrite(texts: pa.Array, edit_lists: pa.Array) -> pa.Array:
     rewritten = []
     for text, edits in zip(decoded(texts), edit_lists.to_pylist()):

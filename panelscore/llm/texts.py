@@ -24,6 +24,13 @@ def text_chunks(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for first, end in chunk_bounds(sizes, limit):
             yield batch[first:end]
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Hand unused memory back, or a reused worker would keep the peak of every earlier stage."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def in_chunks(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
