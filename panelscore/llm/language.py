@@ -71,15 +71,17 @@ class LanguageFilters:
         return self._shares(*folded(texts, _LETTERS_AND_MARKS), self.orders)[0]
 
     def recognizes(self, texts: pa.Array, min_score: float) -> pa.Array:
-        """Whether each text has ``min_score`` of the usual letters and n-grams of some language."""
+        """Whether each text reaches ``min_score``, outright or of what is usual for a language."""
         text = folded(texts, _LETTERS_AND_MARKS)
-        letters, _ = self._shares(*text, (1,))
         shares, tried = self._shares(*text, self.orders)
-        usual, chance = self.usual_ngram_shares, self.false_positive_rates
-        deviation = np.sqrt((usual * (1 - usual) + chance / (1 - chance)) / tried)
-        enough = np.minimum(min_score * usual, usual - _DEVIATIONS * deviation)
-        in_script = letters > min_score * self.usual_letter_shares
-        return pa.array((in_script & (shares >= enough)).any(axis=1) & has_letters(texts))
+        known = (shares >= min_score).any(axis=1)
+        if not known.all():
+            usual, chance = self.usual_ngram_shares, self.false_positive_rates
+            deviation = np.sqrt((usual * (1 - usual) + chance / (1 - chance)) / tried)
+            enough = np.minimum(min_score * usual, usual - _DEVIATIONS * deviation)
+            in_script = self._shares(*text, (1,))[0] > min_score * self.usual_letter_shares
+            known |= (in_script & (shares >= enough)).any(axis=1)
+        return pa.array(known & has_letters(texts))
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The ``lang_pred`` and ``score`` of each text."""
@@ -189,9 +191,9 @@ def keep_known_languages(
 ) -> DataFrame:
     """The unchanged rows whose text is in a learned language.
 
-    Such a text has ``min_score`` of the share of typical letters that is usual for the language.
-    It has that of typical n-grams too, or is too short to tell. Null and letterless texts go. If
-    no language was learned, there is nothing to judge by and all other texts stay.
+    A score of ``min_score`` is always enough. So is that part of the shares of typical letters and
+    n-grams that are usual for the language, the latter with room for chance. Null and letterless
+    texts go. If no language was learned, there is nothing to judge by and all other texts stay.
     """
 
     def accepted(texts: pa.Array) -> pa.Array:
