@@ -1,11 +1,12 @@
 """A Bloom filter of a column of keys, built by Spark and small enough to send to every task.
 
-All bits of a key lie in one 64-bit word, so a test costs a single read from memory.
+All bits of a key lie in one 64-bit word, so a test costs a single read from memory. Keys must be
+hashes: their lowest bits choose the bits to set, six for each, and the others choose the word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.llm.arrays import mix64
-
 DEFAULT_FILTER_BYTES = 32 * 2**20
 
 # These give about one false positive in two hundred.
@@ -22,19 +21,9 @@ _BITS_PER_KEY = 16
 _PROBES = 4
 
 
-def _probes(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's word among ``size``, and the mask of its bits there."""
-    mixed = mix64(keys.view(np.uint64))
-    masks = np.zeros(len(keys), np.uint64)
-    for _ in range(_PROBES):
-        masks |= np.uint64(1) << (mixed & 63)
-        mixed >>= 6
-    return (mixed % size).view(np.int64), masks
-
-
 @dataclass(frozen=True)
 class BloomFilter:
-    """A set of 64-bit keys that may claim a key it lacks, but never denies one it has."""
+    """A set of 64-bit hashes that may claim a key it lacks, but never denies one it has."""
 
     words: np.ndarray
 
@@ -46,15 +35,10 @@ class BloomFilter:
         only make false positives more common.
         """
         size = max(1, min(count * _BITS_PER_KEY // 64 + 1, max_bytes // 8))
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                places, masks = _probes(batch["key"].to_numpy(), size)
-                yield pa.record_batch({"place": places, "bits": masks.view(np.int64)})
-
+        place = F.shiftrightunsigned("key", 6 * _PROBES) % size
+        bits = [f"shiftleft(1L, int(shiftright(key, {6 * n}) & 63))" for n in range(_PROBES)]
         filled = (
-            keys.select("key")
-            .mapInArrow(place, "place long, bits long")
+            keys.select(place.alias("place"), F.expr(" | ".join(bits)).alias("bits"))
             .groupBy("place")
             .agg(F.bit_or("bits").alias("bits"))
             .toArrow()
@@ -65,8 +49,11 @@ class BloomFilter:
 
     def may_contain(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key may be in the set."""
-        places, masks = _probes(keys, len(self.words))
-        return self.words.take(places) & masks == masks
+        unused, masks = keys.astype(np.uint64), np.zeros(len(keys), np.uint64)
+        for _ in range(_PROBES):
+            masks |= np.uint64(1) << (unused & 63)
+            unused >>= 6
+        return self.words.take((unused % len(self.words)).view(np.int64)) & masks == masks
 
     def as_function(self, spark: SparkSession) -> Callable[..., Column]:
         """:meth:`may_contain` for a column of keys that has no nulls."""

@@ -93,12 +93,12 @@ def _possibly_repeated(digests: DataFrame, filter_bytes: int) -> Column:
     bit = F.pmod(F.xxhash64("digest"), F.lit(filter_bits))
     shard_bits = min(_BITS_PER_SHARD, filter_bits // shuffle_tasks(digests) + 1)
     twice = spooled(_bits_set_twice(digests.select(bit.alias("bit")), shard_bits))
-    repeats = BloomFilter.of(twice, twice.count(), filter_bytes)
-    return repeats.as_function(digests.sparkSession)(bit)
+    repeats = BloomFilter.of(twice.selectExpr("xxhash64(bit) as key"), twice.count(), filter_bytes)
+    return repeats.as_function(digests.sparkSession)(F.xxhash64(bit))
 
 
 def _bits_set_twice(bits: DataFrame, shard_bits: int) -> DataFrame:
-    """Each ``bit`` that several rows set, as ``key``."""
+    """Each ``bit`` that several rows set."""
 
     def messages(held: list[np.ndarray]) -> pa.RecordBatch:
         # A bit is told twice at most, however many copies set it.
@@ -131,12 +131,12 @@ def _bits_set_twice(bits: DataFrame, shard_bits: int) -> DataFrame:
                 masks = (1 << (places & 7)).astype(np.uint8)
                 twice = (counts > 1) | (seen[places >> 3] & masks > 0)
                 np.bitwise_or.at(seen, places >> 3, masks)
-                yield pa.record_batch({"key": shard * shard_bits + places[twice]})
+                yield pa.record_batch({"bit": shard * shard_bits + places[twice]})
 
     tasks = shuffle_tasks(bits)
     return (
         bits.mapInArrow(tell, "shard long, places binary")
         .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard")
-        .mapInArrow(fill, "key long")
+        .mapInArrow(fill, "bit long")
     )

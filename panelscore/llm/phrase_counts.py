@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from panelscore.llm.arrays import binary_array, flat_values, mix64, offsets_of, ranges, run_offsets
 from panelscore.llm.bloom import BloomFilter
-from panelscore.llm.texts import SPACE, hashed_words, text_chunks
+from panelscore.llm.texts import SPACE, hashed_words, release_freed_memory, text_chunks
 from panelscore.operators.joins import shuffle_tasks
 
 _BREAK = ord("\n")
@@ -33,10 +33,10 @@ _PIECE_ENDS = b".,;:!?\n\v\f\r"
 # Makes every end of a piece a line feed, tabs spaces and capitals small letters.
 _PLAIN = bytes.maketrans(_PIECE_ENDS + b"\t", b"\n" * len(_PIECE_ENDS) + b" ").lower()
 
-_BLOCK_BYTES = 2**22
-_HELD_BYTES = 2**24
+_BLOCK_BYTES = 2**21
+_HELD_BYTES = 2**23
 _TEXT_BYTES_PER_BUCKET = 2**23
-_MERGE_BYTES = 2**23
+_MERGE_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -126,6 +126,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, _Words]]
         while sum(sizes.values()) > _HELD_BYTES:
             yield release(max(sizes, key=sizes.get))
     yield from map(release, list(held))
+    release_freed_memory()
 
 
 def _added_up(messages: Iterable[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
@@ -200,6 +201,7 @@ def count_phrases(
             phrases = pc.binary_slice(phrases.filter(frequent), 0, -1)
             columns = [pa.repeat(lang, len(phrases)), phrases, pc.count_substring(phrases, " ")]
             yield pa.record_batch([*columns, counts[frequent]], ["lang", "phrase", "gaps", "count"])
+        release_freed_memory()
 
     return (
         texts.select("lang", "text")

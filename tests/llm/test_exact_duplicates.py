@@ -6,9 +6,11 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelscore.llm import jobs
+from panelscore.llm.arrays import mix64
 from panelscore.llm.bloom import BloomFilter
 from panelscore.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
 from panelscore.llm.jobs_sql import EXACT_DUPLICATES_SQL
@@ -68,8 +70,9 @@ def test_rows_without_a_copy_are_not_shuffled(spark, as_if_large, operator):
 
 
 def test_a_filter_has_all_its_keys_and_few_others_and_keeps_to_its_size(spark):
-    keys = spark.range(20_000).selectExpr("id as key")
+    held, others = np.split(mix64(np.arange(200_000)).view(np.int64), [20_000])
+    keys = spark.createDataFrame(pa.table({"key": held}))
     roomy, tight = (BloomFilter.of(keys, 20_000, limit) for limit in (2**20, 1000))
-    assert roomy.may_contain(np.arange(20_000)).all() and tight.may_contain(np.arange(20_000)).all()
-    assert roomy.may_contain(np.arange(20_000, 200_000)).mean() < 0.01
+    assert roomy.may_contain(held).all() and tight.may_contain(held).all()
+    assert roomy.may_contain(others).mean() < 0.01
     assert tight.words.nbytes <= 1000
