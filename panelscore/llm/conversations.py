@@ -109,13 +109,13 @@ def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> Dat
     return report.unionByName(absent.withColumns(nothing))
 
 
-def _diagnosed(rows: DataFrame) -> DataFrame:
-    """Each part with its ``rows`` in order, their first ``fault``, and their ``symbols``."""
-    copy_number = F.row_number().over(Window.partitionBy(*_PART, "role", "text").orderBy("turn"))
+def _diagnosed(rows: DataFrame, part: list[str], seen_before: Column) -> DataFrame:
+    """Each ``part`` with its ``rows`` in order, their first ``fault``, and their ``symbols``."""
+    copy_number = F.row_number().over(Window.partitionBy(*part, "role", "text").orderBy("turn"))
     last_mark = F.substring(F.rtrim("text", F.lit(_WHITE_SPACE)), -1, 1)
     fault = (
         F.when(last_mark == "", "blank")
-        .when(F.col("seen_before") | (copy_number > 1), "duplicate")
+        .when(seen_before | (copy_number > 1), "duplicate")
         .when(~last_mark.isin(".", "!", "?"), "truncated")
     )
     # Among identical rows, the one that is no duplicate comes first.
@@ -128,9 +128,9 @@ def _diagnosed(rows: DataFrame) -> DataFrame:
         return marked.when(row.fault.isNull(), role).otherwise(UNUSABLE)
 
     return (
-        rows.repartition(*_PART)
-        .select(*_PART, row.alias("row"))
-        .groupBy(*_PART)
+        rows.repartition(*part)
+        .select(*part, row.alias("row"))
+        .groupBy(*part)
         .agg(F.sort_array(F.collect_list("row")).alias("rows"))
         .withColumn("symbols", F.array_join(F.transform("rows", symbol), " "))
     )
@@ -142,9 +142,9 @@ def _initial(row: Column) -> Column:
 
 def _whole(rows: DataFrame) -> DataFrame:
     """Conversations as one part each, with a ``seam`` that has nothing before or after it."""
-    single = rows.withColumns({"part": F.lit(0).cast("long"), "seen_before": F.lit(False)})
     seam = F.struct(*map(F.lit, (START, END, None, None))).cast(_SEAM)
-    return _diagnosed(single).withColumn("seam", seam)
+    diagnosed = _diagnosed(rows, ["conversation"], seen_before=F.lit(False))
+    return diagnosed.withColumns({"part": F.lit(0).cast("long"), "seam": seam})
 
 
 def _in_parts(rows: DataFrame, costs: EditCosts) -> DataFrame:
@@ -153,7 +153,7 @@ def _in_parts(rows: DataFrame, costs: EditCosts) -> DataFrame:
     digested = spooled(rows.withColumn("digest", F.unhex(F.sha2("text", 256))))
     firsts = spooled(digested.groupBy(*content).agg(F.min("part").alias("first_part")))
     flagged = join_lookup(digested, firsts, content)
-    parts = spooled(_diagnosed(flagged.withColumn("seen_before", F.expr("first_part < part"))))
+    parts = spooled(_diagnosed(flagged, _PART, seen_before=F.expr("first_part < part")))
 
     @F.arrow_udf(_CROSSINGS)
     def crossings(symbols: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ from panelscore.llm.survivors import Move, Survivors
 from panelscore.llm.turn_edits import EditCosts, cheapest_edits
 from tests.llm.corpus import prose, sample_rows
 from tests.llm.repairs import best_repair, expected_report
-from tests.support import bag, frame, sample_folder
+from tests.support import bag, frame, recorded_stages, sample_folder
 
 TURNS = "conv_id long, turn long, role string, text string, part string, rows string"
 SYMBOLS = ["s", "u", "a", "?", "-", "s~", "u~", "a~"]
@@ -105,6 +105,13 @@ def test_the_job_matches_the_search(spark):
     assert bag(report) == bag(expected_report(turns))
 
 
+def test_texts_are_shuffled_once(spark):
+    size = sum(len(row["text"]) for row in sample_rows("conversations"))
+    with recorded_stages(spark) as stages:
+        repair_report(jobs.repaired_conversations(spark, sample_folder("sf0.01")))
+    assert sum(stage.shuffleWriteBytes() > size / 4 for stage in stages) == 1
+
+
 @pytest.mark.parametrize("part_bytes", [2**22, 1500, 100])
 def test_odd_turns_in_parts_of_any_size(spark, as_if_large, part_bytes):
     rows = odd_turns()
