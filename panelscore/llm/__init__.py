@@ -1,8 +1,9 @@
 """Preparing text corpora for training language models.
 
-The operators filter, deduplicate, anonymize, tokenize and pack documents. They take DataFrames
-with a ``text`` column, and ``doc_id`` where rows must be told apart. :mod:`panelscore.llm.jobs`
-applies each to a folder of tables. The rest of the library doesn't depend on this package.
+The operators filter, deduplicate, anonymize, tokenize and pack documents, mine their phrases and
+repair conversations. They take DataFrames with a ``text`` column, and an id where rows must be told
+apart. :mod:`panelscore.llm.jobs` applies each to a folder of tables. The rest of the library
+doesn't depend on this package.
 
 Tasks work through their rows in chunks of about a megabyte and never cut a text short, so their
 memory follows the longest single text and not the size of the corpus.
