@@ -43,6 +43,11 @@ def _tables_of(panel: Panel) -> list[Table]:
     return [panel] if isinstance(panel, Table) else []
 
 
+def _per_indicator(rows: DataFrame) -> DataFrame:
+    """Compute a row for each indicator. So few are not worth a shuffle to check or count."""
+    return checkpointed(rows).coalesce(1)
+
+
 def quarantine_import_lines(draft: Draft, inputs: Inputs) -> None:
     """Set aside the malformed lines of the wide import, in place of those of an earlier one."""
     if inputs.malformed_import_lines is not None:
@@ -99,7 +104,7 @@ def store_clustered_panel(draft: Draft, rows: DataFrame) -> None:
 
 def store_categories(draft: Draft, metadata: DataFrame, config: ScoringConfig) -> None:
     """Store the category lookup, and the metadata rows that would break its key."""
-    categories = checkpointed(catalog.indicator_categories(metadata, config))
+    categories = _per_indicator(catalog.indicator_categories(metadata, config))
     rejected = catalog.unkeyed_metadata(metadata, categories)
     draft.replace_all({tables.CATEGORIES: categories, tables.BAD_TOPICS: rejected})
 
@@ -130,7 +135,7 @@ def store_directions(
     draft: Draft, metadata: DataFrame, overrides: catalog.Overrides, config: ScoringConfig
 ) -> None:
     """Store each indicator's direction and rationale, corrected by the overrides, in one write."""
-    inferred = checkpointed(catalog.infer_directions(metadata, config))
+    inferred = _per_indicator(catalog.infer_directions(metadata, config))
     rejected = catalog.unkeyed_metadata(metadata, inferred)
     draft.replace_all({**_overridden(inferred, overrides), tables.BAD_UNITS: rejected})
 
