@@ -50,16 +50,16 @@ def cut_documents(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataF
     )
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int, shard_pieces: int = 16_384, sweeps: int = 8
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset`` there, by its ``length``.
 
     A sequence is filled from 0 without gaps, to ``capacity`` at most. All rows stay, repeated
     ones too, with all their columns; earlier ones of these two names are replaced. A null length
     takes no room, and one beyond ``capacity`` is an error. A task holds about ``shard_pieces``
-    lengths, and sharding wastes about one sequence for each shard. ``sweeps`` bounds how often
-    the search visits each sequence.
+    lengths, and sharding wastes about one sequence for each shard.
+
+    Pieces of equal length are placed in the order of the input, which also decides their shards.
+    The same rows, partitioned otherwise, can therefore get other places.
     """
 
     def place(shard: pa.Table) -> pa.Table:
@@ -68,7 +68,7 @@ def pack_pieces(
         if lengths.min() < 0 or lengths.max() > capacity:
             raise ValueError(f"every piece must have a length from 0 to {capacity}")
         sizes = lengths.tolist()
-        bins = improve_by_swaps(best_fit(sizes, capacity), sizes, capacity, sweeps)
+        bins = improve_by_swaps(best_fit(sizes, capacity), sizes, capacity)
         order, counts = np.concatenate(bins), [len(members) for members in bins]
         opener = np.repeat(offsets_of(counts)[:-1], counts)
         before = offsets_of(lengths[order])
@@ -125,15 +125,14 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def improve_by_swaps(
-    bins: list[list[int]], sizes: list[int], capacity: int, sweeps: int
-) -> list[list[int]]:
-    """Empty bins by local search, until none can go, nothing moves or the sweeps are used up."""
+def improve_by_swaps(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list[int]]:
+    """Empty bins by local search, until no packing could have fewer or nothing moves.
+
+    Every trade raises the sum of squared fills, so the search always ends.
+    """
     fewest = max(1, math.ceil(sum(sizes) / capacity), sum(2 * size > capacity for size in sizes))
     bins = [list(members) for members in bins]
-    for _ in range(sweeps):
-        if len(bins) <= fewest or not _sweep(bins, sizes, capacity, len(bins) - fewest):
-            break
+    while len(bins) > fewest and _sweep(bins, sizes, capacity, len(bins) - fewest):
         bins = [members for members in bins if members]
     return bins
 

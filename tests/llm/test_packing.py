@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import combinations, permutations, product
 from random import Random
 
 import pytest
@@ -37,7 +38,7 @@ def test_swaps_empty_a_bin_that_best_fit_needs():
     sizes = [4, 4, 3, 3, 3, 3]
     bins = best_fit(sizes, 10)
     assert len(bins) == 3
-    improved = improve_by_swaps(bins, sizes, 10, sweeps=8)
+    improved = improve_by_swaps(bins, sizes, 10)
     assert [sorted(sizes[item] for item in members) for members in improved] == [[3, 3, 4]] * 2
 
 
@@ -57,7 +58,20 @@ def test_packing_needs_no_more_sequences_than_an_exact_packer(spark):
 def test_swaps_save_bins_when_all_pieces_are_of_middling_length():
     sizes = Random(0).choices(range(800, 2000), k=600)
     bins = best_fit(sizes, 4096)
-    assert len(improve_by_swaps(bins, sizes, 4096, sweeps=8)) <= 0.97 * len(bins)
+    assert len(improve_by_swaps(bins, sizes, 4096)) <= 0.97 * len(bins)
+
+
+def test_the_search_ends_only_when_no_trade_is_left():
+    def loads(members):
+        return {sum(sizes[i] for i in some) for n in range(3) for some in combinations(members, n)}
+
+    sizes = Random(1).choices(range(1100, 2000), k=600)
+    bins = improve_by_swaps(best_fit(sizes, 4096), sizes, 4096)
+    assert len(bins) > math.ceil(sum(sizes) / 4096)
+    offers = [(sum(sizes[item] for item in members), loads(members)) for members in bins]
+    for (giver, given), (taker, returned) in permutations(offers, 2):
+        for shed in (forth - back for forth, back in product(given, returned)):
+            assert not (0 < shed <= 4096 - taker and taker + shed > giver)
 
 
 @settings(deadline=None, database=None)
@@ -67,7 +81,7 @@ def test_the_search_keeps_every_item_and_never_lowers_the_squared_fill(sizes):
         return [sum(sizes[item] for item in members) for members in bins]
 
     before = best_fit(sizes, 30)
-    after = improve_by_swaps(before, sizes, 30, sweeps=8)
+    after = improve_by_swaps(before, sizes, 30)
     assert sorted(item for members in after for item in members) == list(range(len(sizes)))
     assert max(fills(after)) <= 30 and len(after) <= len(before)
     assert sum(fill**2 for fill in fills(after)) >= sum(fill**2 for fill in fills(before))
