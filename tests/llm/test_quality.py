@@ -91,6 +91,39 @@ def test_every_unlabelled_row_is_learned_from(spark):
     assert narrow.weights == pytest.approx(wide.weights)
 
 
+def plain_risks(good, web, prior, weights):
+    """The loss on good text, and the unbiased estimate of that on bad text, for each column."""
+    as_good, as_bad = (np.logaddexp(0, sign * good @ weights).mean(axis=0) for sign in (-1, 1))
+    return prior * as_good, np.logaddexp(0, web @ weights).mean(axis=0) - prior * as_bad
+
+
+def plain_minimum(objective, size):
+    """The best weights on a descent by numerical gradients."""
+    path, nudges = [np.zeros((size, 1))], 1e-6 * np.eye(size)
+    for step in range(2000):
+        slope = (objective(path[-1] + nudges) - objective(path[-1])) / 1e-6
+        path.append(path[-1] - slope[:, None] / (1 + step / 200))
+    return min(path, key=objective)
+
+
+@pytest.mark.parametrize("prior", [0.5, 0.7])
+def test_the_fit_matches_a_direct_minimum_of_the_non_negative_risk(spark, prior):
+    texts = [prose(seed, 60 + seed % 40) for seed in range(90)] + [*map(junk, range(60))]
+    tables = [measured(spark, part).checkpoint() for part in (texts[:30], texts[30:])]
+    model = fit_quality_model(*tables, prior=prior)
+    good, web = (model.terms(np.array([row[0] for row in rows.collect()])) for rows in tables)
+
+    def objective(weights, floor=0.0):
+        on_good, on_bad = plain_risks(good, web, prior, weights)
+        return on_good + np.maximum(on_bad, floor) + 1e-3 * (weights[1:] ** 2).sum(axis=0)
+
+    direct = plain_minimum(objective, len(model.weights))
+    uncorrected = plain_minimum(lambda weights: objective(weights, -np.inf), len(model.weights))
+    assert objective(model.weights) == pytest.approx(objective(direct)[0], abs=0.005)
+    assert plain_risks(good, web, prior, model.weights)[1] > -0.001
+    assert plain_risks(good, web, prior, uncorrected)[1] < -0.05
+
+
 def test_empty_tables(spark):
     model = fit_quality_model(measured(spark, []), measured(spark, ["some words"]))
     scored = score_quality(documents(spark, [(1, "some words"), (2, None)]), model)
