@@ -6,12 +6,18 @@ from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from panelscore.operators.joins import join_lookup
-from panelscore.sources.schemas import LINE_KEY, RELEASE_FIELDS, SCHEMAS
+from panelscore.sources.schemas import (
+    HEADER_MARKER,
+    LINE_KEY,
+    RELEASE_FIELDS,
+    RELEASE_YEARS,
+    SCHEMAS,
+)
 from panelscore.sources.scratch import checkpointed, spooled
 
 MALFORMED_SHARE_SETTING = "spark.panelscore.maxMalformedShare"
@@ -27,7 +33,7 @@ log = logging.getLogger(__name__)
 
 
 class UnreadableReleaseError(ValueError):
-    """So many lines of a release are malformed that the rest can't stand for it."""
+    """A release has other years than expected, or too few sound lines to stand for it."""
 
 
 def _without_wildcards(path: str) -> str:
@@ -108,7 +114,8 @@ def find_malformed_lines(spark: SparkSession, path: str) -> DataFrame:
     One pass finds them. The other lines are only counted, block by block, so nothing of the size
     of the files is stored or shuffled. Raises :class:`UnreadableReleaseError` if their share of
     the lines that aren't empty exceeds ``spark.panelscore.maxMalformedShare``: files of another
-    layout must not replace a panel by next to nothing.
+    layout must not replace a panel by next to nothing. It also does if a header names other years
+    than the fields are read as, since every value would be stored under a wrong one.
     """
     lines = _with_record(_lines_in_blocks(spark, [path]))
     own_run = F.when(~F.col("whole"), F.struct("row", "line_text")).alias("bad")
@@ -117,10 +124,18 @@ def find_malformed_lines(spark: SparkSession, path: str) -> DataFrame:
             F.count("*").alias("lines"),
             F.count_if(F.col("record") != "").alias("filled"),
             F.max("row").alias("row"),
+            F.bool_or(_is_header_of_other_years()).alias("other_years"),
         )
     )
     is_bad = F.col("bad").isNotNull()
-    bad, filled = runs.agg(F.sum(F.when(is_bad, F.col("filled"))), F.sum("filled")).first()
+    bad, filled, misdated = runs.agg(
+        F.sum(F.when(is_bad, F.col("filled"))),
+        F.sum("filled"),
+        F.min(F.when(F.col("other_years"), F.col("file_path"))),
+    ).first()
+    if misdated:
+        years = f"{RELEASE_YEARS[0]} to {RELEASE_YEARS[-1]}"
+        raise UnreadableReleaseError(f"the header of {misdated} doesn't name {years} in order")
     limit = float(spark.conf.get(MALFORMED_SHARE_SETTING, str(DEFAULT_MALFORMED_SHARE)))
     if bad and bad > limit * filled:
         raise UnreadableReleaseError(f"{bad} of the {filled} lines of {path} are malformed")
@@ -130,6 +145,13 @@ def find_malformed_lines(spark: SparkSession, path: str) -> DataFrame:
     return malformed_lines(_numbered(bad_lines, runs))
 
 
+def _is_header_of_other_years() -> Column:
+    """Whether a whole ``record`` is a header that names years, and not those of a release."""
+    is_header = F.col("whole") & F.col("record").rlike(rf'\A"?{HEADER_MARKER}"?,')
+    years = F.array_distinct(F.regexp_extract_all("record", F.lit("([0-9]{4})")))
+    return is_header & ~F.array_join(years, " ").isin("", " ".join(map(str, RELEASE_YEARS)))
+
+
 def _with_record(lines: DataFrame) -> DataFrame:
     """Add the ``record``, free of byte-order mark and carriage return, and whether it's whole."""
     record = F.regexp_replace("line_text", r"\A\x{FEFF}|\r\z", "")

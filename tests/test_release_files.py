@@ -60,6 +60,25 @@ def test_bad_lines_of_a_large_file_are_numbered_without_moving_the_others(spark,
     assert "20 of the 20000 lines" in caplog.text
 
 
+@pytest.mark.parametrize(
+    "years", [[year + 1 for year in RELEASE_YEARS], RELEASE_YEARS[::-1]], ids=["later", "reversed"]
+)
+def test_a_file_with_other_years_is_refused(spark, tmp_path, years):
+    (release := tmp_path / "wide_import.csv").mkdir()
+    header = HEADER.replace(YEARS, ",".join(map(str, years))).replace(",", '","')
+    (release / "sound.csv").write_text("\n".join([HEADER, *[line("A", 1)] * 9]))
+    (release / "moved.csv").write_text(f'"{header}"\r\n{line("B", 2)}', "utf-8-sig")
+    with pytest.raises(csv_files.UnreadableReleaseError, match="moved.csv .* 1960 to 2025"):
+        Inputs(spark, str(tmp_path)).read("wide_import")
+
+
+@pytest.mark.parametrize("label", ["{0} [YR{0}]", "y{0}", ""])
+def test_a_header_may_spell_its_years_in_any_way_or_be_cut_off(spark, tmp_path, label):
+    header = HEADER.replace(YEARS, ",".join(map(label.format, RELEASE_YEARS)))
+    (tmp_path / "wide_import.csv").write_text("\n".join([header, line("A", 1999), HEADER[:80]]))
+    assert Inputs(spark, str(tmp_path)).read("wide_import").count() == 2
+
+
 def test_the_tolerance_can_be_set_to_none(spark, tmp_path):
     (tmp_path / "wide_import.csv").write_text("\n".join([line("A", 1)] * 9 + ["cut,off"]))
     with settings(spark, {csv_files.MALFORMED_SHARE_SETTING: "0"}):
