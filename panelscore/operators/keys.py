@@ -1,4 +1,4 @@
-"""Checks that a key is filled and unique."""
+"""Checks that a key is filled and unique, and a digest that identifies a set of rows."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -38,3 +38,9 @@ def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
     examples = key_problems(rows, key).take(3)
     if examples:
         raise BrokenKeyError(f"{table_name} has bad keys: {[row.asDict() for row in examples]}")
+
+
+def content_digest(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a digest of them that doesn't depend on their order."""
+    hashes = F.sum(F.xxhash64(*rows.columns).cast("decimal(28,0)"))
+    return rows.agg(F.count("*"), F.md5(F.concat_ws(" ", F.count("*"), hashes))).first()

@@ -106,11 +106,13 @@ class Warehouse:
         self._folder = Folder(spark, location or scratch_path(spark, "warehouse"))
         self.location = self._folder.location
         self._commit = self._latest_commit()
-        recovered = self._finish_publication()
-        # If its writer was only slow and has gone on since, the views must not stay set back.
-        while recovered and (latest := self._latest_commit()) != self._commit:
+        self._catch_up(self._finish_publication())
+
+    def _catch_up(self, switched: list[str]) -> None:
+        """If a writer has gone on while these databases were switched, they must follow it."""
+        while switched and (latest := self._latest_commit()) != self._commit:
             self._commit = latest
-            for database in recovered:
+            for database in switched:
                 self.switch_views(database)
 
     def _latest_commit(self) -> dict[str, Any]:
@@ -248,6 +250,13 @@ class Warehouse:
                 self._folder.create_text(receipt, "")
         return switched
 
+    def restore_views(self) -> None:
+        """Define the lasting views anew, in those of their databases that the catalog has."""
+        databases = list(filter(self.spark.catalog.databaseExists, self.databases))
+        for database in databases:
+            self.switch_views(database)
+        self._catch_up(databases)
+
     def switch_views(self, database: str) -> None:
         """Point the lasting views of one database at the committed tables."""
         views, selections = self.mark(_VIEWS_MARK), {}

@@ -33,6 +33,14 @@ def publication(warehouse: Warehouse, config: ScoringConfig, database: str | Non
     return draft
 
 
+def add_database(warehouse: Warehouse, database: str) -> None:
+    """Keep both views of the published scores in ``database`` too, which must exist."""
+    warehouse.require(*_SHOWN_TABLES)
+    draft = publication(warehouse, published_method(warehouse), database)
+    if database not in warehouse.databases:
+        warehouse.commit(draft.tables, draft.marks)
+
+
 def _view_queries(config: ScoringConfig) -> dict[str, str]:
     def select(columns: list[str], table: Table) -> str:
         return f"select {', '.join(columns)} from {{{table.name}}}"
