@@ -14,6 +14,8 @@ FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 _LEAF_POINTS = 64
 _QUERIES_AT_ONCE = 256
 _MOST_POINTS_PER_STEP = 64
+# Vectors are gathered in parts that stay in the processor's cache until they are multiplied.
+_GATHERED_BYTES = 2**18
 _ROUNDING_SLACK = 1e-12
 
 
@@ -37,6 +39,10 @@ class Vectors:
     def __getitem__(self, chosen: np.ndarray | slice) -> "Vectors":
         return Vectors(self.ids[chosen], self.values[chosen], self.norms[chosen])
 
+    def take(self, rows: np.ndarray) -> "Vectors":
+        """The vectors with these row numbers, gathered faster than by indexing."""
+        return Vectors(self.ids.take(rows), self.values.take(rows, axis=0), self.norms.take(rows))
+
     def first_copies(self, limit: int) -> np.ndarray:
         """Among equal vectors, a row for each of the ``limit`` smallest ids: ties go to those."""
         holders: dict[bytes, dict[int, int]] = {}
@@ -148,14 +154,24 @@ class ShardTree:
                 if not due.any():
                     break
                 self.verified += int(due.sum())
-                cosines = np.full(due.shape, -np.inf)
-                cosines[due] = _cosines(queries[due.nonzero()[0]], self._vectors[rows[due]])
+                cosines = self._verify(queries, rows, due)
                 at = (cosines >= bars() - _ROUNDING_SLACK).any(axis=1)
                 rivals = np.hstack([ids[at], self._vectors.ids[rows[at]]])
                 scores[at], ids[at] = _best(np.hstack([scores[at], cosines[at]]), rivals, k)
         found = scores > floors[:, None] - _ROUNDING_SLACK
         return pa.table([queries.ids[found.nonzero()[0]], ids[found], scores[found]], FOUND.names)
 
+    def _verify(self, queries: Vectors, rows: np.ndarray, due: np.ndarray) -> np.ndarray:
+        """Each query's cosine with those of its ``rows`` that are ``due``."""
+        asking, partners = due.nonzero()[0], rows[due]
+        size = max(1, _GATHERED_BYTES // queries.values[0].nbytes)
+        parts = [slice(at, at + size) for at in range(0, len(asking), size)]
+        cosines = np.full(due.shape, -np.inf)
+        cosines[due] = np.concatenate(
+            [_cosines(queries.take(asking[p]), self._vectors.take(partners[p])) for p in parts]
+        )
+        return cosines
+
     def _nearest_first(
         self, points: np.ndarray, opened: np.ndarray, step: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -167,11 +183,15 @@ class ShardTree:
             origin = self._points[leaf.start]
             ours, theirs = points[asking] - origin, self._points[leaf] - origin
             squares = np.square(ours).sum(axis=1)[:, None] + np.square(theirs).sum(axis=1)
-            distances[asking, leaf] = squares - 2 * ours @ theirs.T
-        order, done = np.argsort(distances, axis=1), 0
+            distances[asking, leaf] = np.maximum(squares - 2 * ours @ theirs.T, 0)
+        # Distances order as their bits do. Sorting those with the row below them beats an argsort.
+        queue, done = distances.view(np.int32).astype(np.int64), 0
+        queue <<= 32
+        queue |= np.arange(len(self._points))
+        queue.sort(axis=1)
         while done < len(self._points):
-            rows = order[:, done : done + step]
-            yield rows, np.take_along_axis(distances, rows, axis=1)
+            entries = queue[:, done : done + step]
+            yield entries & (2**32 - 1), (entries >> 32).astype(np.int32).view(np.float32)
             done, step = done + step, min(2 * step, _MOST_POINTS_PER_STEP)
 
 
