@@ -1,10 +1,15 @@
-"""Exact nearest neighbours among full indicator profiles.
+"""Nearest neighbours among full indicator profiles, exact or with a measured recall.
 
 Profiles are filed in lists of a fixed size under two levels of k-means centroids, both fitted on
 all profiles. The upper level, the *regions*, is broadcast. The lower level exists only in the task
 that holds a region. A profile searches its few nearest regions and lists first, and then every
 other one whose radius leaves room for a match as close as its last. The less the profiles
-cluster, the less that rules out; at worst all pairs are compared.
+cluster, the less that rules out; at worst an exact search compares all pairs.
+
+Most of that work goes into far lists that could hold a match and hardly ever do. So an approximate
+search first answers a sample of profiles exactly, and measures how far away the centroids of their
+true matches are, in multiples of their last match. All profiles then skip whatever lies beyond the
+*horizon* within which the wanted share of those matches was found.
 """
 
 from __future__ import annotations
@@ -31,7 +36,11 @@ from panelscore.sources.scratch import checkpointed
 
 _PROFILE = "country_code string, year int"
 _VECTORS = f"{_PROFILE}, vector array<int>"
-_MATCHES = f"{_PROFILE}, match_code string, match_year int, squared double"
+# All three distances are squared: to the match, and to the centroids of its region and its list.
+_MATCHES = (
+    f"{_PROFILE}, match_code string, match_year int,"
+    " squared double, to_region double, to_list double"
+)
 _CLOSEST_FIRST = ["squared", "match_code", "match_year"]
 
 _NEUTRAL_SCORE = 50_00
@@ -43,12 +52,14 @@ _SLACK = 1.0
 
 
 class _Search(NamedTuple):
-    """The parameters of :func:`nearest_vectors`."""
+    """The parameters of :func:`nearest_vectors`, and the horizons found for its recall."""
 
     count: int
     width: int
     list_rows: int
     shard_rows: int
+    region_horizon: float = math.inf
+    list_horizon: float = math.inf
 
 
 class _Index(NamedTuple):
@@ -99,19 +110,33 @@ def _cut_into_lists(points: np.ndarray, list_rows: int) -> tuple[np.ndarray, np.
     return centroids, filed
 
 
-def _in_reach(to_centroid: np.ndarray, radius: np.ndarray | float, limit: np.ndarray) -> np.ndarray:
-    """Whether a ball may hold a point within ``limit``. All but the radius are squared."""
-    return to_centroid <= np.square(np.sqrt(limit) + radius + _SLACK)
+def _remoteness(to_centroid: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    return to_centroid / (limit + _SLACK)
+
+
+def _in_reach(
+    to_centroid: np.ndarray, radius: np.ndarray | float, limit: np.ndarray, horizon: float
+) -> np.ndarray:
+    """Whether a ball within the horizon may hold a point within ``limit``.
+
+    All distances but the radius are squared.
+    """
+    overlaps = to_centroid <= np.square(np.sqrt(limit) + radius + _SLACK)
+    return overlaps & (_remoteness(to_centroid - _SLACK, limit) <= horizon)
 
 
 def _probes(
-    wanted: np.ndarray, points: np.ndarray, limits: np.ndarray, search: _Search
+    wanted: np.ndarray,
+    points: np.ndarray,
+    centroids: np.ndarray,
+    filed: np.ndarray,
+    limits: np.ndarray,
+    search: _Search,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The seekers that must search each list, and its points. The nearest lists come first.
 
     The caller lowers the ``limits`` in place as it finds matches, which rules out later lists.
     """
-    centroids, filed = _cut_into_lists(points, search.list_rows)
     nearest = _nearest_centroids(wanted, centroids, min(search.width, len(centroids)))
     norms = np.square(wanted).sum(axis=1)
     for first in (True, False):
@@ -120,20 +145,25 @@ def _probes(
             radius = np.linalg.norm(points[listed] - centroid, axis=1).max()
             to_centroid = norms - 2 * (wanted @ centroid) + centroid @ centroid
             due = (nearest == number).any(axis=1) == first
-            yield np.flatnonzero(due & _in_reach(to_centroid, radius, limits)), listed
+            due &= _in_reach(to_centroid, radius, limits, search.list_horizon)
+            yield np.flatnonzero(due), listed
 
 
-def _closest(seekers: pa.Table, members: pa.Table, search: _Search) -> pa.Table:
+def _closest(
+    seekers: pa.Table, members: pa.Table, regions: np.ndarray, search: _Search
+) -> pa.Table:
     """For each seeker, the closest members of other countries within its squared ``limit``."""
     squared = np.full((seekers.num_rows, search.count), np.inf)
     matches = np.zeros(squared.shape, int)
+    to_region, to_list = np.zeros((2, *squared.shape))
     if seekers.num_rows and members.num_rows:
         members = members.sort_by([(key, "ascending") for key in COUNTRY_YEAR])
         codes = np.concatenate([np.asarray(side["country_code"]) for side in (seekers, members)])
         own, theirs = np.split(np.unique(codes, return_inverse=True)[1], [seekers.num_rows])
         wanted, points = _matrix(seekers), _matrix(members)
         limits = seekers["limit"].to_numpy().copy()
-        for asking, listed in _probes(wanted, points, limits, search):
+        centroids, filed = _cut_into_lists(points, search.list_rows)
+        for asking, listed in _probes(wanted, points, centroids, filed, limits, search):
             for rows, distances in _distance_blocks(wanted[asking], points[listed]):
                 close = distances.min(axis=1) <= limits[asking[rows]]
                 who, distances = asking[rows][close], distances[close]
@@ -144,6 +174,9 @@ def _closest(seekers: pa.Table, members: pa.Table, search: _Search) -> pa.Table:
                 squared[who] = np.take_along_axis(distances, best, axis=1)
                 matches[who] = np.take_along_axis(met, best, axis=1)
                 limits[who] = np.minimum(limits[who], squared[who, -1])
+        to_region[:] = np.square(wanted - regions[seekers["region"][0].as_py()]).sum(1)[:, None]
+        for place, lists in enumerate(filed[matches].T):
+            to_list[:, place] = np.square(wanted - centroids[lists]).sum(axis=1)
     found = np.isfinite(squared)
     return pa.table(
         {
@@ -151,6 +184,8 @@ def _closest(seekers: pa.Table, members: pa.Table, search: _Search) -> pa.Table:
             "match_code": members["country_code"].take(matches[found]),
             "match_year": members["year"].take(matches[found]),
             "squared": squared[found],
+            "to_region": to_region[found],
+            "to_list": to_list[found],
         }
     )
 
@@ -168,14 +203,15 @@ def _with_regions(vectors: DataFrame, centroids: Broadcast, count: int) -> DataF
     return checkpointed(vectors.mapInArrow(assign, f"{_VECTORS}, regions array<int>, gap double"))
 
 
-def _with_further_regions(seekers: DataFrame, centroids: Broadcast, radii: np.ndarray) -> DataFrame:
+def _with_further_regions(seekers: DataFrame, index: _Index, horizon: float) -> DataFrame:
     """Replace the ``regions`` already searched by all others in reach of the seeker's ``limit``."""
+    centroids, radii = index.centroids, index.radii
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, distances in _distance_blocks(_matrix(batch), centroids.value):
                 block = batch[rows]
-                due = _in_reach(distances, radii, np.asarray(block["limit"])[:, None])
+                due = _in_reach(distances, radii, np.asarray(block["limit"])[:, None], horizon)
                 searched = np.asarray(block["regions"].flatten()).reshape(len(block), -1)
                 np.put_along_axis(due, searched, False, axis=1)
                 offsets = np.append(0, due.sum(axis=1).cumsum()).astype(np.int32)
@@ -211,7 +247,8 @@ def without_surplus_copies(vectors: DataFrame, count: int) -> DataFrame:
 def _build_index(vectors: DataFrame, search: _Search) -> _Index:
     candidates = checkpointed(without_surplus_copies(vectors, search.count))
     regions = 2 + math.isqrt(candidates.count() // search.list_rows)
-    model = KMeans(k=regions, initMode="random", maxIter=_KMEANS_STEPS, seed=0).fit(
+    # The block solver fails if it draws fewer distinct starting points than there are regions.
+    model = KMeans(k=regions, initMode="random", maxIter=_KMEANS_STEPS, seed=0, solver="row").fit(
         candidates.select(array_to_vector(F.col("vector")).alias("features"))
     )
     centroids = vectors.sparkSession.sparkContext.broadcast(np.array(model.clusterCenters()))
@@ -221,8 +258,9 @@ def _build_index(vectors: DataFrame, search: _Search) -> _Index:
     return _Index(centroids, radii, members.drop("gap"))
 
 
-def _match(seekers: DataFrame, members: DataFrame, search: _Search) -> DataFrame:
+def _match(seekers: DataFrame, index: _Index, search: _Search) -> DataFrame:
     """Match the seekers and members of each region. Both sides of a large one are sharded."""
+    centroids, members = index.centroids, index.members
     sides, needed = {"seeker": seekers, "member": members}, F.ceil(F.count("*") / search.shard_rows)
     sizes = [sides[side].groupBy("region").agg(needed.alias(f"{side}_shards")) for side in sides]
     shards = as_lookup(sizes[0].join(sizes[1], "region"))
@@ -237,8 +275,11 @@ def _match(seekers: DataFrame, members: DataFrame, search: _Search) -> DataFrame
             .groupBy("region", "seeker_shard", "member_shard")
         )
 
+    def closest(seeking: pa.Table, listed: pa.Table) -> pa.Table:
+        return _closest(seeking, listed, centroids.value, search)
+
     pairs = sharded("seeker", "member").cogroup(sharded("member", "seeker"))
-    return pairs.applyInArrow(lambda left, right: _closest(left, right, search), _MATCHES)
+    return pairs.applyInArrow(closest, _MATCHES)
 
 
 def _search(seekers: DataFrame, index: _Index, search: _Search) -> DataFrame:
@@ -250,40 +291,76 @@ def _search(seekers: DataFrame, index: _Index, search: _Search) -> DataFrame:
     regions, unlimited = min(search.width, len(index.radii)), F.lit(math.inf)
     seekers = _with_regions(seekers, index.centroids, regions).drop("gap")
     near = _by_region(seekers.withColumn("limit", unlimited))
-    best = checkpointed(best_of(_match(near, index.members, search)))
+    best = checkpointed(best_of(_match(near, index, search)))
     if regions == len(index.radii):
         return best
     last = best.where(F.col("position") == search.count).select(*COUNTRY_YEAR, "squared")
     seekers = seekers.join(broadcast_if_small(last), COUNTRY_YEAR, "left")
     seekers = seekers.withColumn("limit", F.coalesce("squared", unlimited))
-    further = checkpointed(_with_further_regions(seekers, index.centroids, index.radii))
-    more = _match(_by_region(further), index.members, search)
+    further = checkpointed(_with_further_regions(seekers, index, search.region_horizon))
+    more = _match(_by_region(further), index, search)
     return checkpointed(best_of(best.drop("position").unionByName(more)))
 
 
+def _with_horizons(trial: DataFrame, index: _Index, search: _Search, recall: float) -> _Search:
+    """The nearest horizons that keep this share of the true matches of a bounded ``trial``.
+
+    Regions and lists may each lose half of the rest. A seeker's limit is never below its true last
+    distance, so a match within both horizons is certain to be found.
+    """
+    last = F.when(F.col("position") == search.count, F.col("squared"))
+    matches = (
+        _search(trial, index, search)
+        .withColumn("limit", F.max(last).over(Window.partitionBy(*COUNTRY_YEAR)))
+        .select("to_region", "to_list", "limit")
+        .dropna()
+        .collect()
+    )
+    if not matches:
+        return search
+    to_centroids, limits = np.hsplit(np.array(matches), [2])
+    remoteness = _remoteness(to_centroids, limits)
+    of_regions, of_lists = np.quantile(remoteness, (1 + recall) / 2, axis=0, method="higher")
+    return search._replace(region_horizon=of_regions, list_horizon=of_lists)
+
+
 def nearest_vectors(
     vectors: DataFrame,
     count: int = 5,
     width: int = 4,
     list_rows: int = 128,
     shard_rows: int = 100_000,
+    recall: float = 1.0,
+    trial_rows: int = 2_000,
 ) -> DataFrame:
     """For each country-year's ``vector`` of hundredths, the nearest ones of other countries.
 
     Each starts with ``width`` lists of about ``list_rows`` profiles in each of ``width`` regions.
-    A task holds about ``shard_rows`` seekers and as many members at most. These three affect only
-    the speed. Ties go to the lower country code and year.
+    A task holds about ``shard_rows`` seekers and as many members at most. These three don't affect
+    an exact search's result. Ties go to the lower country code and year.
+
+    With a ``recall`` below 1, at least that share of the true matches is found for a sample of up
+    to ``trial_rows`` profiles, and so about as much for all. Every profile is still indexed and
+    gets its full number of matches, with their true distances.
     """
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1")
     vectors, search = checkpointed(vectors), _Search(count, width, list_rows, shard_rows)
     if vectors.isEmpty():
         best = vectors.sparkSession.createDataFrame([], f"{_MATCHES}, position int")
     else:
-        best = _search(vectors, _build_index(vectors, search), search)
+        index = _build_index(vectors, search)
+        if recall < 1:
+            trial = checkpointed(vectors.orderBy(_shuffled()).limit(trial_rows))
+            search = _with_horizons(trial, index, search, recall)
+        best = _search(vectors, index, search)
     distance = (F.sqrt("squared") / 100).alias("distance")
     return best.select(*COUNTRY_YEAR, "position", "match_code", "match_year", distance)
 
 
-def similar_profiles(scored: ScoredPanel, count: int = 5, min_cells: int = 60) -> DataFrame:
+def similar_profiles(
+    scored: ScoredPanel, count: int = 5, min_cells: int = 60, recall: float = 1.0
+) -> DataFrame:
     """The closest analogues of each well-covered country-year. A missing score counts as 50."""
     axes = Axes.of(scored)
 
@@ -294,4 +371,4 @@ def similar_profiles(scored: ScoredPanel, count: int = 5, min_cells: int = 60) -
             yield batch.select(COUNTRY_YEAR).append_column("vector", filled)
 
     profiles = gather(scored, axes).where(F.size("cells") >= min_cells)
-    return nearest_vectors(profiles.mapInArrow(densify, _VECTORS), count)
+    return nearest_vectors(profiles.mapInArrow(densify, _VECTORS), count, recall=recall)

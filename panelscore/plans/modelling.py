@@ -99,10 +99,14 @@ def approx_profile_analogues(
     location: str | None = None,
     config: ScoringConfig = DEFAULT,
     count: int = 5,
+    recall: float = 0.95,
 ) -> DataFrame:
-    """For each well-covered country-year, find other countries' years that look most alike."""
+    """For each well-covered country-year, find other countries' years that look most alike.
+
+    ``recall`` is the share of the truly nearest to be found; 1 makes the search exact.
+    """
     scored = scores_for(spark, data_dir, location, config)
-    return analogues.similar_profiles(scored, count, min_cells=config.good_count)
+    return analogues.similar_profiles(scored, count, min_cells=config.good_count, recall=recall)
 
 
 def unusual_profiles(

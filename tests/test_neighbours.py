@@ -15,6 +15,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     frame,
+    recorded_stages,
     run_sql,
     sample_folder,
 )
@@ -96,3 +97,26 @@ def test_analogues_are_exact_however_narrow_the_first_search(spark, dimensions,
         expected += [(*key, position, *match) for position, match in enumerate(foreign[:5], 1)]
     matches = nearest_vectors(vectors, width=1, list_rows=8, shard_rows=200)
     assert sorted(map(tuple, matches.drop("distance").collect())) == expected
+
+
+def test_a_recall_target_is_met_beyond_its_sample_and_saves_work(spark):
+    spreads = 3000 / np.arange(1, 25) ** 0.7
+    points = (np.random.default_rng(0).normal(size=(5000, 24)) * spreads).astype(int)
+    keys = [(f"C{n // 4:04d}", 2020 + n % 4) for n in range(len(points))]
+    rows = [(*key, point.tolist()) for key, point in zip(keys, points)]
+    vectors = frame(spark, "country_code string, year int, vector array<int>", rows)
+    reached, shuffled = {}, {}
+    for recall in (1, 0.95):
+        with recorded_stages(spark) as stages:
+            matches = nearest_vectors(vectors, width=2, list_rows=8, recall=recall, trial_rows=300)
+            reached[recall] = recall_of(matches, keys, points / 100)
+        shuffled[recall] = sum(stage.shuffleWriteRecords() for stage in stages)
+    assert reached[1] == 1 and 0.93 < reached[0.95] < 1
+    assert shuffled[0.95] < 0.85 * shuffled[1]
+
+
+@pytest.mark.parametrize("countries", [0, 1, 3, 40])
+def test_a_recall_target_among_few_and_identical_profiles(spark, countries):
+    rows = [(f"C{n}", 2025, [5000, 5000]) for n in range(countries)]
+    vectors = frame(spark, "country_code string, year int, vector array<int>", rows)
+    assert nearest_vectors(vectors, recall=0.9).count() == countries * min(5, countries - 1)
