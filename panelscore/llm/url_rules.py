@@ -116,10 +116,11 @@ def _range_join(keys: DataFrame, rules: DataFrame) -> DataFrame:
 
     path_part = F.when(_covers_domain(), "").otherwise(F.concat(F.lit("?"), "path"))
     prefix = F.concat(F.array_join(_reversed_labels(), "."), F.lit("."), path_part)
+    keys = keys.withColumn("key_range", _range_of(F.col("key"), bounds))
     return (
         rules.select(prefix.alias("key"), "host", "path", "verdict")
-        .unionByName(keys, allowMissingColumns=True)
         .withColumn("key_range", F.explode(ranges_under("key")))
+        .unionByName(keys, allowMissingColumns=True)
         .repartitionById(len(bounds) + 1, "key_range")
         .sortWithinPartitions("key")
         .drop("key_range")
@@ -127,6 +128,18 @@ def _range_join(keys: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _range_of(key: Column, bounds: list[str]) -> Column:
+    """How many of the sorted bounds don't exceed the key, by binary search."""
+    listed = F.lit(bounds).cast("array<string>")
+    steps = F.lit([2**bit for bit in range(len(bounds).bit_length(), -1, -1)])
+
+    def advance(passed: Column, step: Column) -> Column:
+        ahead = passed + step
+        return F.when(F.try_element_at(listed, ahead) <= key, ahead).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Walk over sorted rules, which have a verdict, and keys, which have none."""
     stack: list[tuple[str, str, str, str]] = []
