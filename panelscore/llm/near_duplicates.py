@@ -11,6 +11,9 @@
 4. Pages on one template form a large cluster without being similar. A set's private shingles limit
    the size of any partner, its *reach*. Two sets that both exceed their own reach can't link, so
    such *aloof* sets never meet each other.
+5. If those pages come in several versions, they have no private shingles. So where many sets are
+   left to meet, each is first linked with its closest kin. The shingles that are private to such a
+   *family* then limit the reach of all its members.
 
 Shingles are compared by their 64-bit hashes, and whole sets by 128-bit ones.
 """
@@ -39,7 +42,12 @@ from panelscore.llm.arrays import (
 )
 from panelscore.llm.components import connected_components
 from panelscore.llm.partenum import PartEnum
-from panelscore.llm.shingles import count_private_shingles, shingled_chunks, stored_chunks
+from panelscore.llm.shingles import (
+    count_private_shingles,
+    count_shareable_shingles,
+    shingled_chunks,
+    stored_chunks,
+)
 from panelscore.operators.joins import join_lookup, join_salted, shuffle_tasks
 from panelscore.sources.scratch import spooled
 
@@ -47,6 +55,8 @@ _SHINGLES_PER_CHUNK = 2**16
 _SMALLEST_BLOCK = 2**13
 # A set weighs this much more than its size in a tile, which also bounds the number of sets there.
 _SET_OVERHEAD = 100
+# Copying sets to this many blocks costs about as much as finding their families first.
+_FEW_BLOCKS = 16
 
 
 def near_duplicate_components(
@@ -163,60 +173,107 @@ def _link(sets: DataFrame, scheme: PartEnum, largest_block: int) -> DataFrame:
     # A tile of two blocks is no more than a task's fair share.
     fair_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_tasks(sets)
     block = min(largest_block, max(_SMALLEST_BLOCK, fair_share // 2))
-    blocks = F.ceil(F.sum("weight") / block).alias("blocks")
-    large = spooled(members.groupBy("cluster").agg(blocks).filter("blocks > 2"))
+    large = _large_clusters(members, block)
     members = _with_reach(members, large, scheme, block)
 
-    tiled = _meeting_first_block(join_lookup(members, large, ["cluster"], "left"))
-    members = _relabel(members, _verify(tiled, scheme, block))
+    members = _relabel(members, _verify(_meeting_first_block(members, large), scheme, block))
     if not large.isEmpty():
-        in_large = join_lookup(members, large, ["cluster"], "left_semi")
-        tiled = _meeting_outsiders(in_large, block, largest_block)
-        members = _relabel(members, _verify(tiled, scheme, block))
+        unsettled = _outsider_blocks(_within(members, large), block, largest_block)
+        crowded = unsettled.filter(F.col("open_blocks") > _FEW_BLOCKS)
+        if not crowded.isEmpty():
+            members = _relabel(members, _kin_links(_within(members, crowded), scheme, block))
+            members = _with_family_reach(members, crowded, scheme, largest_block)
+            unsettled = _outsider_blocks(_within(members, large), block, largest_block)
+        members = _relabel(members, _verify(_meeting_outsiders(members, unsettled), scheme, block))
     return members.select("node", "label")
 
 
+def _large_clusters(members: DataFrame, block: int) -> DataFrame:
+    """Each ``cluster`` that is too much for one tile, with its number of ``blocks``."""
+    blocks = F.ceil(F.sum("weight") / block).alias("blocks")
+    return spooled(members.groupBy("cluster").agg(blocks).filter("blocks > 2"))
+
+
+def _within(members: DataFrame, clusters: DataFrame) -> DataFrame:
+    return join_lookup(members, clusters, ["cluster"], "left_semi")
+
+
+def _reach(shareable: Column, scheme: PartEnum) -> Column:
+    shared, whole = scheme.threshold.as_integer_ratio()
+    return div(shareable * (whole + shared), shared) - F.col("n_shingles")
+
+
 def _with_reach(members: DataFrame, large: DataFrame, scheme: PartEnum, block: int) -> DataFrame:
     """Add ``reach``, the size of the largest set that could link with each.
 
     A link needs an overlap in proportion to both sizes, and private shingles are no part of it.
     Those are counted within the ``large`` clusters, and taken to be none in the others.
     """
-    shared, whole = scheme.threshold.as_integer_ratio()
     shareable = F.col("n_shingles")
     if blocks := large.agg(F.sum("blocks")).first()[0]:
-        sets = join_lookup(members, large, ["cluster"], "left_semi")
-        sets = sets.select(F.col("node").alias("owner"), "shingles")
+        sets = _within(members, large).select(F.col("node").alias("owner"), "shingles")
         private = spooled(count_private_shingles(sets, stored_chunks, 1.0, blocks * block))
         members = join_lookup(members, private.withColumnRenamed("owner", "node"), ["node"], "left")
         shareable -= F.zeroifnull("private")
-    both_sizes = div(shareable * (whole + shared), shared)
-    return members.withColumn("reach", both_sizes - F.col("n_shingles")).drop("private")
+    return members.withColumn("reach", _reach(shareable, scheme)).drop("private")
 
 
-def _meeting_first_block(members: DataFrame) -> DataFrame:
-    """Tiles in which each of a cluster's ``blocks`` meets the first. Null blocks are one tile."""
+def _kin_links(members: DataFrame, scheme: PartEnum, block: int) -> DataFrame:
+    """Verified edges among the sets that share the most rare signatures, found in linear time."""
+    closest = (
+        _shared_signatures(members, scheme)
+        .groupBy(F.col("node").alias("a"), "first")
+        .agg(F.sum(1 / F.col("holders")).alias("kinship"))
+        .groupBy("a")
+        .agg(F.max_by("first", "kinship").alias("b"))
+    )
+    families = connected_components(closest).toDF("node", "cluster")
+    kin = join_lookup(members.drop("cluster"), families, ["node"])
+    return _verify(_meeting_first_block(kin, _large_clusters(kin, block)), scheme, block)
+
+
+def _with_family_reach(
+    members: DataFrame, clusters: DataFrame, scheme: PartEnum, largest_block: int
+) -> DataFrame:
+    """Lower ``reach`` in some clusters to the largest partner that has another label.
+
+    The sets of a label that is too heavy for one tile count as strangers to each other.
+    """
+    sets = _within(members, clusters)
+    weights = sets.groupBy("label").agg(F.sum("weight").alias("heavy"))
+    heavy = spooled(weights.filter(F.col("heavy") > 2 * largest_block))
+    owner = F.when(F.isnull("heavy"), F.col("label")).otherwise(F.col("node"))
+    sets = join_lookup(sets, heavy, ["label"], "left").withColumn("owner", owner)
+    counts = sets.select("node", "owner").join(count_shareable_shingles(sets), "owner")
+    reach = F.least("reach", _reach(F.col("shareable"), scheme))
+    members = join_lookup(members, spooled(counts.drop("owner")), ["node"], "left")
+    return members.withColumn("reach", reach).drop("shareable")
+
+
+def _meeting_first_block(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Tiles in which each block of a ``large`` cluster meets the first. Others are one tile."""
+    members = join_lookup(members, large, ["cluster"], "left")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     first_meets_all = F.when(block == 0, F.sequence(F.lit(1), F.col("blocks") - 1))
     return members.withColumn("tile", F.explode(first_meets_all.otherwise(F.array(block))))
 
 
-def _meeting_outsiders(members: DataFrame, smallest_block: int, largest_block: int) -> DataFrame:
-    """Tiles in which the sets outside a cluster's main group meet that group and each other.
+def _is_aloof() -> Column:
+    return F.col("n_shingles") > F.col("reach")
 
-    A cluster's blocks are numbered through: the open outsiders, the aloof ones, the main group.
-    """
-    is_aloof = F.col("n_shingles") > F.col("reach")
+
+def _outsider_blocks(members: DataFrame, smallest_block: int, largest_block: int) -> DataFrame:
+    """Each cluster with sets outside its ``main`` group, and how many blocks each kind fills."""
     main = F.max(F.struct("weight", "label", "aloof"))
     inside, total, aloof = main["weight"], F.sum("weight"), F.sum("aloof") - main["aloof"]
     # Larger blocks are copied less often, so they are as large as still gives every task work.
     spreading = F.sqrt((total - inside) / shuffle_tasks(members) * total / 2)
     size = F.least(F.greatest(spreading, F.lit(smallest_block)), F.lit(largest_block))
-    unsettled = spooled(
+    return spooled(
         members.groupBy("cluster", "label")
         .agg(
             F.sum("weight").alias("weight"),
-            F.sum(F.when(is_aloof, F.col("weight")).otherwise(0)).alias("aloof"),
+            F.sum(F.when(_is_aloof(), F.col("weight")).otherwise(0)).alias("aloof"),
         )
         .groupBy("cluster")
         .agg(
@@ -227,6 +284,13 @@ def _meeting_outsiders(members: DataFrame, smallest_block: int, largest_block: i
         )
         .filter("open_blocks + aloof_blocks > 0")
     )
+
+
+def _meeting_outsiders(members: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Tiles in which the sets outside a cluster's main group meet that group and each other.
+
+    A cluster's blocks are numbered through: the open outsiders, the aloof ones, the main group.
+    """
     in_main, opens = F.col("label") == F.col("main"), F.col("open_blocks")
     others = opens + F.col("aloof_blocks")
     last = others + F.col("main_blocks") - 1
@@ -236,13 +300,13 @@ def _meeting_outsiders(members: DataFrame, smallest_block: int, largest_block: i
 
     block = (
         F.when(in_main, others + drawn("main_blocks"))
-        .when(is_aloof, opens + drawn("aloof_blocks"))
+        .when(_is_aloof(), opens + drawn("aloof_blocks"))
         .otherwise(drawn("open_blocks"))
     )
     # Counting on from the last block leads round to the open ones.
     partners = (
         F.when(in_main, F.sequence(F.lit(0), others - 1))
-        .when(is_aloof, F.sequence(others, last + opens))
+        .when(_is_aloof(), F.sequence(others, last + opens))
         .otherwise(F.sequence(F.lit(0), last))
     )
     return (
@@ -254,24 +318,36 @@ def _meeting_outsiders(members: DataFrame, smallest_block: int, largest_block: i
     )
 
 
-def _candidate_edges(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Edges from each set to the first holder of each of its telling signatures."""
+def _set_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, end in chunk_bounds(batch["n_shingles"].to_numpy(), _SHINGLES_PER_CHUNK):
+            yield batch[first:end]
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end in chunk_bounds(batch["n_shingles"].to_numpy(), _SHINGLES_PER_CHUNK):
-                yield batch[first:end]
+
+def _shared_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Each set's signatures that others have too, with their ``holders`` and the ``first`` one."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in _set_chunks(batches):
             counts = scheme.signature_counts(chunk["n_shingles"].to_numpy())
             signatures = scheme.signatures(*flat_values(chunk["shingles"], np.uint64))
             signed = chunk.select(["node", "n_shingles"]).take(owners_of(counts))
             signed = signed.append_column("slot", ranges(0, counts))
             yield signed.append_column("signature", signatures.view(np.int64))
 
+    signed = sets.select("node", "n_shingles", "shingles").mapInArrow(
+        sign, "node long, n_shingles long, slot long, signature long"
+    )
+    tallies = F.count("*").alias("holders"), F.min("node").alias("first")
+    shared = spooled(signed.groupBy("signature").agg(*tallies).filter("holders > 1"))
+    return join_salted(signed, shared, ["signature"])
+
+
+def _candidate_edges(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Edges from each set to the first holder of each of its telling signatures."""
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in _set_chunks(batches):
             sizes = chunk["n_shingles"].to_numpy()
             counts = scheme.signature_counts(sizes)
             slots, *known = (field.to_numpy() for field in chunk["shared"].flatten().flatten())
@@ -283,13 +359,8 @@ def _candidate_edges(sets: DataFrame, scheme: PartEnum) -> DataFrame:
             edges = pa.table({"a": nodes[telling], "b": firsts[telling]})
             yield from edges.group_by(["a", "b"], use_threads=False).aggregate([]).to_batches()
 
-    signed = sets.select("node", "n_shingles", "shingles").mapInArrow(
-        sign, "node long, n_shingles long, slot long, signature long"
-    )
-    tallies = F.count("*").alias("holders"), F.min("node").alias("first")
-    shared = spooled(signed.groupBy("signature").agg(*tallies).filter("holders > 1"))
     return (
-        join_salted(signed, shared, ["signature"])
+        _shared_signatures(sets, scheme)
         .groupBy("node", "n_shingles")
         .agg(F.collect_list(F.struct("slot", "holders", "first")).alias("shared"))
         .mapInArrow(choose, "a long, b long")

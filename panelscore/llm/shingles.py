@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelscore.llm.arrays import (
     GOLDEN,
@@ -23,6 +24,7 @@ from panelscore.llm.arrays import (
     window_hashes,
 )
 from panelscore.llm.texts import CHUNK_BYTES, hashed_words, text_chunks
+from panelscore.sources.scratch import spooled
 
 _FEWEST_BUCKETS = 256
 _SHINGLES_PER_BUCKET = 2**19
@@ -37,6 +39,14 @@ def sorted_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return values
 
 
+def distinct_within(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every piece as a sorted set, and the offsets of the sets."""
+    values = sorted_within(values, offsets)
+    distinct = opens_run(values)
+    distinct[offsets[:-1][np.diff(offsets) > 0]] = True
+    return values[distinct], offsets_of(piece_sums(distinct, offsets))
+
+
 def shingle_sets(
     words: np.ndarray, offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -49,10 +59,7 @@ def shingle_sets(
     padded = np.insert(words, np.repeat(offsets[1:], lacking), GOLDEN)
     windows = np.maximum(counts + lacking - width + 1, 0)
     starts, bounds = offsets_of(counts + lacking)[:-1], offsets_of(windows)
-    shingles = sorted_within(mix64(window_hashes(padded, width)[ranges(starts, windows)]), bounds)
-    distinct = opens_run(shingles)
-    distinct[bounds[:-1][windows > 0]] = True
-    return shingles[distinct], offsets_of(piece_sums(distinct, bounds))
+    return distinct_within(mix64(window_hashes(padded, width)[ranges(starts, windows)]), bounds)
 
 
 def shingled_chunks(
@@ -106,6 +113,32 @@ def count_private_shingles(
     return by_bucket(counted).mapInArrow(_add_up, "owner long, private long")
 
 
+def count_shareable_shingles(sets: DataFrame) -> DataFrame:
+    """An upper bound on how many ``shingles`` of all an ``owner``'s sets other owners have too.
+
+    It comes as ``shareable``, for each owner with any shingles of its own. The sets of one owner
+    are united in one task, so together they must be of a bounded size.
+    """
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "owner", "bytes", CHUNK_BYTES):
+            shingles, offsets = flat_values(rows["shingles"], np.uint64)
+            runs = run_offsets(rows["owner"].to_numpy())
+            shingles, offsets = distinct_within(shingles, offsets[runs])
+            owners = rows.select(["owner"]).take(runs[:-1]).append_column("size", np.diff(offsets))
+            yield owners.append_column("shingles", binary_array(shingles, offsets))
+
+    unions = spooled(
+        sets.select("owner", "shingles", F.octet_length("shingles").alias("bytes"))
+        .repartition("owner")
+        .sortWithinPartitions("owner")
+        .mapInArrow(unite, "owner long, size long, shingles binary")
+    )
+    total = unions.agg(F.sum("size")).first()[0] or 0
+    private = count_private_shingles(unions.drop("size"), stored_chunks, 1.0, total)
+    return unions.join(private, "owner").selectExpr("owner", "size - private as shareable")
+
+
 def _parcels(buckets: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket, with its owners and their 32-bit values as packed arrays."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")

@@ -84,6 +84,28 @@ def test_pages_on_one_template_are_not_copied_to_every_block(spark):
     assert max(stage.shuffleWriteBytes() for stage in stages) < 3 * all_sets
 
 
+def test_links_between_families_on_one_template_are_all_found(spark):
+    template = prose(0, 100)
+    pages = [f"{template} {prose(seed, 17 + seed % 14)}" for seed in range(1, 150)]
+    texts = [*pages, *(f"{page} v2" for page in pages), *(f"{pages[9]} v{n}" for n in range(40))]
+    texts += [reworded(page, 1, 0) for page in pages[:40:4]] + [f"{template} {prose(999, 14)}"]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows)
+    assert 100 < len({component for *_, component in expected}) < 140
+    components = near_duplicate_components(documents(spark, rows), block_shingles=2000)
+    assert bag(components) == bag(expected)
+
+
+def test_versions_of_pages_on_one_template_are_not_copied_to_every_block(spark):
+    template = prose(0, 400)
+    rows = [(n, f"{template} {prose(n // 3, 75)} v{n % 3}") for n in range(3, 3003)]
+    with recorded_stages(spark) as stages:
+        groups = near_duplicate_components(documents(spark, rows), block_shingles=2**14)
+        assert groups.where("component_id = doc_id - doc_id % 3").count() == 3000
+    all_sets = 3000 * 472 * 8
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 3 * all_sets
+
+
 def test_short_texts_that_crowd_a_few_signatures(spark):
     texts = [f"{prose(seed % 2, 10 + seed % 3)} x{seed}" for seed in range(300)]
     rows = list(enumerate(texts))
