@@ -205,3 +205,18 @@ def test_odd_documents(spark):
         for doc_id, text in rows
     )
     assert pseudonymize(documents(spark, []), KEY).isEmpty()
+
+
+def test_planted_entities_are_replaced_as_on_a_single_machine(spark, as_if_large):
+    surnames = {"latin": "Quibblezork", "cyrillic": "Выдумщиков", "greek": "Φανταστικος"}
+    planted, texts = [], []
+    for n, (script, gender) in enumerate(list(GIVEN_NAMES) * 20):
+        name = f"{GIVEN_NAMES[script, gender].split()[n % 7]} {surnames[script]}"
+        planted.append((script, gender))
+        texts.append(f"{name} {prose(n, 30)}, +1 (017) 555-01{n % 50:02d} or 000-12-34{n % 9:02d}.")
+    result = dict(pseudonymize(documents(spark, enumerate(texts)), KEY, None).collect())
+    assert result == {n: replaced(text) for n, text in enumerate(texts)}
+    for n, kind in enumerate(planted):
+        given, surname, *_ = result[n].split()
+        assert given in GIVEN_NAMES[kind].split()
+        assert not {given, surname} & set(texts[n].split())
