@@ -27,8 +27,7 @@ from panelscore.plans import (
     updates,
 )
 from panelscore.session import build_session
-from panelscore.sources.inputs import Inputs
-from panelscore.sources.schemas import SCHEMAS
+from panelscore.sources.inputs import Inputs, read_delivery
 from panelscore.sources.warehouse import Warehouse
 from panelscore.stages.publishing import published_method
 from panelscore.streaming import corrections, releases
@@ -58,9 +57,12 @@ _PUBLISHING_JOBS = {
     "year_reload",
     "revision_merge",
     "incremental_rescore",
-}
+} - {"override_preview"}
+# Options that name a delivery, and the table whose columns it has.
+_DELIVERIES = {"batch": "revisions", "overrides": "direction_overrides", "metadata": "series_meta"}
 # The parameter that takes each option.
-_PARAMETERS = {"warehouse": "location", "database": "database", "set": "config", "batch": "batch"}
+_PARAMETERS = {"warehouse": "location", "database": "database", "set": "config"}
+_PARAMETERS |= {option: option for option in _DELIVERIES}
 
 STREAMS = {
     "ingest_lines": releases.ingest_files,
@@ -102,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     maintain = commands.add_parser("maintain", parents=[shared], help="work on what is published")
     maintain.add_argument("job", choices=TASKS, metavar="TASK")
     maintain.add_argument("--warehouse", required=True, help="the folder of stored tables")
-    maintain.add_argument("--batch", help="a Parquet file or folder of revisions")
+    for option, table in _DELIVERIES.items():
+        maintain.add_argument(f"--{option}", help=f"a Parquet or CSV file or folder of {table}")
     for command in (run, maintain):
         command.add_argument("--database", help="a catalog database in which to keep the views")
         command.add_argument("--output", help="a new folder for the result; else rows are shown")
@@ -136,8 +139,9 @@ def _misuse(args: argparse.Namespace) -> str | None:
             return f"{name} has no use for --{option}"
     if name in TASKS and args.data:
         return f"{name} has no use for --data"
-    if "batch" in parameters and not args.batch:
-        return f"{name} needs --batch"
+    for option in ("batch", "overrides"):
+        if name in TASKS and option in parameters and not getattr(args, option):
+            return f"{name} needs --{option}"
     if name in _PUBLISHING_JOBS and not args.warehouse:
         return f"{name} needs --warehouse, or nobody could find what it stores"
     reads_warehouse_alone = name in reports.__all__ and args.warehouse
@@ -155,8 +159,12 @@ def _run(spark: SparkSession, args: argparse.Namespace, config: ScoringConfig) -
 def _maintain(spark: SparkSession, args: argparse.Namespace, _: ScoringConfig) -> None:
     task = TASKS[args.job]
     config = parse_config(args.set, published_method(Warehouse(spark, args.warehouse)))
-    batch = args.batch and spark.read.schema(SCHEMAS["revisions"]).parquet(args.batch)
-    options = _accepted(task, database=args.database, config=config, batch=batch)
+    deliveries = {
+        option: read_delivery(spark, path, table)
+        for option, table in _DELIVERIES.items()
+        if (path := getattr(args, option))
+    }
+    options = _accepted(task, database=args.database, config=config, **deliveries)
     _deliver(task(spark, args.warehouse, **options), args.output)
 
 

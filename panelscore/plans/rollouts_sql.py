@@ -42,6 +42,12 @@ OVERRIDE_ROLLOUT_SQL = f"""
     FROM ({_state_sql("old", INFERRED_DIRECTIONS_SQL)})
     JOIN ({_state_sql("new", DIRECTIONS_SQL)}) USING (country_code, year)"""
 
+OVERRIDE_RESTATEMENTS_SQL = f"""
+    SELECT country_code, year, old_score, new_score, new_score - old_score AS score_change,
+           old_tier, new_tier
+    FROM ({OVERRIDE_ROLLOUT_SQL})
+    WHERE old_score IS DISTINCT FROM new_score OR old_tier IS DISTINCT FROM new_tier"""
+
 
 def _corrected_state_sql(batch_no: int, known: str) -> str:
     return f"""(

@@ -19,6 +19,15 @@ _CSV_IMPORT = "wide_import.csv"
 log = logging.getLogger(__name__)
 
 
+def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Rows of the table ``name``, from CSV with a header if the path says so, or from Parquet."""
+    if not path.endswith(".csv"):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name == "series_meta":
+        return csv_files.read_metadata_csv(spark, path)
+    return csv_files.read_headed_csv(spark, path, SCHEMAS[name])
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder with each table as ``<name>.parquet`` or ``<name>.csv``: a file, or many in one."""
@@ -49,11 +58,7 @@ class Inputs:
         path = f"{self._folder.location}/{entry}"
         if name == "wide_import":
             return self._read_release(path)
-        if entry == "series_meta.csv":
-            return csv_files.read_metadata_csv(self.spark, path)
-        if path.endswith(".csv"):
-            return csv_files.read_headed_csv(self.spark, path, SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return read_delivery(self.spark, path, name)
 
     @cached_property
     def malformed_import_lines(self) -> DataFrame | None:

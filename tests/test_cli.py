@@ -42,6 +42,8 @@ def test_a_bad_constant_is_a_usage_error(assignment):
         ("maintain rescore --warehouse w --data d", "no use for --data"),
         ("maintain recover --warehouse w --batch b", "no use for --batch"),
         ("maintain apply_corrections --warehouse w", "needs --batch"),
+        ("maintain apply_rules --warehouse w --metadata m", "needs --overrides"),
+        ("maintain rescore --warehouse w --overrides o", "no use for --overrides"),
     ],
 )
 def test_options_that_do_not_suit_the_job_are_a_usage_error(capsys, arguments, complaint):
