@@ -7,8 +7,11 @@ from panelscore.operators import layout
 from panelscore.operators.joins import BROADCAST_LIMIT_SETTING, with_keys, without_keys
 from panelscore.plans import rollouts
 from panelscore.session import OPEN_FILES_SETTING, unsorted_writes
+from panelscore.sources.warehouse import Warehouse
+from panelscore.streaming.corrections import publish_corrections
+from panelscore.streaming.runner import arriving
 from tests.support import assert_same_rows, bag, recorded_stages, run_sql, settings, write_inputs
-from tests.test_corrections import batch
+from tests.test_corrections import assert_as_if_rebuilt, batch, published
 from tests.test_jobs_match_sql import STATED_RESULTS
 
 AREAS, INDICATORS, YEARS = range(20), range(200), range(2016, 2026)
@@ -73,3 +76,13 @@ def test_unsorted_writes_leave_the_session_as_it_was(spark):
 
 def test_batches_of_corrections_do_not_shuffle_the_panel(spark, folder):
     assert panel_shuffles(spark, rollouts.corrections_to_dashboard, folder) < 4
+
+
+def test_publishing_and_streaming_corrections_sort_the_panel_once(spark, folder, tmp_path):
+    spark.read.parquet(f"{folder}/revisions.parquet").write.parquet(landing := f"{tmp_path}/in")
+    with recorded_stages(spark) as stages:
+        location, _ = published(spark, folder, tmp_path / "warehouse")
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * ROWS
+    feed = arriving(spark, "revisions", landing)
+    publish_corrections(feed, Warehouse(spark, location)).awaitTermination()
+    assert_as_if_rebuilt(spark, location)
