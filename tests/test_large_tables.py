@@ -86,3 +86,7 @@ def test_publishing_and_streaming_corrections_sort_the_panel_once(spark, folder,
     feed = arriving(spark, "revisions", landing)
     publish_corrections(feed, Warehouse(spark, location)).awaitTermination()
     assert_as_if_rebuilt(spark, location)
+
+
+def test_a_release_and_corrections_reach_the_dashboard_in_one_sort(spark, folder):
+    assert panel_shuffles(spark, rollouts.release_to_dashboard, folder) < 2.9
