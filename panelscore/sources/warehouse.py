@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelscore.operators.keys import require_key
-from panelscore.operators.layout import clustered_by, gathered_by, partition_sizes
+from panelscore.operators.layout import clustered_by, gathered_by, is_large, partition_sizes
 from panelscore.session import concurrently, unsorted_writes
 from panelscore.sources import catalog_views, lineage
 from panelscore.sources.files import Folder
@@ -167,10 +167,13 @@ class Warehouse:
         return self.read(table)
 
     def seed(self, table: Table, rows: DataFrame) -> None:
-        """Start a table from these rows, unless it has been published already."""
+        """Start a table from these rows, unless it has been published already.
+
+        Many rows that need no clustering go to their partitions from the tasks that read them.
+        """
         if not self.has(table):
             with self.draft() as draft:
-                draft.replace(table, rows)
+                draft.replace(table, rows, arranged=not table.cluster_by and is_large(rows.count()))
 
     def writes(self, table: Table) -> set[str]:
         """The paths of the writes that the published table draws on."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelscore.operators import layout
 from panelscore.operators.joins import BROADCAST_LIMIT_SETTING, with_keys, without_keys
-from panelscore.plans import rollouts
+from panelscore.plans import rollouts, updates
 from panelscore.session import OPEN_FILES_SETTING, unsorted_writes
 from panelscore.sources.warehouse import Warehouse
 from panelscore.streaming.corrections import publish_corrections
@@ -90,3 +90,7 @@ def test_publishing_and_streaming_corrections_sort_the_panel_once(spark, folder,
 
 def test_a_release_and_corrections_reach_the_dashboard_in_one_sort(spark, folder):
     assert panel_shuffles(spark, rollouts.release_to_dashboard, folder) < 2.9
+
+
+def test_merging_revisions_shuffles_little_but_the_revised_cells(spark, folder):
+    assert panel_shuffles(spark, updates.revision_merge, folder) < 0.5
