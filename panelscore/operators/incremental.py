@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from panelscore.config import ScoringConfig
 from panelscore.functions.scores import in_baseline_years, in_scored_years, in_used_years
 from panelscore.operators.composite import COUNTS, TOTALS, added_up, pillar_sums
-from panelscore.operators.joins import join_lookup
-from panelscore.operators.layout import same_parts
+from panelscore.operators.joins import with_keys
+from panelscore.operators.layout import same_parts, spread
 from panelscore.operators.revisions import is_upsert, overlay, winning_revisions
 from panelscore.operators.scale import BOUNDS, indicator_bounds, year_tallies
 from panelscore.operators.scoring import ScoredPanel
@@ -43,7 +43,7 @@ class Batch:
     def _originals(self, cells: DataFrame) -> DataFrame:
         """The panel's rows of some cells."""
         panel = self.panel.where(same_parts(cells, ["indicator_code", "bucket"]))
-        return join_lookup(panel, cells.select(*CELL), CELL, "left_semi")
+        return with_keys(panel, cells.select(*CELL), CELL)
 
     @cached_property
     def signed_rows(self) -> DataFrame:
@@ -177,7 +177,9 @@ def rescored_rows(
     swaps = checkpointed(scale_changes(old_scale, new_scale))
     if swaps.isEmpty():
         return revised
-    moved = batch.revised_rows(swaps, in_scored_years(config))
+    # Stored by indicator, a country-year's rows are too far apart to be summed where they lie.
+    size = batch.panel.where(same_parts(swaps, ["indicator_code"])).count()
+    moved = spread(batch.revised_rows(swaps, in_scored_years(config)), COUNTRY_YEAR, size)
     return revised.unionByName(ScoredPanel(moved, swaps, config).rows())
 
 

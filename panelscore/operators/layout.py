@@ -28,6 +28,7 @@ _SMALL_TABLE_ROWS = 2_000_000
 # From there on Spark buffers and spills the rows on their way into the shuffle.
 _ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 500_000, 4_000_000
 _UNBUFFERED_TASKS = 200
+_SAMPLED_PER_TASK = 100
 
 
 def is_large(size: int) -> bool:
@@ -42,6 +43,26 @@ def tasks_for(rows: DataFrame, size: int) -> int:
     return max(cores, wanted, math.ceil(size / _MAX_ROWS_PER_TASK))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A filter for the keys that by a sample have more rows than a task should; None if none do."""
+    key = F.xxhash64(*keys)
+    sample = rows.sample(_SAMPLED_PER_TASK / _ROWS_PER_TASK, seed=0)
+    hot = sample.groupBy(key).count().where(F.col("count") > _SAMPLED_PER_TASK).collect()
+    return key.isin([value for value, _ in hot]) if hot else None
+
+
+def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Deal about ``size`` rows out by key, to as many tasks as can then group them in memory.
+
+    For groups that are small or scattered, where grouping before the shuffle would only fill memory
+    and spill. A grouping that includes the keys needs no second shuffle. Rows with a hot key are
+    left to be grouped where they lie.
+    """
+    if not is_large(size) or hot_keys(rows, keys) is not None:
+        return rows
+    return rows.repartition(tasks_for(rows, size), *keys)
+
+
 def range_sorted(rows: DataFrame, order: Order) -> DataFrame:
     """Sort rows across partitions, spreading even a long run of equal rows."""
     return (

@@ -159,7 +159,8 @@ def open_scores(draft: Draft, inputs: Inputs, config: ScoringConfig) -> None:
     steps = [partial(store, draft, inputs, config) for store in (_store_cells, _store_rules)]
     panel, _ = concurrently(draft.spark, *steps)
     draft.replace(tables.TALLIES, indicator_tallies(panel, config))
-    scored = ScoredPanel(panel, _store_scale(draft, config), config)
+    # The stored cells are the same rows, but sorted so that no two of a country-year lie together.
+    scored = ScoredPanel(inputs.read("observations"), _store_scale(draft, config), config)
     _store_scores(draft, incremental.opening_totals(scored), config)
 
 

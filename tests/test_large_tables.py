@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from panelscore.operators import layout
+from panelscore.operators import layout, revisions
+from panelscore.operators.incremental import Batch
 from panelscore.operators.joins import BROADCAST_LIMIT_SETTING, with_keys, without_keys
 from panelscore.plans import rollouts, updates
 from panelscore.session import OPEN_FILES_SETTING, unsorted_writes
+from panelscore.sources.inputs import Inputs
 from panelscore.sources.warehouse import Warehouse
 from panelscore.streaming.corrections import publish_corrections
 from panelscore.streaming.runner import arriving
@@ -94,3 +96,17 @@ def test_a_release_and_corrections_reach_the_dashboard_in_one_sort(spark, folder
 
 def test_merging_revisions_shuffles_little_but_the_revised_cells(spark, folder):
     assert panel_shuffles(spark, updates.revision_merge, folder) < 0.5
+
+
+def test_stored_scores_follow_corrections_of_a_large_panel(spark, folder):
+    assert panel_shuffles(spark, updates.incremental_rescore, folder) < 2
+
+
+def test_displaced_rows_are_found_without_shuffling_the_panel(spark, folder):
+    panel, feed = map(Inputs(spark, folder).read, ("observations", "revisions"))
+    winners = revisions.winning_revisions(feed).withColumn("bucket", F.lit(0))
+    changes = revisions.superseding(winners, ledger := winners.limit(0))
+    with recorded_stages(spark) as stages:
+        signed = Batch(panel.withColumn("bucket", F.lit(0)), ledger, changes).signed_rows
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < ROWS / 2
+    assert signed.where("weight < 0").count() == winners.count() + 1
