@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.functions.cells import is_blank, is_numeric, is_unreadable
-from panelscore.operators.layout import partition_sizes
+from panelscore.operators.layout import partition_sizes, spread
 from panelscore.sources.schemas import HEADER_MARKER, IDENTIFIERS, LINE_KEY, RELEASE_YEARS
 
 _YEAR_LABEL = re.compile(r"y?([0-9]{4})|\[([0-9]{4})\]")
@@ -102,6 +102,8 @@ def to_wide(panel: DataFrame) -> DataFrame:
     There are columns for the usual years of a release and for every other year of the panel.
     A cell with several values shows the greatest, as it does when a release is merged.
     """
-    years = sorted({*RELEASE_YEARS, *partition_sizes(panel, "year")} - {None})
+    sizes = partition_sizes(panel, "year")
+    years = sorted({*RELEASE_YEARS, *sizes} - {None})
     cells = [f"max(if(year = {year}, value, null)) as `{year_column(year)}`" for year in years]
-    return panel.groupBy(*IDENTIFIERS).agg(*map(F.expr, cells))
+    by_series = spread(panel, IDENTIFIERS, sum(sizes.values()))
+    return by_series.groupBy(*IDENTIFIERS).agg(*map(F.expr, cells))

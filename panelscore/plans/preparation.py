@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT, ScoringConfig
 from panelscore.operators import catalog, profiling, releases, reshape, timeseries
+from panelscore.operators.layout import spread
 from panelscore.plans.common import input_release, inputs_for
 from panelscore.session import concurrently
 from panelscore.sources import csv_files, tables
@@ -69,7 +70,8 @@ def wide_export(spark: SparkSession, data_dir: str, location: str | None = None)
     Every series and year is exported. Of conflicting values the greatest is shown, and reported.
     """
     panel = Inputs(spark, data_dir).read("observations")
-    cells = spooled(panel.groupBy(*IDENTIFIERS, "year").agg(*releases.value_range()))
+    by_series = spread(panel, IDENTIFIERS, panel.count())
+    cells = spooled(by_series.groupBy(*IDENTIFIERS, "year").agg(*releases.value_range()))
     conflicts = cells.where("least_value < value")
     Warehouse(spark, location).replace(tables.EXPORT_CONFLICT_REPORT, conflicts)
     return reshape.to_wide(cells)

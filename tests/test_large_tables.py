@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelscore.operators import layout, revisions
 from panelscore.operators.incremental import Batch
 from panelscore.operators.joins import BROADCAST_LIMIT_SETTING, with_keys, without_keys
-from panelscore.plans import rollouts, updates
+from panelscore.plans import preparation, rollouts, updates
 from panelscore.session import OPEN_FILES_SETTING, unsorted_writes
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.warehouse import Warehouse
@@ -18,6 +18,7 @@ from tests.test_jobs_match_sql import STATED_RESULTS
 
 AREAS, INDICATORS, YEARS = range(20), range(200), range(2016, 2026)
 ROWS = len(AREAS) * len(INDICATORS) * len(YEARS)
+ROWS_PER_TASK = 2000
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,7 @@ def folder(spark, tmp_path_factory):
 def large(spark, monkeypatch):
     """The panel counts as large, and its corrected cells as too many to broadcast."""
     monkeypatch.setattr(layout, "_SMALL_TABLE_ROWS", 1000)
+    monkeypatch.setattr(layout, "_ROWS_PER_TASK", ROWS_PER_TASK)
     with settings(spark, {BROADCAST_LIMIT_SETTING: 16_000}):
         yield
 
@@ -110,3 +112,15 @@ def test_displaced_rows_are_found_without_shuffling_the_panel(spark, folder):
         signed = Batch(panel.withColumn("bucket", F.lit(0)), ledger, changes).signed_rows
     assert sum(stage.shuffleWriteRecords() for stage in stages) < ROWS / 2
     assert signed.where("weight < 0").count() == winners.count() + 1
+
+
+def rows_per_grouping_task(spark, job, folder):
+    """Check a job's rows against its SQL, and tell a task's share of its largest shuffles."""
+    with recorded_stages(spark) as stages:
+        assert_same_rows(job(spark, folder), run_sql(folder, STATED_RESULTS[job]))
+    largest = [stage for stage in stages if stage.shuffleReadRecords() > ROWS / 2]
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in largest)
+
+
+def test_an_export_gets_more_tasks_as_the_panel_grows(spark, folder):
+    assert rows_per_grouping_task(spark, preparation.wide_export, folder) <= ROWS_PER_TASK
