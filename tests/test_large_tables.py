@@ -8,6 +8,7 @@ from panelscore.operators.incremental import Batch
 from panelscore.operators.joins import BROADCAST_LIMIT_SETTING, with_keys, without_keys
 from panelscore.plans import preparation, rollouts, updates
 from panelscore.session import OPEN_FILES_SETTING, unsorted_writes
+from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.warehouse import Warehouse
 from panelscore.streaming.corrections import publish_corrections
@@ -124,3 +125,33 @@ def rows_per_grouping_task(spark, job, folder):
 
 def test_an_export_gets_more_tasks_as_the_panel_grows(spark, folder):
     assert rows_per_grouping_task(spark, preparation.wide_export, folder) <= ROWS_PER_TASK
+
+
+def test_a_release_is_merged_in_one_shuffle_and_its_conflicts_are_reported(spark, folder, tmp_path):
+    assert panel_shuffles(spark, updates.release_upsert, folder) < 1.2
+    updates.release_upsert(spark, folder, str(tmp_path))
+    read = Warehouse(spark, str(tmp_path)).read
+    conflicts = [("A0", "I0", 2024, 6, 7), ("A0", "I0", 2025, 8, 9)]
+    assert bag(read(tables.CONFLICT_REPORT)) == bag(conflicts)
+    renamed = read(tables.LONG_PANEL).where("country_name = 'Alias'").select("year", "value")
+    assert bag(renamed) == bag([(1960, 1), (2024, 7), (2025, 9)])
+
+
+@pytest.mark.parametrize("kinds", [3, 5000], ids=["few", "too many"])
+def test_a_compact_shuffle_changes_no_row(spark, kinds):
+    name, note = f"string(nullif(id % {kinds}, 0)) as name", "if(id % 2 = 0, '', null) as note"
+    rows = spark.range(5000).selectExpr(name, "id", note)
+    shuffled = layout.shuffled_compactly(rows, ["name", "note"], lambda r: r.repartition("id"))
+    assert bag(shuffled) == bag(rows)
+
+
+def test_a_release_is_merged_where_a_few_cells_hold_most_rows(spark, tmp_path):
+    # These rows are made up for the test.
+    panel = [("Area", "ABB"[n % 3], "Trees", "I1", 2025, n % 5) for n in range(15_000)]
+    release = [(f"Area {n % 2}", "A", "Trees", "I1", *[None] * 65, str(n)) for n in range(5000)]
+    folder = write_inputs(tmp_path / "inputs", observations=panel, wide_import=release)
+    merged = updates.release_upsert(spark, folder, str(tmp_path))
+    assert_same_rows(merged, run_sql(folder, STATED_RESULTS[updates.release_upsert]))
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert bag(warehouse.read(tables.CONFLICT_REPORT)) == bag([("A", "I1", 2025, 0, 4999)])
+    assert len(warehouse.read(tables.LONG_PANEL).inputFiles()) > 2
