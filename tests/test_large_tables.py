@@ -155,3 +155,7 @@ def test_a_release_is_merged_where_a_few_cells_hold_most_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     assert bag(warehouse.read(tables.CONFLICT_REPORT)) == bag([("A", "I1", 2025, 0, 4999)])
     assert len(warehouse.read(tables.LONG_PANEL).inputFiles()) > 2
+
+
+def test_restating_scores_does_not_shuffle_the_panel(spark, folder):
+    assert panel_shuffles(spark, updates.score_restatements, folder) < 0.5
