@@ -159,3 +159,7 @@ def test_a_release_is_merged_where_a_few_cells_hold_most_rows(spark, tmp_path):
 
 def test_restating_scores_does_not_shuffle_the_panel(spark, folder):
     assert panel_shuffles(spark, updates.score_restatements, folder) < 0.5
+
+
+def test_a_preview_of_overrides_sorts_the_panel_once(spark, folder):
+    assert panel_shuffles(spark, rollouts.override_preview, folder) < 1.5
