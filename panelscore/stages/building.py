@@ -22,6 +22,7 @@ from panelscore.operators.scoring import ScoredPanel, as_normalized, stored_tota
 from panelscore.session import concurrently
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import CELL
 from panelscore.sources.scratch import checkpointed
 from panelscore.sources.warehouse import Draft, Table, Warehouse
 from panelscore.stages.ledger import forget_corrections
@@ -196,6 +197,22 @@ def scores_keep_layout(draft: Draft, panel: Panel, scale: DataFrame) -> bool:
     return clustered and is_large(draft.read(panel).count()) and fits_broadcast(scale)
 
 
+def _scored_in_order(
+    draft: Draft, panel: Panel, scale: DataFrame, sizes: dict[int, int], config: ScoringConfig
+) -> DataFrame:
+    """A panel's scored rows in the normalized table's layout.
+
+    Many rows are scored after the sort, which then needn't carry their bounds and scores.
+    """
+    scored = ScoredPanel(_rows_of(draft, panel), scale, config).rows()
+    if scores_keep_layout(draft, panel, scale):
+        return scored
+    if is_large(sum(sizes.values())) and fits_broadcast(scale):
+        narrow = scored.select("country_name", *CELL, "value", "esg_category")
+        return ScoredPanel(tables.NORMALIZED.arrange(narrow, sizes), scale, config).rows()
+    return tables.NORMALIZED.arrange(scored, sizes)
+
+
 def store_normalized(
     draft: Draft, panel: Panel, config: ScoringConfig, *then: Callable[[], None]
 ) -> None:
@@ -207,9 +224,7 @@ def store_normalized(
     by_year = draft.read(tables.YEAR_TALLIES).coalesce(1)
     count_years = by_year.groupBy("year").sum("total_records").collect
     scale, sizes = concurrently(draft.spark, partial(stored_scale, draft), count_years)
-    scored = ScoredPanel(_rows_of(draft, panel), scale, config).rows()
-    if not scores_keep_layout(draft, panel, scale):
-        scored = tables.NORMALIZED.arrange(scored, dict(sizes))
+    scored = _scored_in_order(draft, panel, scale, dict(sizes), config)
     draft.replace(tables.NORMALIZED, as_normalized(scored), arranged=True)
     trace_normalized(draft, panel)
 

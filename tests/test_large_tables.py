@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelscore.operators import layout, revisions
 from panelscore.operators.incremental import Batch
 from panelscore.operators.joins import BROADCAST_LIMIT_SETTING, with_keys, without_keys
-from panelscore.plans import preparation, rollouts, updates
+from panelscore.plans import preparation, rollouts, scoring, updates
 from panelscore.session import OPEN_FILES_SETTING, unsorted_writes
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
@@ -163,3 +163,15 @@ def test_restating_scores_does_not_shuffle_the_panel(spark, folder):
 
 def test_a_preview_of_overrides_sorts_the_panel_once(spark, folder):
     assert panel_shuffles(spark, rollouts.override_preview, folder) < 1.5
+
+
+def test_bounds_and_scores_are_added_after_the_sort(spark, folder, monkeypatch):
+    def shuffled_bytes():
+        with recorded_stages(spark) as stages:
+            rows = scoring.normalized_scores(spark, folder)
+        assert_same_rows(rows, run_sql(folder, STATED_RESULTS[scoring.normalized_scores]))
+        return max(stage.shuffleWriteBytes() for stage in stages)
+
+    narrow = shuffled_bytes()
+    monkeypatch.setattr(layout, "_SMALL_TABLE_ROWS", 2 * ROWS)
+    assert narrow < 0.9 * shuffled_bytes()
