@@ -83,11 +83,15 @@ def shuffled_compactly(
     return restored.select("*", "_entry.*").select(rows.columns)
 
 
-def range_sorted(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort rows across partitions, spreading even a long run of equal rows."""
+def range_sorted(rows: DataFrame, order: Order, size: int = 0) -> DataFrame:
+    """Sort rows across partitions, spreading even a long run of equal rows.
+
+    Given their expected ``size``, many rows get as many tasks as can sort them in memory.
+    """
+    tasks = [tasks_for(rows, size)] if is_large(size) else []
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*tasks, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )
@@ -104,7 +108,7 @@ def clustered_by(
     """
     order = [name for name in (column, *keys) if name]
     if sizes is None or max(sizes.values(), default=0) > _MIN_ROWS_PER_FILE:
-        return range_sorted(rows, order)
+        return range_sorted(rows, order, sum(sizes.values()) if sizes else 0)
     return rows.hint("rebalance", column).sortWithinPartitions(*order)
 
 

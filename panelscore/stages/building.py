@@ -16,7 +16,7 @@ from panelscore.operators import catalog, reshape, summaries
 from panelscore.operators.audits import oversized_numbers
 from panelscore.operators.composite import with_composite_and_tier
 from panelscore.operators.joins import fits_broadcast
-from panelscore.operators.layout import is_large
+from panelscore.operators.layout import is_large, partition_sizes, shuffled_compactly
 from panelscore.operators.scale import build_scale, measure_indicators, year_tallies
 from panelscore.operators.scoring import ScoredPanel, as_normalized, stored_totals
 from panelscore.session import concurrently
@@ -102,7 +102,13 @@ def store_clustered_panel(draft: Draft, rows: DataFrame) -> None:
     """Replace the long panel by these rows, categorized by the stored lookup."""
     forget_corrections(draft)
     categorized = catalog.with_category(rows, draft.read(tables.CATEGORIES))
-    draft.replace(tables.CLUSTERED_PANEL, categorized)
+    sizes = partition_sizes(rows, "year")
+    arrange = partial(tables.CLUSTERED_PANEL.arrange, sizes=sizes)
+    if is_large(sum(sizes.values())):
+        arranged = shuffled_compactly(categorized, ["indicator_name", "indicator_code"], arrange)
+    else:
+        arranged = tables.CLUSTERED_PANEL.arrange(categorized)
+    draft.replace(tables.CLUSTERED_PANEL, arranged, arranged=True)
 
 
 def store_categories(draft: Draft, metadata: DataFrame, config: ScoringConfig) -> None:

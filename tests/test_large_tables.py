@@ -175,3 +175,12 @@ def test_bounds_and_scores_are_added_after_the_sort(spark, folder, monkeypatch):
     narrow = shuffled_bytes()
     monkeypatch.setattr(layout, "_SMALL_TABLE_ROWS", 2 * ROWS)
     assert narrow < 0.9 * shuffled_bytes()
+
+
+def test_rescoring_a_clustered_panel_does_not_sort_it_again(spark, folder):
+    assert panel_shuffles(spark, rollouts.stored_panel_rescore, folder) < 1.9
+
+
+def test_a_sort_gets_more_tasks_as_its_rows_grow(spark):
+    rows = layout.range_sorted(spark.range(ROWS), ["id"], ROWS)
+    assert rows.select(F.spark_partition_id()).distinct().count() == ROWS // ROWS_PER_TASK
