@@ -99,7 +99,7 @@ def observations_categorized(
         )
         categories = draft.read(tables.CATEGORIES)
         categorized = catalog.with_category(draft.read(tables.UPDATED_PANEL), categories)
-        draft.replace(tables.UPDATED_PANEL, categorized, arranged=True)
+        draft.replace(draft.as_stored(tables.UPDATED_PANEL), categorized, arranged=True)
     return draft.read(tables.CATEGORIZED_PANEL)
 
 

@@ -184,3 +184,9 @@ def test_rescoring_a_clustered_panel_does_not_sort_it_again(spark, folder):
 def test_a_sort_gets_more_tasks_as_its_rows_grow(spark):
     rows = layout.range_sorted(spark.range(ROWS), ["id"], ROWS)
     assert rows.select(F.spark_partition_id()).distinct().count() == ROWS // ROWS_PER_TASK
+
+
+def test_a_panel_is_categorized_where_it_lies(spark, folder, tmp_path):
+    assert panel_shuffles(spark, preparation.observations_categorized, folder) < 0.1
+    preparation.observations_categorized(spark, folder, str(tmp_path))
+    assert not Warehouse(spark, str(tmp_path)).draft().is_clustered(tables.LONG_PANEL)
