@@ -190,3 +190,8 @@ def test_a_panel_is_categorized_where_it_lies(spark, folder, tmp_path):
     assert panel_shuffles(spark, preparation.observations_categorized, folder) < 0.1
     preparation.observations_categorized(spark, folder, str(tmp_path))
     assert not Warehouse(spark, str(tmp_path)).draft().is_clustered(tables.LONG_PANEL)
+
+
+def test_a_rollout_sorts_in_more_tasks_as_the_panel_grows(spark, folder, monkeypatch):
+    monkeypatch.setattr(layout, "_MIN_ROWS_PER_FILE", ROWS_PER_TASK)
+    assert rows_per_grouping_task(spark, rollouts.override_rollout, folder) <= ROWS_PER_TASK
