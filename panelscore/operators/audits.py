@@ -12,6 +12,7 @@ from panelscore.functions.scores import in_scored_years
 from panelscore.operators.catalog import classify_topics
 from panelscore.operators.joins import join_lookup
 from panelscore.operators.keys import all_filled, key_problems
+from panelscore.operators.layout import spread
 from panelscore.operators.ranking import exact_percentiles, first_per_group
 from panelscore.operators.scale import BOUNDS
 from panelscore.operators.scoring import shown
@@ -34,7 +35,7 @@ def broken_keys(
         "category_lookup": key_problems(series.select(*code, "esg_category").distinct(), code),
         "direction_table": key_problems(series.where(all_filled(code)), code),
         "country_year_scores": key_problems(names, COUNTRY_YEAR),
-        "observations": key_problems(panel, CELL),
+        "observations": key_problems(spread(panel, SERIES, panel.count()), CELL),
     }
     found = _stacked(rows.withColumn("check_name", F.lit(name)) for name, rows in checks.items())
     return found.select("check_name", *CELL, "problem", "row_count")

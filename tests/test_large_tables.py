@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelscore.operators import layout, revisions
 from panelscore.operators.incremental import Batch
 from panelscore.operators.joins import BROADCAST_LIMIT_SETTING, with_keys, without_keys
-from panelscore.plans import preparation, rollouts, scoring, updates
+from panelscore.plans import audits, preparation, rollouts, scoring, updates
 from panelscore.session import OPEN_FILES_SETTING, unsorted_writes
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
@@ -195,3 +195,7 @@ def test_a_panel_is_categorized_where_it_lies(spark, folder, tmp_path):
 def test_a_rollout_sorts_in_more_tasks_as_the_panel_grows(spark, folder, monkeypatch):
     monkeypatch.setattr(layout, "_MIN_ROWS_PER_FILE", ROWS_PER_TASK)
     assert rows_per_grouping_task(spark, rollouts.override_rollout, folder) <= ROWS_PER_TASK
+
+
+def test_the_key_check_gets_more_tasks_as_the_panel_grows(spark, folder):
+    assert rows_per_grouping_task(spark, audits.key_violations, folder) <= ROWS_PER_TASK
