@@ -159,3 +159,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (None, "YR2020", "No code"),
         ],
     }
+
+
+def awkward_turns() -> list[tuple]:
+    """Chat turns with gaps, ties, nulls and stray roles. They are made up for the tests."""
+    rng = random.Random(0)
+    roles = ["user", "user", "assistant", "assistant", "system", "tool", None]
+    texts = ["Hello.", "Why?", "Yes! ", "Fine.\n", "and then", "", " \t", None]
+    return [
+        (conv_id, rng.choice([None, *range(12)]), rng.choice(roles), rng.choice(texts))
+        for conv_id in range(200)
+        for _ in range(rng.randint(1, 8))
+    ]

@@ -1,10 +1,11 @@
 """Fixtures shared by all tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from panelscore import build_session
-from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_inputs
+from tests.awkward import awkward_tables, awkward_turns
+from tests.support import AS_IF_LARGE, arrow_table, settings, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -34,4 +35,7 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def awkward_folder(spark, tmp_path_factory):
     """A folder of small input tables that are full of ties, repeats and faults."""
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    folder = write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    turns = arrow_table("conv_id bigint, turn int, role string, text string", awkward_turns())
+    pq.write_table(turns, f"{folder}/conversations.parquet")
+    return folder

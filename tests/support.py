@@ -73,7 +73,7 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in {*SCHEMAS, *(file.stem for file in Path(folder).glob("conversations.parquet"))}:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 

@@ -199,3 +199,7 @@ def test_a_rollout_sorts_in_more_tasks_as_the_panel_grows(spark, folder, monkeyp
 
 def test_the_key_check_gets_more_tasks_as_the_panel_grows(spark, folder):
     assert rows_per_grouping_task(spark, audits.key_violations, folder) <= ROWS_PER_TASK
+
+
+def test_a_comparison_gets_more_tasks_as_the_panel_grows(spark, folder):
+    assert rows_per_grouping_task(spark, updates.release_diff, folder) <= ROWS_PER_TASK
