@@ -3,17 +3,26 @@
 import pytest
 from pyspark.sql import functions as F
 
+from panelscore.config import ScoringConfig
 from panelscore.operators import layout, revisions
 from panelscore.operators.incremental import Batch
 from panelscore.operators.joins import BROADCAST_LIMIT_SETTING, with_keys, without_keys
-from panelscore.plans import audits, preparation, rollouts, scoring, updates
+from panelscore.plans import audits, maintenance, preparation, rollouts, scoring, updates
 from panelscore.session import OPEN_FILES_SETTING, unsorted_writes
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.warehouse import Warehouse
 from panelscore.streaming.corrections import publish_corrections
 from panelscore.streaming.runner import arriving
-from tests.support import assert_same_rows, bag, recorded_stages, run_sql, settings, write_inputs
+from tests.support import (
+    assert_same_rows,
+    bag,
+    frame,
+    recorded_stages,
+    run_sql,
+    settings,
+    write_inputs,
+)
 from tests.test_corrections import assert_as_if_rebuilt, batch, published
 from tests.test_jobs_match_sql import STATED_RESULTS
 
@@ -165,6 +174,17 @@ def test_a_preview_of_overrides_sorts_the_panel_once(spark, folder):
     assert panel_shuffles(spark, rollouts.override_preview, folder) < 1.5
 
 
+def test_a_preview_writes_no_large_table_and_foretells_the_new_scores(spark, folder, tmp_path):
+    location, _ = published(spark, folder, tmp_path, ScoringConfig(missing_pillar="skip"))
+    # One indicator changes its pillar and direction, and all others lose their pillars.
+    metadata = frame(spark, "series_meta", [("I0", "Social")])
+    rules = [("I0", "Lower_Better", "Fewer is better")], metadata
+    with recorded_stages(spark) as stages:
+        previewed = bag(maintenance.preview_rules(spark, location, *rules))
+    assert sum(stage.outputRecords() for stage in stages) < ROWS / 100
+    assert previewed and bag(maintenance.apply_rules(spark, location, *rules)) == previewed
+
+
 def test_bounds_and_scores_are_added_after_the_sort(spark, folder, monkeypatch):
     def shuffled_bytes():
         with recorded_stages(spark) as stages:

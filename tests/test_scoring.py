@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT, ScoringConfig
-from panelscore.functions.rounding import rounded_ratio, scaled_ratio
+from panelscore.functions.rounding import as_points, rounded_ratio, scaled_ratio
 from panelscore.operators import views
 from panelscore.operators.scale import cell_coverage, row_coverage
 from panelscore.operators.scoring import ScoredPanel, shown
@@ -160,6 +160,21 @@ def test_values_are_shown_by_their_shortest_decimal_form(spark):
         assert decimal == Decimal(repr(value)).quantize(Decimal("0.000001"), ROUND_HALF_UP)
 
 
+def test_values_of_every_size_are_shown_as_a_cast_would(spark):
+    rng = random.Random(0)
+    drawn = [rng.uniform(-1, 1) * 10.0 ** rng.randrange(-8, 14) for _ in range(20_000)]
+    edges = [None, 0.0, -0.0, 5e-7, -5e-7, 5e-324, 999_999_999_999.9999, 1e12, -1e12, 1.7e308]
+    values = [*drawn, *[round(value, 7) for value in drawn], *edges, float("nan"), float("inf")]
+    rows = frame(spark, "value double", zip(values))
+    assert not bag(rows.where(~shown("value").eqNullSafe(rows.value.try_cast("decimal(18,6)"))))
+
+
+def test_every_score_is_shown_in_points(spark):
+    scores = spark.range(-99_999, 100_000).withColumn("points", as_points(F.col("id")))
+    assert dict(scores.dtypes)["points"] == "decimal(5,2)"
+    assert not bag(scores.where("not points * 100 <=> id"))
+
+
 @pytest.mark.parametrize(
     "changes",
     [
