@@ -83,12 +83,15 @@ def shuffled_compactly(
     return restored.select("*", "_entry.*").select(rows.columns)
 
 
-def range_sorted(rows: DataFrame, order: Order, size: int = 0) -> DataFrame:
+def range_sorted(rows: DataFrame, order: Order, size: int = 0, expanded: int = 0) -> DataFrame:
     """Sort rows across partitions, spreading even a long run of equal rows.
 
-    Given their expected ``size``, many rows get as many tasks as can sort them in memory.
+    Given their expected ``size``, many rows get as many tasks as can sort them in memory. Rows that
+    are then ``expanded`` into a larger number get enough tasks for that too.
     """
-    tasks = [tasks_for(rows, size)] if is_large(size) else []
+    tasks = []
+    if is_large(max(size, expanded)):
+        tasks = [max(tasks_for(rows, size), math.ceil(expanded / _MAX_ROWS_PER_TASK))]
     return (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*tasks, *order, "_origin")

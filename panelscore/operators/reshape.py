@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from panelscore.functions.cells import is_blank, is_numeric, is_unreadable
 from panelscore.operators.layout import partition_sizes, spread
 from panelscore.sources.schemas import HEADER_MARKER, IDENTIFIERS, LINE_KEY, RELEASE_YEARS
 
+SeriesStep = Callable[[DataFrame], DataFrame]
+
 _YEAR_LABEL = re.compile(r"y?([0-9]{4})|\[([0-9]{4})\]")
 
 
@@ -58,17 +60,31 @@ def _year_columns(wide: DataFrame) -> dict[str, int]:
     return {name: year for name in wide.columns if (year := parse_year_label(name))}
 
 
+def release_size(wide: DataFrame) -> tuple[int, int]:
+    """The number of rows in a release, and that of its cells that aren't null."""
+    cells = " + ".join(f"count({name})" for name in _year_columns(wide))
+    return wide.selectExpr("count(*)", cells or "0").first()
+
+
 def null_blank_cells(wide: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
     """Turn empty and all-space cells of some or all years into nulls. Other text is unchanged."""
     names = _year_columns(wide) if years is None else map(year_column, years)
     return wide.withColumns({name: F.when(~is_blank(wide[name]), wide[name]) for name in names})
 
 
-def unpivot_cells(wide: DataFrame) -> DataFrame:
-    """One row per cell, blank or not: the columns that aren't years, ``year`` and ``cell_text``."""
+def unpivot_cells(wide: DataFrame, prepare: SeriesStep | None = None) -> DataFrame:
+    """One row per cell, blank or not: the columns that aren't years, ``year`` and ``cell_text``.
+
+    ``prepare`` may first move the series or add columns to them. It gets their years packed into
+    one column, since a join or shuffle of some 70 columns is slow.
+    """
     years = _year_columns(wide)
     others = [name for name in wide.columns if name not in years]
-    cells = f"posexplode(array({', '.join(years)})) as (_offset, cell_text)"
+    packed = f"array({', '.join(years)})"
+    if prepare:
+        wide, packed = prepare(wide.selectExpr(*others, f"{packed} as _cells")), "_cells"
+        others = wide.drop(packed).columns
+    cells = f"posexplode({packed}) as (_offset, cell_text)"
     year = f"array({', '.join(map(str, years.values()))})[_offset] as year"
     return wide.selectExpr(*others, cells).selectExpr(*others, year, "cell_text")
 
@@ -85,11 +101,11 @@ def unreadable_cells(wide: DataFrame) -> DataFrame:
     return unpivot_cells(wide).where(is_unreadable(F.col("cell_text")))
 
 
-def filled_cells(wide: DataFrame) -> DataFrame:
+def filled_cells(wide: DataFrame, prepare: SeriesStep | None = None) -> DataFrame:
     """Each cell that isn't blank, with its ``value`` if numeric and its ``cell_text`` if not."""
     text = F.col("cell_text")
     return (
-        unpivot_cells(wide)
+        unpivot_cells(wide, prepare)
         .where(~is_blank(text))
         .withColumn("value", F.when(is_numeric(text), text.try_cast("double")))
         .withColumn("cell_text", F.when(F.col("value").isNull(), text))

@@ -60,7 +60,8 @@ def long_panel_build(spark: SparkSession, data_dir: str, location: str | None =
     inputs = Inputs(spark, data_dir)
     with Warehouse(spark, location).draft() as draft:
         building.quarantine_import_lines(draft, inputs)
-        building.store_long_panel(draft, inputs.read("wide_import"))
+        raw, size = inputs.read("wide_import"), inputs.file_bytes("wide_import")
+        building.store_long_panel(draft, raw, file_bytes=size)
     return draft.read(tables.LONG_PANEL)
 
 

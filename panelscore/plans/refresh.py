@@ -39,7 +39,8 @@ def _stages(draft: Draft, inputs: Inputs, config: ScoringConfig) -> dict[str, Ca
 
     def load_release() -> None:
         building.quarantine_import_lines(draft, inputs)
-        building.store_long_panel(draft, inputs.read("wide_import"), draft.read(tables.CATEGORIES))
+        raw, size = inputs.read("wide_import"), inputs.file_bytes("wide_import")
+        building.store_long_panel(draft, raw, draft.read(tables.CATEGORIES), size)
 
     return {
         "indicators": lambda: concurrently(

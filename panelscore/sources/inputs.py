@@ -47,6 +47,11 @@ class Inputs:
         stamps = [self._folder.stamp(entry) for entry in map(self._entry, names) if entry]
         return hashlib.sha256(repr((stamps, constants)).encode()).hexdigest()
 
+    def file_bytes(self, name: str) -> int:
+        """The size of a table's files, which takes no pass over its rows."""
+        entry = self._entry(name)
+        return sum(size for _, size, _ in self._folder.stamp(entry)) if entry else 0
+
     def read(self, name: str) -> DataFrame:
         """A table, read with its declared schema. Overrides default to the standard ones."""
         entry = self._entry(name)

@@ -16,13 +16,13 @@ from panelscore.operators import catalog, reshape, summaries
 from panelscore.operators.audits import oversized_numbers
 from panelscore.operators.composite import with_composite_and_tier
 from panelscore.operators.joins import fits_broadcast
-from panelscore.operators.layout import is_large, partition_sizes, shuffled_compactly
+from panelscore.operators.layout import is_large, partition_sizes, range_sorted, shuffled_compactly
 from panelscore.operators.scale import build_scale, measure_indicators, year_tallies
 from panelscore.operators.scoring import ScoredPanel, as_normalized, stored_totals
 from panelscore.session import concurrently
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
-from panelscore.sources.schemas import CELL
+from panelscore.sources.schemas import CELL, SERIES
 from panelscore.sources.scratch import checkpointed
 from panelscore.sources.warehouse import Draft, Table, Warehouse
 from panelscore.stages.ledger import forget_corrections
@@ -59,17 +59,30 @@ def quarantine_import_lines(draft: Draft, inputs: Inputs) -> None:
         draft.tables[tables.BAD_IMPORT_LINES.name] = []
 
 
-def store_long_panel(draft: Draft, raw: DataFrame, categories: DataFrame | None = None) -> None:
+def store_long_panel(
+    draft: Draft, raw: DataFrame, categories: DataFrame | None = None, file_bytes: int | None = None
+) -> None:
     """Unpivot a release, set its unreadable cells aside and check that no number went missing.
 
-    Given ``categories``, each row gets its category in the same write.
+    Given ``categories``, each row gets its category in the same write. A large release is sorted
+    while it still has one row per series. Every year's cells then come out clustered, and neither
+    they nor their scores need a shuffle. Few ``file_bytes`` save the pass that counts the cells.
     """
     forget_corrections(draft)
     wide, seen = reshape.release_rows(raw), Observation()
-    cells = reshape.filled_cells(wide).observe(seen, F.count("value").alias("numbers"))
-    table = tables.LONG_PANEL
+    may_be_large = file_bytes is None or is_large(file_bytes)
+    series_count, cell_count = reshape.release_size(wide) if may_be_large else (0, 0)
+    table, large = tables.LONG_PANEL, is_large(cell_count)
     if categories is not None:
-        table, cells = tables.CATEGORIZED_PANEL, catalog.with_category(cells, categories)
+        table = tables.CLUSTERED_PANEL if large else tables.CATEGORIZED_PANEL
+
+    def prepare(series: DataFrame) -> DataFrame:
+        if categories is not None:
+            series = catalog.with_category(series, categories)
+        order = table.cluster_by or SERIES
+        return range_sorted(series, order, series_count, cell_count) if large else series
+
+    cells = reshape.filled_cells(wide, prepare).observe(seen, F.count("value").alias("numbers"))
 
     # One pass writes both kinds of cell. The unreadable ones get a folder that isn't published.
     unreadable = F.col("value").isNull()
@@ -79,7 +92,9 @@ def store_long_panel(draft: Draft, raw: DataFrame, categories: DataFrame | None
             "year": F.when(unreadable, _UNREADABLE_YEAR).otherwise(F.col("year")),
         }
     )
-    written = draft.warehouse.write_folders(table, routed.hint("rebalance", "year"))
+    # A task that changed files with every row would write several times more slowly.
+    arranged = routed.sortWithinPartitions("year") if large else routed.hint("rebalance", "year")
+    written = draft.warehouse.write_folders(table, arranged)
     aside = [folder for folder in written if folder.endswith(f"={_UNREADABLE_YEAR}")]
     draft.tables[table.name] = [folder for folder in written if folder not in aside]
 

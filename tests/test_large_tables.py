@@ -7,11 +7,11 @@ from panelscore.config import ScoringConfig
 from panelscore.operators import layout, revisions
 from panelscore.operators.incremental import Batch
 from panelscore.operators.joins import BROADCAST_LIMIT_SETTING, with_keys, without_keys
-from panelscore.plans import audits, maintenance, preparation, rollouts, scoring, updates
+from panelscore.plans import audits, maintenance, preparation, refresh, rollouts, scoring, updates
 from panelscore.session import OPEN_FILES_SETTING, unsorted_writes
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
-from panelscore.sources.warehouse import Warehouse
+from panelscore.sources.warehouse import FILE, Warehouse
 from panelscore.streaming.corrections import publish_corrections
 from panelscore.streaming.runner import arriving
 from tests.support import (
@@ -197,6 +197,30 @@ def test_bounds_and_scores_are_added_after_the_sort(spark, folder, monkeypatch):
     assert narrow < 0.9 * shuffled_bytes()
 
 
+@pytest.mark.parametrize("job", [preparation.long_panel_build, refresh.full_refresh])
+def test_a_large_release_is_shuffled_by_series_and_not_by_cell(spark, tmp_path, job):
+    # This release, with its repeat and its unreadable cell, is made up for the test.
+    release = [
+        (f"Area {n // 4}", f"A{n // 4}", "Series", f"I{n % 4}", *[None] * 46)
+        + tuple(str((n + year) % 97) for year in range(20))
+        for n in range(ROWS // 20)
+    ]
+    release += [release[0], (None, None, None, "I1", *[None] * 64, "..", "3")]
+    metadata = [("I0", "Environment"), ("I1", "Social"), ("I2", "Governance")]
+    folder = write_inputs(tmp_path / "inputs", wide_import=release, series_meta=metadata)
+    with recorded_stages(spark) as stages:
+        assert_same_rows(job(spark, folder, str(tmp_path)), run_sql(folder, STATED_RESULTS[job]))
+    assert max(stage.shuffleReadRecords() for stage in stages if stage.outputRecords()) < ROWS / 2
+
+    stored = Warehouse(spark, str(tmp_path)).draft()
+    assert bag(stored.read(tables.BAD_CELLS).select("year", "cell_text")) == bag([(2024, "..")])
+    key = F.concat_ws(" ", F.coalesce("esg_category", F.lit("")), "country_code")
+    one_year = stored.read(tables.CATEGORIZED_PANEL, with_file=True).where("year = 2025")
+    ranges = sorted(one_year.groupBy(FILE).agg(F.min(key), F.max(key)).drop(FILE).collect())
+    ends = [end for pair in ranges for end in pair]
+    assert len(ranges) > 1 and ends == sorted(ends)
+
+
 def test_rescoring_a_clustered_panel_does_not_sort_it_again(spark, folder):
     assert panel_shuffles(spark, rollouts.stored_panel_rescore, folder) < 1.9
 
