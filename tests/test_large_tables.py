@@ -12,6 +12,7 @@ from panelscore.session import OPEN_FILES_SETTING, unsorted_writes
 from panelscore.sources import tables
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.warehouse import FILE, Warehouse
+from panelscore.stages import building
 from panelscore.streaming.corrections import publish_corrections
 from panelscore.streaming.runner import arriving
 from tests.support import (
@@ -241,6 +242,20 @@ def test_a_rollout_sorts_in_more_tasks_as_the_panel_grows(spark, folder, monkeyp
     assert rows_per_grouping_task(spark, rollouts.override_rollout, folder) <= ROWS_PER_TASK
 
 
+def test_a_rollout_shuffles_the_panel_once(spark, folder):
+    assert panel_shuffles(spark, rollouts.override_rollout, folder) < 1.75
+
+
+def test_a_rollout_also_rescores_what_was_behind_the_stored_directions(spark, folder, tmp_path):
+    inputs, warehouse = Inputs(spark, folder), Warehouse(spark, str(tmp_path))
+    scoring.publish_observations(inputs, warehouse, overrides=[])
+    with warehouse.draft() as draft:
+        building.merge_overrides(draft, inputs.read("direction_overrides"))
+    rollouts.roll_out_overrides(warehouse, inputs.read("observations"), [])
+    expected = run_sql(folder, STATED_RESULTS[scoring.normalized_scores])
+    assert_same_rows(warehouse.read(tables.NORMALIZED), expected)
+
+
 def test_the_key_check_gets_more_tasks_as_the_panel_grows(spark, folder):
     assert rows_per_grouping_task(spark, audits.key_violations, folder) <= ROWS_PER_TASK
 
